@@ -1,6 +1,8 @@
 """Small building blocks shared by the other expressions."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -23,6 +25,11 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return chain.otherwise(default)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false, so that it is safe to negate or to report."""
     return F.coalesce(condition, F.lit(False))

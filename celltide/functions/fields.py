@@ -1,6 +1,6 @@
 """The feed's text formats. Spark's casts accept more than the feed allows, so each one is guarded by a pattern."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from celltide.functions.basics import ColumnOrName, as_column
 from celltide.schemas import ACTIVITY_FILE_PATTERN
 
+# Of a number only the characters are checked, which rules out NaN, Infinity, hex and spaces. The cast does the rest.
 INTEGER_FORMAT = r"-?[0-9]{1,18}"
-NUMBER_FORMAT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_FORMAT = r"[-+.eE0-9]+"
 DATETIME_FORMAT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -25,8 +26,7 @@ def parse_integer(field: ColumnOrName) -> Column:
 
 def parse_number(field: ColumnOrName) -> Column:
     """A finite decimal with optional sign, fraction and exponent; null for anything else."""
-    number = _parse(field, NUMBER_FORMAT, "double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return F.nullif(F.nullif(_parse(field, NUMBER_FORMAT, "double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_datetime(field: ColumnOrName) -> Column:

@@ -7,32 +7,33 @@ from celltide.functions.basics import ColumnOrName, as_column, holds
 
 EARTH_RADIUS_KM = 6371.0
 
-_RING_OF_NUMBERS = r"^ARRAY<ARRAY<(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))>>$"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_geometry(text: ColumnOrName) -> Column:
-    """Geometry text as a variant; null unless the text is exactly one JSON value.
+    """A geometry's `type` and the JSON text of each item of its `coordinates`; null unless it is one JSON object.
 
     Spark stops reading after the first value. Parsing the text as a list's first item makes it notice trailing junk.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    items = F.from_json(listed, "array<struct<type: variant, coordinates: array<string>>>", _STRICT_JSON)
+    return F.get(items, 0)
 
 
 def geometry_type(geometry: ColumnOrName) -> Column:
     """The string under a parsed geometry's `type` key; null if there is no such string."""
-    kind = F.try_variant_get(geometry, "$.type", "variant")
+    kind = as_column(geometry)["type"]
     return F.when(F.schema_of_variant(kind) == "STRING", kind.cast("string"))
 
 
 def outer_ring(geometry: ColumnOrName) -> Column:
     """The first ring of a parsed Polygon; null unless it is a non-empty list of numeric points."""
-    first = F.try_variant_get(geometry, "$.coordinates[0]", "variant")
-    ring = F.try_variant_get(first, "$", "array<array<double>>")
-    complete = F.forall(ring, lambda point: F.get(point, 0).isNotNull() & F.get(point, 1).isNotNull())
-    numeric = F.schema_of_variant(first).rlike(_RING_OF_NUMBERS)
-    return F.when((geometry_type(geometry) == "Polygon") & numeric & complete, ring)
+
+    def is_readable(ring: Column) -> Column:
+        return (F.array_size(ring) > 0) & F.forall(ring, lambda point: F.isnotnull(F.get(point, 0) + F.get(point, 1)))
+
+    first = F.from_json(F.get(as_column(geometry)["coordinates"], 0), "array<array<double>>", _STRICT_JSON)
+    return F.when(geometry_type(geometry) == "Polygon", F.get(F.filter(F.array(first), is_readable), 0))
 
 
 def is_closed(ring: ColumnOrName) -> Column:

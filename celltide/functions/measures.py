@@ -29,12 +29,12 @@ def any_negative(measures: Sequence[str]) -> Column:
 
 def settled(total: ColumnOrName) -> Column:
     """A sum rounded to the feed's precision, so that the order of adding cannot decide a comparison."""
-    return F.round(total, MEASURE_DECIMALS)
+    return _nearest(total, MEASURE_DECIMALS)
 
 
 def settled_score(score: ColumnOrName) -> Column:
     """A score rounded for ranking, so that floating-point noise cannot break a tie."""
-    return F.round(score, SCORE_DECIMALS)
+    return _nearest(score, SCORE_DECIMALS)
 
 
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -73,3 +73,8 @@ def internet_share(
         case "null_if_idle":
             return F.try_divide(internet, total)
     raise ValueError(f"Unknown share style {style!r}")
+
+
+def _nearest(number: ColumnOrName, decimals: int) -> Column:
+    """Rounding in plain arithmetic. Spark's `round` goes through decimal text, which costs more than the sums do."""
+    return F.rint(as_column(number) * 10**decimals) / 10**decimals

@@ -9,9 +9,14 @@ from celltide.functions.basics import ColumnOrName, as_column
 
 
 def number_text(value: ColumnOrName, places: int = 4) -> Column:
-    """A number with a fixed count of decimals, free of locale and of binary rounding noise."""
-    number = as_column(value)
-    return F.coalesce(F.round(number.try_cast("decimal(18,6)"), places).cast("string"), number.cast("string"))
+    """A number with a fixed count of decimals. Halves go away from 0, also where binary noise leaves them just short.
+
+    It is spelled out from an integer, which is several times faster than `format_string` or a decimal cast.
+    """
+    number, scale = as_column(value), 10**places
+    units = (F.abs(number) * scale + 0.501).try_cast("bigint")
+    whole, fraction = F.call_function("div", units, F.lit(scale)), F.lpad((units % scale).cast("string"), places, "0")
+    return F.coalesce(sentence(F.when(number < 0, "-").otherwise(""), whole, ".", fraction), number.cast("string"))
 
 
 def sentence(*parts: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Calendar expressions for times without a zone.
 
-`date_trunc` and `date_format` pass such times through the session's zone, which moves the hour that daylight saving
-skips. Everything here stays out of that zone.
+`date_trunc`, `date_format` and `timestamp_diff` pass such times through the session's zone, which moves the hour that
+daylight saving skips. Everything here stays out of that zone.
 """
 
 from datetime import UTC, datetime
@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import ColumnOrName
+from celltide.functions.basics import ColumnOrName, as_column
 
 
 def utc_now() -> datetime:
@@ -45,6 +45,11 @@ def day_name(ts: ColumnOrName) -> Column:
     return F.date_format(F.to_date(ts), "EEEE")
 
 
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Elapsed whole seconds."""
+    return (as_column(later) - as_column(earlier)).cast("bigint")
+
+
 def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed hours, with their fraction."""
-    return F.timestamp_diff("SECOND", earlier, later) / 3600
+    return seconds_between(earlier, later) / 3600

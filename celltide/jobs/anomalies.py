@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import NoInputError
-from celltide.functions.basics import named
+from celltide.functions.basics import any_of, named
 from celltide.functions.levels import ANOMALY_THRESHOLD
 from celltide.jobs.reporting import Report, figures_of, report, require
 from celltide.jobs.warehouse import load_raw
@@ -54,7 +54,7 @@ def export_rule_alerts(lake: Lake, facts: DataFrame, rules: AlertRules = DEFAULT
     floors = materialize(activity_floors(facts, rules))
     with lake.release() as release:
         alerts = release.replace(tables.RULE_ALERTS_CSV, alerts_of(judge_hours(facts, floors, rules)))
-        incomplete = F.greatest(*map(F.isnull, ["grid_id", "ts", "alert_type", "reason"]))
+        incomplete = any_of(map(F.isnull, ["grid_id", "ts", "alert_type", "reason"]))
         counts = figures_of(alerts.agg(*named(alerts=F.count("*"), incomplete=F.count_if(incomplete))))
         require(not counts["incomplete"], f"{counts['incomplete']} alert(s) lack their cell, time, type or reason")
     floor_by_date = {str(day): floor for day, floor in sorted(floors.collect())}

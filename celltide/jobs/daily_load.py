@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import count_or_zero, named
-from celltide.functions.measures import missing_as_zero
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.gate import gate_landing
 from celltide.jobs.reporting import count_unique
 from celltide.jobs.warehouse import ensure_grid_dimension, upsert_facts
-from celltide.operators.deliveries import typed_lines
+from celltide.operators.cleaning import refused_rows
+from celltide.operators.deliveries import delivery_headers, delivery_sums, typed_lines
 from celltide.operators.grid import with_geometry
-from celltide.operators.hourly import add_hours, dates_of, sum_by_hour, with_settled_totals
+from celltide.operators.hourly import add_hours, dates_of, with_settled_totals
 from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
-from celltide.schemas import CELL_HOUR, DELIVERY, MEASURES, RAW_MEASURES
+from celltide.schemas import CELL_HOUR, DELIVERY
 from celltide.sources import tables
 from celltide.sources.inputs import small_frame
 from celltide.sources.lake import Lake, Release, Table
@@ -37,7 +37,7 @@ RUN_COUNTS = [
 
 @dataclass(frozen=True)
 class Intake:
-    """Newly accepted deliveries, and their `sums` per delivery, cell and hour. Quarantined lines sum under a null cell."""
+    """Newly accepted deliveries and their `delivery_sums`."""
 
     deliveries: DataFrame
     sums: DataFrame
@@ -78,20 +78,16 @@ def take_in(release: Release, landing: Landing, ledger: Table, quarantine: Table
     accepted = landing.accepted(release, release.read(ledger))
     if accepted is None:
         return None
-    # The gate has ruled out bad times and negative measures, which leaves a missing cell as the only fault.
-    lines = typed_lines(accepted.lines)
-    refused = lines.where(F.isnull("cellid")).withColumn("reject_reason", F.lit("MISSING_CELL"))
-    rows = lines.select(
-        *DELIVERY,
-        *named(grid_id="cellid", ts="datetime", blanks=sum(F.isnull(name).cast("int") for name in RAW_MEASURES)),
-        *[missing_as_zero(raw_name).alias(name) for raw_name, name in zip(RAW_MEASURES, MEASURES, strict=True)],
-    )
-    sums, deliveries, _ = run_together(
+    headers = delivery_headers(accepted.lines)
+    sums, deliveries = run_together(
         release.spark,
-        lambda: materialize(sum_by_hour(rows, by=DELIVERY, counters=["blanks"])),
+        lambda: materialize(delivery_sums(typed_lines(accepted.lines, headers))),
         lambda: release.append(ledger, accepted.index),
-        lambda: release.append(quarantine, refused),
     )
+    # Parsing is the costly step, so only the deliveries that have bad lines go through it again.
+    faulty = materialize(headers.join(sums.where(F.isnull("grid_id")), DELIVERY, "left_semi"))
+    if not faulty.isEmpty():
+        release.append(quarantine, refused_rows(typed_lines(accepted.lines, faulty)))
     return Intake(deliveries, sums)
 
 

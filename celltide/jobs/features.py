@@ -16,7 +16,7 @@ from celltide.operators.health import look_ahead_audit
 from celltide.plans.overlap import run_together
 from celltide.schemas import DAY_FEATURES, SIX_HOUR_FEATURES
 from celltide.sources import tables
-from celltide.sources.lake import Lake
+from celltide.sources.lake import Lake, clustered_by_date
 
 
 def refresh_feature_store(lake: Lake, facts: DataFrame) -> Report:
@@ -30,8 +30,9 @@ def refresh_feature_store(lake: Lake, facts: DataFrame) -> Report:
 
 def update_day_features(lake: Lake, facts: DataFrame) -> Report:
     """Merge the 24-row features of every fact into their table."""
+    table = tables.DAY_FEATURE_HISTORY
     with lake.release() as release:
-        stored = release.upsert(tables.DAY_FEATURE_HISTORY, day_features(facts))
+        stored = release.upsert(table, clustered_by_date(table, day_features(facts)))
         findings = _audit(stored, facts, day_features, DAY_FEATURES)
     return report("update_day_features", **findings)
 

@@ -1,7 +1,6 @@
-"""Reports and exports for the analytics zone. Each job returns what it stored."""
+"""Reports, exports and audits."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from celltide.jobs.reporting import Report, report, require
 from celltide.operators.cleaning import faulty_files, require_raw_columns
@@ -68,12 +67,13 @@ def publish_briefs(lake: Lake, facts: DataFrame, dimension: DataFrame, ingestion
     return lake.replace(tables.BRIEFS, brief_cells(facts, dimension, ingestion_log))
 
 
-def audit_staged_keys(lake: Lake, staged: DataFrame) -> tuple[DataFrame, Report]:
-    """List the cells and times that are staged more than once, and report PASS if there are none."""
+def audit_staged_keys(lake: Lake, staged: DataFrame) -> Report:
+    """Store the cells and times that are staged more than once, and report PASS if there are none."""
     repeats, rows_checked = run_together(
-        lake.spark, lambda: lake.replace(tables.REPEATED_KEYS, repeated_keys(staged)), staged.count
+        lake.spark, lambda: lake.replace(tables.REPEATED_KEYS, repeated_keys(staged)).count(), staged.count
     )
-    return repeats, report("audit_staged_keys", result="PASS" if repeats.isEmpty() else "FAIL", rows_checked=rows_checked)
+    result = "FAIL" if repeats else "PASS"
+    return report("audit_staged_keys", result=result, rows_checked=rows_checked, repeated_keys=repeats)
 
 
 def export_and_verify(lake: Lake, facts: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def train_model(
     return report("train_model", model_version=version, trained=True, threshold=saved.target_threshold, **metrics)
 
 
+def import_models(lake: Lake, models: DataFrame) -> DataFrame:
+    """Add models to the catalogue, in place of any with the same version. Returns the catalogue."""
+    with lake.release() as release:
+        others = release.read(tables.MODEL_CATALOGUE).join(models, "model_version", "left_anti")
+        return release.replace(tables.MODEL_CATALOGUE, others.unionByName(models))
+
+
 def score_risk_history(lake: Lake, facts: DataFrame, catalogue: DataFrame, version: str = BATCH_MODEL) -> Report:
     """Score the whole feature history with one saved model and replace the risk table."""
     model = RiskModel.load(catalogue, version)

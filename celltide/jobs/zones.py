@@ -11,7 +11,9 @@ from celltide.functions.measures import nan_as_null
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
 from celltide.operators.cleaning import refused_rows, require_raw_columns, usable_rows
+from celltide.operators.deliveries import as_raw_activity
 from celltide.operators.grid import cell_geometry, map_coverage, with_geometry
+from celltide.operators.health import orphans
 from celltide.operators.hourly import hourly_activity, sum_by_hour, with_totals
 from celltide.operators.staging import publication_verdicts
 from celltide.plans.overlap import run_together
@@ -19,6 +21,22 @@ from celltide.plans.scratch import materialize
 from celltide.schemas import RAW_MEASURES
 from celltide.sources import tables
 from celltide.sources.lake import Lake
+from celltide.sources.landing import activity_files, read_activity_lines
+
+
+def read_raw_zone(lake: Lake) -> DataFrame:
+    """All rows of the lake's raw zone, from its CSV files and its table of lines.
+
+    Fails while accepted deliveries still wait for the daily load, which would add them a second time to anything that
+    is rebuilt from these rows.
+    """
+    state, folder = lake.snapshot(), lake.zones["raw"]
+    lines = state.read(tables.RAW_LINES)
+    if activity_files(lake.spark, folder) or not state.paths(tables.RAW_LINES):
+        lines = lines.unionByName(read_activity_lines(lake.spark, folder))
+    waiting = orphans(lines, state.read(tables.LOADED_FILES), "file_name").count()
+    require(not waiting, f"{waiting} file(s) in {folder} are not loaded yet; run the daily load first")
+    return as_raw_activity(lines)
 
 
 def quarantine_raw(lake: Lake, raw: DataFrame) -> Report:
@@ -63,15 +81,15 @@ def adopt_hourly(lake: Lake, hourly: DataFrame) -> None:
         release.replace(tables.HOURLY, _with_hour_of_day(hourly))
 
 
-def reprocess_dates(lake: Lake, raw: DataFrame) -> Report:
+def reprocess_dates(lake: Lake, raw: DataFrame, dimension: DataFrame | None = None) -> Report:
     """Replace the dates that the usable raw rows fall on, whole. The files of all other dates are not touched.
 
-    The enriched table follows the analytics table if it exists.
+    Given the grid `dimension`, the enriched table's dates are replaced along with the analytics table's.
     """
     with lake.release() as release:
         hourly = release.replace_dates(tables.HOURLY, hourly_activity(raw))
-        if release.paths(tables.ENRICHED_HOURLY):
-            release.replace_dates(tables.ENRICHED_HOURLY, with_geometry(hourly, release.read(tables.GRID_DIMENSION)))
+        if dimension is not None:
+            release.replace_dates(tables.ENRICHED_HOURLY, with_geometry(hourly, dimension))
     return report("reprocess_dates", dates=release.changed_dates(tables.HOURLY))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import DataQualityError
-from celltide.functions.basics import first_match, named
+from celltide.functions.basics import any_of, first_match, named
 from celltide.functions.measures import any_negative, missing_as_zero, nan_as_null, service_totals
 from celltide.functions.times import day_name
 from celltide.schemas import MEASURES, RAW_COLUMNS, RAW_MEASURES
@@ -21,8 +21,7 @@ def row_faults() -> dict[str, Column]:
 
 def is_refused() -> Column:
     """Whether a raw row has any fault; never null."""
-    missing_cell, missing_time, negative = row_faults().values()
-    return missing_cell | missing_time | negative
+    return any_of(row_faults().values())
 
 
 def worst_fault(default: str | None = None) -> Column:

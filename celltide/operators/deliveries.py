@@ -4,16 +4,22 @@ Empty lines are skipped. A delivery's first other line is its header and the res
 field; nothing is quoted or trimmed. Fields go by exact header name, so the order of a file's columns doesn't matter.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import count_or_zero, first_match, holds, named
 from celltide.functions.fields import is_activity_file, parse_datetime, parse_integer, parse_number
+from celltide.functions.measures import missing_as_zero
 from celltide.functions.text import sentence
+from celltide.functions.times import moment
+from celltide.operators.cleaning import is_refused
+from celltide.operators.hourly import sum_by_hour
 from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize
-from celltide.schemas import DELIVERY, RAW_COLUMNS, RAW_MEASURES, REQUIRED_HEADERS
+from celltide.schemas import DELIVERY, MEASURES, RAW_COLUMNS, RAW_MEASURES, REQUIRED_HEADERS
 
 # The formats that a field can have, narrowest first, and the one that each required column should have.
 PARSERS = {"integer": parse_integer, "double": parse_number, "timestamp": parse_datetime}
@@ -40,9 +46,29 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     return materialize(lines.groupBy(DELIVERY).agg(*named(header_no=F.min(filled_no), header=header)))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line in the fixed raw schema. A field that is absent, empty or malformed becomes null."""
-    return _parsed(lines, delivery_headers(lines)).select(*DELIVERY, "line_no", *RAW_COLUMNS)
+def typed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every data line in the fixed raw schema. A field that is absent, empty or malformed becomes null.
+
+    Given some of the `delivery_headers`, only those deliveries are parsed.
+    """
+    headers = delivery_headers(lines) if headers is None else headers
+    return _parsed(lines, headers).select(*DELIVERY, "line_no", *RAW_COLUMNS)
+
+
+def delivery_sums(typed: DataFrame) -> DataFrame:
+    """Typed lines summed per delivery, cell and hour, with their empty measures counted in `blanks`.
+
+    The lines that cleaning refuses are counted too, in one row per delivery that has no cell.
+    """
+    refused, no_time = is_refused(), moment(datetime(1970, 1, 1))
+    rows = typed.select(
+        *DELIVERY,
+        F.when(~refused, F.col("cellid")).alias("grid_id"),
+        F.coalesce(F.when(~refused, F.col("datetime")), no_time).alias("ts"),
+        sum(F.isnull(name).cast("int") for name in RAW_MEASURES).alias("blanks"),
+        *[missing_as_zero(raw_name).alias(name) for raw_name, name in zip(RAW_MEASURES, MEASURES, strict=True)],
+    )
+    return sum_by_hour(rows, by=DELIVERY, counters=["blanks"])
 
 
 def as_raw_activity(lines: DataFrame) -> DataFrame:

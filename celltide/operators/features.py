@@ -64,7 +64,6 @@ def with_profile(facts: DataFrame) -> DataFrame:
         facts.withColumn("row_no", F.row_number().over(cell_timeline())),
         RECENT_ROWS,
         _spread=F.stddev_pop(activity).over(span),
-        _total=F.sum(activity).over(span),
         _internet=F.sum("internet_activity").over(span),
         _older=F.avg(activity).over(_trailing(half, skip=half)),
         _newer=F.avg(activity).over(_trailing(half)),
@@ -76,14 +75,14 @@ def with_profile(facts: DataFrame) -> DataFrame:
         part = F.slice("_first_rows", skipped + 1, length)
         return F.try_divide(F.aggregate(part, F.lit(0.0), lambda total, value: total + value), length)
 
-    split = F.shiftright(row_no, 1)
+    split, total = F.shiftright(row_no, 1), mean * F.least(row_no, F.lit(RECENT_ROWS))
     older = F.when(is_short, mean_of_first_rows(F.lit(0), split)).otherwise(F.col("_older"))
     newer = F.when(is_short, mean_of_first_rows(split, row_no - split)).otherwise(F.col("_newer"))
     features = {
         "activity_growth": F.when(row_no > 1, (newer - older) / (older + EPSILON)).otherwise(0.0),
         "peak_ratio": F.col("_peak") / (mean + EPSILON),
         "variability": F.col("_spread") / (mean + EPSILON),
-        "internet_share": F.when(F.col("_total") > 0, F.col("_internet") / (F.col("_total") + EPSILON)).otherwise(0.0),
+        "internet_share": F.when(total > 0, F.col("_internet") / (total + EPSILON)).otherwise(0.0),
         "data_quality_status": F.when(row_no >= VALID_FROM_ROWS, "VALID").otherwise("PARTIAL"),
     }
     return measured.withColumns(features).select(*facts.drop(*PROFILE_COLUMNS).columns, *PROFILE_COLUMNS)
@@ -133,9 +132,8 @@ def with_day_features(facts: DataFrame) -> DataFrame:
         facts,
         24,
         variability=F.stddev_samp(activity).over(_trailing(24)),
-        _earlier=F.avg(activity).over(_trailing(24, skip=24)),
         next_total_activity=F.lead(activity).over(cell_timeline()),
-    )
+    ).withColumn("_earlier", F.lag(mean, 24).over(cell_timeline()))
     is_full = F.col("row_no") >= 24
     return measured.withColumns(
         {

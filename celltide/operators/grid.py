@@ -54,12 +54,13 @@ def with_geometry(hourly: DataFrame, cells: DataFrame) -> DataFrame:
     return hourly.join(cells.select("grid_id", "geometry_json"), "grid_id", "left")
 
 
-def with_is_mapped(rows: DataFrame, cells: DataFrame, spread_by: str) -> DataFrame:
-    """Add `is_mapped`, false also for a null `grid_id`.
+def stray_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ids that the rows name but that are not among `cells`, stored for `with_is_mapped`."""
+    return materialize(rows.select("grid_id").dropna().distinct().join(cells, "grid_id", "left_anti"))
 
-    Only the ids that are not on the map are joined back. They are usually few, so the rows need no shuffle.
-    """
-    strays = materialize(rows.select("grid_id").dropna().distinct().join(cells, "grid_id", "left_anti"))
+
+def with_is_mapped(rows: DataFrame, strays: DataFrame, spread_by: str) -> DataFrame:
+    """Add `is_mapped`, false for `strays` and for a null `grid_id`. Strays are usually few, which spares a shuffle."""
     flagged = lookup_join(rows, strays.withColumn("_stray", F.lit(True)), ["grid_id"], spread_by, "left")
     return flagged.select(*rows.columns, (F.isnotnull("grid_id") & F.isnull("_stray")).alias("is_mapped"))
 

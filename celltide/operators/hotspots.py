@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import first_match, named
 from celltide.functions.levels import (
     DEFAULT_LIMITS,
     ActivityLimits,

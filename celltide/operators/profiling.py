@@ -7,6 +7,7 @@ from pyspark.sql.types import FractionalType, NumericType
 
 from celltide.functions.basics import count_or_zero, named
 from celltide.functions.measures import nan_as_null, percent, settled
+from celltide.functions.times import seconds_between
 from celltide.operators.cleaning import usable_rows, worst_fault
 from celltide.operators.hourly import sum_by_hour
 from celltide.plans.ranking import leader, whole_report
@@ -134,7 +135,7 @@ def cadence(raw: DataFrame) -> DataFrame:
     return (
         within_days.unionByName(across_days)
         .where(F.isnotnull("end"))
-        .groupBy(F.timestamp_diff("SECOND", "start", "end").alias("step_seconds"))
+        .groupBy(seconds_between("start", "end").alias("step_seconds"))
         .agg(*named(step_count=F.count("*"), first_from=F.min("start")))
         .withColumns({"is_hourly": F.col("step_seconds") == 3600, "is_mode": F.row_number().over(commonest_first) == 1})
     )

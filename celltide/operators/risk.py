@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import UnknownModelError
-from celltide.functions.basics import first_match, holds, named
+from celltide.functions.basics import any_of, first_match
 from celltide.functions.levels import batch_risk_level, request_risk_level
 from celltide.functions.measures import nan_as_null, settled_score
 from celltide.functions.text import all_that_apply, number_text, sentence
 from celltide.operators.anomalies import with_anomaly_score
 from celltide.operators.features import requested_cells, with_profile
-from celltide.operators.models import SERVING_MODEL, RiskModel, ranked_weights, sigmoid
-from celltide.plans.joins import as_of_join, lookup_join, salted_join
+from celltide.operators.grid import stray_cells, with_is_mapped
+from celltide.operators.models import SERVING_MODEL, RiskModel, sigmoid
+from celltide.plans.joins import as_of_join, lookup_join
 from celltide.plans.ranking import top_rows
 from celltide.schemas import DAY_FEATURES, FEATURE_KEY
 
@@ -65,7 +66,6 @@ def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame
     history = with_profile(with_anomaly_score(requested_cells(facts, requests))).select(
         "grid_id", "ts", *DAY_FEATURES, "anomaly_score", "direction"
     )
-    known_cells = cells.select("grid_id", F.lit(True).alias("is_mapped"))
     asked = requests.withColumns(
         {
             "model_version": F.coalesce(F.nullif("model_version", F.lit("")), F.lit(SERVING_MODEL)),
@@ -73,14 +73,14 @@ def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame
         }
     )
     asked = as_of_join(asked, history, "past", "left")
-    asked = salted_join(asked, known_cells, ["grid_id"], "request_id", "left")
+    asked = with_is_mapped(asked, stray_cells(requests, cells), "request_id")
     asked = lookup_join(asked, _request_models(catalogue), ["model_version"], "request_id", "left")
 
     features = {name: F.coalesce(name, f"past.{name}") for name in DAY_FEATURES}
-    out_of_range = [holds(~F.col(name).between(*bounds)) for name, bounds in OVERRIDE_RANGES.items()]
+    out_of_range = any_of(~F.col(name).between(*bounds) for name, bounds in OVERRIDE_RANGES.items())
     statuses = [
-        (F.greatest(F.isnull("grid_id"), *out_of_range), "INVALID"),
-        (F.isnull("is_mapped"), "UNKNOWN_GRID"),
+        (F.isnull("grid_id") | out_of_range, "INVALID"),
+        (~F.col("is_mapped"), "UNKNOWN_GRID"),
         (F.array_size("missing_features") > 0, "MISSING_FEATURES"),
         (F.isnull("fits_profile"), "UNKNOWN_MODEL"),
         (~F.col("fits_profile"), "WRONG_MODEL"),
@@ -110,16 +110,22 @@ def _request_models(catalogue: DataFrame) -> DataFrame:
     def weight(name: str) -> Column:
         return F.get("coefficients", (F.array_position("features", name) - 1).cast("int")).alias(f"{name}_weight")
 
-    heaviest = ranked_weights(catalogue).where("rank_no = 1").select("model_version", "feature_name", "coefficient")
-    fits_profile = F.sort_array("features") == F.lit(sorted(DAY_FEATURES))
-    weights = catalogue.select("model_version", "intercept", fits_profile.alias("fits_profile"), *map(weight, DAY_FEATURES))
-    return weights.join(heaviest, "model_version", "left")
+    magnitudes = F.transform("coefficients", F.abs)
+    heaviest = (F.array_position(magnitudes, F.array_max(magnitudes)) - 1).cast("int")
+    return catalogue.select(
+        "model_version",
+        "intercept",
+        *map(weight, DAY_FEATURES),
+        (F.sort_array("features") == F.lit(sorted(DAY_FEATURES))).alias("fits_profile"),
+        F.get("features", heaviest).alias("heaviest_feature"),
+        F.get("coefficients", heaviest).alias("heaviest_weight"),
+    )
 
 
 def _explanation() -> Column:
     model = sentence(
-        "Model ", F.col("model_version"), " gives ", F.col("feature_name"),
-        " the most weight (", number_text("coefficient", 3), ").",
+        "Model ", F.col("model_version"), " gives ", F.col("heaviest_feature"),
+        " the most weight (", number_text("heaviest_weight", 3), ").",
     )
     score = F.coalesce(sentence(number_text("past.anomaly_score", 1), "% from its baseline"), F.lit("no score"))
     anomaly = sentence("The cell's activity at ", F.col("past.ts"), " was ", F.col("past.direction"), " (", score, ").")

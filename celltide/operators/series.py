@@ -7,7 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import first_match, named
-from celltide.functions.times import hour_start, moment
+from celltide.functions.times import hour_start, hours_between, moment
 from celltide.operators.hourly import between, on_date
 from celltide.plans.joins import salted_join
 from celltide.schemas import FACT_MEASURES
@@ -30,7 +30,7 @@ def hour_gaps(facts: DataFrame) -> DataFrame:
     """The holes between a cell's consecutive rows, which features that count rows would silently bridge."""
     return (
         facts.select("grid_id", *named(last_seen="ts", next_seen=F.lead("ts").over(cell_timeline())))
-        .withColumn("missing_hours", F.timestamp_diff("HOUR", "last_seen", "next_seen") - 1)
+        .withColumn("missing_hours", hours_between("last_seen", "next_seen").cast("bigint") - 1)
         .where("missing_hours > 0")
     )
 

@@ -6,12 +6,13 @@ of the hour in which the prediction is made.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import first_match, named
 from celltide.functions.measures import percent
+from celltide.functions.times import hours_between
 from celltide.operators.anomalies import with_anomaly_score
 from celltide.operators.features import with_six_hour_features
 from celltide.operators.models import RiskModel
@@ -34,7 +35,7 @@ def signal_rows(facts: DataFrame, model: RiskModel) -> DataFrame:
         .withColumns(
             {
                 "rule_flag": F.lead("above_day_median").over(timeline),
-                "has_next_hour": F.timestamp_diff("HOUR", "ts", F.lead("ts").over(timeline)) == 1,
+                "has_next_hour": hours_between("ts", F.lead("ts").over(timeline)) == 1,
             }
         )
         .where("has_history")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import first_match, named
+from celltide.functions.basics import any_of, first_match, named
 from celltide.functions.measures import any_negative, nan_as_null
 from celltide.functions.times import hour_start
-from celltide.operators.grid import with_is_mapped
+from celltide.operators.grid import stray_cells, with_is_mapped
 from celltide.operators.profiling import HOURS_PER_DAY
 from celltide.schemas import CELL_HOUR, FACT_MEASURES, MEASURES
 
@@ -15,15 +15,15 @@ FAULT_COUNTS = ["duplicate_keys", "null_key_rows", "negative_rows", "bad_share_r
 
 def with_reject_reason(staged: DataFrame, cells: DataFrame) -> DataFrame:
     """Add why the warehouse refuses a staged row; null if it doesn't."""
-    measures = F.array(*[nan_as_null(name) for name in FACT_MEASURES])
     rules = [
         (F.isnull("grid_id"), "MISSING_CELL"),
         (F.isnull("ts"), "MISSING_TIME"),
         (~F.col("is_mapped"), "UNMAPPED_CELL"),
-        (F.array_size(F.array_compact(measures)) < len(FACT_MEASURES), "MISSING_MEASURE"),
+        (any_of(nan_as_null(name).isNull() for name in FACT_MEASURES), "MISSING_MEASURE"),
         (any_negative(FACT_MEASURES), "NEGATIVE_ACTIVITY"),
     ]
-    return with_is_mapped(staged, cells, "stage_seq").withColumn("reject_reason", first_match(rules)).drop("is_mapped")
+    flagged = with_is_mapped(staged, stray_cells(staged, cells), "stage_seq")
+    return flagged.withColumn("reject_reason", first_match(rules)).drop("is_mapped")
 
 
 def latest_per_hour(staged: DataFrame) -> DataFrame:

@@ -1,24 +1,23 @@
 """Exact percentiles of groups that are too large for one task.
 
-Spark's `percentile` gathers every distinct value of a group in one place. But a percentile only depends on the two
-values around its rank, and clamping all values into a bracket around those two leaves it unchanged. So histogram
-passes narrow a bracket until it holds few rows, and `percentile` then runs on the clamped values. A pass shuffles
-only bucket counts, never the rows.
+Spark's `percentile` gathers every distinct value of a group in one place, although the result only depends on the two
+values around one rank. Here a histogram tells which buckets hold the wanted ranks, and only the values in those
+buckets go on to the next pass. Once every remaining bucket is small, it is sorted and its ranks are read off.
 """
 
 import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import ColumnOrName, as_column, named
+from celltide.functions.basics import ColumnOrName, any_of, as_column, named
 from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize
 
 VALUES_PER_TASK = 100_000
-BUCKETS = 4096
+BUCKETS = 16_384
 
 
 def exact_percentiles(
@@ -30,68 +29,65 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group with a column per entry of `fractions`, interpolated linearly.
 
-    Only finite values count, and a group without any has no row. The rows are scanned a few times, so pass stored
-    ones.
+    Only finite values with non-null group columns count. The rows are scanned up to three times, so pass stored ones.
     """
-    group = F.struct(*by) if by else F.lit("all")
-    values = rows.select(*named(group=group, value=as_column(value).cast("double")))
+    by = list(by)
+    values = rows.select(*by, as_column(value).cast("double").alias("value")).dropna()
     values = values.where(F.abs("value") <= sys.float_info.max)
-    extents = values.groupBy("group").agg(*named(lower=F.min("value"), upper=F.max("value"), inside=F.count("*")))
-
-    if _widest(extents) <= values_per_task:
-        found = values.groupBy("group").agg(F.percentile("value", list(fractions.values())).alias("found"))
-        columns = [F.col("found")[place].alias(name) for place, name in enumerate(fractions)]
-    else:
-        brackets = materialize(extents.withColumn("fraction", F.explode(F.lit(sorted(set(fractions.values()))))))
-        while _widest(brackets := materialize(_narrow(values, brackets))) > values_per_task:
-            continue
-        clamped = F.least(F.greatest("value", "lower"), "upper").alias("value")
-        counted = _with_brackets(values, brackets).groupBy("group", "fraction", clamped).count()
-        found = counted.groupBy("group").agg(
-            *[
-                F.percentile(F.when(F.col("fraction") == fraction, F.col("value")), fraction, F.col("count")).alias(name)
-                for name, fraction in fractions.items()
-            ]
-        )
-        columns = list(fractions)
-    return found.select(*[f"group.{name}" for name in by], *columns)
-
-
-def _widest(brackets: DataFrame) -> int:
-    """The most rows in any bracket that spans more than one value."""
-    return brackets.where(F.col("lower") < F.col("upper")).agg(F.max("inside")).first()[0] or 0
-
-
-def _with_brackets(values: DataFrame, brackets: DataFrame) -> DataFrame:
-    return lookup_join(values, brackets.drop("inside"), ["group"], "value")
-
-
-def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Shrink each bracket to the bucket that holds both values around its rank, or to just those two values."""
-    value, lower, upper = F.col("value"), F.col("lower"), F.col("upper")
-    bucket = F.coalesce(F.width_bucket(value, lower, upper, BUCKETS), F.signum(value - lower).cast("bigint"))
-    histogram = (
-        _with_brackets(values, brackets)
-        .groupBy("group", "fraction", bucket.alias("bucket"))
-        .agg(*named(rows=F.count("*"), least=F.min(value), most=F.max(value)))
+
+    # A part is a run of a group's sorted values. It is named by `start`, the number of values that come before it.
+    parts = values.groupBy(by).agg(*named(lower=F.min("value"), upper=F.max("value"), size=F.count("*")))
+    if _largest(parts) <= values_per_task:
+        found = values.groupBy(by).agg(F.percentile("value", list(fractions.values())).alias("found"))
+        return found.select(*by, *[F.col("found")[place].alias(name) for place, name in enumerate(fractions)])
+
+    parts = materialize(parts.withColumns({"start": F.lit(0).cast("bigint"), "total": F.col("size")}))
+    values = values.withColumns({"start": F.lit(0).cast("bigint"), "copies": F.lit(1)})
+    ranks = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
+    while True:
+        parts, values = _narrow(parts, values, by, list(ranks.values()))
+        if _largest(parts) <= values_per_task:
+            return _read_off(values.join(parts, [*by, "start"]), by, ranks)
+
+
+def _largest(parts: DataFrame) -> int:
+    """The size of the largest part that holds more than one distinct value."""
+    return parts.where(F.col("lower") < F.col("upper")).agg(F.max("size")).first()[0] or 0
+
+
+def _covers(first: Column, size: Column, rank: Column) -> Column:
+    return (first <= rank) & (rank < first + size)
+
+
+def _narrow(parts: DataFrame, values: DataFrame, by: list[str], ranks: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """Split every part into buckets. Return those that hold a wanted rank as the new parts, with their values."""
+    part, bucket = [*by, "start"], [*by, "start", "bucket"]
+    bucketed = lookup_join(values, parts, part, "value").withColumn(
+        "bucket", F.coalesce(F.width_bucket("value", "lower", "upper", BUCKETS), F.lit(0))
     )
-    target = W.partitionBy("group", "fraction")
-    placed = histogram.withColumns(
-        {
-            "rank": (F.sum("rows").over(target) - 1) * F.col("fraction"),
-            "through": F.sum("rows").over(target.orderBy("bucket")),
-        }
+    first = F.col("start") + F.sum("size").over(W.partitionBy(part).orderBy("bucket")) - F.col("size")
+    wanted = [_covers(F.col("first"), F.col("size"), whole(rank)) for rank in ranks for whole in (F.floor, F.ceil)]
+    chosen = materialize(
+        bucketed.groupBy(*bucket, "total")
+        .agg(*named(lower=F.min("value"), upper=F.max("value"), size=F.sum("copies")))
+        .withColumn("first", first)
+        .where(any_of(wanted))
     )
-    around_rank = (F.col("through") > F.floor("rank")) & (F.col("through") - F.col("rows") <= F.ceil("rank"))
-    one_bucket = F.count("*") == 1
-    return (
-        placed.where(around_rank)
-        .groupBy("group", "fraction")
-        .agg(
-            *named(
-                lower=F.when(one_bucket, F.min("least")).otherwise(F.min("most")),
-                upper=F.when(one_bucket, F.max("most")).otherwise(F.max("least")),
-                inside=F.when(one_bucket, F.sum("rows")).otherwise(0),
-            )
-        )
+    inside = (
+        lookup_join(bucketed, chosen.select(*bucket, "first"), bucket, "value")
+        .groupBy(*by, F.col("first").alias("start"), "value")
+        .agg(F.sum("copies").alias("copies"))
     )
+    return chosen.drop("start", "bucket").withColumnRenamed("first", "start"), materialize(inside)
+
+
+def _read_off(values: DataFrame, by: list[str], ranks: Mapping[str, Column]) -> DataFrame:
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(_covers(F.col("first"), F.col("copies"), rank), F.col("value")))
+
+    def interpolated(rank: Column) -> Column:
+        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        return below + (above - below) * F.max(rank - F.floor(rank))
+
+    first = F.col("start") + F.sum("copies").over(W.partitionBy(*by, "start").orderBy("value")) - F.col("copies")
+    return values.withColumn("first", first).groupBy(by).agg(*[interpolated(ranks[name]).alias(name) for name in ranks])

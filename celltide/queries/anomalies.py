@@ -32,7 +32,7 @@ def anomaly_scoring_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cell-hour against the cell's median for that hour of day, and return the stored score table."""
     lake = empty_lake(spark)
     score_all(lake, facts_in(spark, data_dir))
-    return lake.read(tables.ANOMALY_SCORES).drop("run_no", "activity_date")
+    return lake.read(tables.ANOMALY_SCORES).drop("run_no")
 
 
 ANOMALY_SCORING_FULL_SQL = f"""
@@ -51,7 +51,7 @@ def anomaly_scoring_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     lake, facts = empty_lake(spark), facts_in(spark, data_dir)
     score_new(lake, facts.where(F.col("ts") < F.to_date(latest_time(facts)).cast("timestamp_ntz")))
     score_new(lake, facts)
-    return lake.read(tables.ANOMALY_SCORES).drop("reason", "activity_date")
+    return lake.read(tables.ANOMALY_SCORES).drop("reason")
 
 
 ANOMALY_SCORING_INCREMENTAL_SQL = f"""

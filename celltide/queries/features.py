@@ -73,7 +73,7 @@ def training_features_6h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the risk model's table: six-row features with the next row's activity."""
     lake = empty_lake(spark)
     rebuild_training_features(lake, facts_in(spark, data_dir))
-    return lake.read(tables.TRAINING_FEATURES).drop("activity_date")
+    return lake.read(tables.TRAINING_FEATURES)
 
 
 TRAINING_FEATURES_6H_SQL = f"WITH {_TRAINING_ROWS} SELECT * RENAME (ts AS feature_timestamp) FROM training"

@@ -114,7 +114,7 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole feature history with the saved six-hour model, and return the stored risk table."""
     lake = empty_lake(spark)
     score_risk_history(lake, facts_in(spark, data_dir), _catalogue(spark, data_dir))
-    return lake.read(tables.RISK_SCORES).drop("activity_date")
+    return lake.read(tables.RISK_SCORES)
 
 
 BATCH_RISK_SCORING_SQL = f"""

@@ -10,7 +10,7 @@ def each(template: str, names: list[str], separator: str = ", ") -> str:
 
 def number_as_text(value: str, places: int = 4) -> str:
     """A number with a fixed count of decimals."""
-    return f"coalesce(round(try_cast({value} AS DECIMAL(18, 6)), {places})::VARCHAR, ({value})::VARCHAR)"
+    return f"round({value}::DECIMAL(38, 7), {places})::VARCHAR"
 
 
 def log_odds(share: str) -> str:

@@ -78,8 +78,9 @@ FROM winners GROUP BY ts
 
 def grain_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells and times that are staged more than once, with reruns told from conflicts."""
-    repeats, _ = audit_staged_keys(empty_lake(spark), _staged(spark, data_dir))
-    return repeats
+    lake = empty_lake(spark)
+    audit_staged_keys(lake, _staged(spark, data_dir))
+    return lake.read(tables.REPEATED_KEYS)
 
 
 GRAIN_DUPLICATE_AUDIT_SQL = f"""

@@ -13,28 +13,34 @@ from celltide.errors import NoInputError
 from celltide.schemas import INPUT_SCHEMAS
 from celltide.sources import files
 
-
-def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table lies; fails if it is not there."""
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise NoInputError(f"No table {name}.parquet in {data_dir}")
-    return path
+ANY_FILE_AGE = "36500d"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its fixed schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(spark, data_dir, name))
+def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Scan a Parquet file or folder with the fixed schema of one of the input tables."""
+    _require(spark, path, layout)
+    return spark.read.schema(INPUT_SCHEMAS[layout]).parquet(path)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as its Parquet files arrive."""
-    input_path(spark, data_dir, name)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
+def stream_table(spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like `read_table`, but following the table as its files arrive, however old they claim to be."""
+    _require(spark, path, layout)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[layout]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but follows a glob that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, name = files.qualified(spark, path).rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one of the input tables of a data folder."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow one of the input tables of a data folder."""
+    return stream_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
@@ -46,3 +52,8 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns:
 def scanned_path() -> Column:
     """The file that a scanned row came from, spelled as in a listing rather than as a URL."""
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _require(spark: SparkSession, path: str, layout: str) -> None:
+    if not files.exists(spark, path):
+        raise NoInputError(f"There is no {layout} table at {path}")

@@ -40,6 +40,16 @@ class Table:
     file_format: str = "parquet"
 
 
+def clustered_by_date(table: Table, rows: DataFrame) -> DataFrame:
+    """Prepare rows of many dates for a partitioned table, so that not every task writes a small file for every date.
+
+    Rebalancing merges small dates and splits large ones over many tasks. Rows of a few dates can skip this shuffle.
+    """
+    if table.dated_by is None:
+        return rows
+    return rows.withColumn(table.date_column, F.to_date(table.dated_by)).hint("rebalance", table.date_column)
+
+
 class Snapshot:
     """The tables and progress marks of one release. Later releases don't affect it."""
 
@@ -82,7 +92,7 @@ class Release(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content. Like the other writes, returns them as stored."""
-        written = self._write(table, rows)
+        written = self._write(table, clustered_by_date(table, rows))
         self._swap(table, written, keep=[])
         return written.read(table)
 
@@ -132,8 +142,7 @@ class Release(Snapshot):
         rows = rows.withColumns({name: F.to_date(table.dated_by) for name in partitions})
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.columns)])
         if partitions:
-            # Rebalancing gives files of even size: it merges small dates and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *table.key)
+            rows = rows.sortWithinPartitions(*partitions, *table.key)
         rows.write.save(target.path, table.file_format, partitionBy=partitions, **_FORMAT_OPTIONS[table.file_format])
         folders = [target.name]
         if partitions:

@@ -1,4 +1,8 @@
-"""Every table that the jobs store, by zone."""
+"""Every table that the jobs store, by zone.
+
+A table is partitioned by date where jobs rewrite single dates. Tables that are only ever replaced or appended to are
+not, which spares their jobs a shuffle.
+"""
 
 from dataclasses import replace
 
@@ -18,6 +22,7 @@ from celltide.sources.lake import Table
 _HOURLY = f"grid_id bigint, ts timestamp_ntz, activity_date date, hour_of_day int, {doubles(FACT_MEASURES)}"
 _CELL_AND_TIME = "grid_id bigint, feature_timestamp timestamp_ntz"
 _SCORE = "baseline_value double, deviation double, anomaly_score double, direction string, anomaly_flag boolean"
+_RISK = "risk_score double, risk_level string, model_version string"
 
 
 def _hourly(name: str, zone: str, columns: str) -> Table:
@@ -36,7 +41,7 @@ REJECTED_LINES = Table("lines_rejected", "rejected", INPUT_SCHEMAS["landing_line
 QUARANTINED_LINES = Table(
     "quarantined_lines",
     "rejected",
-    "file_name string, drop_date date, line_no bigint, datetime timestamp_ntz, countrycode bigint, "
+    "file_name string, drop_date date, line_no bigint, datetime timestamp_ntz, cellid bigint, countrycode bigint, "
     f"{doubles(RAW_MEASURES)}, reject_reason string",
 )
 QUARANTINED_STREAMED_LINES = replace(QUARANTINED_LINES, name="quarantined_streamed_lines")
@@ -63,8 +68,6 @@ DAILY_SUMMARY = Table(
     "activity_date date, grid_id bigint, daily_total_activity double, total_sms double, total_calls double, "
     "total_internet double, avg_hourly_activity double, peak_hour int, peak_hour_activity double, "
     "internet_share_pct double, dominant_service string",
-    key=["grid_id", "activity_date"],
-    dated_by="activity_date",
 )
 DAILY_HOTSPOTS = Table(
     "daily_hotspots",
@@ -132,7 +135,7 @@ LIVE_HISTORY = _hourly(
     "warehouse",
     "grid_id bigint, ts timestamp_ntz, total_activity double, internet_share double, activity_date date",
 )
-LIVE_RISK = _per_feature_time("live_risk", "risk_score double, risk_level string, model_version string")
+LIVE_RISK = _per_feature_time("live_risk", _RISK)
 
 # The warehouse: a star schema, and what is derived from its facts.
 GRID_DIMENSION = Table(
@@ -149,17 +152,25 @@ FACTS = _hourly(
     "warehouse",
     f"grid_id bigint, time_key string, ts timestamp_ntz, {doubles(FACT_MEASURES)}, activity_date date",
 )
-ANOMALY_SCORES = _per_feature_time("anomaly_scores", f"run_no int, current_value double, {_SCORE}, reason string")
+ANOMALY_SCORES = Table(
+    "anomaly_scores",
+    "warehouse",
+    f"{_CELL_AND_TIME}, run_no int, current_value double, {_SCORE}, reason string",
+    FEATURE_KEY,
+)
 FEATURE_STORE = Table(
     "feature_store",
     "warehouse",
     f"{_CELL_AND_TIME}, {SHAPE_FEATURES_DDL}, internet_share double, data_quality_status string",
 )
 DAY_FEATURE_HISTORY = _per_feature_time("day_features", f"{SHAPE_FEATURES_DDL}, internet_share double")
-TRAINING_FEATURES = _per_feature_time(
-    "training_features", f"{SHAPE_FEATURES_DDL}, internet_share_avg double, next_total_activity double"
+TRAINING_FEATURES = Table(
+    "training_features",
+    "warehouse",
+    f"{_CELL_AND_TIME}, {SHAPE_FEATURES_DDL}, internet_share_avg double, next_total_activity double",
+    FEATURE_KEY,
 )
-RISK_SCORES = replace(LIVE_RISK, name="risk_scores")
+RISK_SCORES = Table("risk_scores", "warehouse", f"{_CELL_AND_TIME}, {_RISK}", FEATURE_KEY)
 MODEL_CATALOGUE = Table("model_catalogue", "warehouse", INPUT_SCHEMAS["risk_models"])
 TEST_PREDICTIONS = Table(
     "test_predictions",
@@ -205,3 +216,5 @@ EXPORT_CHECKS = Table(
     "storage_format string, activity_date date, rows_read bigint, cell_count bigint, total_activity double, "
     "duplicate_keys bigint, changed_rows bigint, stored_bytes bigint",
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.levels import ActivityLimits
+from celltide.functions.times import seconds_between
 from celltide.operators.anomalies import hour_baselines, with_score_against_baseline
 from celltide.operators.cleaning import refused_rows, usable_rows
 from celltide.operators.hotspots import alerting_rows
@@ -62,9 +63,9 @@ def follow_closed_hours(
     """
     # A watermark needs a time with a zone. Going through the epoch keeps the session's zone out of it.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instants = usable_rows(records).withColumn("ts", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, "ts")))
+    instants = usable_rows(records).withColumn("ts", F.timestamp_seconds(seconds_between(epoch, "ts")))
     sums = sum_by_hour(instants.withWatermark("ts", lateness))
-    closed = with_totals(sums.withColumn("ts", F.timestamp_add("MICROSECOND", F.unix_micros("ts"), epoch)))
+    closed = with_totals(sums.withColumn("ts", F.timestamp_add("SECOND", F.unix_seconds("ts"), epoch)))
     return publish_batches(
         lake, "closed_hours", closed, lambda release, batch: release.append(tables.CLOSED_HOURS, batch), interval
     )

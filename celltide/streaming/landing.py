@@ -14,6 +14,7 @@ from celltide.jobs.gate import gate_landing
 from celltide.operators.hourly import add_hours, dates_of
 from celltide.schemas import ACTIVITY_FILE_PATTERN
 from celltide.sources import tables
+from celltide.sources.inputs import ANY_FILE_AGE
 from celltide.sources.lake import Lake
 from celltide.sources.landing import Landing, LandingFolder, LandingTable
 from celltide.streaming.runner import start_stream
@@ -46,6 +47,7 @@ def follow_landing_folder(
         pathGlobFilter=ACTIVITY_FILE_PATTERN,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
+        maxFileAge=ANY_FILE_AGE,
     )
     return start_stream(lake, "landing_folder", announcements.select("modificationTime"), ingest, interval)
 
