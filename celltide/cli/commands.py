@@ -1,7 +1,7 @@
 """The commands. Each returns a report, a table to show or a running stream; its docstring is its help text."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celltide.cli.context import Context
 from celltide.functions.levels import ANOMALY_THRESHOLD, DEFAULT_LIMITS, SEVERITIES
 from celltide.functions.times import utc_now
-from celltide.jobs import anomalies, features, gate, reports, risk, warehouse, zones
+from celltide.jobs import anomalies, features, gate, reports, risk, upkeep, warehouse, zones
 from celltide.jobs.daily_load import run_daily_load
 from celltide.jobs.reporting import Report
 from celltide.operators import hotspots
@@ -66,6 +66,7 @@ def _version(default: str) -> dict[str, Any]:
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _CELL = {"type": int, "required": True, "help": "the cell's id"}
+_TABLE = {"required": True, "choices": tables.BY_NAME, "metavar": "NAME"}
 _SEVERITY = {"type": str.upper, "choices": SEVERITIES}
 _RAW = {"help": "folder of activity CSV files, or Parquet raw rows (default: the raw zone)"}
 _INTERVAL = {"help": "keep running with a micro-batch this often, such as '1 minute' (default: stop when caught up)"}
@@ -245,7 +246,7 @@ def watch_activity(context: Context) -> Outcome:
     """Keep hourly sums, alerts and anomaly flags current from live records."""
     records = stream_table(context.spark, context.options.input, "raw_activity")
     history = None if context.facts.isEmpty() else context.facts
-    return follow_activity(context.lake, records, DEFAULT_LIMITS, history, context.options.interval)
+    return follow_activity(context.lake, records, DEFAULT_LIMITS, history, context.options.interval, keep_refused=True)
 
 
 @command("watch-closed-hours", input=_parquet("raw rows"), lateness={"default": "2 hours"}, interval=_INTERVAL)
@@ -286,14 +287,14 @@ def activity(context: Context) -> Outcome:
 def list_hotspots(context: Context) -> Outcome:
     """Show one hour's busiest cells."""
     options = context.options
-    return hotspots.hour_hotspots(context.facts, options.limit, options.as_of, options.severity)
+    return hotspots.hour_hotspots(context.facts_for_one_hour, options.limit, options.as_of, options.severity)
 
 
 @command("alerts", limit=_limit(20), as_of=_TIME, severity=_SEVERITY)
 def list_alerts(context: Context) -> Outcome:
     """Show one hour's strongest fixed-limit alerts."""
     options = context.options
-    return hotspots.hour_alerts(context.facts, options.limit, options.as_of, options.severity)
+    return hotspots.hour_alerts(context.facts_for_one_hour, options.limit, options.as_of, options.severity)
 
 
 @command("rising", limit=_limit(10), as_of=_TIME, direction={"default": "HIGH", "help": "empty for any but LOW"})
@@ -314,11 +315,11 @@ def top_cells(context: Context) -> Outcome:
 def nearby(context: Context) -> Outcome:
     """Show one hour's hotspots around a cell."""
     options = context.options
-    pairs = hotspots_within(context.facts, context.dimension, options.radius_km, options.as_of)
+    pairs = hotspots_within(context.facts_for_one_hour, context.dimension, options.radius_km, options.as_of)
     return pairs.where(F.col("grid_id") == options.cell).orderBy("distance_km")
 
 
-@command("show", table={"required": True, "choices": tables.BY_NAME, "metavar": "NAME"}, where={"help": "a SQL filter"})
+@command("show", table=_TABLE, where={"help": "a SQL filter"})
 def show(context: Context) -> Outcome:
     """Show a stored table."""
     return context.lake.read(tables.BY_NAME[context.options.table]).where(context.options.where or "true")
@@ -331,6 +332,18 @@ def locate(context: Context) -> Outcome:
     return {name: state.paths(table) for name, table in tables.BY_NAME.items() if state.paths(table)}
 
 
+@command("compact", table=_TABLE)
+def compact(context: Context) -> Outcome:
+    """Rewrite a table that many small appends have scattered."""
+    return upkeep.compact(context.lake, tables.BY_NAME[context.options.table])
+
+
+@command("superseded", days={"type": float, "default": 7, "help": "least age (default: %(default)s)"})
+def superseded(context: Context) -> Outcome:
+    """List the old folders that no table uses any more, for a retention policy to act on."""
+    return {"folders": upkeep.superseded_folders(context.lake, timedelta(days=context.options.days))}
+
+
 @command(
     "query",
     name={"required": True, "choices": QUERIES, "metavar": "NAME"},

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from celltide.errors import ConfigError
 from celltide.jobs.warehouse import load_grid
 from celltide.jobs.zones import read_raw_zone
-from celltide.operators.deliveries import as_raw_activity
 from celltide.session import build_session
 from celltide.sources import tables
 from celltide.sources.geojson import read_geojson
 from celltide.sources.inputs import read_table
 from celltide.sources.lake import ZONES, Lake
-from celltide.sources.landing import Landing, LandingFolder, LandingTable, activity_files, read_activity_lines
+from celltide.sources.landing import Landing, LandingFolder, LandingTable
+from celltide.sources.raw_files import list_activity_files, read_activity_csv
 
 PATH_SETTINGS = {
     "root": "folder that holds every zone without a path of its own",
@@ -73,9 +73,9 @@ class Context:
     def raw(self) -> DataFrame:
         if not self.options.input:
             return read_raw_zone(self.lake)
-        if activity_files(self.spark, self.options.input):
-            return as_raw_activity(read_activity_lines(self.spark, self.options.input))
-        return self.input("raw_activity")
+        if list_activity_files(self.spark, self.options.input).isEmpty():
+            return self.input("raw_activity")
+        return read_activity_csv(self.spark, self.options.input)
 
     @cached_property
     def grid_features(self) -> DataFrame:
@@ -94,6 +94,12 @@ class Context:
     def facts(self) -> DataFrame:
         return self.lake.read(tables.FACTS)
 
+    @cached_property
+    def facts_for_one_hour(self) -> DataFrame:
+        """The facts to look for the hour `--as-of` in. The latest hour can only lie on the last stored date."""
+        state = self.lake.snapshot()
+        return state.read(tables.FACTS, None if self.options.as_of else state.dates(tables.FACTS)[-1:])
+
     @cached_property
     def catalogue(self) -> DataFrame:
         return self.lake.read(tables.MODEL_CATALOGUE)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import ColumnOrName, as_column
-from celltide.schemas import ACTIVITY_FILE_PATTERN
+from celltide.schemas import ACTIVITY_FILE_PATTERN, RAW_MEASURES
 
 # Of a number only the characters are checked, which rules out NaN, Infinity, hex and spaces. The cast does the rest.
 INTEGER_FORMAT = r"-?[0-9]{1,18}"
@@ -37,3 +37,13 @@ def parse_datetime(field: ColumnOrName) -> Column:
 def _parse(field: ColumnOrName, pattern: str, data_type: str) -> Column:
     text = as_column(field)
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+
+
+# The formats that a field can have, narrowest first, and the one that each required column should have.
+PARSERS = {"integer": parse_integer, "double": parse_number, "timestamp": parse_datetime}
+EXPECTED_TYPES = {
+    "datetime": "timestamp",
+    "CellID": "integer",
+    "countrycode": "integer",
+    **dict.fromkeys(RAW_MEASURES, "double"),
+}

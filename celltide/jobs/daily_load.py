@@ -1,6 +1,5 @@
 """The daily job, from landed files to the warehouse."""
 
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,18 +8,16 @@ from pyspark.sql import functions as F
 from celltide.functions.basics import count_or_zero, named
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.gate import gate_landing
+from celltide.jobs.intake import Intake, take_in
 from celltide.jobs.reporting import count_unique
 from celltide.jobs.warehouse import ensure_grid_dimension, upsert_facts
-from celltide.operators.cleaning import refused_rows
-from celltide.operators.deliveries import delivery_headers, delivery_sums, typed_lines
 from celltide.operators.grid import with_geometry
 from celltide.operators.hourly import add_hours, dates_of, with_settled_totals
 from celltide.plans.overlap import run_together
-from celltide.plans.scratch import materialize
-from celltide.schemas import CELL_HOUR, DELIVERY
+from celltide.schemas import CELL_HOUR
 from celltide.sources import tables
 from celltide.sources.inputs import small_frame
-from celltide.sources.lake import Lake, Release, Table
+from celltide.sources.lake import Lake, Release
 from celltide.sources.landing import Landing
 
 RUN_COUNTS = [
@@ -35,17 +32,6 @@ RUN_COUNTS = [
 ]
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Newly accepted deliveries and their `delivery_sums`."""
-
-    deliveries: DataFrame
-    sums: DataFrame
-
-    def usable_sums(self) -> DataFrame:
-        return self.sums.where(F.isnotnull("grid_id"))
-
-
 def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None = None) -> DataFrame:
     """Gate new deliveries and add the accepted ones to the hourly tables and the warehouse.
 
@@ -59,12 +45,16 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
         with lake.release() as release:
             intake, dimension = run_together(
                 lake.spark,
-                lambda: take_in(release, landing, tables.LOADED_FILES, tables.QUARANTINED_LINES),
+                lambda: take_in(release, landing, tables.LOADED_FILES),
                 lambda: ensure_grid_dimension(release, grid_features),
             )
             counts = [_gate_counts(verdicts)]
             if intake:
-                _publish_hours(release, intake.usable_sums(), dimension)
+                run_together(
+                    lake.spark,
+                    lambda: _publish_hours(release, intake.usable_sums(), dimension),
+                    lambda: intake.quarantine(release, tables.QUARANTINED_LINES),
+                )
                 counts += _load_counts(intake)
             return _record_run(release, landing.drop_dates(), counts, started_at)
     except Exception as error:
@@ -73,24 +63,6 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
         raise
 
 
-def take_in(release: Release, landing: Landing, ledger: Table, quarantine: Table) -> Intake | None:
-    """Read the raw zone's deliveries that are not in the `ledger`, enter them there, and quarantine their bad lines."""
-    accepted = landing.accepted(release, release.read(ledger))
-    if accepted is None:
-        return None
-    headers = delivery_headers(accepted.lines)
-    sums, deliveries = run_together(
-        release.spark,
-        lambda: materialize(delivery_sums(typed_lines(accepted.lines, headers))),
-        lambda: release.append(ledger, accepted.index),
-    )
-    # Parsing is the costly step, so only the deliveries that have bad lines go through it again.
-    faulty = materialize(headers.join(sums.where(F.isnull("grid_id")), DELIVERY, "left_semi"))
-    if not faulty.isEmpty():
-        release.append(quarantine, refused_rows(typed_lines(accepted.lines, faulty)))
-    return Intake(deliveries, sums)
-
-
 def _publish_hours(release: Release, increments: DataFrame, dimension: DataFrame) -> None:
     """Add the increments to their dates, which may already hold other files' rows, and pass the new totals on."""
     stored = release.read(tables.HOURLY, dates_of(increments))
@@ -120,11 +92,15 @@ def _load_counts(intake: Intake) -> list[DataFrame]:
             published_rows=has_cell.cast("int"),
         )
     )
-    return [intake.deliveries.select("drop_date", F.lit(1).alias("loaded_files")), per_hour.drop(*CELL_HOUR)]
+    return [intake.headers.select("drop_date", F.lit(1).alias("loaded_files")), per_hour.drop(*CELL_HOUR)]
 
 
 def _record_run(
-    release: Release, drop_dates: list[date], counts: list[DataFrame], started_at: datetime, error: Exception | None = None
+    release: Release,
+    drop_dates: list[date],
+    counts: list[DataFrame],
+    started_at: datetime,
+    error: Exception | None = None,
 ) -> DataFrame:
     """Append one record per drop date. Each frame in `counts` contributes to some of the `RUN_COUNTS`."""
     columns = ", ".join(["drop_date date", *[f"{name} bigint" for name in RUN_COUNTS]])

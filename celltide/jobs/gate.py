@@ -12,7 +12,7 @@ from celltide.plans.scratch import materialize
 from celltide.schemas import DELIVERY
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release
-from celltide.sources.landing import Deliveries, Landing
+from celltide.sources.landing import Arrivals, Landing
 
 
 def gate_landing(lake: Lake, landing: Landing) -> DataFrame:
@@ -42,8 +42,9 @@ def screen_ranges(lake: Lake, landing: Landing, cells: DataFrame) -> DataFrame:
     return checks
 
 
-def _route_and_log(release: Release, landing: Landing, arrivals: Deliveries, verdicts: DataFrame) -> DataFrame:
-    verdicts = materialize(with_newly_routed(verdicts, release.read(tables.INGESTION_LOG)).join(arrivals.index, DELIVERY))
+def _route_and_log(release: Release, landing: Landing, arrivals: Arrivals, verdicts: DataFrame) -> DataFrame:
+    verdicts = with_newly_routed(verdicts, release.read(tables.INGESTION_LOG))
+    verdicts = materialize(verdicts.join(arrivals.index, DELIVERY))
     entries = verdicts.withColumns({"filename": F.col("file_name"), "processed_at": moment(utc_now())})
     run_together(
         release.spark,

@@ -18,13 +18,14 @@ from celltide.operators.summaries import (
 from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
 from celltide.schemas import CELL_HOUR, FACT_MEASURES
-from celltide.sources import files, tables
+from celltide.sources import tables
+from celltide.sources.files import folder_bytes
 from celltide.sources.inputs import small_frame
 from celltide.sources.lake import Lake, Release, Table
 
 
 def export_usage(lake: Lake, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Export usage per date and per cell as CSV. A file with any faulty row is left out whole and listed with its fault."""
+    """Export usage per date and per cell as CSV. A file with any faulty row is left out, and listed with its fault."""
     require_raw_columns(raw)
     with lake.release() as release:
         refused = release.replace(tables.REFUSED_FILES, faulty_files(raw))
@@ -89,7 +90,7 @@ def export_and_verify(lake: Lake, facts: DataFrame) -> DataFrame:
             lambda: _export(release, tables.FACTS_CSV, facts),
         )
         sizes = [
-            {"storage_format": table.file_format, "activity_date": day, "stored_bytes": files.folder_bytes(lake.spark, path)}
+            {"storage_format": table.file_format, "activity_date": day, "stored_bytes": folder_bytes(lake.spark, path)}
             for table in (tables.FACTS_PARQUET, tables.FACTS_CSV)
             for day in release.dates(table)
             for path in release.paths(table, [day])

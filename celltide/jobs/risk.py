@@ -25,9 +25,9 @@ from celltide.sources.lake import Lake, Release, Table
 _SAME_PROBABILITY = 1e-9
 
 
-def label_examples(features: DataFrame, names: list[str], threshold: float | None = None) -> tuple[DataFrame, Report]:
-    """Split and label the complete examples. Returns them with each split's period and class balance."""
-    labelled = split_and_label(complete_examples(features, names), threshold)
+def label_examples(examples: DataFrame, threshold: float | None = None) -> tuple[DataFrame, Report]:
+    """Split and label the examples. Returns them with each split's period and class balance."""
+    labelled = split_and_label(examples, threshold)
     splits = {row.split_name: row.asDict() for row in split_balance(labelled).collect()}
     if "train" in splits:
         require(splits["train"]["last_ts"] < splits["test"]["first_ts"], "Training must end before testing starts")
@@ -51,7 +51,7 @@ def train_model(
 
     Nothing is saved unless the training examples have both labels.
     """
-    labelled, splits = label_examples(features, names, threshold)
+    labelled, splits = label_examples(complete_examples(features, names), threshold)
     training = splits.get("train")
     if training is None or training["positives"] in (0, training["examples"]):
         return report("train_model", model_version=version, trained=False)
@@ -62,7 +62,11 @@ def train_model(
         entry = as_risk_model(fitted, version, training["threshold"]).as_catalogue_row(lake.spark)
         saved = RiskModel.load(_replace_version(release, tables.MODEL_CATALOGUE, version, entry), version)
         predictions = test.withColumns(
-            {"model_version": F.lit(version), "probability": saved.probability(), "predicted": saved.fires().cast("int")}
+            {
+                "model_version": F.lit(version),
+                "probability": saved.probability(),
+                "predicted": saved.fires().cast("int"),
+            }
         )
         disagreement, metrics, _ = run_together(
             lake.spark,
@@ -96,7 +100,9 @@ def score_risk_history(lake: Lake, facts: DataFrame, catalogue: DataFrame, versi
     return report("score_risk_history", model_version=version, scored_rows=scored_rows)
 
 
-def answer_requests(lake: Lake, requests: DataFrame, facts: DataFrame, cells: DataFrame, catalogue: DataFrame) -> DataFrame:
+def answer_requests(
+    lake: Lake, requests: DataFrame, facts: DataFrame, cells: DataFrame, catalogue: DataFrame
+) -> DataFrame:
     """Answer a queue of risk requests, and store and return the answers."""
     return lake.replace(tables.RISK_ANSWERS, answer_risk_requests(requests, facts, cells, catalogue))
 

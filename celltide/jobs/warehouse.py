@@ -59,7 +59,7 @@ def load_raw(lake: Lake, raw: DataFrame) -> Report:
 def upsert_staged(lake: Lake, staged: DataFrame) -> DataFrame:
     """Merge the last acceptable staged row of each cell and hour into the facts.
 
-    Returns each merged key with its `change_kind`, INSERTED or UPDATED.
+    Returns all facts with their `change_kind`: INSERTED, UPDATED or KEPT. Only the dates touched need comparing.
     """
     with lake.release() as release:
         winners, refused = _judge_staged(release, staged)
@@ -68,9 +68,15 @@ def upsert_staged(lake: Lake, staged: DataFrame) -> DataFrame:
             lambda: upsert_facts(release, winners),
             lambda: _quarantine_staged(release, refused),
         )
-    before = release.base.read(tables.FACTS, release.changed_dates(tables.FACTS))
-    existing = before.select(*CELL_HOUR, F.lit("UPDATED").alias("change_kind"))
-    return written.select(CELL_HOUR).join(existing, CELL_HOUR, "left").fillna({"change_kind": "INSERTED"})
+    touched = release.changed_dates(tables.FACTS)
+    existing = release.base.read(tables.FACTS, touched).select(*CELL_HOUR, F.lit("UPDATED").alias("change_kind"))
+    changes = written.select(CELL_HOUR).join(existing, CELL_HOUR, "left").fillna({"change_kind": "INSERTED"})
+    return (
+        release.read(tables.FACTS, touched)
+        .join(changes, CELL_HOUR, "left")
+        .unionByName(release.read(tables.FACTS).where(~F.col("activity_date").isin(touched)), allowMissingColumns=True)
+        .fillna({"change_kind": "KEPT"})
+    )
 
 
 def reload_staged(lake: Lake, staged: DataFrame) -> Report:

@@ -21,7 +21,7 @@ from celltide.plans.scratch import materialize
 from celltide.schemas import RAW_MEASURES
 from celltide.sources import tables
 from celltide.sources.lake import Lake
-from celltide.sources.landing import activity_files, read_activity_lines
+from celltide.sources.raw_files import list_activity_files, read_activity_csv
 
 
 def read_raw_zone(lake: Lake) -> DataFrame:
@@ -31,12 +31,14 @@ def read_raw_zone(lake: Lake) -> DataFrame:
     is rebuilt from these rows.
     """
     state, folder = lake.snapshot(), lake.zones["raw"]
-    lines = state.read(tables.RAW_LINES)
-    if activity_files(lake.spark, folder) or not state.paths(tables.RAW_LINES):
-        lines = lines.unionByName(read_activity_lines(lake.spark, folder))
-    waiting = orphans(lines, state.read(tables.LOADED_FILES), "file_name").count()
+    listing, lines = list_activity_files(lake.spark, folder), state.read(tables.RAW_LINES)
+    names = listing.select("file_name").unionByName(lines.select("file_name"))
+    waiting = orphans(names, state.read(tables.LOADED_FILES), "file_name").count()
     require(not waiting, f"{waiting} file(s) in {folder} are not loaded yet; run the daily load first")
-    return as_raw_activity(lines)
+    if not state.paths(tables.RAW_LINES):
+        return read_activity_csv(lake.spark, folder)
+    raw = as_raw_activity(lines)
+    return raw if listing.isEmpty() else raw.unionByName(read_activity_csv(lake.spark, folder))
 
 
 def quarantine_raw(lake: Lake, raw: DataFrame) -> Report:

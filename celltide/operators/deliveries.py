@@ -11,7 +11,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import count_or_zero, first_match, holds, named
-from celltide.functions.fields import is_activity_file, parse_datetime, parse_integer, parse_number
+from celltide.functions.fields import EXPECTED_TYPES, PARSERS, is_activity_file
 from celltide.functions.measures import missing_as_zero
 from celltide.functions.text import sentence
 from celltide.functions.times import moment
@@ -21,15 +21,6 @@ from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize
 from celltide.schemas import DELIVERY, MEASURES, RAW_COLUMNS, RAW_MEASURES, REQUIRED_HEADERS
 
-# The formats that a field can have, narrowest first, and the one that each required column should have.
-PARSERS = {"integer": parse_integer, "double": parse_number, "timestamp": parse_datetime}
-EXPECTED_TYPES = {
-    "datetime": "timestamp",
-    "CellID": "integer",
-    "countrycode": "integer",
-    **dict.fromkeys(RAW_MEASURES, "double"),
-}
-
 # The wording of verdicts in the audit log.
 MISSING_COLUMNS = "Missing required column(s): "
 NO_ROWS = "File contains zero rows"
@@ -114,8 +105,8 @@ def gate_verdicts(lines: DataFrame) -> DataFrame:
 
 
 def with_newly_routed(verdicts: DataFrame, ingestion_log: DataFrame) -> DataFrame:
-    """Mark the deliveries that are the first of their name to reach their zone, since routed files are never replaced."""
-    logged = ingestion_log.select(F.col("filename").alias("file_name"), "status", F.lit(True).alias("logged")).distinct()
+    """Mark the deliveries that are the first of their name to reach their zone. Routed files are never replaced."""
+    logged = ingestion_log.select("status", *named(file_name="filename", logged=F.lit(True))).distinct()
     is_earliest = F.col("drop_date") == F.min("drop_date").over(W.partitionBy("file_name", "status"))
     return (
         verdicts.join(logged, ["file_name", "status"], "left")
@@ -152,13 +143,17 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Infer the type of each delivery's columns from all their values, and compare it with the fixed schema."""
     headers = delivery_headers(lines)
     widths = headers.select(*DELIVERY, "header_no", F.array_size("header").alias("width"))
-    fitting = [(F.bool_and(F.isnotnull(parse("field"))), name) for name, parse in PARSERS.items()]
+    kinds = [*PARSERS, "string"]
+    kind_no = first_match([(F.isnotnull(PARSERS[kind]("field")), kinds.index(kind)) for kind in PARSERS], len(PARSERS))
+    # Integers and doubles mix into double. Any other mix is only text.
+    compatible = (F.max("kind_no") <= kinds.index("double")) | (F.min("kind_no") == F.max("kind_no"))
     inferred = (
         _data_lines(lines, widths)
         .select(*DELIVERY, F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
         .where(F.col("field") != "")
+        .withColumn("kind_no", kind_no)
         .groupBy(*DELIVERY, (F.col("index") + 1).alias("column_position"))
-        .agg(first_match(fitting, "string").alias("found_type"))
+        .agg(F.when(compatible, F.get(F.lit(kinds), F.max("kind_no"))).otherwise("string").alias("found_type"))
     )
     name, expected, found = F.col("column_name"), F.col("expected_type"), F.col("inferred_type")
     acceptable = (found == expected) | (found == "empty") | ((found == "integer") & (expected == "double"))

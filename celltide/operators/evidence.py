@@ -26,7 +26,7 @@ from celltide.schemas import DAY_FEATURES
 BRIEF_CLAIMS = {
     "ingestion health": {"data_status": "State of the data"},
     "warehouse": {"latest_ts": "Time of the latest row", "latest_activity": "Latest activity"},
-    "anomaly score": {"baseline_value": "Usual activity", "anomaly_score": "Percent from usual", "direction": "Direction"},
+    "anomaly score": {"baseline_value": "Baseline", "anomaly_score": "Percent from usual", "direction": "Direction"},
     "profile": {name: f"Feature {name}" for name in DAY_FEATURES},
     "grid map": {"centroid_lon": "Longitude", "centroid_lat": "Latitude"},
 }
@@ -127,7 +127,7 @@ def brief_cells(facts: DataFrame, dimension: DataFrame, ingestion_log: DataFrame
     ]
     severities = [(healthy & (direction == "HIGH"), "HIGH"), (F.col("uncertain") | (direction == "LOW"), "ATTENTION")]
     claims = [
-        (F.isnotnull(name), F.struct(*named(claim=F.lit(claim), value=F.col(name).cast("string"), source=F.lit(source))))
+        (F.isnotnull(name), F.struct(*named(claim=F.lit(claim), value=sentence(F.col(name)), source=F.lit(source))))
         for source, wordings in BRIEF_CLAIMS.items()
         for name, claim in wordings.items()
     ]
@@ -204,7 +204,7 @@ def narrate_cells(facts: DataFrame) -> DataFrame:
             (unscored, "With a zero baseline there is no anomaly_score, so the hour may or may not be unusual."),
             (~unscored & (direction == "NORMAL"), "The cell may simply be following its usual rhythm."),
             ((direction == "HIGH") & (growth > 0), "The rise may be part of a longer build-up, such as a gathering."),
-            ((direction == "HIGH") & (growth <= 0), "The rise may be a short burst, as recent activity is not growing."),
+            ((direction == "HIGH") & (growth <= 0), "The rise may be a short burst, as activity has not been growing."),
             (direction == "LOW", "The drop may come from fewer people in the area or from records that are missing."),
             (thin, "The profile rests on few rows and may mislead."),
         ],

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import named
@@ -45,9 +46,8 @@ def _trailing(rows: int, skip: int = 0) -> WindowSpec:
 
 def _with_span_statistics(facts: DataFrame, rows: int, **others: Column) -> DataFrame:
     activity, span = F.col("total_activity"), _trailing(rows)
-    return facts.withColumns(
+    return facts.withColumn("row_no", F.row_number().over(cell_timeline())).withColumns(
         {
-            "row_no": F.row_number().over(cell_timeline()),
             "avg_activity": F.avg(activity).over(span),
             "active_hours": F.count_if(activity > 0).over(span).cast("int"),
             "_peak": F.max(activity).over(span),
@@ -59,25 +59,26 @@ def _with_span_statistics(facts: DataFrame, rows: int, **others: Column) -> Data
 def with_profile(facts: DataFrame) -> DataFrame:
     """Add the profile features as they stood at each row. They replace the row's own `internet_share`."""
     activity, span, half = F.col("total_activity"), _trailing(RECENT_ROWS), RECENT_ROWS // 2
-    row_no, mean, is_short = F.col("row_no"), F.col("avg_activity"), F.col("row_no") < RECENT_ROWS
+    row_no, mean = F.col("row_no"), F.col("avg_activity")
+
+    # Until a cell has 24 rows its older half grows with it, which no frame can express. The totals of the cell's first
+    # row, first two rows and so on stand in for it.
+    so_far = cell_timeline().rowsBetween(W.unboundedPreceding, W.currentRow)
+    openings = {f"_first_{n}": F.sum(F.when(row_no <= n, activity)).over(so_far) for n in range(1, half)}
     measured = _with_span_statistics(
-        facts.withColumn("row_no", F.row_number().over(cell_timeline())),
+        facts,
         RECENT_ROWS,
         _spread=F.stddev_pop(activity).over(span),
         _internet=F.sum("internet_activity").over(span),
-        _older=F.avg(activity).over(_trailing(half, skip=half)),
-        _newer=F.avg(activity).over(_trailing(half)),
-        _first_rows=F.collect_list(F.when(is_short, activity)).over(span),
+        _older=F.sum(activity).over(_trailing(half, skip=half)),
+        _newer=F.sum(activity).over(_trailing(half)),
+        **openings,
     )
-
-    # Until a cell has 24 rows its halves vary in length, which no window frame can express.
-    def mean_of_first_rows(skipped: Column, length: Column) -> Column:
-        part = F.slice("_first_rows", skipped + 1, length)
-        return F.try_divide(F.aggregate(part, F.lit(0.0), lambda total, value: total + value), length)
-
-    split, total = F.shiftright(row_no, 1), mean * F.least(row_no, F.lit(RECENT_ROWS))
-    older = F.when(is_short, mean_of_first_rows(F.lit(0), split)).otherwise(F.col("_older"))
-    newer = F.when(is_short, mean_of_first_rows(split, row_no - split)).otherwise(F.col("_newer"))
+    count, is_short = F.least(row_no, F.lit(RECENT_ROWS)), row_no < RECENT_ROWS
+    older_count, total = F.shiftright(count, 1), mean * count
+    opening = F.get(F.array(*openings), older_count - 1)
+    older = F.try_divide(F.when(is_short, opening).otherwise(F.col("_older")), older_count)
+    newer = F.when(is_short, total - opening).otherwise(F.col("_newer")) / (count - older_count)
     features = {
         "activity_growth": F.when(row_no > 1, (newer - older) / (older + EPSILON)).otherwise(0.0),
         "peak_ratio": F.col("_peak") / (mean + EPSILON),
@@ -216,7 +217,8 @@ def describe_features(features: DataFrame, names: Sequence[str] = SIX_HOUR_FEATU
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     values = stored.unpivot([], list(names), "feature_name", "value")
     described = _row_per_feature(stored, names, statistics)
-    return described.join(exact_percentiles(values, "value", quartiles, ["feature_name"]), "feature_name", "left").select(
+    found = exact_percentiles(values, "value", quartiles, ["feature_name"])
+    return described.join(found, "feature_name", "left").select(
         *described.drop("max_value").columns, *quartiles, "max_value"
     )
 

@@ -67,7 +67,7 @@ def with_is_mapped(rows: DataFrame, strays: DataFrame, spread_by: str) -> DataFr
 
 def geometry_profile(grid_features: DataFrame) -> DataFrame:
     """Per geometry type, how many features there are and how many of them can be used."""
-    kind = F.when(F.isnull("geometry_json"), "NONE").otherwise(F.coalesce(geometry_type("geometry"), F.lit("UNREADABLE")))
+    kind = F.coalesce(geometry_type("geometry"), F.when(F.isnull("geometry_json"), "NONE").otherwise("UNREADABLE"))
     return (
         _with_ring(grid_features)
         .groupBy(kind.alias("geometry_type"))

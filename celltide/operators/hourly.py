@@ -74,6 +74,12 @@ def dates_of(rows: DataFrame, time: str = "ts") -> list[date]:
     return sorted(row[0] for row in rows.select(F.to_date(time)).distinct().dropna().collect())
 
 
+def time_span(rows: DataFrame) -> tuple[Column, Column]:
+    """The rows' earliest and latest time, as literals; null without rows."""
+    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+    return moment(first), moment(last)
+
+
 def latest_time(rows: DataFrame, time: str = "ts") -> Column:
     """The rows' latest time, as a scalar subquery that Spark pushes into scans."""
     return rows.agg(F.max(time)).scalar()

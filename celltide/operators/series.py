@@ -10,6 +10,7 @@ from celltide.functions.basics import first_match, named
 from celltide.functions.times import hour_start, hours_between, moment
 from celltide.operators.hourly import between, on_date
 from celltide.plans.joins import salted_join
+from celltide.plans.scratch import materialize
 from celltide.schemas import FACT_MEASURES
 
 RECENT_ROWS = 24
@@ -38,7 +39,8 @@ def hour_gaps(facts: DataFrame) -> DataFrame:
 def recent_trend(facts: DataFrame, count: int = RECENT_ROWS, stable_within: float = 0.2) -> DataFrame:
     """Mean, peak and minimum of each cell's last rows, and whether the newest is Stable, Spiking or Dropping."""
     latest, mean = F.col("latest_activity"), F.col("average_activity")
-    trend = first_match([(F.abs(latest - mean) < stable_within * mean, "Stable"), (latest > mean, "Spiking")], "Dropping")
+    is_stable = F.abs(latest - mean) < stable_within * mean
+    trend = first_match([(is_stable, "Stable"), (latest > mean, "Spiking")], "Dropping")
     return (
         recent_rows(facts, count)
         .groupBy("grid_id")
@@ -86,26 +88,22 @@ def cell_activity(
 
 
 def answer_lookups(requests: DataFrame, facts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Answer queued lookups with one row per request and matching fact. The filters mean the same as in `cell_activity`.
+    """Answer queued lookups with one row per request and matching fact. The filters are those of `cell_activity`.
 
     A request for a cell that is not among `cells`, with half a range, or with `as_of` beside a range gets nothing.
     Each request is narrowed to the hours it can match and joins only the facts of those dates.
     """
     asked_cells = requests.select("grid_id").distinct().join(cells.select("grid_id"), "grid_id")
-    recent_start = F.min(F.when(F.col("age") <= RECENT_ROWS, F.col("ts")))
-    extents = (
-        facts.join(asked_cells, "grid_id", "left_semi")
-        .withColumn("age", F.row_number().over(W.partitionBy("grid_id").orderBy(F.desc("ts"))))
-        .groupBy("grid_id")
-        .agg(*named(first_ts=F.min("ts"), last_ts=F.max("ts"), recent_start=recent_start))
-    )
+    recent = recent_rows(facts.join(asked_cells, "grid_id", "left_semi"))
+    extents = recent.groupBy("grid_id").agg(*named(recent_start=F.min("ts"), last_ts=F.max("ts")))
+    first_ts = facts.agg(F.min("ts")).scalar()
     has_range = F.isnotnull("from_ts")
     well_formed = (has_range == F.isnotnull("to_ts")) & ~(has_range & F.isnotnull("as_of"))
     unfiltered = ~has_range & F.isnull("as_of") & F.isnull("filter_date") & F.isnull("filter_hour")
     midnight = F.col("filter_date").cast("timestamp_ntz")
-    start = F.greatest("first_ts", hour_start("from_ts"), midnight, F.when(unfiltered, F.col("recent_start")))
+    start = F.greatest(first_ts, hour_start("from_ts"), midnight, F.when(unfiltered, F.col("recent_start")))
     end = F.least("last_ts", "to_ts", "as_of", F.timestamp_add("HOUR", F.lit(23), midnight))
-    wanted = (
+    wanted = materialize(
         salted_join(requests.where(well_formed), extents, ["grid_id"], "request_id")
         .select("request_id", "grid_id", "filter_hour", *named(start=start, end=end))
         .where(F.col("start") <= F.col("end"))

@@ -81,7 +81,7 @@ def pairwise_crosstabs(signals: DataFrame) -> DataFrame:
 
 
 def _test_day_counts(signals: DataFrame, by: list[str]) -> DataFrame:
-    """Count the last date's examples that have a next hour. Counting every date first finds that date in the same pass."""
+    """Count the last date's examples that have a next hour. Counting all dates first finds that date in one pass."""
     return (
         signals.groupBy("activity_date", "has_next_hour", *by)
         .agg(*named(row_count=F.count("*"), mean_score=F.avg("anomaly_score")))

@@ -10,13 +10,15 @@ from celltide.functions.basics import count_or_zero, first_match, named
 from celltide.functions.measures import internet_share, service_totals, settled
 from celltide.functions.times import time_key
 from celltide.operators.cleaning import usable_rows
-from celltide.operators.hourly import between, on_date
+from celltide.operators.hourly import between, on_date, time_span
 from celltide.plans.joins import lookup_join
 from celltide.plans.ranking import leader, top_rows, top_rows_per_group, whole_report
 from celltide.plans.scratch import materialize
 from celltide.schemas import INPUT_SCHEMAS, TOTALS
 from celltide.sources.inputs import small_frame
 
+_STRETCH = ["stretch_start", "stretch_end"]
+
 
 def sum_totals(rows: DataFrame, *by: str | Column) -> DataFrame:
     """SMS, call and total activity per group."""
@@ -162,15 +164,13 @@ def window_summaries(facts: DataFrame, windows: DataFrame) -> DataFrame:
     """
     hours = materialize(facts.groupBy("ts").agg(F.sum("total_activity").alias("total_activity")))
     covered = materialize(_covered_hours(hours, windows))
-    stretch_of_hour = covered.select("ts", "stretch").distinct()
-    in_reach = between(facts, covered.agg(F.min("ts")).scalar(), covered.agg(F.max("ts")).scalar())
-    per_stretch = (
-        lookup_join(in_reach, stretch_of_hour, ["ts"], "grid_id")
-        .groupBy("stretch", "grid_id")
-        .agg(F.sum("total_activity").alias("total_activity"))
-    )
+    one_row_per_hour = F.broadcast(covered.select("ts", *_STRETCH).distinct())
     by_cell = (
-        lookup_join(per_stretch, covered.select("stretch", "window_id").distinct(), ["stretch"], "grid_id")
+        between(facts, *time_span(covered))
+        .join(one_row_per_hour, "ts")
+        .groupBy(*_STRETCH, "grid_id")
+        .agg(F.sum("total_activity").alias("total_activity"))
+        .join(covered.select(*_STRETCH, "window_id").distinct(), _STRETCH)
         .groupBy("window_id", "grid_id")
         .agg(settled(F.sum("total_activity")).alias("total"))
         .groupBy("window_id")
@@ -198,7 +198,7 @@ def network_summary(
 
 def _covered_hours(hours: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per valid window and hour in it, matched through the dates that the window spans."""
-    first, last = hours.agg(F.min("ts")).scalar(), hours.agg(F.max("ts")).scalar()
+    first, last = time_span(hours)
     spans = (
         windows.where(F.isnull("as_of") | (F.isnull("from_ts") & F.isnull("to_ts")))
         .select(
@@ -211,9 +211,9 @@ def _covered_hours(hours: DataFrame, windows: DataFrame) -> DataFrame:
     )
     # The overlap of the windows that cover an hour tells exactly which windows those are.
     same_hour = W.partitionBy("ts")
-    overlap = F.struct(*named(start=F.max("start").over(same_hour), end=F.min("end").over(same_hour)))
+    overlap = named(stretch_start=F.max("start").over(same_hour), stretch_end=F.min("end").over(same_hour))
     return (
         spans.join(hours.withColumn("day", F.to_date("ts")), "day")
         .where(F.col("ts").between(F.col("start"), F.col("end")))
-        .select("window_id", "effective_from", "effective_to", "ts", "total_activity", overlap.alias("stretch"))
+        .select("window_id", "effective_from", "effective_to", "ts", "total_activity", *overlap)
     )

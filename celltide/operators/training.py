@@ -96,7 +96,9 @@ def largest_disagreement(fitted: PipelineModel, model: RiskModel, examples: Data
     return fitted.transform(examples).agg(F.max(gap)).first()[0] or 0.0
 
 
-def classification_metrics(rows: DataFrame, predicted: Column, actual: Column, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+def classification_metrics(
+    rows: DataFrame, predicted: Column, actual: Column, by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
     """The confusion matrix of two conditions and the usual rates, which are 0 where they would divide by 0."""
     true_pos, true_neg = F.count_if(predicted & actual), F.count_if(~predicted & ~actual)
     return rows.groupBy(*by).agg(

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +44,9 @@ def rename(rows: DataFrame, column: str, renaming: DataFrame, by: Sequence[str])
 
 
 def _solve_bands(links: DataFrame, by: list[str]) -> DataFrame:
-    def solve(band: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(np.concatenate([band["near"], band["far"]]), return_inverse=True)
+    def solve(band: pa.Table) -> pa.Table:
+        """Hook the higher root of every link under the lower one and flatten the trees, until the links agree."""
+        nodes, ends = np.unique(np.concatenate([band["near"].to_numpy(), band["far"].to_numpy()]), return_inverse=True)
         near, far = np.split(ends, 2)
         root = np.arange(len(nodes))
         while (root[near] != root[far]).any():
@@ -53,8 +54,8 @@ def _solve_bands(links: DataFrame, by: list[str]) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         moved = root != np.arange(len(nodes))
-        renaming = pd.DataFrame({"node": nodes[moved], "root": nodes[root[moved]]})
-        return renaming.assign(**{name: band[name].iloc[0] for name in by})
+        group = {name: pa.repeat(band[name][0], moved.sum()) for name in by}
+        return pa.table({"node": nodes[moved], "root": nodes[root[moved]], **group})
 
     schema = links.select(F.col("near").alias("node"), F.col("far").alias("root"), *by).schema
-    return links.groupBy(*by, "band").applyInPandas(solve, schema)
+    return links.groupBy(*by, "band").applyInArrow(solve, schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from celltide.functions.times import hour_start, moment
+from celltide.sources.inputs import small_frame
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 10_000
@@ -28,30 +29,26 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join that spreads each heavy key of `rows` over many tasks. The result equals the plain join's.
 
-    A heavy key's rows are dealt out by a hash of `spread_by`, which repeats when a task is retried, and only that
-    key's lookup rows are copied. The broadcast list of heavy keys has at most `HOT_KEY_SLOTS` entries; a key that
-    misses the list holds under 1 / `HOT_KEY_SLOTS` of the rows and joins in one piece.
+    The keys are counted first. A heavy key's rows are then dealt out by a hash of `spread_by`, which repeats when a
+    task is retried, and only that key's lookup rows are copied. The broadcast list of heavy keys has at most
+    `HOT_KEY_SLOTS` entries; a key that misses the list holds under 1 / `HOT_KEY_SLOTS` of the rows and joins whole.
     """
     keys = list(keys)
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = F.broadcast(
-        rows.groupBy(keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_salt)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(HOT_KEY_SLOTS)
-        .select(
-            F.struct(*keys).alias("_heavy_key"),
-            F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(most_salts)).alias("_salts"),
-        )
-    )
+    census = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    heaviest = census.orderBy(F.desc("_rows")).limit(HOT_KEY_SLOTS).collect()
+    if not heaviest:
+        return rows.join(lookup, keys, how)
+
+    spark = rows.sparkSession
+    listed = small_frame(spark, [row.asDict() for row in heaviest], census.schema.toDDL())
+    heavy = F.broadcast(listed.select(F.struct(*keys).alias("_heavy_key"), "_rows"))
     # Structs compare nulls as equal, so a flood of null keys is spread like any other heavy key.
     is_heavy = F.struct(*keys) == F.col("_heavy_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(heavy, is_heavy, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt"))
-    copied = lookup.join(heavy, is_heavy, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(most_salts))
+    own_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(heavy, is_heavy, "left").select(*rows.columns, own_salt.alias("_salt"))
+    copied = lookup.join(heavy, is_heavy, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

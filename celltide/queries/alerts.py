@@ -59,7 +59,9 @@ SELECT *, 'Activity of ' || {number_as_text("current_activity")} || ' is far '
     || if(alert_type = 'ACTIVITY_DROP', 'below ', 'above ')
     || if(alert_type = 'ACTIVITY_SPIKE', 'the preceding hour''s ' || {number_as_text("previous_activity")},
         'the median of the day''s other hours, ' || {number_as_text("baseline_activity")}) || '.' AS reason
-FROM (SELECT grid_id, ts, unnest(fired) AS alert_type, current_activity, baseline_activity, previous_activity FROM judged)
+FROM (
+    SELECT grid_id, ts, unnest(fired) AS alert_type, current_activity, baseline_activity, previous_activity FROM judged
+)
 """
 
 
@@ -123,7 +125,8 @@ def hotspots_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOTSPOTS_BY_SEVERITY_SQL = f"""
-SELECT ts, severity, (row_number() OVER (PARTITION BY ts, severity ORDER BY total_activity DESC, grid_id))::INT AS rank_no,
+SELECT ts, severity,
+    (row_number() OVER (PARTITION BY ts, severity ORDER BY total_activity DESC, grid_id))::INT AS rank_no,
     grid_id, {_BY_SERVICE}
 FROM (SELECT *, {HOTSPOT_SEVERITY} AS severity FROM warehouse_activity) QUALIFY rank_no <= 10
 """

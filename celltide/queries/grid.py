@@ -11,7 +11,8 @@ from celltide.sources.inputs import read_input
 _SIDES = """
 sides AS (
     SELECT grid_id, ts, total_activity, unnest([
-        grid_id - 100, grid_id + 100, if(grid_id % 100 <> 0, grid_id + 1, NULL), if((grid_id - 1) % 100 <> 0, grid_id - 1, NULL)
+        grid_id - 100, grid_id + 100,
+        if(grid_id % 100 <> 0, grid_id + 1, NULL), if((grid_id - 1) % 100 <> 0, grid_id - 1, NULL)
     ]) AS neighbour_id
     FROM warehouse_activity
 )"""
@@ -100,7 +101,8 @@ def grid_location_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 GRID_LOCATION_LOOKUPS_SQL = f"""
 WITH {CENTROIDS}
 SELECT request_id, r.grid_id,
-    CASE WHEN c.grid_id IS NULL THEN 'UNKNOWN_GRID' WHEN centroid_lon IS NULL THEN 'NO_LOCATION' ELSE 'OK' END AS status,
+    CASE WHEN c.grid_id IS NULL THEN 'UNKNOWN_GRID' WHEN centroid_lon IS NULL THEN 'NO_LOCATION'
+        ELSE 'OK' END AS status,
     centroid_lon, centroid_lat
 FROM activity_requests r LEFT JOIN centroids c ON c.grid_id = r.grid_id
 """

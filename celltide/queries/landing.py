@@ -91,7 +91,7 @@ FROM hourly LEFT JOIN cells USING (grid_id)
 
 
 def etl_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job and return its history: per drop date, the files seen and the rows read, refused and published."""
+    """Run the daily job and return its history: per drop date, files seen and rows read, refused and published."""
     lake = empty_lake(spark)
     run_daily_load(lake, LandingTable(_lines(spark, data_dir)))
     return lake.read(tables.RUN_HISTORY).select("drop_date", *RUN_COUNTS, "status")
@@ -121,7 +121,9 @@ def landing_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_landing(empty_lake(spark), LandingTable(_lines(spark, data_dir)))
 
 
-LANDING_FILE_GATE_SQL = f"WITH {_VERDICTS} SELECT file_name, drop_date, status, row_count, reason, newly_routed FROM verdicts"
+LANDING_FILE_GATE_SQL = f"""
+WITH {_VERDICTS} SELECT file_name, drop_date, status, row_count, reason, newly_routed FROM verdicts
+"""
 
 
 def landing_range_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from celltide.queries.support import batch_model_in, empty_lake, facts_in
 from celltide.schemas import FACT_MEASURES
 from celltide.sources import tables
 from celltide.sources.inputs import stream_input
-from celltide.streaming.activity import follow_activity
+from celltide.streaming.activity import follow_activity, follow_closed_hours
 from celltide.streaming.risk import follow_risk
 
 _SETTLED_HOURS = f"""{USABLE_ROWS}, {HOURLY_SUMS},
@@ -40,6 +40,18 @@ WITH {USABLE_ROWS}, {HOURLY_SUMS} SELECT grid_id, ts, {each("{0}", FACT_MEASURES
 """
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly totals that the watermark has closed: they ended two hours or more before the newest record."""
+    lake = empty_lake(spark)
+    follow_closed_hours(lake, stream_input(spark, data_dir, "raw_activity")).awaitTermination()
+    return lake.read(tables.CLOSED_HOURS).drop("activity_date", "hour_of_day")
+
+
+STREAM_CLOSED_HOURS_SQL = f"""
+{STREAM_HOURLY_GRID_ACTIVITY_SQL} WHERE ts + INTERVAL 3 HOUR <= (SELECT max(datetime) FROM usable)
+"""
+
+
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-limit alerts, raised and updated while an hour's records are still arriving."""
     lake, records = empty_lake(spark), stream_input(spark, data_dir, "raw_activity")
@@ -77,4 +89,6 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.LIVE_RISK).drop("model_version", "activity_date")
 
 
-STREAM_RISK_SCORING_SQL = f"WITH {BATCH_RISKS} SELECT grid_id, ts AS feature_timestamp, risk_score, risk_level FROM risks"
+STREAM_RISK_SCORING_SQL = f"""
+WITH {BATCH_RISKS} SELECT grid_id, ts AS feature_timestamp, risk_score, risk_level FROM risks
+"""

@@ -75,7 +75,7 @@ SELECT if(grouping(grid_id) = 0, 'grid', 'daily') AS summary,
     coalesce(grid_id::VARCHAR, activity_date::VARCHAR) AS summary_key, sum(sms_in + sms_out) AS total_sms,
     sum(call_in + call_out) AS total_calls, sum({each("{0}", MEASURES, " + ")}) AS total_activity
 FROM (SELECT *, datetime::DATE AS activity_date FROM usable)
-WHERE source_file NOT IN (SELECT source_file FROM raw_activity WHERE cellid IS NULL OR datetime IS NULL OR {ANY_NEGATIVE})
+ANTI JOIN (FROM raw_activity WHERE cellid IS NULL OR datetime IS NULL OR {ANY_NEGATIVE}) USING (source_file)
 GROUP BY GROUPING SETS (grid_id, activity_date)
 """
 
@@ -163,7 +163,7 @@ def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RAW_DATA_PROFILE_SQL = f"""
 WITH complete AS (
-    FROM (SELECT hour(datetime)::INT AS hour_of_day, cellid, {each("{0}", RAW_MEASURES, " + ")} AS total FROM raw_activity)
+    SELECT hour(datetime)::INT AS hour_of_day, cellid, {each("{0}", RAW_MEASURES, " + ")} AS total FROM raw_activity
     WHERE NOT isnan(total)
 ),
 best_hour AS (

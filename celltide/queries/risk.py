@@ -13,7 +13,7 @@ from celltide.operators import signals
 from celltide.operators.features import training_table
 from celltide.operators.models import model_terms, ranked_weights
 from celltide.operators.risk import highest_risks
-from celltide.operators.training import daily_backtest
+from celltide.operators.training import complete_examples, daily_backtest, split_and_label, split_balance
 from celltide.queries.shared_sql import (
     BATCH_RISKS,
     REQUEST_PROFILES,
@@ -50,9 +50,13 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_rows(facts_in(spark, data_dir), batch_model_in(spark, data_dir))
 
 
+def _example_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_examples(training_table(facts_in(spark, data_dir)), SIX_HOUR_FEATURES).drop(*SIX_HOUR_FEATURES)
+
+
 def labelled_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's examples split by date, labelled by a threshold that comes from the training period alone."""
-    labelled, _ = label_examples(training_table(facts_in(spark, data_dir)), SIX_HOUR_FEATURES)
+    labelled, _ = label_examples(_example_targets(spark, data_dir))
     return labelled.select("grid_id", "ts", "split_name", "next_total_activity", "threshold", "label")
 
 
@@ -60,7 +64,8 @@ LABELLED_CHRONOLOGICAL_SPLIT_SQL = f"""
 WITH {SIX_HOUR_ROWS},
 split AS (
     SELECT grid_id, ts,
-        CASE WHEN ts::DATE = max(ts::DATE) OVER () THEN 'test' WHEN dense_rank() OVER (ORDER BY ts::DATE) <= 6 THEN 'train'
+        CASE WHEN ts::DATE = max(ts::DATE) OVER () THEN 'test'
+            WHEN dense_rank() OVER (ORDER BY ts::DATE) <= 6 THEN 'train'
             ELSE 'unused' END AS split_name,
         next_total_activity
     FROM six_hour WHERE next_total_activity IS NOT NULL AND active_hours > 0
@@ -73,6 +78,18 @@ FROM (
 """
 
 
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split's period, size and share of high hours, to see whether the test date resembles the training period."""
+    return split_balance(split_and_label(_example_targets(spark, data_dir)))
+
+
+SPLIT_CLASS_BALANCE_SQL = f"""
+SELECT split_name, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS examples,
+    count(*) FILTER (label = 1) AS positives, avg(label) AS positive_share, threshold
+FROM ({LABELLED_CHRONOLOGICAL_SPLIT_SQL}) GROUP BY split_name, threshold
+"""
+
+
 def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the six-hour risk model, and return its predictions for the test date."""
     lake = empty_lake(spark)
@@ -100,7 +117,8 @@ def model_catalogue_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_CATALOGUE_WEIGHTS_SQL = """
-SELECT model_version, (row_number() OVER (PARTITION BY model_version ORDER BY abs(coefficient) DESC, place))::INT AS rank_no,
+SELECT model_version,
+    (row_number() OVER (PARTITION BY model_version ORDER BY abs(coefficient) DESC, place))::INT AS rank_no,
     model_type, feature_name, coefficient, if(coefficient > 0, 'Positive risk', 'Negative risk') AS direction
 FROM (
     SELECT *, unnest(features) AS feature_name, unnest(coefficients) AS coefficient,

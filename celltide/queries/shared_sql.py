@@ -101,7 +101,8 @@ SCORE_AND_DIRECTION = f"""(total_activity - baseline_value) / nullif(baseline_va
 
 SCORED_FACTS = f"""
 baselines AS (
-    SELECT grid_id, hour(ts) AS hour_of_day, median(total_activity) AS baseline_value FROM warehouse_activity GROUP BY ALL
+    SELECT grid_id, hour(ts) AS hour_of_day, median(total_activity) AS baseline_value
+    FROM warehouse_activity GROUP BY ALL
 ),
 scored AS (
     SELECT w.*, baseline_value, {SCORE_AND_DIRECTION}

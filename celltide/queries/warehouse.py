@@ -13,7 +13,7 @@ from celltide.operators.series import hour_gaps
 from celltide.plans.overlap import run_together
 from celltide.queries.shared_sql import CENTROIDS, DATA_STATUS, FIRST_FEATURES, LATEST_TS, each
 from celltide.queries.support import cells_in, empty_lake, facts_in, grid_in
-from celltide.schemas import CELL_HOUR, FACT_MEASURES, MEASURES
+from celltide.schemas import FACT_MEASURES, MEASURES
 from celltide.sources import tables
 from celltide.sources.inputs import read_input
 
@@ -45,9 +45,7 @@ def warehouse_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark, lambda: adopt_facts(lake, facts_in(spark, data_dir)), lambda: load_grid(lake, grid_in(spark, data_dir))
     )
-    changes = upsert_staged(lake, _staged(spark, data_dir))
-    facts = lake.read(tables.FACTS).join(changes, CELL_HOUR, "left").fillna({"change_kind": "KEPT"})
-    return facts.select("grid_id", "time_key", *FACT_MEASURES, "change_kind")
+    return upsert_staged(lake, _staged(spark, data_dir)).select("grid_id", "time_key", *FACT_MEASURES, "change_kind")
 
 
 WAREHOUSE_FACT_UPSERT_SQL = f"""
@@ -133,7 +131,8 @@ FROM (
         count(*) FILTER (grid_id < 1) AS out_of_range_rows,
         count(*) FILTER ({each("{0} < 0", FACT_MEASURES, " OR ")}) AS negative_rows,
         count(*) FILTER (internet_share NOT BETWEEN 0 AND 1) AS bad_share_rows,
-        count(*) FILTER (abs(total_sms - (sms_in + sms_out)) > 0.0001 OR abs(total_calls - (call_in + call_out)) > 0.0001
+        count(*) FILTER (abs(total_sms - (sms_in + sms_out)) > 0.0001
+            OR abs(total_calls - (call_in + call_out)) > 0.0001
             OR abs(total_activity - ({each("{0}", MEASURES, " + ")})) > 0.0001) AS inconsistent_total_rows
     FROM warehouse_activity LEFT JOIN cells USING (grid_id) GROUP BY activity_date
 )
@@ -148,7 +147,8 @@ def ingestion_health_status(spark: SparkSession, data_dir: str) -> DataFrame:
 INGESTION_HEALTH_STATUS_SQL = f"""
 SELECT {DATA_STATUS} AS status, *, (SELECT count(*) FROM warehouse_activity) AS fact_rows, {LATEST_TS} AS latest_ts
 FROM (
-    SELECT count(*) FILTER (status = 'VALID') AS valid_ingestions, count(*) FILTER (status <> 'VALID') AS invalid_ingestions,
+    SELECT count(*) FILTER (status = 'VALID') AS valid_ingestions,
+        count(*) FILTER (status <> 'VALID') AS invalid_ingestions,
         count(DISTINCT filename) FILTER (status <> 'VALID') AS rejected_files, max(processed_at) AS last_processed_at
     FROM ingestion_log
 )

@@ -1,9 +1,13 @@
 """File listings and small text files, on any storage that the session's Hadoop configuration reaches."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from celltide.functions.basics import ColumnOrName
 
 
 class FileInfo(NamedTuple):
@@ -35,6 +39,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(located).toString()
 
 
+def literal_glob(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path as a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def scanned_path() -> Column:
+    """The file that a scanned row came from, spelled as in a listing rather than as a URL."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def arrow_uri(path: ColumnOrName) -> Column:
+    """A qualified path as the URI that `pyarrow.fs` opens it by, for tasks that work on whole files."""
+    uri = F.url_encode(F.regexp_replace(path, "^s3a:", "s3:"))
+    for escaped, wanted in {"+": "%20", "%2F": "/", "%3A": ":", "%40": "@"}.items():
+        uri = F.replace(uri, F.lit(escaped), F.lit(wanted))
+    return uri
+
+
 def matching(spark: SparkSession, pattern: str, files_only: bool = False) -> list[FileInfo]:
     """The entries that match a glob, sorted by path; none if the folder is missing."""
     storage, located = _locate(spark, pattern)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltide.errors import NoInputError
 from celltide.functions.basics import named
 from celltide.sources import files
-from celltide.sources.inputs import scanned_path, small_frame
+from celltide.sources.inputs import small_frame
 
 # A geometry read as a string keeps its JSON text, whatever its type and depth.
 _COLLECTION = "features array<struct<properties: struct<cellId: string>, geometry: string>>"
@@ -26,7 +26,7 @@ def read_geojson(spark: SparkSession, pattern: str) -> DataFrame:
     return (
         spark.read.schema(_COLLECTION)
         .json(pattern, multiLine=True, mode="FAILFAST")
-        .select(scanned_path().alias("path"), F.posexplode("features").alias("position", "feature"))
+        .select(files.scanned_path().alias("path"), F.posexplode("features").alias("position", "feature"))
         .join(small_frame(spark, numbered, "path string, file_no bigint"), "path")
         .select(
             *named(

@@ -21,6 +21,9 @@ from celltide.sources.inputs import small_frame
 
 ZONES = ["raw", "rejected", "processed", "analytics", "warehouse", "logs"]
 
+# Every write gets a folder of its own. Named like a partition, it lets Spark read many as one partitioned table.
+WRITE_PREFIX = "write_id=w"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
@@ -99,8 +102,10 @@ class Release(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table."""
         written = self._write(table, rows)
-        self._swap(table, written, keep=self.folders.get(table.name, []))
-        return written.read(table)
+        new_rows = written.read(table)
+        if not new_rows.isEmpty():
+            self._swap(table, written, keep=self.folders.get(table.name, []))
+        return new_rows
 
     def replace_dates(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace every date that the rows fall on, whole, and leave the files of other dates alone."""
@@ -136,7 +141,7 @@ class Release(Snapshot):
         self.folders[table.name] = keep + written.folders[table.name]
 
     def _write(self, table: Table, rows: DataFrame) -> Snapshot:
-        target = files.OwnFolder(self.spark, self.lake.home(table), "write_id=w")
+        target = files.OwnFolder(self.spark, self.lake.home(table), WRITE_PREFIX)
         self.made.append(target)
         partitions = [table.date_column] if table.dated_by else []
         rows = rows.withColumns({name: F.to_date(table.dated_by) for name in partitions})

@@ -7,17 +7,15 @@ work on lines and a large file is shared among many tasks.
 import re
 import shutil
 from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import NamedTuple, Protocol
-from urllib.parse import quote
 from uuid import uuid4
 
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from celltide.errors import NoInputError
 from celltide.functions.basics import named
 from celltide.functions.fields import is_activity_file
 from celltide.plans.joins import lookup_join
@@ -25,15 +23,16 @@ from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
 from celltide.schemas import ACTIVITY_FILE_PATTERN, DELIVERY
 from celltide.sources import files, tables
-from celltide.sources.inputs import scanned_path, small_frame
+from celltide.sources.inputs import small_frame
 from celltide.sources.lake import Release, Snapshot
+from celltide.sources.raw_files import list_activity_files
 
 _LISTING = "file_name string, drop_date date, fingerprint string, path string, size bigint"
 _DATED_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
-class Deliveries(NamedTuple):
-    """Some deliveries: one row for each in `index`, and their `lines`."""
+class Arrivals(NamedTuple):
+    """New deliveries: one row for each in `index`, and their `lines`."""
 
     index: DataFrame
     lines: DataFrame
@@ -45,14 +44,14 @@ class Landing(Protocol):
     def drop_dates(self) -> list[date]:
         """The days that a run over this landing zone accounts for."""
 
-    def arrivals(self, state: Snapshot) -> Deliveries:
+    def arrivals(self, state: Snapshot) -> Arrivals:
         """The activity deliveries that the audit log does not know yet, each with the `fingerprint` to log it by."""
 
     def route(self, release: Release, verdicts: DataFrame) -> None:
         """Copy arrivals unchanged to the raw zone if their `status` is VALID, else to the rejected zone."""
 
-    def accepted(self, state: Snapshot, loaded: DataFrame) -> Deliveries | None:
-        """The deliveries in the raw zone whose names are not among the loaded ones; None if there are none."""
+    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
+        """The lines of the raw zone's deliveries whose names are not among the loaded ones; None if there are none."""
 
 
 class LandingTable:
@@ -65,13 +64,13 @@ class LandingTable:
     def drop_dates(self) -> list[date]:
         return _drop_dates(self._index)
 
-    def arrivals(self, state: Snapshot) -> Deliveries:
+    def arrivals(self, state: Snapshot) -> Arrivals:
         is_activity = is_activity_file("file_name")
         index = self._index.where(is_activity).withColumn("fingerprint", F.col("drop_date").cast("string"))
         if not state.paths(tables.INGESTION_LOG):
-            return Deliveries(index, self._lines.where(is_activity))
+            return Arrivals(index, self._lines.where(is_activity))
         index = materialize(_unlogged(index, state))
-        return Deliveries(index, _lines_of(self._lines, index))
+        return Arrivals(index, _lines_of(self._lines, index))
 
     def route(self, release: Release, verdicts: DataFrame) -> None:
         valid = F.col("status") == "VALID"
@@ -81,7 +80,7 @@ class LandingTable:
             lambda: release.append(tables.REJECTED_LINES, _lines_of(self._lines, verdicts.where(~valid))),
         )
 
-    def accepted(self, state: Snapshot, loaded: DataFrame) -> Deliveries | None:
+    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
         index = (
             state.read(tables.INGESTION_LOG)
             .where((F.col("status") == "VALID") & F.col("newly_routed"))
@@ -89,7 +88,7 @@ class LandingTable:
             .join(loaded, "file_name", "left_anti")
         )
         drop_dates = _drop_dates(index)
-        return Deliveries(index, _lines_of(state.read(tables.RAW_LINES, drop_dates), index)) if drop_dates else None
+        return _lines_of(state.read(tables.RAW_LINES, drop_dates), index) if drop_dates else None
 
 
 class LandingFolder:
@@ -108,26 +107,25 @@ class LandingFolder:
     def drop_dates(self) -> list[date]:
         return [self._run_date]
 
-    def arrivals(self, state: Snapshot) -> Deliveries:
+    def arrivals(self, state: Snapshot) -> Arrivals:
         listing = [
             _describe(file, self._run_date)
             for place in (self._folder, f"{self._folder}/{_DATED_FOLDER}")
-            for file in activity_files(self._spark, place)
+            for file in files.matching(self._spark, f"{place}/{ACTIVITY_FILE_PATTERN}", files_only=True)
             if self._modified_until_ms is None or file.modified_ms <= self._modified_until_ms
         ]
         # Should two files claim one name and drop date, the second waits for the next run.
         turn = F.row_number().over(W.partitionBy(DELIVERY).orderBy("path"))
         unlogged = _unlogged(small_frame(self._spark, listing, _LISTING), state)
         index = materialize(unlogged.withColumn("turn", turn).where("turn = 1").drop("turn"))
-        return Deliveries(index, _read_lines(index))
+        return Arrivals(index, _read_lines(index))
 
     def route(self, release: Release, verdicts: DataFrame) -> None:
         raw, rejected = (files.qualified(self._spark, release.lake.zones[zone]) for zone in ("raw", "rejected"))
         zone = F.when(F.col("status") == "VALID", raw).otherwise(rejected)
-        _copy_files(verdicts.select("path", "file_name", zone.alias("zone")))
+        _copy_files(verdicts.select("file_name", *named(source=files.arrow_uri("path"), zone=files.arrow_uri(zone))))
 
-    def accepted(self, state: Snapshot, loaded: DataFrame) -> Deliveries | None:
-        listing = [_describe(file, self._run_date) for file in activity_files(self._spark, state.lake.zones["raw"])]
+    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
         routed_on = (
             state.read(tables.INGESTION_LOG)
             .where(F.col("status") == "VALID")
@@ -135,26 +133,12 @@ class LandingFolder:
             .agg(F.min("drop_date").alias("routed_on"))
         )
         index = materialize(
-            small_frame(self._spark, listing, _LISTING)
+            list_activity_files(self._spark, state.lake.zones["raw"])
             .join(loaded, "file_name", "left_anti")
             .join(routed_on, "file_name", "left")
-            .withColumn("drop_date", F.coalesce("routed_on", "drop_date"))
+            .withColumn("drop_date", F.coalesce("routed_on", F.lit(self._run_date)))
         )
-        return None if index.isEmpty() else Deliveries(index, _read_lines(index))
-
-
-def activity_files(spark: SparkSession, folder: str) -> list[files.FileInfo]:
-    """The activity files in a folder, sorted by name; none if the folder is missing."""
-    return files.matching(spark, f"{folder}/{ACTIVITY_FILE_PATTERN}", files_only=True)
-
-
-def read_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all activity files in a folder, dated by when each was modified. Fails if there is no such file."""
-    found = activity_files(spark, folder)
-    if not found:
-        raise NoInputError(f"No file in {folder} matches {ACTIVITY_FILE_PATTERN}")
-    listing = [_describe(file, datetime.fromtimestamp(file.modified_ms / 1000, UTC).date()) for file in found]
-    return _read_lines(small_frame(spark, listing, _LISTING))
+        return None if index.isEmpty() else _read_lines(index)
 
 
 def _describe(file: files.FileInfo, default_date: date) -> dict:
@@ -189,13 +173,13 @@ def _read_lines(index: DataFrame) -> DataFrame:
     """
     spark = index.sparkSession
     blank = index.where("size = 0").select(*DELIVERY, *named(line_no=F.lit(1).cast("bigint"), line_text=F.lit("")))
-    paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", row.path) for row in index.where("size > 0").select("path").collect()]
+    paths = [files.literal_glob(row.path) for row in index.where("size > 0").select("path").collect()]
     if not paths:
         return blank
     scanned = materialize(
         spark.read.text(paths).select(
             *named(
-                path=scanned_path(),
+                path=files.scanned_path(),
                 split="_metadata.file_block_start",
                 place=F.monotonically_increasing_id(),
                 line_text="value",
@@ -221,8 +205,8 @@ def _copy_files(copies: DataFrame) -> None:
 
     def copy(rows: Iterable[Row]) -> None:
         for row in rows:
-            source_storage, source = pyarrow.fs.FileSystem.from_uri(quote(row.path.replace("s3a:", "s3:", 1), "/:@"))
-            storage, zone = pyarrow.fs.FileSystem.from_uri(quote(row.zone.replace("s3a:", "s3:", 1), "/:@"))
+            source_storage, source = FileSystem.from_uri(row.source)
+            storage, zone = FileSystem.from_uri(row.zone)
             target, draft = f"{zone}/{row.file_name}", f"{zone}/_{uuid4().hex}.draft"
             if storage.get_file_info(target).is_file:
                 continue

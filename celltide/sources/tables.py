@@ -30,7 +30,8 @@ def _hourly(name: str, zone: str, columns: str) -> Table:
 
 
 def _per_feature_time(name: str, columns: str) -> Table:
-    return Table(name, "warehouse", f"{_CELL_AND_TIME}, {columns}, activity_date date", FEATURE_KEY, "feature_timestamp")
+    columns = f"{_CELL_AND_TIME}, {columns}, activity_date date"
+    return Table(name, "warehouse", columns, key=FEATURE_KEY, dated_by="feature_timestamp")
 
 
 # Raw and rejected zones. Deliveries that land as files are kept as files; those that land as lines, in these tables.
@@ -180,7 +181,9 @@ TEST_PREDICTIONS = Table(
 
 # Logs.
 INGESTION_LOG = Table(
-    "ingestion_log", "logs", f"{INPUT_SCHEMAS['ingestion_log']}, drop_date date, fingerprint string, newly_routed boolean"
+    "ingestion_log",
+    "logs",
+    f"{INPUT_SCHEMAS['ingestion_log']}, drop_date date, fingerprint string, newly_routed boolean",
 )
 LOADED_FILES = Table("loaded_files", "logs", "file_name string, drop_date date", DELIVERY)
 STREAMED_FILES = replace(LOADED_FILES, name="streamed_files")

@@ -12,7 +12,6 @@ from celltide.operators.anomalies import hour_baselines, with_score_against_base
 from celltide.operators.cleaning import refused_rows, usable_rows
 from celltide.operators.hotspots import alerting_rows
 from celltide.operators.hourly import add_hours, dates_of, sum_by_hour, with_settled_totals, with_totals
-from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release
@@ -25,6 +24,7 @@ def follow_activity(
     alert_limits: ActivityLimits | None = None,
     history: DataFrame | None = None,
     interval: str | None = None,
+    keep_refused: bool = False,
 ) -> StreamingQuery:
     """Keep one current row per cell and hour from a stream of raw records, however late they come.
 
@@ -32,7 +32,8 @@ def follow_activity(
     records. A micro-batch rewrites only the dates that it touches.
 
     With `alert_limits`, alerts are raised and updated as the sums grow. With `history`, every hour is also scored
-    against baselines that are taken from those facts at the first start and then stay fixed.
+    against baselines that are taken from those facts at the first start and then stay fixed. `keep_refused` sends
+    the records that cleaning leaves out to quarantine, at the price of reading each batch twice.
     """
     views = {}
     if alert_limits is not None:
@@ -41,13 +42,9 @@ def follow_activity(
         views[tables.LIVE_SCORES] = partial(_score, baselines=_fixed_baselines(lake, history))
 
     def apply(release: Release, batch: DataFrame) -> None:
-        increments, _ = run_together(
-            lake.spark,
-            lambda: materialize(sum_by_hour(usable_rows(batch))),
-            lambda: release.append(tables.QUARANTINED_LIVE, refused_rows(batch)),
-        )
-        stored = release.read(tables.LIVE_HOURLY, dates_of(increments))
-        hourly = release.replace_dates(tables.LIVE_HOURLY, add_hours(stored, increments, ["record_count"]))
+        if keep_refused:
+            release.append(tables.QUARANTINED_LIVE, refused_rows(batch))
+        hourly = release.replace_dates(tables.LIVE_HOURLY, _running_sums(release, sum_by_hour(usable_rows(batch))))
         for table, derive in views.items():
             release.replace_dates(table, derive(with_settled_totals(hourly)))
 
@@ -71,10 +68,19 @@ def follow_closed_hours(
     )
 
 
+def _running_sums(release: Release, increments: DataFrame) -> DataFrame:
+    """The new sums of all dates that the increments touch."""
+    if not release.paths(tables.LIVE_HOURLY):
+        return with_totals(increments)
+    increments = materialize(increments)
+    return add_hours(release.read(tables.LIVE_HOURLY, dates_of(increments)), increments, ["record_count"])
+
+
 def _fixed_baselines(lake: Lake, history: DataFrame) -> DataFrame:
     if lake.snapshot().paths(tables.LIVE_BASELINES):
         return lake.read(tables.LIVE_BASELINES)
-    return lake.replace(tables.LIVE_BASELINES, hour_baselines(history).withColumnRenamed("median_baseline", "baseline_value"))
+    medians = hour_baselines(history).withColumnRenamed("median_baseline", "baseline_value")
+    return lake.replace(tables.LIVE_BASELINES, medians)
 
 
 def _score(hourly: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.times import utc_now
-from celltide.jobs.daily_load import take_in
 from celltide.jobs.gate import gate_landing
+from celltide.jobs.intake import take_in
 from celltide.operators.hourly import add_hours, dates_of
+from celltide.plans.overlap import run_together
 from celltide.schemas import ACTIVITY_FILE_PATTERN
 from celltide.sources import tables
 from celltide.sources.inputs import ANY_FILE_AGE
-from celltide.sources.lake import Lake
+from celltide.sources.lake import Lake, Release
 from celltide.sources.landing import Landing, LandingFolder, LandingTable
 from celltide.streaming.runner import start_stream
 
@@ -55,7 +56,16 @@ def follow_landing_folder(
 def _ingest(lake: Lake, landing: Landing) -> None:
     gate_landing(lake, landing)
     with lake.release() as release:
-        if intake := take_in(release, landing, tables.STREAMED_FILES, tables.QUARANTINED_STREAMED_LINES):
-            increments = intake.usable_sums().withColumns({"line_count": F.col("record_count"), "file_count": F.lit(1)})
-            stored = release.read(tables.LANDED_HOURLY, dates_of(increments))
-            release.replace_dates(tables.LANDED_HOURLY, add_hours(stored, increments, ["line_count", "file_count"]))
+        if intake := take_in(release, landing, tables.STREAMED_FILES):
+            run_together(
+                lake.spark,
+                lambda: _add_to_hours(release, intake.usable_sums()),
+                lambda: intake.quarantine(release, tables.QUARANTINED_STREAMED_LINES),
+            )
+
+
+def _add_to_hours(release: Release, sums: DataFrame) -> None:
+    """No file is taken in twice, so even the count of distinct files can simply be added up."""
+    increments = sums.withColumns({"line_count": F.col("record_count"), "file_count": F.lit(1)})
+    stored = release.read(tables.LANDED_HOURLY, dates_of(increments))
+    release.replace_dates(tables.LANDED_HOURLY, add_hours(stored, increments, ["line_count", "file_count"]))

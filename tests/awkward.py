@@ -51,10 +51,12 @@ def _numbered(key, rows):
 
 def _landing_lines():
     later, latest, last = (DROP_DATE + timedelta(days=days) for days in (1, 2, 3))
-    good = [HEADER, line(1, 50), line(1, 50), line(1, 50.5, "2.5e-3", "+7"), line(2, 0, "-0.0", ".5"), line(777, 1, "5.")]
-    odd_cells = [line(cell, 1) for cell in ("", "x", "1.0", " 1", "+1", "-4", "007", "9" * 19, "１")]
-    bad_numbers = ["NaN", "Infinity", "1e999", "0x10", "1d", " 1", "1e", "--1", ".", "1.2.3", "1_0", "1 "]
-    bad_times = ["", "2025-02-30 00:00:00", "2025-03-07T01:00:00", "2025-03-07 24:00:00", "2025-3-7 01:00:00", "2025-03-07"]
+    odd_numbers = [line(1, 50.5, "2.5e-3", "+7"), line(2, 0, "-0.0", ".5"), line(777, 1, "5.")]
+    good = [HEADER, line(1, 50), line(1, 50), *odd_numbers]
+    odd_cells = [line(cell, 1) for cell in ("", "x", "1.0", " 1", "+1", "-4", "007", "9" * 19, "\uff11")]
+    bad_numbers = ["NaN", "Infinity", "1e999", "0x10", "1d", " 1", "1e", "--1", ".", "1.2.3", "1_0", "1\u2028"]
+    bad_times = ["", "2025-02-30 00:00:00", "2025-03-07 24:00:00"]
+    bad_times += ["2025-03-07T01:00:00", "2025-3-7 01:00:00", "2025-03-07"]
     deliveries = [
         (file_name("good"), good, DROP_DATE),
         (file_name("good"), [HEADER, line(1, 50, "1000")], later),
@@ -84,7 +86,7 @@ def _raw_activity(chance):
     cells = [102] * 6 + [1, 2, 7, 777, HUGE_CELL]
     offsets = [*range(44, 54), 50.5, 0, 23, 24, 191, 192, 260, 260 + 1.25 / 3600, 260 + 1.75 / 3600]
     rows = [
-        raw_row(chance.choice(cells), chance.choice(offsets), chance.choice([801, 0, None]), f"{number % 4}.csv", **measures())
+        raw_row(*map(chance.choice, (cells, offsets, [801, 0, None])), f"{number % 4}.csv", **measures())
         for number in range(400)
     ]
     return [
@@ -107,7 +109,7 @@ def _grid_features():
 
     return grid_rows(
         [
-            *[(cell, square(9 + place % 4 * 0.005, 45 + place // 4 * 0.005)) for place, cell in enumerate(BUSY_CELLS[2:])],
+            *[(cell, square(9 + at % 4 * 0.005, 45 + at // 4 * 0.005)) for at, cell in enumerate(BUSY_CELLS[2:])],
             (1, square(179.997, 10)),
             (2, square(-179.999, 10)),
             (2, square(0, 0)),
@@ -137,8 +139,9 @@ def _grid_features():
 
 def _facts(chance):
     limits = [0, 299.9999, 300, 500, 999.9999, 1000, 2000]
+    shares = [0.2, 0.85, 0.9]
     rows = [
-        fact(cell, offset, chance.choice([*limits, *[round(chance.uniform(0, 2600), 4)] * 9]), chance.choice([0.2, 0.85, 0.9]))
+        fact(cell, offset, chance.choice([*limits, *[round(chance.uniform(0, 2600), 4)] * 9]), chance.choice(shares))
         for cell, offset in product(BUSY_CELLS, range(200))
         if chance.random() < 0.9 or offset == 199
     ]
@@ -184,8 +187,8 @@ def _staged_rows():
 def _ingestion_log():
     entries = [("good", "VALID"), ("good", "VALID"), ("cells", "INVALID"), ("cells", "VALID"), ("times", "valid")]
     return [
-        {"filename": file_name(tag), "status": status, "row_count": 1, "reason": "a, b", "processed_at": hour(-len(status))}
-        for tag, status in entries
+        {"filename": file_name(tag), "status": status, "row_count": 1, "reason": "a, b", "processed_at": hour(-age)}
+        for age, (tag, status) in enumerate(entries)
     ]
 
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "20",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -86,7 +86,8 @@ def test_a_stop_between_load_and_scoring_is_made_up_by_the_next_night(spark, lak
 def test_an_hour_is_left_out_of_its_own_baseline(spark):
     facts = facts_of(spark, series(1, [1, 3, 5, 9]), series(2, [7]), series(3, [2, 2, 8]))
     judged = judge_hours(facts, activity_floors(facts))
-    assert [baseline for *_, baseline in values(judged, "grid_id", "ts", "baseline_activity")] == [5, 5, 3, 3, None, 5, 5, 2]
+    baselines = [baseline for *_, baseline in values(judged, "grid_id", "ts", "baseline_activity")]
+    assert baselines == [5, 5, 3, 3, None, 5, 5, 2]
 
 
 def test_exported_alerts_skip_quiet_cells_and_zero_comparisons(spark, lake):

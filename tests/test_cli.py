@@ -50,6 +50,8 @@ SESSION = [
     ("publish-staged --input {data}/staged_hourly.parquet", "unknown"),
     ("adopt-facts --input {data}/warehouse_activity.parquet", ""),
     ("load-staged --input {data}/staged_hourly.parquet", "INSERTED"),
+    ("compact --table anomaly_scores", '"folders_after": 1'),
+    ("superseded --days 0", "warehouse/anomaly_scores/"),
     ("query --name hourly_trend --data {data}", "is_peak"),
 ]
 

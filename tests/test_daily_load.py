@@ -74,7 +74,8 @@ def test_a_failed_run_publishes_nothing_and_the_next_one_catches_up(spark, lake,
 
     mapped = [(1, hour(0), 11), (1, hour(30), 2), (2, hour(0), 5)]
     assert activity(lake.read(tables.FACTS)) == mapped
-    assert activity(lake.read(tables.HOURLY)) == activity(lake.read(tables.ENRICHED_HOURLY)) == [*mapped, (9, hour(0), 7)]
+    for table in (tables.HOURLY, tables.ENRICHED_HOURLY):
+        assert activity(lake.read(table)) == [*mapped, (9, hour(0), 7)]
     assert values(lake.read(tables.TIME_DIMENSION), "time_key") == [("2025030700",), ("2025030806",)]
     assert values(lake.read(tables.QUARANTINED_LINES), "file_name", "line_no") == [(file_name("late"), 4)]
 

@@ -42,8 +42,10 @@ def test_a_time_with_a_zone_becomes_utc(spark):
 def test_fields_parse_only_in_the_feed_formats(apply):
     # The malformed fields are made up for the test.
     assert apply(fields.parse_number, "string", ["7", "-0.25", "2.5e-3", "+1E2"]) == [7, -0.25, 0.0025, 100]
-    assert set(apply(fields.parse_number, "string", ["", "NaN", "-1e999", " 1", "1f", "1e", "-", "4;75", None])) == {None}
-    assert apply(fields.parse_integer, "string", ["-12", "9" * 18, "9" * 19, "1.0", "+1"]) == [-12, 10**18 - 1] + [None] * 3
+    no_numbers = ["", "NaN", "-1e999", " 1", "1f", "1e", "-", "4;75", None]
+    assert set(apply(fields.parse_number, "string", no_numbers)) == {None}
+    assert apply(fields.parse_integer, "string", ["-12", "9" * 18]) == [-12, 10**18 - 1]
+    assert set(apply(fields.parse_integer, "string", ["9" * 19, "1.0", "+1"])) == {None}
     texts = ["2025-03-09 02:30:00", "2025-02-29 00:00:00", "2025-03-09 02:30", "0000-01-01 00:00:00"]
     assert apply(fields.parse_datetime, "string", texts) == [SKIPPED_BY_DAYLIGHT_SAVING, None, None, None]
 
@@ -60,7 +62,8 @@ def test_settled_sums_do_not_depend_on_the_order_of_adding(apply):
 
 def test_numbers_as_text(apply):
     inputs = [0.0, 12.5, -0.00005, 1.00005, 999.99999, 1e30, None]
-    assert apply(number_text, "double", inputs) == ["0.0000", "12.5000", "-0.0001", "1.0001", "1000.0000", "1.0E30", None]
+    texts = ["0.0000", "12.5000", "-0.0001", "1.0001", "1000.0000", "1.0E30", None]
+    assert apply(number_text, "double", inputs) == texts
 
 
 def test_fixed_limit_alerts_at_their_boundaries(spark):

@@ -1,10 +1,13 @@
 """Publishing: all or nothing, and never at the cost of what was published before."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from celltide.errors import ConfigError, ConflictError
+from celltide.jobs.upkeep import compact, superseded_folders
+from celltide.sources import tables
 from celltide.sources.lake import Lake, Table
 from tests.builders import facts_of, hour, series, values
 
@@ -80,6 +83,18 @@ def test_the_slower_of_two_runs_on_one_table_fails(lake, three_days):
     assert totals(lake.read(DATED)) == [4, 5, 6]
 
 
+def test_compacting_keeps_the_rows_and_supersedes_the_old_folders(lake, three_days):
+    table = tables.LIVE_HISTORY
+    for cell in (1, 2, 3):
+        with lake.release() as release:
+            release.append(table, three_days.where(f"grid_id = {cell}"))
+    scattered = lake.snapshot().paths(table)
+    assert compact(lake, table) == {"folders_before": 6, "folders_after": 3}
+    assert totals(lake.read(table)) == [1, 2, 3, 4, 5, 6]
+    assert sorted(superseded_folders(lake, timedelta(0))) == sorted(f"file:{path}" for path in scattered)
+    assert superseded_folders(lake, timedelta(days=1)) == []
+
+
 def test_every_zone_needs_a_path(spark):
     assert Lake(spark, "/data", {"raw": "/archive"}).zones["raw"] == "/archive"
     with pytest.raises(ConfigError, match="warehouse"):

@@ -12,7 +12,8 @@ from celltide.operators.deliveries import as_raw_activity
 from celltide.operators.grid import grid_dimension, mapped_cells
 from celltide.sources import tables
 from celltide.sources.geojson import read_geojson
-from celltide.sources.landing import LandingFolder, LandingTable, read_activity_lines
+from celltide.sources.landing import LandingFolder, LandingTable
+from celltide.sources.raw_files import read_activity_csv
 from tests.builders import DROP_DATE, HEADER, delivery, file_name, frame, hour, land, line, plain_grid, square, values
 
 NEXT_DAY = DROP_DATE + timedelta(days=1)
@@ -36,7 +37,7 @@ def test_each_file_gets_its_first_fault_and_is_copied_unchanged(lake, folder):
     cases = {
         "blank measures": ([HEADER, line(1, 0, "")], passed),
         "reordered [50%]": ([",".join(reversed(text.split(","))) for text in (HEADER, line(1, 0))], passed),
-        "windows": ([f"﻿{HEADER}\r", f"{line(1, 0)}\r"], passed),
+        "windows": ([f"\ufeff{HEADER}\r", f"{line(1, 0)}\r"], passed),
         "no-bytes": ([], f"Missing required column(s): {HEADER.replace(',', ', ')}"),
         "short": ([HEADER.removesuffix(",internet")], "Missing required column(s): internet"),
         "header": ([HEADER, ""], "File contains zero rows"),
@@ -97,21 +98,37 @@ def test_files_that_fail_the_range_check_never_reach_the_gate(spark, lake, folde
     assert values(gate(lake, folder), "file_name", "status") == [(file_name("fine"), "VALID")]
 
 
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, folder, setting):
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, lake, folder, setting):
     setting("spark.sql.files.maxPartitionBytes", "1500")
     texts = ["", HEADER, *[line(cell, 0) for cell in range(400)]]
     land(folder, file_name("large"), texts)
-    lines = read_activity_lines(spark, str(folder))
+    lines = LandingFolder(spark, str(folder), DROP_DATE).arrivals(lake.snapshot()).lines
     assert values(lines, "line_no", "line_text") == list(enumerate(texts, 1))
-    assert values(as_raw_activity(lines), "cellid", "datetime", "source_file") == [
-        (cell, hour(0), file_name("large")) for cell in range(400)
-    ]
+    for raw in (as_raw_activity(lines), read_activity_csv(spark, str(folder))):
+        assert values(raw, "cellid", "datetime", "source_file") == [
+            (cell, hour(0), file_name("large")) for cell in range(400)
+        ]
+
+
+def test_a_folder_scan_reads_by_header_name_like_the_gate(spark, folder):
+    texts_by_name = {
+        file_name("plain"): [HEADER, line(1, 50, "2e-3"), "", line("x", 0, "-1"), f"{hour(1)},3", f"{line(4, 0)},9,9"],
+        file_name("twice [50%]"): ["", f"note,internet,{HEADER}", f'"open,7,{line(5, 0)}', f"#,NaN,{line(6, 0)}"],
+        file_name("short"): ["CellID,smsin,Internet", "7, 1,2"],
+    }
+    lines = []
+    for name, texts in texts_by_name.items():
+        land(folder, name, texts)
+        lines += delivery(name, texts)
+    scanned = values(read_activity_csv(spark, str(folder)), "*")
+    assert scanned == values(as_raw_activity(frame(spark, "landing_lines", lines)), "*")
+    assert (hour(0), 5, 801, None, None, None, None, 7, file_name("twice [50%]")) in scanned
 
 
 def test_no_matching_file_is_an_error_that_names_folder_and_pattern(spark, folder):
     land(folder, "other.csv", [HEADER, line(1, 0)])
     with pytest.raises(NoInputError) as failure:
-        read_activity_lines(spark, str(folder))
+        read_activity_csv(spark, str(folder))
     assert str(folder) in str(failure.value)
     assert "sms-call-internet-mi-*.csv" in str(failure.value)
 

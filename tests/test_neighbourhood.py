@@ -35,8 +35,11 @@ def test_neighbour_means_across_band_borders(spark):
     totals = {cell: float(chance.randrange(50)) for cell in range(-20, 150) if chance.random() < 0.6}
     present = {cell: [totals[other] for other in neighbours(cell) if other in totals] for cell in totals}
     facts = facts_of(spark, [fact(cell, 0, total) for cell, total in totals.items()])
-    found = compare_with_neighbours(facts, WIDTH, rows_per_band=2).select("grid_id", "neighbour_count", "neighbour_mean")
-    assert_same_rows(found.collect(), [(cell, len(xs), sum(xs) / len(xs) if xs else None) for cell, xs in present.items()])
+    found = compare_with_neighbours(facts, WIDTH, rows_per_band=2)
+    assert_same_rows(
+        found.select("grid_id", "neighbour_count", "neighbour_mean").collect(),
+        [(cell, len(others), sum(others) / len(others) if others else None) for cell, others in present.items()],
+    )
 
 
 def test_regions_of_any_shape_are_merged_across_bands(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from celltide.plans.joins import as_of_join, lookup_join, payload_bytes, salted_join
+from celltide.plans.joins import ROWS_PER_SALT, as_of_join, lookup_join, payload_bytes, salted_join
 from celltide.plans.overlap import run_together
 from celltide.plans.percentiles import exact_percentiles
 from celltide.plans.ranking import rank_large_groups, top_rows_per_group
@@ -41,18 +41,21 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
 def test_salting_spreads_the_heavy_key(skewed, lookup, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
-    joined = salted_join(skewed, lookup, ["key"], "id", "left", rows_per_salt=50).withColumn("task", F.spark_partition_id())
+    joined = salted_join(skewed, lookup, ["key"], "id", "left", rows_per_salt=50)
+    joined = joined.withColumn("task", F.spark_partition_id())
     tasks_per_key = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks_per_key[0] >= 6
     assert tasks_per_key[None] >= 3
     assert tasks_per_key[3] == 1
 
 
-def test_a_lookup_is_only_broadcast_while_it_is_small(skewed, lookup):
-    small = lookup_join(skewed, lookup, ["key"], "id")
-    large = lookup_join(skewed, lookup, ["key"], "id", broadcast_bytes=100)
-    assert "_salt" not in plan_of(small)
-    assert "_salt" in plan_of(large)
+def test_a_lookup_is_only_broadcast_while_it_is_small(spark, lookup, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3 * ROWS_PER_SALT).withColumn("key", F.col("id") % 2)
+    small = lookup_join(rows, lookup, ["key"], "id")
+    large = lookup_join(rows, lookup, ["key"], "id", broadcast_bytes=100)
+    assert "_salt" not in plan_of(small) and "SortMergeJoin" not in plan_of(small)
+    assert "_salt" in plan_of(large) and "SortMergeJoin" in plan_of(large)
     assert_same_rows(small.collect(), large.collect())
 
 
@@ -92,7 +95,8 @@ def test_percentiles_are_exact(spark, values_per_task):
     ignored = [None, math.nan, math.inf]
     rows = [{"name": name, "x": x} for name, xs in groups.items() for x in xs + ignored]
     fractions = {"least": 0.0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "most": 1.0}
-    found = exact_percentiles(small_frame(spark, rows, "name string, x double"), "x", fractions, ["name"], values_per_task)
+    stored = small_frame(spark, rows, "name string, x double")
+    found = exact_percentiles(stored, "x", fractions, ["name"], values_per_task)
     assert {row[0]: list(row[1:]) for row in found.collect()} == {
         name: pytest.approx(np.quantile(xs, list(fractions.values())), rel=1e-13) for name, xs in groups.items()
     }

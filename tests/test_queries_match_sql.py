@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state returns exactly that result."""
+"""Every query whose result SQL can state returns exactly that result, on awkward, sample and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,23 +8,32 @@ from celltide.errors import NoInputError
 from celltide.queries.catalogue import QUERIES, defining_sql
 from tests.comparing import assert_matches_sql
 
-DEFINED = [name for name in QUERIES if defining_sql(name)]
 NEED_INPUT = ["raw_zone_rebuild", "anomaly_scoring_full"]
+CASES = [
+    (tables, name)
+    for tables in ("awkward", "sample", "empty")
+    for name in QUERIES
+    if defining_sql(name) and not (tables == "empty" and name in NEED_INPUT)
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), defining_sql(name), awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+    """The selected comparisons, run a few at a time. Queries this small spend their time planning, on one core."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
 
+    def compare(tables, name):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), defining_sql(name), folders[tables])
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), defining_sql(name), sample_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEED_INPUT])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), defining_sql(name), empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", NEED_INPUT)

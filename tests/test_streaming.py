@@ -59,10 +59,13 @@ def test_live_sums_alerts_and_flags_survive_any_order_and_a_crash(spark, lake, t
     random.Random(5).shuffle(rows)
     feed, history = Feed(spark, tmp_path, "raw_activity"), read_input(spark, awkward_dir, "warehouse_activity")
 
-    follow_activity(lake, feed.send(rows[:200]), DEFAULT_LIMITS, history).awaitTermination()
+    def start(piece, facts=history):
+        return follow_activity(lake, feed.send(piece), DEFAULT_LIMITS, facts, keep_refused=True)
+
+    start(rows[:200]).awaitTermination()
     assert not lake.read(tables.LIVE_ALERTS).isEmpty()
-    crash_after_publishing(lambda: follow_activity(lake, feed.send(rows[200:-3]), DEFAULT_LIMITS, history), monkeypatch)
-    follow_activity(lake, feed.send(rows[-3:]), DEFAULT_LIMITS, history.limit(0)).awaitTermination()
+    crash_after_publishing(lambda: start(rows[200:-3]), monkeypatch)
+    start(rows[-3:], facts=history.limit(0)).awaitTermination()
 
     assert_holds(lake, tables.LIVE_HOURLY, live.STREAM_HOURLY_GRID_ACTIVITY_SQL, awkward_dir)
     assert_holds(lake, tables.LIVE_ALERTS, live.STREAM_THRESHOLD_ALERTS_SQL, awkward_dir)
@@ -88,7 +91,8 @@ def test_closed_hours_are_appended_once(spark, lake, tmp_path, monkeypatch):
     crash_after_publishing(lambda: start(50, 53), monkeypatch)
     start(53).awaitTermination()
     start(50, 56).awaitTermination()
-    assert values(lake.read(tables.CLOSED_HOURS), "ts", "total_activity") == [(hour(50), 3), (hour(52), 1), (hour(53), 2)]
+    closed = values(lake.read(tables.CLOSED_HOURS), "ts", "total_activity")
+    assert closed == [(hour(50), 3), (hour(52), 1), (hour(53), 2)]
 
 
 def test_risk_scores_are_corrected_by_late_rows(spark, lake, tmp_path, awkward_dir):

@@ -37,7 +37,8 @@ class Problem:
     """The training and test examples of a data folder, and the weights that minimise the penalised loss."""
 
     def __init__(self, data_dir, vector_of, threshold=None):
-        sql = "SELECT grid_id, ts, total_activity, internet_share, internet_activity FROM warehouse_activity ORDER BY ALL"
+        sql = """SELECT grid_id, ts, total_activity, internet_share, internet_activity
+            FROM warehouse_activity ORDER BY grid_id, ts"""
         keys, vectors, targets = [], [], []
         for _, rows in groupby(run_sql(sql, data_dir)[1], key=lambda row: row[0]):
             rows = list(rows)
@@ -97,7 +98,8 @@ def test_held_out_loss_is_that_of_the_exact_optimum(spark, data_dir, query, vect
 def test_coefficients_reach_the_minimum(spark, data_dir):
     problem = Problem(data_dir, six_hour_vector)
     terms = values(risk.risk_model_coefficients(spark, data_dir), "term_no", "coefficient", "raises_risk")
-    assert [(number, raises) for number, _, raises in terms] == [(number, term[1] > 0) for number, term in enumerate(terms)]
+    assert [number for number, *_ in terms] == list(range(7))
+    assert all(raises_risk == (coefficient > 0) for _, coefficient, raises_risk in terms)
     assert problem.objective(np.array([term[1] for term in terms])) <= 1.001 * problem.objective(problem.best)
 
 
@@ -118,7 +120,9 @@ def test_a_trained_model_is_saved_beside_the_others_and_can_score(spark, lake, s
         score_risk_history(lake, facts, catalogue, "risk_v9")
 
 
-@pytest.mark.parametrize("rows", [[], series(1, range(1, 20)), series(1, [5] * 80)], ids=["none", "one date", "one label"])
+@pytest.mark.parametrize(
+    "rows", [[], series(1, range(1, 20)), series(1, [5] * 80)], ids=["no rows", "one date", "one label"]
+)
 def test_nothing_is_trained_without_both_labels(spark, lake, rows):
     assert train_batch_model(lake, facts_of(spark, rows))["trained"] is False
     assert lake.snapshot().folders == {}

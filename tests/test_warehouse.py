@@ -35,8 +35,8 @@ def test_the_grid_dimension_loads_once(spark, stocked):
 
 
 def test_upserting_the_same_rows_again_changes_nothing(stocked, corrections):
-    for kinds in (["UPDATED", "INSERTED"], ["UPDATED", "UPDATED"]):
-        assert values(upsert_staged(stocked, corrections), "grid_id", "change_kind") == list(enumerate(kinds, 1))
+    for kinds in (["KEPT", "UPDATED", "INSERTED"], ["KEPT", "UPDATED", "UPDATED"]):
+        assert [kind for _, kind in values(upsert_staged(stocked, corrections), "ts", "change_kind")] == kinds
         assert stored_facts(stocked) == [(1, "2025030700", 1), (1, "2025030701", 20), (2, "2025030806", 30)]
         assert stored_hours(stocked) == ["2025030700", "2025030701", "2025030806"]
         assert values(stocked.read(tables.QUARANTINED_STAGED), "grid_id", "reject_reason") == [(9, "UNMAPPED_CELL")]

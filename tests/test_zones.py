@@ -48,7 +48,8 @@ def test_blanks_count_as_zero_in_sums_but_void_a_record_in_the_profile(spark, la
         "internet_nulls": 2,
     }
     assert (report["row_reduction"], report["coverage_pct"]) == (2, 50)
-    assert sorted(row["ts"] for rows in csv_files(lake, tables.HOURLY_CSV) for row in rows) == [str(hour(0)), str(hour(1))]
+    exported = [row["ts"] for rows in csv_files(lake, tables.HOURLY_CSV) for row in rows]
+    assert sorted(exported) == [str(hour(0)), str(hour(1))]
     assert "geometry_json" not in lake.read(tables.HOURLY).columns
 
 
@@ -117,7 +118,8 @@ def test_a_damaged_copy_is_noticed(spark):
     facts = facts_of(spark, series(1, [1, 2, 3]), series(2, [4]))
     damaged = facts_of(spark, series(1, [1, 2.5, 3]), series(1, [1]))
     found = compare_copies(facts, {"damaged": damaged})
-    assert values(found, "rows_read", "cell_count", "total_activity", "duplicate_keys", "changed_rows") == [(4, 1, 7.5, 1, 2)]
+    figures = values(found, "rows_read", "cell_count", "total_activity", "duplicate_keys", "changed_rows")
+    assert figures == [(4, 1, 7.5, 1, 2)]
 
 
 def test_partition_sizes(spark):
