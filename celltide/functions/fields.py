@@ -26,7 +26,8 @@ def parse_integer(field: ColumnOrName) -> Column:
 
 def parse_number(field: ColumnOrName) -> Column:
     """A finite decimal with optional sign, fraction and exponent; null for anything else."""
-    return F.nullif(F.nullif(_parse(field, NUMBER_FORMAT, "double"), F.lit(math.inf)), F.lit(-math.inf))
+    # Modulo infinity keeps a finite number and makes NaN of an overflow, without parsing the text a second time.
+    return F.nanvl(_parse(field, NUMBER_FORMAT, "double") % math.inf, F.lit(None))
 
 
 def parse_datetime(field: ColumnOrName) -> Column:

@@ -8,17 +8,11 @@ from celltide.functions.levels import DEFAULT_LIMITS, ActivityLimits, evidence_s
 from celltide.functions.measures import settled_score
 from celltide.functions.text import all_that_apply, number_text, sentence
 from celltide.operators.anomalies import with_anomaly_score
-from celltide.operators.features import (
-    latest_rows_with_profile,
-    requested_cells,
-    with_profile,
-    with_six_hour_features,
-)
+from celltide.operators.features import latest_rows_with_profile, requested_cells, with_past, with_six_hour_features
 from celltide.operators.health import ingestion_health
 from celltide.operators.hourly import latest_time
 from celltide.operators.models import RiskModel
 from celltide.operators.series import cell_timeline
-from celltide.plans.joins import as_of_join
 from celltide.plans.ranking import top_rows
 from celltide.schemas import DAY_FEATURES
 
@@ -49,21 +43,21 @@ def _with_current_risk(states: DataFrame, model: RiskModel) -> DataFrame:
 
 def evidence_as_of(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """For each request, the cell's profile and latest anomaly score at its `as_of`, and the severity that follows."""
-    history = with_profile(with_anomaly_score(requested_cells(facts, requests))).select(
-        "grid_id",
-        "ts",
-        *named(current_activity="total_activity", baseline_activity="baseline_value"),
-        "anomaly_score",
-        "direction",
-        "activity_growth",
-        "peak_ratio",
-        "variability",
-        "internet_share",
-    )
+    history = with_anomaly_score(requested_cells(facts, requests))
     return (
-        as_of_join(requests.select("request_id", "grid_id", "as_of"), history, "evidence")
-        .select("request_id", "grid_id", "evidence.*")
-        .withColumnRenamed("ts", "score_ts")
+        with_past(requests, history, ["baseline_value", "anomaly_score", "direction"])
+        .select("request_id", "grid_id", "past.*")
+        .select(
+            "request_id",
+            "grid_id",
+            *named(score_ts="ts", current_activity="total_activity", baseline_activity="baseline_value"),
+            "anomaly_score",
+            "direction",
+            "activity_growth",
+            "peak_ratio",
+            "variability",
+            "internet_share",
+        )
         .withColumn("has_rule_alert", F.col("direction") != "NORMAL")
         .withColumn("severity", evidence_severity("anomaly_score", "direction"))
     )

@@ -25,10 +25,11 @@ from celltide.functions.measures import internet_share
 from celltide.functions.times import hours_between, moment
 from celltide.operators.hourly import latest_time
 from celltide.operators.series import RECENT_ROWS, cell_timeline, recent_rows
-from celltide.plans.joins import as_of_join
+from celltide.plans.as_of import QUESTION, as_of_join
+from celltide.plans.joins import LeftJoin
 from celltide.plans.percentiles import exact_percentiles
 from celltide.plans.scratch import materialize
-from celltide.schemas import DAY_FEATURES, SIX_HOUR_FEATURES
+from celltide.schemas import CELL_HOUR, DAY_FEATURES, SIX_HOUR_FEATURES
 
 # Added to the profile's divisors so that idle cells get finite features.
 EPSILON = 0.00001
@@ -39,59 +40,32 @@ VALID_FROM_ROWS = 20
 PROFILE_COLUMNS = [*DAY_FEATURES, "data_quality_status"]
 
 
-def _trailing(rows: int, skip: int = 0) -> WindowSpec:
-    """A run of a cell's rows that ends `skip` rows before the current one."""
-    return cell_timeline().rowsBetween(1 - rows - skip, -skip)
-
-
-def _with_span_statistics(facts: DataFrame, rows: int, **others: Column) -> DataFrame:
-    activity, span = F.col("total_activity"), _trailing(rows)
-    return facts.withColumn("row_no", F.row_number().over(cell_timeline())).withColumns(
-        {
-            "avg_activity": F.avg(activity).over(span),
-            "active_hours": F.count_if(activity > 0).over(span).cast("int"),
-            "_peak": F.max(activity).over(span),
-            **others,
-        }
+def _profile(place: Column, count: Column, internet: Column) -> list[Column]:
+    """Aggregates: the profile of a run of `count` rows, whose `place` counts from 1 for the oldest."""
+    activity, is_older = F.col("total_activity"), 2 * place <= count
+    mean, total = F.avg(activity), F.sum(activity)
+    older, newer = F.avg(F.when(is_older, activity)), F.avg(F.when(~is_older, activity))
+    return named(
+        avg_activity=mean,
+        activity_growth=F.coalesce((newer - older) / (older + EPSILON), F.lit(0.0)),
+        active_hours=F.count_if(activity > 0).cast("int"),
+        peak_ratio=F.max(activity) / (mean + EPSILON),
+        variability=F.stddev_pop(activity) / (mean + EPSILON),
+        internet_share=F.when(total > 0, internet / (total + EPSILON)).otherwise(0.0),
+        data_quality_status=F.when(F.count("*") >= VALID_FROM_ROWS, "VALID").otherwise("PARTIAL"),
     )
 
 
-def with_profile(facts: DataFrame) -> DataFrame:
-    """Add the profile features as they stood at each row. They replace the row's own `internet_share`."""
-    activity, span, half = F.col("total_activity"), _trailing(RECENT_ROWS), RECENT_ROWS // 2
-    row_no, mean = F.col("row_no"), F.col("avg_activity")
-
-    # Until a cell has 24 rows its older half grows with it, which no frame can express. The totals of the cell's first
-    # row, first two rows and so on stand in for it.
-    so_far = cell_timeline().rowsBetween(W.unboundedPreceding, W.currentRow)
-    openings = {f"_first_{n}": F.sum(F.when(row_no <= n, activity)).over(so_far) for n in range(1, half)}
-    measured = _with_span_statistics(
-        facts,
-        RECENT_ROWS,
-        _spread=F.stddev_pop(activity).over(span),
-        _internet=F.sum("internet_activity").over(span),
-        _older=F.sum(activity).over(_trailing(half, skip=half)),
-        _newer=F.sum(activity).over(_trailing(half)),
-        **openings,
-    )
-    count, is_short = F.least(row_no, F.lit(RECENT_ROWS)), row_no < RECENT_ROWS
-    older_count, total = F.shiftright(count, 1), mean * count
-    opening = F.get(F.array(*openings), older_count - 1)
-    older = F.try_divide(F.when(is_short, opening).otherwise(F.col("_older")), older_count)
-    newer = F.when(is_short, total - opening).otherwise(F.col("_newer")) / (count - older_count)
-    features = {
-        "activity_growth": F.when(row_no > 1, (newer - older) / (older + EPSILON)).otherwise(0.0),
-        "peak_ratio": F.col("_peak") / (mean + EPSILON),
-        "variability": F.col("_spread") / (mean + EPSILON),
-        "internet_share": F.when(total > 0, F.col("_internet") / (total + EPSILON)).otherwise(0.0),
-        "data_quality_status": F.when(row_no >= VALID_FROM_ROWS, "VALID").otherwise("PARTIAL"),
-    }
-    return measured.withColumns(features).select(*facts.drop(*PROFILE_COLUMNS).columns, *PROFILE_COLUMNS)
-
-
 def latest_rows_with_profile(facts: DataFrame) -> DataFrame:
-    """Each cell's last row with its profile."""
-    return with_profile(recent_rows(facts)).where("age = 1").drop("age")
+    """Each cell's last row with its profile, whose columns replace any of the same name."""
+    count = F.col("recent_count")
+    last_row = [F.max_by(name, "ts").alias(name) for name in facts.drop("grid_id", *PROFILE_COLUMNS).columns]
+    return (
+        recent_rows(facts)
+        .withColumn("recent_count", F.count("*").over(W.partitionBy("grid_id")))
+        .groupBy("grid_id")
+        .agg(*last_row, *_profile(count - F.col("age") + 1, count, F.sum("internet_activity")))
+    )
 
 
 def current_profiles(facts: DataFrame) -> DataFrame:
@@ -106,11 +80,39 @@ def requested_cells(facts: DataFrame, requests: DataFrame) -> DataFrame:
     return facts.join(requests.select("grid_id").distinct(), "grid_id", "left_semi")
 
 
+def with_past(requests: DataFrame, facts: DataFrame, carry: Sequence[str] = (), how: LeftJoin = "inner") -> DataFrame:
+    """Add the struct `past`: the profile at the request's `as_of`, and that last row's time, activity and `carry`.
+
+    Every row's window is only gathered. Features are worked out just for the times that some request asks about.
+    """
+
+    def profiles(timeline: DataFrame) -> DataFrame:
+        span = W.partitionBy("grid_id").orderBy("row_no").rangeBetween(1 - RECENT_ROWS, 0)
+        gathered = {
+            "run": F.collect_list("total_activity").over(span),
+            "internet": F.sum("internet_activity").over(span),
+        }
+        return (
+            timeline.withColumns(gathered)
+            .where("is_question")
+            .select(*QUESTION, "last_row", *gathered, F.posexplode("run").alias("index", "total_activity"))
+            .groupBy(*QUESTION, "last_row")
+            .agg(*_profile(F.col("index") + 1, F.array_size("run"), F.max("internet")))
+            .select(*QUESTION, "last_row.*", *PROFILE_COLUMNS)
+        )
+
+    history = facts.select(*CELL_HOUR, "total_activity", "internet_activity", *carry)
+    return as_of_join(requests, history, "past", how, profiles)
+
+
 def profiles_as_of(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's profile as it stood at its `as_of`. A request without any fact by then gives no row."""
-    history = with_profile(requested_cells(facts, requests)).select("grid_id", "ts", *PROFILE_COLUMNS)
-    matched = as_of_join(requests.select("request_id", "grid_id", "as_of"), history, "profile")
-    return matched.select("request_id", "grid_id", "profile.*").withColumnRenamed("ts", "feature_timestamp")
+    return with_past(requests, requested_cells(facts, requests)).select(
+        "request_id",
+        "grid_id",
+        F.col("past.ts").alias("feature_timestamp"),
+        *[f"past.{name}" for name in PROFILE_COLUMNS],
+    )
 
 
 def profile_freshness(facts: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -126,6 +128,24 @@ def profile_freshness(facts: DataFrame, now: datetime | None = None) -> DataFram
     )
 
 
+def _trailing(rows: int, skip: int = 0) -> WindowSpec:
+    """A run of a cell's rows that ends `skip` rows before the current one."""
+    return cell_timeline().rowsBetween(1 - rows - skip, -skip)
+
+
+def _with_span_statistics(facts: DataFrame, rows: int, **others: Column) -> DataFrame:
+    activity, span = F.col("total_activity"), _trailing(rows)
+    return facts.withColumns(
+        {
+            "row_no": F.row_number().over(cell_timeline()),
+            "avg_activity": F.avg(activity).over(span),
+            "active_hours": F.count_if(activity > 0).over(span).cast("int"),
+            "_peak": F.max(activity).over(span),
+            **others,
+        }
+    )
+
+
 def with_day_features(facts: DataFrame) -> DataFrame:
     """Add the 24-row features, null until the cell has that many rows, and the next row's activity as label source."""
     activity, mean, earlier = F.col("total_activity"), F.col("avg_activity"), F.col("_earlier")

@@ -9,10 +9,10 @@ from celltide.functions.levels import batch_risk_level, request_risk_level
 from celltide.functions.measures import nan_as_null, settled_score
 from celltide.functions.text import all_that_apply, number_text, sentence
 from celltide.operators.anomalies import with_anomaly_score
-from celltide.operators.features import requested_cells, with_profile
+from celltide.operators.features import requested_cells, with_past
 from celltide.operators.grid import stray_cells, with_is_mapped
 from celltide.operators.models import SERVING_MODEL, RiskModel, sigmoid
-from celltide.plans.joins import as_of_join, lookup_join
+from celltide.plans.joins import lookup_join
 from celltide.plans.ranking import top_rows
 from celltide.schemas import DAY_FEATURES, FEATURE_KEY
 
@@ -63,16 +63,14 @@ def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame
     Features that a request gives override the cell's profile as of the request's time. A faulty request only affects
     its own answer.
     """
-    history = with_profile(with_anomaly_score(requested_cells(facts, requests))).select(
-        "grid_id", "ts", *DAY_FEATURES, "anomaly_score", "direction"
-    )
+    history = with_anomaly_score(requested_cells(facts, requests))
     asked = requests.withColumns(
         {
             "model_version": F.coalesce(F.nullif("model_version", F.lit("")), F.lit(SERVING_MODEL)),
             **{name: nan_as_null(name) for name in DAY_FEATURES},
         }
     )
-    asked = as_of_join(asked, history, "past", "left")
+    asked = with_past(asked, history, ["anomaly_score", "direction"], "left")
     asked = with_is_mapped(asked, stray_cells(requests, cells), "request_id")
     asked = lookup_join(asked, _request_models(catalogue), ["model_version"], "request_id", "left")
 

@@ -1,15 +1,12 @@
 """Joins whose left side may have one key on a large share of its rows."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from celltide.functions.times import hour_start, moment
 from celltide.sources.inputs import small_frame
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -76,26 +73,3 @@ def payload_bytes(rows: DataFrame) -> int:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return rows.agg(F.sum(size)).first()[0] or 0
-
-
-def as_of_join(requests: DataFrame, history: DataFrame, alias: str, how: LeftJoin = "inner") -> DataFrame:
-    """Give each request the last `history` row of its cell with `ts <= as_of`, as a struct named `alias`.
-
-    A null `as_of` means no limit. `history` has one row per `grid_id` and whole hour `ts`. Requests are first
-    reduced to their distinct cells and hours, and these are sorted in among the history. So a cell's work is linear
-    in its hours, however many requests name it.
-    """
-    asked = requests.withColumn("_until", F.coalesce(hour_start("as_of"), moment(datetime.max)))
-    questions = asked.where(F.col("grid_id").isNotNull()).select("grid_id", "_until").distinct()
-    entries = history.select(
-        "grid_id", F.col("ts").alias("_until"), F.struct(*history.drop("grid_id").columns).alias("_entry")
-    )
-    is_question = F.col("_entry").isNull()
-    so_far = W.partitionBy("grid_id").orderBy("_until", is_question).rowsBetween(W.unboundedPreceding, W.currentRow)
-    answers = (
-        entries.unionByName(questions, allowMissingColumns=True)
-        .withColumn(alias, F.last("_entry", ignorenulls=True).over(so_far))
-        .where(is_question & F.col(alias).isNotNull())
-        .drop("_entry")
-    )
-    return salted_join(asked, answers, ["grid_id", "_until"], "request_id", how).drop("_until")

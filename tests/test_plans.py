@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from celltide.plans.joins import ROWS_PER_SALT, as_of_join, lookup_join, payload_bytes, salted_join
+from celltide.plans.as_of import as_of_join
+from celltide.plans.joins import ROWS_PER_SALT, lookup_join, payload_bytes, salted_join
 from celltide.plans.overlap import run_together
 from celltide.plans.percentiles import exact_percentiles
 from celltide.plans.ranking import rank_large_groups, top_rows_per_group
