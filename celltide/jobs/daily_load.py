@@ -37,7 +37,8 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
 
     Returns the run's records, one per drop date. The tables, the list of loaded files and those records are published
     together. A run that fails leaves only its audit entries and a FAILED record, and the next run loads what it left.
-    `grid_features` is only used while the grid dimension is empty.
+    `grid_features` is only used while the grid dimension is empty. Without either, no cell is mapped, and the run
+    fills the hourly tables but not the warehouse.
     """
     started_at = utc_now()
     try:

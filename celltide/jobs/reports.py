@@ -107,7 +107,7 @@ def export_and_verify(lake: Lake, facts: DataFrame) -> DataFrame:
 
 def _export(release: Release, table: Table, facts: DataFrame) -> DataFrame:
     """Write one copy and check the columns that its files declare: names and types, or for CSV the names."""
-    copy = release.replace(table, facts)
+    copy = release.copy(table, facts)
     if paths := release.paths(table):
         found = release.spark.read.load(paths, table.file_format, header=True)
         same = found.dtypes == facts.dtypes if table.file_format == "parquet" else found.columns == facts.columns

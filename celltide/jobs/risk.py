@@ -56,7 +56,7 @@ def train_model(
     if training is None or training["positives"] in (0, training["examples"]):
         return report("train_model", model_version=version, trained=False)
 
-    fitted = fit_logistic(labelled.where("split_name = 'train'"), names, training["examples"])
+    fitted = fit_logistic(labelled.where("split_name = 'train'"), names)
     test = labelled.where("split_name = 'test'")
     with lake.release() as release:
         entry = as_risk_model(fitted, version, training["threshold"]).as_catalogue_row(lake.spark)

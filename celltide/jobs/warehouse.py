@@ -32,7 +32,7 @@ def load_grid(lake: Lake, grid_features: DataFrame) -> DataFrame:
 
 def upsert_facts(release: Release, hourly: DataFrame) -> DataFrame:
     """Merge hourly rows into the facts and add their unseen hours to the time dimension. Returns the rows as stored."""
-    written = release.upsert(tables.FACTS, hourly.withColumn("time_key", time_key("ts")))
+    written = release.upsert(tables.FACTS, _with_time_key(hourly))
     unseen = time_dimension(written).join(release.read(tables.TIME_DIMENSION), "time_key", "left_anti")
     release.append(tables.TIME_DIMENSION, unseen)
     return written
@@ -41,7 +41,8 @@ def upsert_facts(release: Release, hourly: DataFrame) -> DataFrame:
 def adopt_facts(lake: Lake, facts: DataFrame) -> None:
     """Start the warehouse from facts that were loaded elsewhere, taking them as they are."""
     with lake.release() as release:
-        _replace_facts(release, facts)
+        stored = release.copy(tables.FACTS, _with_time_key(facts))
+        release.replace(tables.TIME_DIMENSION, time_dimension(stored))
 
 
 def load_raw(lake: Lake, raw: DataFrame) -> Report:
@@ -100,8 +101,12 @@ def reload_staged(lake: Lake, staged: DataFrame) -> Report:
     return report("reload_staged", fact_rows=stored_rows)
 
 
+def _with_time_key(hourly: DataFrame) -> DataFrame:
+    return hourly.withColumn("time_key", time_key("ts"))
+
+
 def _replace_facts(release: Release, hourly: DataFrame) -> DataFrame:
-    facts = release.replace(tables.FACTS, hourly.withColumn("time_key", time_key("ts")))
+    facts = release.replace(tables.FACTS, _with_time_key(hourly))
     release.replace(tables.TIME_DIMENSION, time_dimension(facts))
     return facts
 

@@ -80,7 +80,7 @@ def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shr
 def adopt_hourly(lake: Lake, hourly: DataFrame) -> None:
     """Start the analytics table from hourly rows that were built elsewhere."""
     with lake.release() as release:
-        release.replace(tables.HOURLY, _with_hour_of_day(hourly))
+        release.copy(tables.HOURLY, _with_hour_of_day(hourly))
 
 
 def reprocess_dates(lake: Lake, raw: DataFrame, dimension: DataFrame | None = None) -> Report:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltide.errors import DataQualityError
 from celltide.functions.basics import ColumnOrName, first_match, named
 from celltide.functions.measures import ratio_or_zero
 from celltide.operators.hourly import dates_of
@@ -22,6 +23,10 @@ LABEL_PERCENTILE = 0.95
 # The activity above which the next hour counts as high for the serving model.
 SERVING_THRESHOLD = 1154.5988
 
+# A feature can lower the penalised loss by at most examples * variance / (2 * penalty) of it. This share is negligible.
+_NEGLIGIBLE_GAIN = 0.004
+_MOST_ITERATIONS = 300
+
 
 def complete_examples(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """The feature rows that have every named feature and the next row's activity."""
@@ -67,20 +72,29 @@ def split_balance(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(training: DataFrame, names: Sequence[str], example_count: int, penalty: float = 1.0) -> PipelineModel:
+def fit_logistic(training: DataFrame, names: Sequence[str], penalty: float = 1.0) -> PipelineModel:
     """Minimise the summed log loss plus `penalty` times half the squared weights of the unscaled features.
 
-    MLlib averages the loss instead of summing it, so the penalty is divided by the number of examples.
+    MLlib averages the loss instead of summing it, so the penalty is divided by the number of examples. It also divides
+    each feature by its spread, and its optimiser stalls, with only a log line, on one that barely varies. Such a
+    feature could not repay its penalty anyway, so it is made constant and gets weight 0.
     """
+    example_count, *variances = training.agg(F.count("*"), *map(F.var_pop, names)).first()
+    least_variance = 2 * _NEGLIGIBLE_GAIN * penalty / example_count
+    flat = [name for name, variance in zip(names, variances, strict=True) if variance < least_variance]
+    training = training.withColumns(dict.fromkeys(flat, F.lit(0.0)))
     classifier = LogisticRegression(
         featuresCol="_vector",
         probabilityCol="_probabilities",
         family="binomial",
         regParam=penalty / example_count,
         standardization=False,
-        maxIter=1000,
+        maxIter=_MOST_ITERATIONS,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(names), outputCol="_vector"), classifier]).fit(training)
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=list(names), outputCol="_vector"), classifier]).fit(training)
+    if fitted.stages[-1].summary.totalIterations >= _MOST_ITERATIONS:
+        raise DataQualityError(f"The fit did not converge within {_MOST_ITERATIONS} iterations")
+    return fitted
 
 
 def as_risk_model(fitted: PipelineModel, version: str, threshold: float) -> RiskModel:

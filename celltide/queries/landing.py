@@ -206,7 +206,8 @@ GROUP BY file_name, drop_date, line_count
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the landing zone until it is caught up, and return the hourly table that the stream keeps."""
     lake = empty_lake(spark)
-    follow_landing_table(lake, stream_input(spark, data_dir, "landing_lines")).awaitTermination()
+    # A delivery may span several of the table's files, so what has landed must not be cut into batches by size.
+    follow_landing_table(lake, stream_input(spark, data_dir, "landing_lines", batch_bytes=None)).awaitTermination()
     return lake.read(tables.LANDED_HOURLY).select(
         *CELL_HOUR, "total_activity", "internet_activity", "line_count", "file_count"
     )

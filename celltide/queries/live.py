@@ -43,7 +43,8 @@ WITH {USABLE_ROWS}, {HOURLY_SUMS} SELECT grid_id, ts, {each("{0}", FACT_MEASURES
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals that the watermark has closed: they ended two hours or more before the newest record."""
     lake = empty_lake(spark)
-    follow_closed_hours(lake, stream_input(spark, data_dir, "raw_activity")).awaitTermination()
+    # In a single batch no stored record is late.
+    follow_closed_hours(lake, stream_input(spark, data_dir, "raw_activity", batch_bytes=None)).awaitTermination()
     return lake.read(tables.CLOSED_HOURS).drop("activity_date", "hour_of_day")
 
 

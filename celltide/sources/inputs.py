@@ -13,6 +13,7 @@ from celltide.schemas import INPUT_SCHEMAS
 from celltide.sources import files
 
 ANY_FILE_AGE = "36500d"
+BATCH_BYTES = 256 * 1024**3
 
 
 def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -21,12 +22,15 @@ def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[layout]).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_table`, but following the table as its files arrive, however old they claim to be."""
+def stream_table(spark: SparkSession, path: str, layout: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Like `read_table`, but following the table as its files arrive, however old they claim to be.
+
+    A backlog is worked off in micro-batches of about `batch_bytes`, or with None in a single one.
+    """
     _require(spark, path, layout)
     reader = spark.readStream.schema(INPUT_SCHEMAS[layout]).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but follows a glob that matches a file or a folder.
     folder, name = files.qualified(spark, path).rsplit("/", 1)
     return reader.parquet(f"{folder}/{{{name}}}")
@@ -37,9 +41,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Follow one of the input tables of a data folder."""
-    return stream_table(spark, f"{data_dir}/{name}.parquet", name)
+    return stream_table(spark, f"{data_dir}/{name}.parquet", name, batch_bytes)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:

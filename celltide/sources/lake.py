@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltide.errors import ConfigError, ConflictError
+from celltide.functions.basics import named
 from celltide.sources import files
 from celltide.sources.inputs import small_frame
 
@@ -99,6 +100,15 @@ class Release(Snapshot):
         self._swap(table, written, keep=[])
         return written.read(table)
 
+    def copy(self, table: Table, stored_rows: DataFrame) -> DataFrame:
+        """`replace` a partitioned table with stored rows, without a shuffle if their files keep dates together."""
+        pieces = stored_rows.select(*named(task=F.spark_partition_id(), day=F.to_date(table.dated_by))).distinct()
+        file_count, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("day")).first()
+        if file_count > 2 * (tasks + days):
+            return self.replace(table, stored_rows)
+        self.folders[table.name] = []
+        return self.replace_dates(table, stored_rows)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table."""
         written = self._write(table, rows)

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from celltide.errors import ConfigError, ConflictError
+from celltide.functions.times import moment
 from celltide.jobs.upkeep import compact, superseded_folders
+from celltide.plans.scratch import materialize
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Table
 from tests.builders import facts_of, hour, series, values
@@ -69,6 +71,16 @@ def test_upserting_twice_equals_upserting_once(spark, lake, three_days):
         assert totals(lake.read(DATED)) == [1, 2, 30, 40, 4, 5, 6]
 
 
+@pytest.mark.parametrize("order", ["ts", "grid_id"])
+def test_a_copy_has_few_files_per_date_however_its_source_is_laid_out(spark, lake, three_days, order):
+    rows = facts_of(spark, *[series(cell, range(8), step=24) for cell in range(8)])
+    lake.replace(DATED, three_days.withColumn("ts", moment(hour(-24))))
+    with lake.release() as release:
+        release.copy(DATED, materialize(rows.repartitionByRange(8, order)))
+    assert totals(lake.read(DATED)) == totals(rows)
+    assert len(lake.read(DATED).inputFiles()) <= 32
+
+
 def test_runs_on_different_tables_both_publish(lake, three_days):
     with lake.release() as slow:
         slow.replace(DATED, three_days)

@@ -33,7 +33,7 @@ class Feed:
         """Add a file, and return a fresh stream over the folder."""
         self._files += 1
         write_table(self._folder / f"{self._files}.parquet", self._layout, rows)
-        return stream_table(self._spark, str(self._folder), self._layout, files_per_batch=1)
+        return stream_table(self._spark, str(self._folder), self._layout, batch_bytes=1)
 
 
 def assert_holds(lake, table, sql, data_dir):

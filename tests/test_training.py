@@ -1,19 +1,22 @@
 """Trained models against the exact optimum, found here with Newton's method on examples built in plain Python."""
 
+import math
+import random
 from itertools import groupby
 
 import numpy as np
 import pytest
 
-from celltide.errors import UnknownModelError
+from celltide.errors import DataQualityError, UnknownModelError
 from celltide.jobs.risk import answer_requests, import_models, score_risk_history, train_batch_model
+from celltide.operators import training
 from celltide.operators.grid import mapped_cells
 from celltide.operators.models import RiskModel
 from celltide.queries import risk
 from celltide.schemas import DAY_FEATURES, SIX_HOUR_FEATURES
 from celltide.sources import tables
 from celltide.sources.inputs import read_input
-from tests.builders import MODELS, facts_of, frame, hour, plain_grid, series, values
+from tests.builders import MODELS, fact, facts_of, frame, hour, plain_grid, series, values, write_table
 from tests.comparing import run_sql
 
 
@@ -75,7 +78,30 @@ def log_losses(log_odds, labels):
     return np.logaddexp(0, np.where(labels, -log_odds, log_odds))
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def write_rhythms(folder, shares):
+    """Eight cells with daily rhythms, each with one of two fixed internet shares."""
+    chance = random.Random(1)
+    rows = [
+        fact(cell, at, round(cell * 200 * (1.2 + math.sin(at / 3.82)) * chance.uniform(0.8, 1.2), 4), share)
+        for cell, share in enumerate(shares * 4, 1)
+        for at in range(168)
+    ]
+    write_table(folder / "warehouse_activity.parquet", "warehouse_activity", rows)
+    return str(folder)
+
+
+@pytest.fixture
+def flat_share_dir(tmp_path):
+    """The share is the same throughout, but for rounding noise."""
+    return write_rhythms(tmp_path, [0.3, 0.1 + 0.2])
+
+
+@pytest.fixture
+def nearly_flat_share_dir(tmp_path):
+    return write_rhythms(tmp_path, [0.101, 0.1])
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir", "flat_share_dir", "nearly_flat_share_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -128,6 +154,13 @@ def test_nothing_is_trained_without_both_labels(spark, lake, rows):
     assert lake.snapshot().folders == {}
 
 
+def test_a_fit_that_does_not_converge_is_not_saved(spark, lake, awkward_dir, monkeypatch):
+    monkeypatch.setattr(training, "_MOST_ITERATIONS", 2)
+    with pytest.raises(DataQualityError, match="converge"):
+        train_batch_model(lake, read_input(spark, awkward_dir, "warehouse_activity"))
+    assert lake.snapshot().folders == {}
+
+
 def test_answers_name_missing_features_and_explain_scores_as_of_their_time(spark, lake):
     requests = [
         {"request_id": 1, "grid_id": 1, "as_of": hour(49)},
