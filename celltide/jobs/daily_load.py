@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from celltide.functions.basics import count_or_zero, named
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.gate import gate_landing
-from celltide.jobs.intake import Intake, take_in
+from celltide.jobs.intake import take_in
 from celltide.jobs.reporting import count_unique
 from celltide.jobs.warehouse import ensure_grid_dimension, upsert_facts
 from celltide.operators.grid import with_geometry
 from celltide.operators.hourly import add_hours, dates_of, with_settled_totals
+from celltide.operators.sifting import BLANK_COUNTS, Sifted
 from celltide.plans.overlap import run_together
-from celltide.schemas import CELL_HOUR
+from celltide.schemas import CELL_HOUR, DELIVERY
 from celltide.sources import tables
 from celltide.sources.inputs import small_frame
 from celltide.sources.lake import Lake, Release
@@ -46,16 +47,12 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
         with lake.release() as release:
             intake, dimension = run_together(
                 lake.spark,
-                lambda: take_in(release, landing, tables.LOADED_FILES),
+                lambda: take_in(release, landing, tables.LOADED_FILES, tables.QUARANTINED_LINES),
                 lambda: ensure_grid_dimension(release, grid_features),
             )
             counts = [_gate_counts(verdicts)]
             if intake:
-                run_together(
-                    lake.spark,
-                    lambda: _publish_hours(release, intake.usable_sums(), dimension),
-                    lambda: intake.quarantine(release, tables.QUARANTINED_LINES),
-                )
+                _publish_hours(release, intake.sums(), dimension)
                 counts += _load_counts(intake)
             return _record_run(release, landing.drop_dates(), counts, started_at)
     except Exception as error:
@@ -83,17 +80,12 @@ def _gate_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("drop_date", *named(detected_files=F.lit(1), valid_files=valid, rejected_files=1 - valid))
 
 
-def _load_counts(intake: Intake) -> list[DataFrame]:
-    has_cell, lines = F.isnotnull("grid_id"), F.sum("record_count")
-    per_hour = intake.sums.groupBy("drop_date", *CELL_HOUR).agg(
-        *named(
-            raw_rows=lines,
-            nulls_handled=F.sum("blanks"),
-            quarantined_rows=F.when(~has_cell, lines),
-            published_rows=has_cell.cast("int"),
-        )
+def _load_counts(intake: Sifted) -> list[DataFrame]:
+    per_file = intake.counts(*DELIVERY).withColumns(
+        {"loaded_files": F.lit(1), "nulls_handled": sum(map(F.col, BLANK_COUNTS))}
     )
-    return [intake.headers.select("drop_date", F.lit(1).alias("loaded_files")), per_hour.drop(*CELL_HOUR)]
+    per_hour = intake.sums().select("drop_date", *CELL_HOUR).distinct().withColumn("published_rows", F.lit(1))
+    return [per_file, per_hour]
 
 
 def _record_run(

@@ -1,47 +1,25 @@
 """Reading accepted deliveries out of the raw zone, each exactly once."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from celltide.operators.cleaning import refused_rows
-from celltide.operators.deliveries import delivery_headers, delivery_sums, typed_lines
+from celltide.operators.deliveries import typed_lines
+from celltide.operators.sifting import Sifted, sift
 from celltide.plans.overlap import run_together
-from celltide.plans.scratch import materialize
 from celltide.schemas import DELIVERY
 from celltide.sources.lake import Release, Table
 from celltide.sources.landing import Landing
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Newly accepted deliveries: their lines, one row for each in `headers`, and their `delivery_sums`."""
-
-    lines: DataFrame
-    headers: DataFrame
-    sums: DataFrame
-
-    def usable_sums(self) -> DataFrame:
-        """The sums of the lines that cleaning keeps."""
-        return self.sums.where(F.isnotnull("grid_id"))
-
-    def quarantine(self, release: Release, table: Table) -> None:
-        """Store the refused lines. Parsing is costly, so only the deliveries that have any go through it again."""
-        faulty = materialize(self.headers.join(self.sums.where(F.isnull("grid_id")), DELIVERY, "left_semi"))
-        if not faulty.isEmpty():
-            release.append(table, refused_rows(typed_lines(self.lines, faulty)))
-
+def take_in(release: Release, landing: Landing, ledger: Table, quarantine: Table) -> Sifted | None:
+    """Sift the raw zone's deliveries that are not in the `ledger`, enter them there and quarantine their bad lines.
 
-def take_in(release: Release, landing: Landing, ledger: Table) -> Intake | None:
-    """Sum the raw zone's deliveries that are not in the `ledger` and enter them there; None if there are none."""
+    The sums are kept apart per delivery. Returns None if no delivery is waiting.
+    """
     lines = landing.accepted_lines(release, release.read(ledger))
     if lines is None:
         return None
-    headers = delivery_headers(lines)
-    sums, _ = run_together(
+    sifted = sift(typed_lines(lines), by=DELIVERY)
+    run_together(
         release.spark,
-        lambda: materialize(delivery_sums(typed_lines(lines, headers))),
-        lambda: release.append(ledger, headers),
+        lambda: release.append(ledger, sifted.groups.select(DELIVERY).distinct()),
+        lambda: release.append(quarantine, sifted.refused()),
     )
-    return Intake(lines, headers, sums)
+    return sifted

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.times import time_key
-from celltide.jobs.reporting import Report, count_unique, report, require
-from celltide.operators.cleaning import refused_rows
+from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
 from celltide.operators.grid import grid_dimension
 from celltide.operators.health import orphans
-from celltide.operators.hourly import hourly_activity, time_dimension, with_settled_totals
+from celltide.operators.hourly import time_dimension, with_settled_totals, with_totals
+from celltide.operators.sifting import sift
 from celltide.operators.staging import latest_per_hour, with_reject_reason
 from celltide.plans.overlap import run_together
 from celltide.schemas import CELL_HOUR
@@ -47,14 +47,16 @@ def adopt_facts(lake: Lake, facts: DataFrame) -> None:
 
 def load_raw(lake: Lake, raw: DataFrame) -> Report:
     """Clean and sum raw rows and merge those of mapped cells into the facts, in place of stored rows with their key."""
+    sifted = sift(raw)
     with lake.release() as release:
-        hourly = hourly_activity(raw).join(release.read(tables.GRID_DIMENSION), "grid_id", "left_semi")
-        loaded_rows, quarantined_rows = run_together(
+        hourly = with_totals(sifted.sums()).join(release.read(tables.GRID_DIMENSION), "grid_id", "left_semi")
+        loaded_rows, cleaning, _ = run_together(
             lake.spark,
             lambda: upsert_facts(release, with_settled_totals(hourly)).count(),
-            lambda: release.replace(tables.QUARANTINED_RAW, refused_rows(raw)).count(),
+            lambda: figures_of(sifted.counts()),
+            lambda: release.replace(tables.QUARANTINED_RAW, sifted.refused()),
         )
-    return report("load_raw", loaded_rows=loaded_rows, quarantined_rows=quarantined_rows)
+    return report("load_raw", **cleaning, loaded_rows=loaded_rows)
 
 
 def upsert_staged(lake: Lake, staged: DataFrame) -> DataFrame:

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import NoInputError
-from celltide.functions.basics import named
-from celltide.functions.measures import nan_as_null
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
-from celltide.operators.cleaning import refused_rows, require_raw_columns, usable_rows
+from celltide.operators.cleaning import refused_rows, require_raw_columns
 from celltide.operators.deliveries import as_raw_activity
 from celltide.operators.grid import cell_geometry, map_coverage, with_geometry
 from celltide.operators.health import orphans
-from celltide.operators.hourly import hourly_activity, sum_by_hour, with_totals
+from celltide.operators.hourly import hourly_activity, with_totals
+from celltide.operators.sifting import sift
 from celltide.operators.staging import publication_verdicts
 from celltide.plans.overlap import run_together
-from celltide.plans.scratch import materialize
-from celltide.schemas import RAW_MEASURES
 from celltide.sources import tables
 from celltide.sources.lake import Lake
 from celltide.sources.raw_files import list_activity_files, read_activity_csv
@@ -42,8 +39,9 @@ def read_raw_zone(lake: Lake) -> DataFrame:
 
 
 def quarantine_raw(lake: Lake, raw: DataFrame) -> Report:
-    """Store the raw rows that cleaning refuses, with their file and the reason."""
-    return report("quarantine_raw", quarantined_rows=lake.replace(tables.QUARANTINED_RAW, refused_rows(raw)).count())
+    """Store every raw row that cleaning refuses, one by one, with its file and the reason."""
+    stored = lake.replace(tables.QUARANTINED_RAW, refused_rows(raw).withColumn("copies", F.lit(1)))
+    return report("quarantine_raw", quarantined_rows=stored.count())
 
 
 def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shrink: bool = False) -> Report:
@@ -54,22 +52,18 @@ def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shr
     require_raw_columns(raw)
     if raw.isEmpty():
         raise NoInputError("The raw zone holds no rows, so there is nothing to rebuild from")
-    blanks = {f"{name}_nulls": nan_as_null(name).isNull().cast("int") for name in RAW_MEASURES}
+    sifted = sift(raw)
+    hourly = with_totals(sifted.sums())
+    enriched = with_geometry(hourly, cell_geometry(grid_features))
     with lake.release() as release:
-        quarantined, sums = run_together(
-            lake.spark,
-            lambda: release.replace(tables.QUARANTINED_RAW, refused_rows(raw)),
-            lambda: materialize(sum_by_hour(usable_rows(raw.withColumns(blanks)), counters=list(blanks))),
-        )
-        hourly = with_totals(sums)
-        enriched = with_geometry(hourly, cell_geometry(grid_features))
         enriched_rows, coverage, cleaning, *_ = run_together(
             lake.spark,
-            lambda: count_unique(release.replace(tables.ENRICHED_HOURLY, enriched), tables.ENRICHED_HOURLY),
+            lambda: count_unique(release.copy(tables.ENRICHED_HOURLY, enriched), tables.ENRICHED_HOURLY),
             lambda: figures_of(map_coverage(hourly, grid_features)),
-            lambda: _cleaning_figures(sums, quarantined.withColumns(blanks), list(blanks)),
-            lambda: release.replace(tables.HOURLY, hourly),
+            lambda: figures_of(sifted.counts()),
+            lambda: release.copy(tables.HOURLY, hourly),
             lambda: release.replace(tables.HOURLY_CSV, hourly),
+            lambda: release.replace(tables.QUARANTINED_RAW, sifted.refused()),
         )
         rows_saved = cleaning["raw_rows"] - cleaning["quarantined_rows"] - enriched_rows
         require(enriched_rows == coverage["grain_rows"], "Attaching geometry changed the number of rows")
@@ -110,12 +104,3 @@ def publish_staged(lake: Lake, staged: DataFrame, cells: DataFrame) -> DataFrame
 
 def _with_hour_of_day(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("hour_of_day", F.hour("ts"))
-
-
-def _cleaning_figures(sums: DataFrame, quarantined: DataFrame, blanks: list[str]) -> Report:
-    """Count the raw zone's rows and blanks from its two halves, which spares another scan of it."""
-    both = sums.select("record_count", *blanks, F.lit(False).alias("refused")).unionByName(
-        quarantined.select(*blanks, *named(record_count=F.lit(1), refused=F.lit(True)))
-    )
-    rows = named(raw_rows=F.sum("record_count"), quarantined_rows=F.count_if("refused"))
-    return figures_of(both.agg(*rows, *[F.sum(name).alias(name) for name in blanks]))

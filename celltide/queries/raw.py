@@ -100,7 +100,7 @@ def quarantined_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, raw = empty_lake(spark), raw_in(spark, data_dir)
     quarantine_raw(lake, raw)
     as_read = F.col("countrycode").cast(raw.schema["countrycode"].dataType)
-    return lake.read(tables.QUARANTINED_RAW).withColumn("countrycode", as_read)
+    return lake.read(tables.QUARANTINED_RAW).withColumn("countrycode", as_read).drop("copies")
 
 
 QUARANTINED_ACTIVITY_ROWS_SQL = f"""

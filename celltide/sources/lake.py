@@ -25,6 +25,9 @@ ZONES = ["raw", "rejected", "processed", "analytics", "warehouse", "logs"]
 # Every write gets a folder of its own. Named like a partition, it lets Spark read many as one partitioned table.
 WRITE_PREFIX = "write_id=w"
 
+# While tasks hold no more dates than this, their files are large enough without a shuffle by date.
+_DATES_PER_TASK = 4
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
@@ -104,7 +107,7 @@ class Release(Snapshot):
         """`replace` a partitioned table with stored rows, without a shuffle if their files keep dates together."""
         pieces = stored_rows.select(*named(task=F.spark_partition_id(), day=F.to_date(table.dated_by))).distinct()
         file_count, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("day")).first()
-        if file_count > 2 * (tasks + days):
+        if file_count > _DATES_PER_TASK * tasks + days:
             return self.replace(table, stored_rows)
         self.folders[table.name] = []
         return self.replace_dates(table, stored_rows)

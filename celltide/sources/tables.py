@@ -50,7 +50,7 @@ QUARANTINED_RAW = Table(
     "quarantined_raw",
     "rejected",
     "source_file string, datetime timestamp_ntz, cellid bigint, countrycode bigint, "
-    f"{doubles(RAW_MEASURES)}, reject_reason string",
+    f"{doubles(RAW_MEASURES)}, reject_reason string, copies bigint",
 )
 QUARANTINED_LIVE = replace(QUARANTINED_RAW, name="quarantined_live")
 QUARANTINED_STAGED = Table("quarantined_staged", "rejected", f"{INPUT_SCHEMAS['staged_hourly']}, reject_reason string")

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from celltide.functions.levels import ActivityLimits
 from celltide.functions.times import seconds_between
 from celltide.operators.anomalies import hour_baselines, with_score_against_baseline
-from celltide.operators.cleaning import refused_rows, usable_rows
+from celltide.operators.cleaning import usable_rows
 from celltide.operators.hotspots import alerting_rows
 from celltide.operators.hourly import add_hours, dates_of, sum_by_hour, with_settled_totals, with_totals
-from celltide.plans.scratch import materialize
+from celltide.operators.sifting import sift
+from celltide.plans.overlap import run_together
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release
 from celltide.streaming.runner import publish_batches
@@ -24,7 +25,6 @@ def follow_activity(
     alert_limits: ActivityLimits | None = None,
     history: DataFrame | None = None,
     interval: str | None = None,
-    keep_refused: bool = False,
 ) -> StreamingQuery:
     """Keep one current row per cell and hour from a stream of raw records, however late they come.
 
@@ -32,8 +32,7 @@ def follow_activity(
     records. A micro-batch rewrites only the dates that it touches.
 
     With `alert_limits`, alerts are raised and updated as the sums grow. With `history`, every hour is also scored
-    against baselines that are taken from those facts at the first start and then stay fixed. `keep_refused` sends
-    the records that cleaning leaves out to quarantine, at the price of reading each batch twice.
+    against baselines that are taken from those facts at the first start and then stay fixed.
     """
     views = {}
     if alert_limits is not None:
@@ -42,9 +41,12 @@ def follow_activity(
         views[tables.LIVE_SCORES] = partial(_score, baselines=_fixed_baselines(lake, history))
 
     def apply(release: Release, batch: DataFrame) -> None:
-        if keep_refused:
-            release.append(tables.QUARANTINED_LIVE, refused_rows(batch))
-        hourly = release.replace_dates(tables.LIVE_HOURLY, _running_sums(release, sum_by_hour(usable_rows(batch))))
+        sifted = sift(batch)
+        hourly, _ = run_together(
+            lake.spark,
+            lambda: release.replace_dates(tables.LIVE_HOURLY, _running_sums(release, sifted.sums())),
+            lambda: release.append(tables.QUARANTINED_LIVE, sifted.refused()),
+        )
         for table, derive in views.items():
             release.replace_dates(table, derive(with_settled_totals(hourly)))
 
@@ -72,7 +74,6 @@ def _running_sums(release: Release, increments: DataFrame) -> DataFrame:
     """The new sums of all dates that the increments touch."""
     if not release.paths(tables.LIVE_HOURLY):
         return with_totals(increments)
-    increments = materialize(increments)
     return add_hours(release.read(tables.LIVE_HOURLY, dates_of(increments)), increments, ["record_count"])
 
 

@@ -12,7 +12,6 @@ from celltide.functions.times import utc_now
 from celltide.jobs.gate import gate_landing
 from celltide.jobs.intake import take_in
 from celltide.operators.hourly import add_hours, dates_of
-from celltide.plans.overlap import run_together
 from celltide.schemas import ACTIVITY_FILE_PATTERN
 from celltide.sources import tables
 from celltide.sources.inputs import ANY_FILE_AGE
@@ -56,12 +55,8 @@ def follow_landing_folder(
 def _ingest(lake: Lake, landing: Landing) -> None:
     gate_landing(lake, landing)
     with lake.release() as release:
-        if intake := take_in(release, landing, tables.STREAMED_FILES):
-            run_together(
-                lake.spark,
-                lambda: _add_to_hours(release, intake.usable_sums()),
-                lambda: intake.quarantine(release, tables.QUARANTINED_STREAMED_LINES),
-            )
+        if intake := take_in(release, landing, tables.STREAMED_FILES, tables.QUARANTINED_STREAMED_LINES):
+            _add_to_hours(release, intake.sums())
 
 
 def _add_to_hours(release: Release, sums: DataFrame) -> None:

@@ -60,7 +60,7 @@ def test_live_sums_alerts_and_flags_survive_any_order_and_a_crash(spark, lake, t
     feed, history = Feed(spark, tmp_path, "raw_activity"), read_input(spark, awkward_dir, "warehouse_activity")
 
     def start(piece, facts=history):
-        return follow_activity(lake, feed.send(piece), DEFAULT_LIMITS, facts, keep_refused=True)
+        return follow_activity(lake, feed.send(piece), DEFAULT_LIMITS, facts)
 
     start(rows[:200]).awaitTermination()
     assert not lake.read(tables.LIVE_ALERTS).isEmpty()

@@ -53,6 +53,16 @@ def test_blanks_count_as_zero_in_sums_but_void_a_record_in_the_profile(spark, la
     assert "geometry_json" not in lake.read(tables.HOURLY).columns
 
 
+def test_a_rebuild_quarantines_whole_rows_and_counts_their_copies(spark, lake, grid):
+    refused = [*[raw_row(None, 3, callin=math.nan, internet=2.0)] * 3, raw_row(1, None, 33, "b.csv")]
+    report = rebuild_zones(lake, frame(spark, "raw_activity", refused), grid)
+    assert (report["quarantined_rows"], report["grain_rows"]) == (4, 0)
+    assert values(lake.read(tables.QUARANTINED_RAW), "*") == [
+        ("a.csv", hour(3), None, 801, None, None, None, None, 2, "MISSING_CELL", 3),
+        ("b.csv", None, 1, 33, None, None, None, None, None, "MISSING_TIME", 1),
+    ]
+
+
 def test_input_that_was_summed_before_can_be_refused(spark, lake, grid):
     raw = frame(spark, "raw_activity", [raw_row(1, 0, internet=15.5), raw_row(2, 1, internet=29.5)])
     with pytest.raises(DataQualityError, match="did not reduce"):
