@@ -75,7 +75,7 @@ class Context:
             return read_raw_zone(self.lake)
         if list_activity_files(self.spark, self.options.input).isEmpty():
             return self.input("raw_activity")
-        return read_activity_csv(self.spark, self.options.input)
+        return read_activity_csv(self.spark, self.options.input, check_columns=True)
 
     @cached_property
     def grid_features(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from celltide.jobs.reporting import Report, report, require
-from celltide.operators.cleaning import faulty_files, require_raw_columns
+from celltide.operators.cleaning import faulty_files
 from celltide.operators.evidence import brief_cells, explain_cells, review_signals
 from celltide.operators.health import compare_copies
 from celltide.operators.models import SERVING_MODEL, RiskModel
@@ -17,7 +17,7 @@ from celltide.operators.summaries import (
 )
 from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
-from celltide.schemas import CELL_HOUR, FACT_MEASURES
+from celltide.schemas import CELL_HOUR, FACT_MEASURES, RAW_COLUMNS, require_columns
 from celltide.sources import tables
 from celltide.sources.files import folder_bytes
 from celltide.sources.inputs import small_frame
@@ -26,7 +26,7 @@ from celltide.sources.lake import Lake, Release, Table
 
 def export_usage(lake: Lake, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Export usage per date and per cell as CSV. A file with any faulty row is left out, and listed with its fault."""
-    require_raw_columns(raw)
+    require_columns(raw.columns, RAW_COLUMNS, "The raw data")
     with lake.release() as release:
         refused = release.replace(tables.REFUSED_FILES, faulty_files(raw))
         usage = materialize(strict_daily_usage(raw, refused))

@@ -121,4 +121,5 @@ def _judge_staged(release: Release, staged: DataFrame) -> tuple[DataFrame, DataF
 def _quarantine_staged(release: Release, refused: DataFrame) -> None:
     """Keep each refused row once, however often its staging folder is loaded."""
     known = release.read(tables.QUARANTINED_STAGED)
-    release.append(tables.QUARANTINED_STAGED, refused.join(known, "stage_seq", "left_anti"))
+    is_known = [refused[name].eqNullSafe(known[name]) for name in known.columns]
+    release.append(tables.QUARANTINED_STAGED, refused.join(known, is_known, "left_anti"))

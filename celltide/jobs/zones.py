@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from celltide.errors import NoInputError
 from celltide.functions.times import moment, utc_now
 from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
-from celltide.operators.cleaning import refused_rows, require_raw_columns
+from celltide.operators.cleaning import refused_rows
 from celltide.operators.deliveries import as_raw_activity
 from celltide.operators.grid import cell_geometry, map_coverage, with_geometry
 from celltide.operators.health import orphans
@@ -16,6 +16,7 @@ from celltide.operators.hourly import hourly_activity, with_totals
 from celltide.operators.sifting import sift
 from celltide.operators.staging import publication_verdicts
 from celltide.plans.overlap import run_together
+from celltide.schemas import RAW_COLUMNS, require_columns
 from celltide.sources import tables
 from celltide.sources.lake import Lake
 from celltide.sources.raw_files import list_activity_files, read_activity_csv
@@ -49,7 +50,7 @@ def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shr
 
     With `must_shrink`, fail unless summing out countries leaves fewer rows, which exposes input that was summed before.
     """
-    require_raw_columns(raw)
+    require_columns(raw.columns, RAW_COLUMNS, "The raw data")
     if raw.isEmpty():
         raise NoInputError("The raw zone holds no rows, so there is nothing to rebuild from")
     sifted = sift(raw)

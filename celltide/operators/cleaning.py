@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.errors import DataQualityError
 from celltide.functions.basics import any_of, first_match, named
 from celltide.functions.measures import any_negative, missing_as_zero, nan_as_null, service_totals
 from celltide.functions.times import day_name
@@ -29,13 +28,6 @@ def worst_fault(default: str | None = None) -> Column:
     return first_match([(F.bool_or(is_fault), fault) for fault, is_fault in row_faults().items()], default)
 
 
-def require_raw_columns(raw: DataFrame) -> None:
-    """Fail, naming them, if any of the raw columns are missing."""
-    present = {name.lower() for name in raw.columns}
-    if missing := [name for name in RAW_COLUMNS if name not in present]:
-        raise DataQualityError(f"The raw data lacks the column(s) {', '.join(missing)}")
-
-
 def usable_rows(raw: DataFrame) -> DataFrame:
     """The rows without a fault, under canonical names and with missing measures as 0. Other columns pass through."""
     return (

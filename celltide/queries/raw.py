@@ -20,6 +20,7 @@ from celltide.queries.shared_sql import (
 from celltide.queries.support import empty_lake, facts_in, grid_in, raw_in
 from celltide.schemas import CELL_HOUR, FACT_MEASURES, MEASURES, RAW_COLUMNS, RAW_MEASURES, TOTALS
 from celltide.sources import tables
+from celltide.sources.inputs import read_input
 
 
 def raw_zone_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ FROM warehouse_activity WHERE ts::DATE NOT IN (SELECT ts::DATE FROM hourly)
 
 def usage_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export usage per date and per cell from the faultless files, and return both exports as one table."""
-    daily, per_cell = export_usage(empty_lake(spark), raw_in(spark, data_dir))
+    daily, per_cell = export_usage(empty_lake(spark), read_input(spark, data_dir, "raw_activity", check_columns=True))
 
     def labelled(totals: DataFrame, summary: str, key: str) -> DataFrame:
         return totals.select(*named(summary=F.lit(summary), summary_key=F.col(key).cast("string")), *TOTALS)

@@ -5,6 +5,8 @@ All times are UTC and carry no zone. Measures have no unit. NaN means missing, l
 
 from collections.abc import Iterable
 
+from celltide.errors import DataQualityError
+
 # The feed's file names and header names.
 ACTIVITY_FILE_PATTERN = "sms-call-internet-mi-*.csv"
 RAW_MEASURES = ["smsin", "smsout", "callin", "callout", "internet"]
@@ -56,3 +58,10 @@ INPUT_SCHEMAS = {
         "intercept double, target_threshold double"
     ),
 }
+
+
+def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Fail, naming them, if any of the required columns are not present."""
+    present = set(present)
+    if missing := [name for name in required if name not in present]:
+        raise DataQualityError(f"{source} lacks the column(s) {', '.join(missing)}")

@@ -9,17 +9,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from celltide.errors import NoInputError
-from celltide.schemas import INPUT_SCHEMAS
+from celltide.schemas import INPUT_SCHEMAS, require_columns
 from celltide.sources import files
 
 ANY_FILE_AGE = "36500d"
 BATCH_BYTES = 256 * 1024**3
 
 
-def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Scan a Parquet file or folder with the fixed schema of one of the input tables."""
+def read_table(spark: SparkSession, path: str, layout: str, check_columns: bool = True) -> DataFrame:
+    """Scan a Parquet file or folder with the fixed schema of one of the input tables.
+
+    A fixed schema reads a missing column as nulls. `check_columns` looks at one file first and fails instead.
+    """
     _require(spark, path, layout)
-    return spark.read.schema(INPUT_SCHEMAS[layout]).parquet(path)
+    rows = spark.read.schema(INPUT_SCHEMAS[layout]).parquet(path)
+    if check_columns:
+        require_columns(map(str.lower, spark.read.parquet(path).columns), rows.columns, path)
+    return rows
 
 
 def stream_table(spark: SparkSession, path: str, layout: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
@@ -36,9 +42,9 @@ def stream_table(spark: SparkSession, path: str, layout: str, batch_bytes: int |
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, check_columns: bool = False) -> DataFrame:
     """Scan one of the input tables of a data folder."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+    return read_table(spark, f"{data_dir}/{name}.parquet", name, check_columns)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:

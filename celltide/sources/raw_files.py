@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from celltide.errors import NoInputError
 from celltide.functions.basics import named
 from celltide.functions.fields import EXPECTED_TYPES, PARSERS
-from celltide.schemas import ACTIVITY_FILE_PATTERN
+from celltide.schemas import ACTIVITY_FILE_PATTERN, REQUIRED_HEADERS, require_columns
 from celltide.sources import files
 from celltide.sources.inputs import small_frame
 
@@ -25,15 +25,19 @@ def list_activity_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select(*named(file_name=F.substring_index("path", "/", -1), path="path", size="length"))
 
 
-def read_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_activity_csv(spark: SparkSession, folder: str, check_columns: bool = False) -> DataFrame:
     """The rows of a folder's activity files in the fixed raw schema, with their `source_file`.
 
     Spark's CSV reader goes by position, which would silently mix up the columns of a reordered file. So the files are
-    grouped by their header, and each group is read by name. Absent and malformed values become null.
+    grouped by their header, and each group is read by name. Malformed values become null, and so do absent columns
+    unless `check_columns` makes them an error.
     """
     groups = _headers(list_activity_files(spark, folder)).groupBy("header").agg(F.collect_list("path")).collect()
     if not groups:
         raise NoInputError(f"No file in {folder} matches {ACTIVITY_FILE_PATTERN}")
+    if check_columns:
+        for header, paths in groups:
+            require_columns(header.split(","), REQUIRED_HEADERS, paths[0])
     return reduce(DataFrame.unionByName, [_read_group(spark, header.split(","), paths) for header, paths in groups])
 
 

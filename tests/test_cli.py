@@ -9,7 +9,7 @@ from celltide.cli.commands import COMMANDS
 from celltide.cli.main import main
 from celltide.sources import tables
 from celltide.sources.lake import Lake
-from tests.builders import HEADER, file_name, land, line, square, values
+from tests.builders import HEADER, file_name, frame, land, line, square, values
 
 # Every command once, in an order that a day of operations could take, with a piece of what it must print.
 SESSION = [
@@ -90,3 +90,11 @@ def test_a_failure_exits_with_1_and_says_why(spark, config, tmp_path, caplog):
     land(tmp_path, "grid.geojson", ['{"features": [{'])
     assert main(["daily-load", *config]) == 1
     assert values(Lake(spark, str(tmp_path)).read(tables.RUN_HISTORY), "status") == [("FAILED",)]
+
+
+def test_input_files_that_lack_a_column_are_refused(spark, config, tmp_path, caplog):
+    land(tmp_path / "csv", file_name("short"), [HEADER.replace(",callin", "")])
+    frame(spark, "raw_activity", []).drop("internet").write.parquet(str(tmp_path / "parquet"))
+    for folder, column in {"csv": "callin", "parquet": "internet"}.items():
+        assert main(["export-usage", "--input", str(tmp_path / folder), *config]) == 1
+        assert f"lacks the column(s) {column}" in caplog.text

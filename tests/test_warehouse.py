@@ -42,6 +42,12 @@ def test_upserting_the_same_rows_again_changes_nothing(stocked, corrections):
         assert values(stocked.read(tables.QUARANTINED_STAGED), "grid_id", "reject_reason") == [(9, "UNMAPPED_CELL")]
 
 
+def test_a_new_staging_folder_may_reuse_sequence_numbers(spark, stocked):
+    for cell in (8, 9):
+        upsert_staged(stocked, frame(spark, "staged_hourly", staged([fact(cell, None, 1)])))
+    assert values(stocked.read(tables.QUARANTINED_STAGED), "stage_seq", "grid_id") == [(1, 8), (1, 9)]
+
+
 def test_a_reload_leaves_nothing_of_earlier_loads(stocked, corrections):
     assert reload_staged(stocked, corrections) == {"fact_rows": 2}
     assert stored_facts(stocked) == [(1, "2025030701", 20), (2, "2025030806", 30)]
