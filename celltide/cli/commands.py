@@ -118,7 +118,7 @@ def reprocess(context: Context) -> Outcome:
 @command("adopt-facts", input=_parquet("hourly facts"))
 def adopt_facts(context: Context) -> Outcome:
     """Start the warehouse from facts that were loaded elsewhere."""
-    return warehouse.adopt_facts(context.lake, context.input("warehouse_activity"))
+    return warehouse.adopt_facts(context.lake, context.input("warehouse_activity"), check_grain=True)
 
 
 @command("load-staged", input=_parquet("staged rows"), replace={"action": "store_true", "help": "drop earlier loads"})

@@ -42,7 +42,9 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
     fills the hourly tables but not the warehouse.
     """
     started_at = utc_now()
+    drop_dates = [started_at.date()]
     try:
+        drop_dates = landing.drop_dates()
         verdicts = gate_landing(lake, landing)
         with lake.release() as release:
             intake, dimension = run_together(
@@ -54,10 +56,10 @@ def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None
             if intake:
                 _publish_hours(release, intake.sums(), dimension)
                 counts += _load_counts(intake)
-            return _record_run(release, landing.drop_dates(), counts, started_at)
+            return _record_run(release, drop_dates, counts, started_at)
     except Exception as error:
         with lake.release() as release:
-            _record_run(release, landing.drop_dates(), [], started_at, error)
+            _record_run(release, drop_dates, [], started_at, error)
         raise
 
 

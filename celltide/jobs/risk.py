@@ -40,7 +40,10 @@ def train_batch_model(lake: Lake, facts: DataFrame, version: str = BATCH_MODEL)
 
 
 def train_serving_model(lake: Lake, facts: DataFrame, version: str = SERVING_MODEL) -> Report:
-    """Train on the 24-row features, with the fixed threshold for high activity."""
+    """Train on the 24-row features, with the fixed threshold for high activity.
+
+    Requests feed such a model the cell's profile, whose growth, variability and share are defined differently.
+    """
     return train_model(lake, day_features(facts), DAY_FEATURES, version, SERVING_THRESHOLD)
 
 

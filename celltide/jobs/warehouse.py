@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.times import time_key
+from celltide.functions.basics import holds
+from celltide.functions.times import hour_start, time_key
 from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
 from celltide.operators.grid import grid_dimension
 from celltide.operators.health import orphans
@@ -13,7 +14,7 @@ from celltide.operators.staging import latest_per_hour, with_reject_reason
 from celltide.plans.overlap import run_together
 from celltide.schemas import CELL_HOUR
 from celltide.sources import tables
-from celltide.sources.lake import Lake, Release
+from celltide.sources.lake import Lake, Release, Table
 
 
 def ensure_grid_dimension(release: Release, grid_features: DataFrame | None) -> DataFrame:
@@ -24,7 +25,7 @@ def ensure_grid_dimension(release: Release, grid_features: DataFrame | None) ->
     return release.replace(tables.GRID_DIMENSION, grid_dimension(grid_features))
 
 
-def load_grid(lake: Lake, grid_features: DataFrame) -> DataFrame:
+def load_grid(lake: Lake, grid_features: DataFrame | None) -> DataFrame:
     """Load the grid dimension once, and return it. The map is static, so a dimension with rows is left as it is."""
     with lake.release() as release:
         return ensure_grid_dimension(release, grid_features)
@@ -38,9 +39,16 @@ def upsert_facts(release: Release, hourly: DataFrame) -> DataFrame:
     return written
 
 
-def adopt_facts(lake: Lake, facts: DataFrame) -> None:
-    """Start the warehouse from facts that were loaded elsewhere, taking them as they are."""
+def adopt_facts(lake: Lake, facts: DataFrame, check_grain: bool = False) -> None:
+    """Start the warehouse from facts that were loaded elsewhere, taking their values as they are.
+
+    Everything downstream relies on one row per cell and whole hour. Use `check_grain` unless the source ensures that.
+    """
     with lake.release() as release:
+        if check_grain:
+            on_the_hour = F.isnotnull("grid_id") & holds(F.col("ts") == hour_start("ts"))
+            require(facts.where(~on_the_hour).isEmpty(), "Some facts have no cell or no whole hour")
+            count_unique(facts, tables.FACTS)
         stored = release.copy(tables.FACTS, _with_time_key(facts))
         release.replace(tables.TIME_DIMENSION, time_dimension(stored))
 
@@ -54,7 +62,7 @@ def load_raw(lake: Lake, raw: DataFrame) -> Report:
             lake.spark,
             lambda: upsert_facts(release, with_settled_totals(hourly)).count(),
             lambda: figures_of(sifted.counts()),
-            lambda: release.replace(tables.QUARANTINED_RAW, sifted.refused()),
+            lambda: _quarantine(release, tables.QUARANTINED_RAW, sifted.refused()),
         )
     return report("load_raw", **cleaning, loaded_rows=loaded_rows)
 
@@ -69,7 +77,7 @@ def upsert_staged(lake: Lake, staged: DataFrame) -> DataFrame:
         written, _ = run_together(
             lake.spark,
             lambda: upsert_facts(release, winners),
-            lambda: _quarantine_staged(release, refused),
+            lambda: _quarantine(release, tables.QUARANTINED_STAGED, refused),
         )
     touched = release.changed_dates(tables.FACTS)
     existing = release.base.read(tables.FACTS, touched).select(*CELL_HOUR, F.lit("UPDATED").alias("change_kind"))
@@ -90,7 +98,7 @@ def reload_staged(lake: Lake, staged: DataFrame) -> Report:
             lake.spark,
             lambda: _replace_facts(release, winners),
             winners.count,
-            lambda: _quarantine_staged(release, refused),
+            lambda: _quarantine(release, tables.QUARANTINED_STAGED, refused),
         )
         stored_rows, cells_known, hours_known = run_together(
             lake.spark,
@@ -118,8 +126,8 @@ def _judge_staged(release: Release, staged: DataFrame) -> tuple[DataFrame, DataF
     return latest_per_hour(judged.where(F.isnull("reject_reason"))), judged.where(F.isnotnull("reject_reason"))
 
 
-def _quarantine_staged(release: Release, refused: DataFrame) -> None:
-    """Keep each refused row once, however often its staging folder is loaded."""
-    known = release.read(tables.QUARANTINED_STAGED)
+def _quarantine(release: Release, table: Table, refused: DataFrame) -> None:
+    """Add refused rows to those of earlier loads, each once, however often its input is loaded."""
+    known = release.read(table)
     is_known = [refused[name].eqNullSafe(known[name]) for name in known.columns]
-    release.append(tables.QUARANTINED_STAGED, refused.join(known, is_known, "left_anti"))
+    release.append(table, refused.join(known, is_known, "left_anti"))

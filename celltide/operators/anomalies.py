@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import ColumnOrName, as_column, first_match, holds, named
+from celltide.functions.basics import ColumnOrName, as_column, count_or_zero, first_match, holds, named
 from celltide.functions.levels import ANOMALY_THRESHOLD, DEFAULT_LIMITS, anomaly_direction
 from celltide.functions.measures import percent, percent_change, settled_score
 from celltide.functions.text import number_text, sentence
 from celltide.functions.times import moment
-from celltide.operators.hourly import between, latest_time
+from celltide.operators.hourly import between
 from celltide.plans.ranking import top_rows, top_rows_per_group, whole_report
 
 BaselineMethod = Literal["median", "mean", "approx_median"]
@@ -35,8 +35,9 @@ def hour_baselines(facts: DataFrame) -> DataFrame:
     """Each cell's usual activity per hour of day, over all dates, as median and as mean."""
     # A median cannot shrink before the shuffle, and plain rows are cheaper to move than half-built medians.
     return (
-        facts.repartition("grid_id")
-        .groupBy("grid_id", F.hour("ts").alias("hour_of_day"))
+        facts.withColumn("hour_of_day", F.hour("ts"))
+        .repartition("grid_id", "hour_of_day")
+        .groupBy("grid_id", "hour_of_day")
         .agg(
             *named(
                 sample_count=F.count("*"),
@@ -62,13 +63,9 @@ def with_score_against_baseline(
 def with_anomaly_score(
     facts: DataFrame, threshold: float = ANOMALY_THRESHOLD, method: BaselineMethod = "median"
 ) -> DataFrame:
-    """Score every fact against all of its cell's facts with the same hour of day, itself and later ones included.
-
-    The facts are shuffled by cell alone, so that further windows over the cell reuse the shuffle.
-    """
+    """Score every fact against all of its cell's facts with the same hour of day, itself and later ones included."""
     baseline = usual_value("total_activity", method).over(W.partitionBy("grid_id", F.hour("ts")))
-    with_baseline = facts.repartition("grid_id").withColumn("baseline_value", baseline)
-    return with_score_against_baseline(with_baseline, threshold=threshold)
+    return with_score_against_baseline(facts.withColumn("baseline_value", baseline), threshold=threshold)
 
 
 def anomaly_scores(
@@ -162,30 +159,33 @@ def threshold_sweep(
     All thresholds are counted in one pass. Every threshold's top list is the start of the same ranking, so two lists
     share as many cells as the shorter one has, and nothing needs sorting.
     """
-    is_latest, rule = F.col("is_latest"), F.col("current_value") >= rule_floor
+    reached = F.array(*[holds(F.col("anomaly_score") >= threshold) for threshold in thresholds])
+    is_latest, rule = F.col("is_latest"), F.col("rule")
 
-    def reaches(threshold: float) -> Column:
-        return holds(F.col("anomaly_score") >= threshold)
+    def rows_where(condition: Column) -> Column:
+        return count_or_zero(F.sum(F.when(condition, F.col("count"))))
 
-    def outcome(threshold: float) -> Column:
-        flagged, flagged_now = reaches(threshold), reaches(thresholds[0])
+    def outcome(place: int) -> Column:
+        flagged, flagged_now = F.col("reached")[place], F.col("reached")[0]
         return F.struct(
             *named(
-                threshold=F.lit(threshold),
-                flagged_rows=F.count_if(flagged),
-                change_pct=percent_change(F.count_if(flagged), F.count_if(flagged_now)),
-                flagged_latest=F.count_if(is_latest & flagged),
-                both_active=F.count_if(is_latest & flagged & rule),
-                both_normal=F.count_if(is_latest & ~flagged & ~rule),
-                rule_only=F.count_if(is_latest & ~flagged & rule),
-                anomaly_only=F.count_if(is_latest & flagged & ~rule),
-                agreement_pct=percent(F.count_if(is_latest & (flagged == rule)), F.count_if(is_latest)),
-                retained_in_top=F.least(F.count_if(is_latest & flagged & flagged_now), F.lit(top)),
+                threshold=F.lit(thresholds[place]),
+                flagged_rows=rows_where(flagged),
+                change_pct=percent_change(rows_where(flagged), rows_where(flagged_now)),
+                flagged_latest=rows_where(is_latest & flagged),
+                both_active=rows_where(is_latest & flagged & rule),
+                both_normal=rows_where(is_latest & ~flagged & ~rule),
+                rule_only=rows_where(is_latest & ~flagged & rule),
+                anomaly_only=rows_where(is_latest & flagged & ~rule),
+                agreement_pct=percent(rows_where(is_latest & (flagged == rule)), rows_where(is_latest)),
+                retained_in_top=F.least(rows_where(is_latest & flagged & flagged_now), F.lit(top)),
             )
         )
 
     return (
-        scores.withColumn("is_latest", F.col("feature_timestamp") == latest_time(scores, "feature_timestamp"))
-        .agg(F.array(*map(outcome, thresholds)).alias("outcomes"))
+        scores.groupBy("feature_timestamp", *named(reached=reached, rule=F.col("current_value") >= rule_floor))
+        .count()
+        .withColumn("is_latest", F.col("feature_timestamp") == F.max("feature_timestamp").over(whole_report()))
+        .agg(F.array(*map(outcome, range(len(thresholds)))).alias("outcomes"))
         .select(F.inline("outcomes"))
     )

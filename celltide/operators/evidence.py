@@ -12,7 +12,7 @@ from celltide.operators.features import latest_rows_with_profile, requested_cell
 from celltide.operators.health import ingestion_health
 from celltide.operators.hourly import latest_time
 from celltide.operators.models import RiskModel
-from celltide.operators.series import cell_timeline
+from celltide.operators.series import by_cell, cell_timeline
 from celltide.plans.ranking import top_rows
 from celltide.schemas import DAY_FEATURES
 
@@ -28,7 +28,7 @@ BRIEF_CLAIMS = {
 
 def cell_states(facts: DataFrame) -> DataFrame:
     """One row per cell: its last row with that row's anomaly score, and its profile."""
-    scored = with_anomaly_score(facts).withColumn("latest_share", F.col("internet_share"))
+    scored = with_anomaly_score(by_cell(facts)).withColumn("latest_share", F.col("internet_share"))
     return latest_rows_with_profile(scored).withColumnsRenamed({"ts": "latest_ts", "total_activity": "latest_activity"})
 
 

@@ -13,7 +13,7 @@ internet share     ratio of the sums          the row's own             mean of
 Every window ends at its own row, so no feature sees the future. Windows count rows, not hours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -37,6 +37,10 @@ EPSILON = 0.00001
 # A profile built from at least this many rows is VALID.
 VALID_FROM_ROWS = 20
 
+# The rows in a span of the day features and of the six-hour features. Growth needs two spans.
+DAY_SPAN = 24
+SHORT_SPAN = 6
+
 PROFILE_COLUMNS = [*DAY_FEATURES, "data_quality_status"]
 
 
@@ -151,16 +155,16 @@ def with_day_features(facts: DataFrame) -> DataFrame:
     activity, mean, earlier = F.col("total_activity"), F.col("avg_activity"), F.col("_earlier")
     measured = _with_span_statistics(
         facts,
-        24,
-        variability=F.stddev_samp(activity).over(_trailing(24)),
+        DAY_SPAN,
+        variability=F.stddev_samp(activity).over(_trailing(DAY_SPAN)),
         next_total_activity=F.lead(activity).over(cell_timeline()),
-    ).withColumn("_earlier", F.lag(mean, 24).over(cell_timeline()))
-    is_full = F.col("row_no") >= 24
+    ).withColumn("_earlier", F.lag(mean, DAY_SPAN).over(cell_timeline()))
+    is_full = F.col("row_no") >= DAY_SPAN
     return measured.withColumns(
         {
             **{name: F.when(is_full, F.col(name)) for name in ("avg_activity", "active_hours", "variability")},
             "peak_ratio": F.when(is_full, F.try_divide("_peak", mean)),
-            "activity_growth": F.when(F.col("row_no") >= 48, F.try_divide(mean - earlier, earlier)),
+            "activity_growth": F.when(F.col("row_no") >= 2 * DAY_SPAN, F.try_divide(mean - earlier, earlier)),
             "internet_share": internet_share(style="null_if_idle"),
         }
     ).drop("row_no", "_peak", "_earlier")
@@ -178,15 +182,15 @@ def with_six_hour_features(facts: DataFrame) -> DataFrame:
     activity = F.col("total_activity")
     measured = _with_span_statistics(
         facts,
-        6,
-        variability=F.stddev_samp(activity).over(_trailing(6)),
-        internet_share_avg=F.avg("internet_share").over(_trailing(6)),
-        _earlier=F.avg(activity).over(_trailing(6, skip=6)),
+        SHORT_SPAN,
+        variability=F.stddev_samp(activity).over(_trailing(SHORT_SPAN)),
+        internet_share_avg=F.avg("internet_share").over(_trailing(SHORT_SPAN)),
+        _earlier=F.avg(activity).over(_trailing(SHORT_SPAN, skip=SHORT_SPAN)),
         next_total_activity=F.lead(activity).over(cell_timeline()),
     )
     return measured.withColumns(
         {
-            "has_history": F.col("row_no") >= 12,
+            "has_history": F.col("row_no") >= 2 * SHORT_SPAN,
             "activity_growth": F.col("avg_activity") - F.col("_earlier"),
             "peak_ratio": F.try_divide("_peak", "avg_activity"),
         }
@@ -262,7 +266,9 @@ def _pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
-def _row_per_feature(features: DataFrame, names: Sequence[str], aggregates) -> DataFrame:
+def _row_per_feature(
+    features: DataFrame, names: Sequence[str], aggregates: Callable[[str], dict[str, Column]]
+) -> DataFrame:
     """Evaluate `aggregates(name)` for all features in one pass. Each feature gets its row, even without input."""
     rows = [F.struct(*named(feature_name=F.lit(name), **aggregates(name))) for name in names]
     return features.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -21,6 +21,11 @@ def cell_timeline() -> WindowSpec:
     return W.partitionBy("grid_id").orderBy("ts")
 
 
+def by_cell(facts: DataFrame) -> DataFrame:
+    """Shuffle once, ahead of several windows over parts of a cell that would each shuffle by their own key."""
+    return facts.repartition("grid_id")
+
+
 def recent_rows(facts: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     """Each cell's last rows, with their `age`: 1 for the newest. Tasks drop older rows before the shuffle."""
     newest_first = W.partitionBy("grid_id").orderBy(F.desc("ts"))

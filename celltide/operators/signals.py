@@ -17,7 +17,7 @@ from celltide.operators.anomalies import with_anomaly_score
 from celltide.operators.features import with_six_hour_features
 from celltide.operators.models import RiskModel
 from celltide.operators.rule_alerts import with_day_median_flag
-from celltide.operators.series import cell_timeline
+from celltide.operators.series import by_cell, cell_timeline
 from celltide.plans.ranking import whole_report
 
 SIGNALS = ["model", "anomaly", "rule"]
@@ -31,7 +31,7 @@ def signal_rows(facts: DataFrame, model: RiskModel) -> DataFrame:
     """
     timeline = cell_timeline()
     return (
-        with_six_hour_features(with_day_median_flag(with_anomaly_score(facts)))
+        with_six_hour_features(with_day_median_flag(with_anomaly_score(by_cell(facts))))
         .withColumns(
             {
                 "rule_flag": F.lead("above_day_median").over(timeline),

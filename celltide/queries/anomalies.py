@@ -8,6 +8,7 @@ from celltide.jobs.anomalies import load_and_score, score_all, score_new
 from celltide.jobs.warehouse import adopt_facts, load_grid
 from celltide.operators import anomalies
 from celltide.operators.hourly import latest_time
+from celltide.operators.series import by_cell
 from celltide.plans.overlap import run_together
 from celltide.queries.shared_sql import (
     HOURLY_SUMS,
@@ -144,7 +145,7 @@ FROM scored WHERE anomaly_score >= 50 QUALIFY rank_no <= 10
 
 def top_surges_per_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's three highest anomaly scores."""
-    return anomalies.top_surges(_scores(spark, data_dir))
+    return anomalies.top_surges(anomalies.anomaly_scores(by_cell(facts_in(spark, data_dir))))
 
 
 TOP_SURGES_PER_GRID_SQL = f"""

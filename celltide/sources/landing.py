@@ -8,6 +8,7 @@ import re
 import shutil
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
@@ -59,7 +60,10 @@ class LandingTable:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        self._index = materialize(lines.select(DELIVERY).distinct())
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        return materialize(self._lines.select(DELIVERY).distinct())
 
     def drop_dates(self) -> list[date]:
         return _drop_dates(self._index)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltide.operators.features import six_hour_features
+from celltide.operators.features import SHORT_SPAN, six_hour_features
 from celltide.operators.models import RiskModel
 from celltide.operators.risk import risk_scores
 from celltide.operators.series import recent_rows
@@ -15,15 +15,15 @@ from celltide.sources import tables
 from celltide.sources.lake import Lake, Release, Snapshot
 from celltide.streaming.runner import publish_batches
 
-# A score looks back over this many earlier rows: five of its own span and the six before.
-LOOK_BACK_ROWS = 11
+# A score looks back over this many earlier rows: the rest of its own span, and the span before.
+LOOK_BACK_ROWS = 2 * SHORT_SPAN - 1
 
 
 def follow_risk(lake: Lake, hourly: DataFrame, model: RiskModel, interval: str | None = None) -> StreamingQuery:
     """Score each arriving hourly row, and score the cell's later rows again if it came late.
 
-    Activity is never negative, yet a late idle row can push a cell's last active hour out of a span. That row then
-    has no score any more, so the stored scores from the late row on are replaced as a whole and not merged by key.
+    A late idle row can push the last active hour out of a later row's span, which leaves that row without a score.
+    So a cell's stored scores from the late row on are replaced as a whole, and not merged by key.
     """
 
     def apply(release: Release, batch: DataFrame) -> None:

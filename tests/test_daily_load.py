@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from celltide.errors import DataQualityError
@@ -51,6 +52,14 @@ def test_a_missing_landing_folder_is_a_successful_run_without_work(run):
     assert values(run(0), *RUN_COUNTS, "status") == [(*[0] * len(RUN_COUNTS), "SUCCESS")]
 
 
+def test_a_landing_zone_that_cannot_be_read_is_recorded_as_a_failure(spark, lake, tmp_path):
+    # This is not Parquet, on purpose.
+    land(tmp_path, "landing_lines.parquet", ["some text that is long enough to be mistaken for a file"])
+    with pytest.raises(Py4JJavaError):
+        run_daily_load(lake, LandingTable(read_input(spark, str(tmp_path), "landing_lines")))
+    assert values(lake.read(tables.RUN_HISTORY), "status") == [("FAILED",)]
+
+
 def test_a_failed_run_publishes_nothing_and_the_next_one_catches_up(spark, lake, folder, run, monkeypatch):
     land(folder, file_name("first"), [HEADER, line(1, 0, "10"), line(2, 0, "5"), line(9, 0, "7")])
     run(0)

@@ -50,7 +50,7 @@ def test_no_join_pairs_every_row_with_every_other(spark, sample_dir, name):
         evidence.cell_states,
         series.recent_trend,
         neighbourhood.compare_with_neighbours,
-        lambda facts: anomalies.top_surges(anomalies.anomaly_scores(facts)),
+        lambda facts: anomalies.top_surges(anomalies.anomaly_scores(series.by_cell(facts))),
         lambda facts: signals.signal_rows(facts, RiskModel(**MODELS[1])),
     ],
 )

@@ -4,10 +4,10 @@ import pytest
 
 from celltide.errors import DataQualityError
 from celltide.jobs import warehouse
-from celltide.jobs.warehouse import adopt_facts, load_grid, reload_staged, upsert_staged
+from celltide.jobs.warehouse import adopt_facts, load_grid, load_raw, reload_staged, upsert_staged
 from celltide.operators.health import fact_integrity
 from celltide.sources import tables
-from tests.builders import fact, facts_of, frame, plain_grid, series, staged, values
+from tests.builders import fact, facts_of, frame, hour, plain_grid, raw_row, series, staged, values
 
 
 @pytest.fixture
@@ -34,6 +34,18 @@ def test_the_grid_dimension_loads_once(spark, stocked):
     assert values(load_grid(stocked, frame(spark, "grid_reference", plain_grid(7))), "grid_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("intruder", [fact(1, 0, 5), fact(1, 0.5, 5), fact(None, 0, 5), fact(1, None, 5)])
+def test_facts_off_the_grain_are_not_adopted(spark, lake, intruder):
+    with pytest.raises(DataQualityError):
+        adopt_facts(lake, facts_of(spark, series(1, [1, 2]), [intruder]), check_grain=True)
+
+
+def test_each_nights_refused_rows_are_kept_once(spark, stocked):
+    for offset in (1, 2, 2):
+        load_raw(stocked, frame(spark, "raw_activity", [raw_row(None, offset)]))
+    assert values(stocked.read(tables.QUARANTINED_RAW), "datetime", "copies") == [(hour(1), 1), (hour(2), 1)]
+
+
 def test_upserting_the_same_rows_again_changes_nothing(stocked, corrections):
     for kinds in (["KEPT", "UPDATED", "INSERTED"], ["KEPT", "UPDATED", "UPDATED"]):
         assert [kind for _, kind in values(upsert_staged(stocked, corrections), "ts", "change_kind")] == kinds
