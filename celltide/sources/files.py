@@ -90,15 +90,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    storage, located = _locate(spark, path)
+    stream = storage.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns False if the path was already taken."""
     storage, target = _locate(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
-    stream = storage.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), text.encode())
     created = not storage.exists(target) and storage.rename(draft, target)
     if not created:
         storage.delete(draft, False)
