@@ -12,6 +12,7 @@ from celltide.operators.hourly import time_dimension, with_settled_totals, with_
 from celltide.operators.sifting import sift
 from celltide.operators.staging import latest_per_hour, with_reject_reason
 from celltide.plans.overlap import run_together
+from celltide.plans.scratch import materialize
 from celltide.schemas import CELL_HOUR
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release, Table
@@ -39,18 +40,28 @@ def upsert_facts(release: Release, hourly: DataFrame) -> DataFrame:
     return written
 
 
-def adopt_facts(lake: Lake, facts: DataFrame, check_grain: bool = False) -> None:
-    """Start the warehouse from facts that were loaded elsewhere, taking their values as they are.
+def adopt_facts(
+    lake: Lake,
+    facts: DataFrame,
+    grid_features: DataFrame | None = None,
+    check_grain: bool = False,
+    dates_together: bool = False,
+) -> None:
+    """Start the warehouse from facts that were loaded elsewhere, taking their values as they are, and from a map.
 
     Everything downstream relies on one row per cell and whole hour. Use `check_grain` unless the source ensures that.
+    Facts whose files keep `dates_together` are stored without a shuffle.
     """
     with lake.release() as release:
         if check_grain:
             on_the_hour = F.isnotnull("grid_id") & holds(F.col("ts") == hour_start("ts"))
             require(facts.where(~on_the_hour).isEmpty(), "Some facts have no cell or no whole hour")
             count_unique(facts, tables.FACTS)
-        stored = release.copy(tables.FACTS, _with_time_key(facts))
-        release.replace(tables.TIME_DIMENSION, time_dimension(stored))
+        run_together(
+            lake.spark,
+            lambda: _replace_facts(release, facts, dates_together),
+            lambda: ensure_grid_dimension(release, grid_features),
+        )
 
 
 def load_raw(lake: Lake, raw: DataFrame) -> Report:
@@ -115,14 +126,14 @@ def _with_time_key(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("time_key", time_key("ts"))
 
 
-def _replace_facts(release: Release, hourly: DataFrame) -> DataFrame:
-    facts = release.replace(tables.FACTS, _with_time_key(hourly))
+def _replace_facts(release: Release, hourly: DataFrame, dates_together: bool = False) -> DataFrame:
+    facts = release.replace(tables.FACTS, _with_time_key(hourly), dates_together)
     release.replace(tables.TIME_DIMENSION, time_dimension(facts))
     return facts
 
 
 def _judge_staged(release: Release, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    judged = with_reject_reason(staged, release.read(tables.GRID_DIMENSION).select("grid_id"))
+    judged = materialize(with_reject_reason(staged, release.read(tables.GRID_DIMENSION).select("grid_id")))
     return latest_per_hour(judged.where(F.isnull("reject_reason"))), judged.where(F.isnotnull("reject_reason"))
 
 

@@ -59,10 +59,10 @@ def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shr
     with lake.release() as release:
         enriched_rows, coverage, cleaning, *_ = run_together(
             lake.spark,
-            lambda: count_unique(release.copy(tables.ENRICHED_HOURLY, enriched), tables.ENRICHED_HOURLY),
+            lambda: count_unique(release.replace(tables.ENRICHED_HOURLY, enriched), tables.ENRICHED_HOURLY),
             lambda: figures_of(map_coverage(hourly, grid_features)),
             lambda: figures_of(sifted.counts()),
-            lambda: release.copy(tables.HOURLY, hourly),
+            lambda: release.replace(tables.HOURLY, hourly),
             lambda: release.replace(tables.HOURLY_CSV, hourly),
             lambda: release.replace(tables.QUARANTINED_RAW, sifted.refused()),
         )
@@ -74,8 +74,7 @@ def rebuild_zones(lake: Lake, raw: DataFrame, grid_features: DataFrame, must_shr
 
 def adopt_hourly(lake: Lake, hourly: DataFrame) -> None:
     """Start the analytics table from hourly rows that were built elsewhere."""
-    with lake.release() as release:
-        release.copy(tables.HOURLY, _with_hour_of_day(hourly))
+    lake.replace(tables.HOURLY, _with_hour_of_day(hourly))
 
 
 def reprocess_dates(lake: Lake, raw: DataFrame, dimension: DataFrame | None = None) -> Report:

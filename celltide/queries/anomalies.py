@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from celltide.functions.basics import named
 from celltide.jobs.anomalies import load_and_score, score_all, score_new
-from celltide.jobs.warehouse import adopt_facts, load_grid
+from celltide.jobs.warehouse import adopt_facts
 from celltide.operators import anomalies
 from celltide.operators.hourly import latest_time
 from celltide.operators.series import by_cell
-from celltide.plans.overlap import run_together
 from celltide.queries.shared_sql import (
     HOURLY_SUMS,
     LATEST_TS,
@@ -69,12 +68,8 @@ SELECT grid_id, ts AS feature_timestamp, run_no, {_SCORE_COLUMNS} FROM (SELECT *
 def nightly_load_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw zone into a fully scored warehouse, and return the scores that the night adds."""
     lake, facts = empty_lake(spark), facts_in(spark, data_dir)
-    run_together(
-        spark,
-        lambda: load_grid(lake, grid_in(spark, data_dir)),
-        lambda: adopt_facts(lake, facts),
-        lambda: score_new(lake, facts),
-    )
+    adopt_facts(lake, facts, grid_in(spark, data_dir))
+    score_new(lake, facts)
     night = load_and_score(lake, raw_in(spark, data_dir))
     return (
         lake.read(tables.ANOMALY_SCORES)

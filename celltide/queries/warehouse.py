@@ -10,7 +10,6 @@ from celltide.jobs.zones import publish_staged
 from celltide.operators.estimates import extract_size
 from celltide.operators.health import fact_integrity, ingestion_health
 from celltide.operators.series import hour_gaps
-from celltide.plans.overlap import run_together
 from celltide.queries.shared_sql import CENTROIDS, DATA_STATUS, FIRST_FEATURES, LATEST_TS, each
 from celltide.queries.support import cells_in, empty_lake, facts_in, grid_in
 from celltide.schemas import FACT_MEASURES, MEASURES
@@ -42,9 +41,7 @@ GRID_DIMENSION_LOAD_SQL = f"WITH {CENTROIDS} FROM centroids"
 def warehouse_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows into the warehouse, and return all facts as INSERTED, UPDATED or KEPT."""
     lake = empty_lake(spark)
-    run_together(
-        spark, lambda: adopt_facts(lake, facts_in(spark, data_dir)), lambda: load_grid(lake, grid_in(spark, data_dir))
-    )
+    adopt_facts(lake, facts_in(spark, data_dir), grid_in(spark, data_dir))
     return upsert_staged(lake, _staged(spark, data_dir)).select("grid_id", "time_key", *FACT_MEASURES, "change_kind")
 
 

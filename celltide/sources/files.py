@@ -1,5 +1,6 @@
 """File listings and small text files, on any storage that the session's Hadoop configuration reaches."""
 
+import os
 import re
 from typing import NamedTuple
 from uuid import uuid4
@@ -67,13 +68,6 @@ def matching(spark: SparkSession, pattern: str, files_only: bool = False) -> lis
     ]
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a glob."""
-    storage, located = _locate(spark, pattern)
-    entries = storage.globStatus(located)
-    return entries[-1].getPath().toString() if entries else None
-
-
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under a folder."""
     storage, located = _locate(spark, path)
@@ -101,14 +95,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole or not at all. Returns False if the path was already taken."""
+    """Make a small file appear whole or not at all. Of several writers, all but one get False."""
     storage, target = _locate(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     write_bytes(spark, draft.toString(), text.encode())
-    created = not storage.exists(target) and storage.rename(draft, target)
-    if not created:
+    try:
+        if storage.getUri().getScheme() != "file":
+            return not storage.exists(target) and storage.rename(draft, target)
+        # HDFS refuses to rename onto a file, but a POSIX rename replaces it. A hard link fails if the name is taken.
+        os.link(*(storage.makeQualified(located).toUri().getPath() for located in (draft, target)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
         storage.delete(draft, False)
-    return created
 
 
 class OwnFolder:

@@ -6,17 +6,18 @@ nothing, several tables change together, and nothing that was published is overw
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltide.errors import ConfigError, ConflictError
-from celltide.functions.basics import named
 from celltide.sources import files
 from celltide.sources.inputs import small_frame
 
@@ -25,8 +26,8 @@ ZONES = ["raw", "rejected", "processed", "analytics", "warehouse", "logs"]
 # Every write gets a folder of its own. Named like a partition, it lets Spark read many as one partitioned table.
 WRITE_PREFIX = "write_id=w"
 
-# While tasks hold no more dates than this, their files are large enough without a shuffle by date.
-_DATES_PER_TASK = 4
+# A date of a revisable table is rewritten as one once its revisions lie in more folders than this.
+REVISIONS_PER_DATE = 16
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -36,7 +37,10 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. With `dated_by` it is partitioned by the date of that column, which `date_column` holds."""
+    """A stored table. With `dated_by` it is partitioned by the date of that column, which `date_column` holds.
+
+    A `revisable` table may hold a key in several revisions, and readers see the latest.
+    """
 
     name: str
     zone: str
@@ -45,6 +49,11 @@ class Table:
     dated_by: str | None = None
     date_column: str = "activity_date"
     file_format: str = "parquet"
+    revisable: bool = False
+
+    @property
+    def stored_columns(self) -> str:
+        return f"{self.columns}, revision bigint, withdrawn boolean" if self.revisable else self.columns
 
 
 def clustered_by_date(table: Table, rows: DataFrame) -> DataFrame:
@@ -85,7 +94,9 @@ class Snapshot:
         if not paths:
             return small_frame(self.spark, [], table.columns)
         options = {"basePath": self.lake.home(table), **_FORMAT_OPTIONS[table.file_format]}
-        rows = self.spark.read.load(paths, table.file_format, table.columns, **options)
+        rows = self.spark.read.load(paths, table.file_format, table.stored_columns, **options)
+        if table.revisable:
+            rows = _latest_revisions(table, rows, _dates_with_more_folders(paths, 1))
         return rows.select(StructType.fromDDL(table.columns).names)
 
 
@@ -97,21 +108,15 @@ class Release(Snapshot):
         self.base = base
         self.made: list[files.OwnFolder] = []
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content. Like the other writes, returns them as stored."""
-        written = self._write(table, clustered_by_date(table, rows))
+    def replace(self, table: Table, rows: DataFrame, dates_together: bool = False) -> DataFrame:
+        """Make the rows the table's whole content. Like the other writes, returns them as stored.
+
+        Say `dates_together` if each task holds only a few dates anyway, to spare the shuffle by date.
+        """
+        written = self._write(table, rows if dates_together else clustered_by_date(table, rows))
         self._swap(table, written, keep=[])
         return written.read(table)
 
-    def copy(self, table: Table, stored_rows: DataFrame) -> DataFrame:
-        """`replace` a partitioned table with stored rows, without a shuffle if their files keep dates together."""
-        pieces = stored_rows.select(*named(task=F.spark_partition_id(), day=F.to_date(table.dated_by))).distinct()
-        file_count, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("day")).first()
-        if file_count > _DATES_PER_TASK * tasks + days:
-            return self.replace(table, stored_rows)
-        self.folders[table.name] = []
-        return self.replace_dates(table, stored_rows)
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table."""
         written = self._write(table, rows)
@@ -137,6 +142,15 @@ class Release(Snapshot):
         self._swap(table, written, keep)
         return new_rows
 
+    def revise(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write only the given keys of a revisable table. A row that is `withdrawn` takes its key out."""
+        written = self._write(table, rows)
+        self._swap(table, written, keep=self.folders.get(table.name, []))
+        if crowded := _dates_with_more_folders(self.folders[table.name], REVISIONS_PER_DATE):
+            merged = self._write(table, clustered_by_date(table, self.read(table, crowded)))
+            self._swap(table, merged, keep=self._other_dates(table, crowded))
+        return written.read(table)
+
     def drop_dates(self, table: Table, dates: Iterable[date]) -> None:
         """Take whole dates out of the table. Their files stay where they are."""
         self.folders[table.name] = self._other_dates(table, dates)
@@ -158,7 +172,13 @@ class Release(Snapshot):
         self.made.append(target)
         partitions = [table.date_column] if table.dated_by else []
         rows = rows.withColumns({name: F.to_date(table.dated_by) for name in partitions})
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.columns)])
+        if table.revisable:
+            mark = f"{table.name}_revision"
+            self.marks[mark] = self.marks.get(mark, 0) + 1
+            withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
+            rows = rows.withColumns({"revision": F.lit(self.marks[mark]), "withdrawn": withdrawn})
+        fields = StructType.fromDDL(table.stored_columns)
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
         if partitions:
             rows = rows.sortWithinPartitions(*partitions, *table.key)
         rows.write.save(target.path, table.file_format, partitionBy=partitions, **_FORMAT_OPTIONS[table.file_format])
@@ -178,7 +198,7 @@ class Lake:
         self.zones = {**{zone: f"{root}/{zone}" for zone in ZONES if root}, **(zones or {})}
         if missing := [zone for zone in ZONES if zone not in self.zones]:
             raise ConfigError(f"No root folder and no path for the zone(s): {', '.join(missing)}")
-        self._releases = f"{self.zones['logs']}/releases"
+        self._known_number = 0
 
     def home(self, table: Table) -> str:
         """The folder under which all of a table's files lie."""
@@ -210,19 +230,29 @@ class Lake:
         if (release.folders, release.marks) != (release.base.folders, release.base.marks):
             self._publish(release)
 
+    def _release_path(self, number: int) -> str:
+        return f"{self.zones['logs']}/releases/{number:012d}.json"
+
     def _latest(self) -> tuple[int, Snapshot]:
-        path = files.last_matching(self.spark, f"{self._releases}/*.json")
-        if path is None:
+        """Releases are numbered without gaps, so steps that double and then halve find the last without a listing."""
+        number, step = self._known_number, 1
+        while files.exists(self.spark, self._release_path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if files.exists(self.spark, self._release_path(number + step)):
+                number += step
+        self._known_number = number
+        if not number:
             return 0, Snapshot(self, {}, {})
-        content = json.loads(files.read_text(self.spark, path))
-        return content["number"], Snapshot(self, content["folders"], content["marks"])
+        content = json.loads(files.read_text(self.spark, self._release_path(number)))
+        return number, Snapshot(self, content["folders"], content["marks"])
 
     def _publish(self, release: Release) -> None:
         """Lay the release's changes over whatever other jobs have published since it began."""
         taken = None
         while True:
             number, latest = self._latest()
-            path = f"{self._releases}/{number + 1:012d}.json"
+            path = self._release_path(number + 1)
             if path == taken:
                 raise OSError(f"Cannot create {path}")
             content = {
@@ -239,6 +269,19 @@ def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rsplit("=", 1)[1])
 
 
+def _dates_with_more_folders(folders: Iterable[str], limit: int) -> list[date]:
+    return [day for day, count in Counter(map(_date_of, folders)).items() if count > limit]
+
+
+def _latest_revisions(table: Table, rows: DataFrame, revised_dates: list[date]) -> DataFrame:
+    if revised_dates:
+        is_revised = F.col(table.date_column).isin(revised_dates)
+        age = F.row_number().over(W.partitionBy(*table.key, table.date_column).orderBy(F.desc("revision")))
+        latest = rows.where(is_revised).withColumn("_age", age).where("_age = 1").drop("_age")
+        rows = rows.where(~is_revised).unionByName(latest)
+    return rows.where("withdrawn IS NOT TRUE")
+
+
 def _apply_changes(before: dict, after: dict, latest: dict) -> dict:
     changes = {name: value for name, value in after.items() if value != before.get(name)}
     if contested := [name for name in changes if latest.get(name) != before.get(name)]:

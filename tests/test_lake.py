@@ -1,14 +1,19 @@
 """Publishing: all or nothing, and never at the cost of what was published before."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from celltide.errors import ConfigError, ConflictError
 from celltide.functions.times import moment
 from celltide.jobs.upkeep import compact, superseded_folders
 from celltide.plans.scratch import materialize
+from celltide.sources import lake as lakes
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Table
 from tests.builders import facts_of, hour, series, values
@@ -76,7 +81,7 @@ def test_a_copy_has_few_files_per_date_however_its_source_is_laid_out(spark, lak
     rows = facts_of(spark, *[series(cell, range(8), step=24) for cell in range(8)])
     lake.replace(DATED, three_days.withColumn("ts", moment(hour(-24))))
     with lake.release() as release:
-        release.copy(DATED, materialize(rows.repartitionByRange(8, order)))
+        release.replace(DATED, materialize(rows.repartitionByRange(8, order)), dates_together=order == "ts")
     assert totals(lake.read(DATED)) == totals(rows)
     assert len(lake.read(DATED).inputFiles()) <= 32
 
@@ -95,6 +100,35 @@ def test_the_slower_of_two_runs_on_one_table_fails(lake, three_days):
     assert totals(lake.read(DATED)) == [4, 5, 6]
 
 
+def test_two_runs_that_publish_at_the_same_moment_lose_nothing(spark, lake):
+    both_ready = Barrier(2, timeout=60)
+
+    def publish(name):
+        own = Lake(spark, zones=lake.zones)
+        for turn in range(200):
+            with own.release() as release:
+                release.marks[f"{name} {turn}"] = turn
+                both_ready.wait()
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(publish, "ab"))
+    assert len(lake.snapshot().marks) == 400
+    assert not list(Path(lake.zones["logs"]).rglob("*.draft*"))
+
+
+def test_the_latest_revision_of_a_key_wins_before_and_after_they_are_merged(spark, lake, three_days, monkeypatch):
+    monkeypatch.setattr(lakes, "REVISIONS_PER_DATE", 3)
+    table, folders = replace(DATED, revisable=True), []
+    lake.replace(table, three_days)
+    for total in (10, 20, 30, 40):
+        with lake.release() as release:
+            revised = facts_of(spark, series(1, [total]), series(2, [0] if total == 10 else []))
+            release.revise(table, revised.withColumn("withdrawn", F.col("grid_id") == 2))
+        assert totals(lake.read(table)) == [total, 2, 3, 5, 6]
+        folders.append(len(release.paths(table)))
+    assert folders == [4, 5, 3, 4]
+
+
 def test_compacting_keeps_the_rows_and_supersedes_the_old_folders(lake, three_days):
     table = tables.LIVE_HISTORY
     for cell in (1, 2, 3):
