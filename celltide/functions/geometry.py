@@ -13,11 +13,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_geometry(text: ColumnOrName) -> Column:
     """A geometry's `type` and the JSON text of each item of its `coordinates`; null unless it is one JSON object.
 
-    Spark stops reading after the first value. Parsing the text as a list's first item makes it notice trailing junk.
+    Spark stops reading after the first value. So the text is parsed as a list's first item, and the list must end with
+    a second one that holds the text's own hash, which no trailing junk can supply.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"coordinates":["'), seal, F.lit('"]}]'))
     items = F.from_json(listed, "array<struct<type: variant, coordinates: array<string>>>", _STRICT_JSON)
-    return F.get(items, 0)
+
+    def is_sealed(found: Column) -> Column:
+        return (F.array_size(found) == 2) & (F.get(found, 1)["coordinates"] == F.array(seal))
+
+    return F.get(F.get(F.filter(F.array(items), is_sealed), 0), 0)
 
 
 def geometry_type(geometry: ColumnOrName) -> Column:

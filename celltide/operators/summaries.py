@@ -37,8 +37,11 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     """Per cell and date: totals by service, the peak hour and the service that dominates."""
     services = {"sms": "total_sms", "calls": "total_calls", "internet": "total_internet"}
     largest = settled(F.greatest(*services.values()))
+    # One number per hour keeps this a hash aggregation, where a struct of hour and amount would sort all facts.
+    by_hour = F.array(*[F.max(F.when(F.col("hour_of_day") == hour, F.col("total_activity"))) for hour in range(24)])
     return (
-        facts.groupBy(F.to_date("ts").alias("activity_date"), "grid_id")
+        facts.withColumn("hour_of_day", F.hour("ts"))
+        .groupBy(F.to_date("ts").alias("activity_date"), "grid_id")
         .agg(
             *named(
                 daily_total_activity=F.sum("total_activity"),
@@ -46,7 +49,7 @@ def daily_summary(facts: DataFrame) -> DataFrame:
                 total_calls=F.sum("total_calls"),
                 total_internet=F.sum("internet_activity"),
                 avg_hourly_activity=F.avg("total_activity"),
-                peak_hour=leader(F.hour("ts"), "total_activity"),
+                peak_hour=(F.array_position(by_hour, F.max("total_activity")) - 1).cast("int"),
                 peak_hour_activity=F.max("total_activity"),
             )
         )

@@ -1,6 +1,7 @@
 """The grid's map, read from GeoJSON into the layout of the `grid_reference` table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.errors import NoInputError
@@ -8,31 +9,52 @@ from celltide.functions.basics import named
 from celltide.sources import files
 from celltide.sources.inputs import small_frame
 
+LINE_DELIMITED = (".geojsonl", ".jsonl", ".ndjson")
+
 # A geometry read as a string keeps its JSON text, whatever its type and depth.
-_COLLECTION = "features array<struct<properties: struct<cellId: string>, geometry: string>>"
-_FEATURES_PER_FILE = 2**32
+_FEATURE = "struct<properties: struct<cellId: string>, geometry: string>"
+_POSITIONS_PER_FILE = 2**40
 
 
 def read_geojson(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per feature of the FeatureCollection files that match a path or glob.
+    """One row per feature of the files that match a path or glob.
 
     A cell is named by `properties.cellId`, never by the feature's own `id`. `feature_id` gives the features' order,
-    by file name and then by position. One task reads one file, so a large map should come as many files.
+    by file name and then by position. One task reads one FeatureCollection. A large map should have one feature per
+    line and a `LINE_DELIMITED` name ending, so that many tasks share it.
     """
     paths = [found.path for found in files.matching(spark, pattern, files_only=True)]
     if not paths:
         raise NoInputError(f"No GeoJSON file matches {pattern}")
+    read = _feature_lines if all(path.endswith(LINE_DELIMITED) for path in paths) else _collections
     numbered = [{"path": path, "file_no": file_no} for file_no, path in enumerate(paths)]
     return (
-        spark.read.schema(_COLLECTION)
-        .json(pattern, multiLine=True, mode="FAILFAST")
-        .select(files.scanned_path().alias("path"), F.posexplode("features").alias("position", "feature"))
+        read(spark, pattern)
         .join(small_frame(spark, numbered, "path string, file_no bigint"), "path")
         .select(
             *named(
-                feature_id=F.col("file_no") * _FEATURES_PER_FILE + F.col("position"),
+                feature_id=F.col("file_no") * _POSITIONS_PER_FILE + F.col("position"),
                 cell_id=F.col("feature.properties.cellId").try_cast("bigint"),
                 geometry_json="feature.geometry",
             )
         )
     )
+
+
+def _collections(spark: SparkSession, pattern: str) -> DataFrame:
+    collections = spark.read.json(pattern, f"features array<{_FEATURE}>", multiLine=True, mode="FAILFAST")
+    return collections.select(files.scanned_path().alias("path"), F.posexplode("features").alias("position", "feature"))
+
+
+def _feature_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """A split has no more lines than bytes, so its first byte plus a line's number in it keeps the file's order."""
+    lines = spark.read.json(pattern, _FEATURE, mode="FAILFAST").select(
+        *named(
+            path=files.scanned_path(),
+            split="_metadata.file_block_start",
+            place=F.monotonically_increasing_id(),
+            feature=F.struct("properties", "geometry"),
+        )
+    )
+    line_no = F.row_number().over(W.partitionBy("path", "split").orderBy("place"))
+    return lines.withColumn("position", F.col("split") + line_no)
