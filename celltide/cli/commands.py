@@ -24,7 +24,8 @@ from celltide.operators.summaries import network_summary, top_located_cells
 from celltide.queries.catalogue import QUERIES
 from celltide.sources import tables
 from celltide.sources.inputs import stream_table
-from celltide.streaming.activity import follow_activity, follow_closed_hours
+from celltide.streaming.activity import follow_activity
+from celltide.streaming.closing import follow_closed_hours
 from celltide.streaming.landing import follow_landing_folder
 from celltide.streaming.risk import follow_risk
 
@@ -76,10 +77,14 @@ _LANDING = {
 }
 
 
-@command("daily-load", **_LANDING)
+@command(
+    "daily-load",
+    **_LANDING,
+    dates_per_run={"type": int, "default": 1, "help": "drop dates that one run may take (default: %(default)s)"},
+)
 def daily_load(context: Context) -> Outcome:
     """Gate new files, add them to the hourly tables and load the warehouse."""
-    return run_daily_load(context.lake, context.landing, context.unloaded_grid_features)
+    return run_daily_load(context.lake, context.landing, context.unloaded_grid_features, context.options.dates_per_run)
 
 
 @command("gate", **_LANDING)
@@ -115,10 +120,15 @@ def reprocess(context: Context) -> Outcome:
     return zones.reprocess_dates(context.lake, raw, context.dimension)
 
 
-@command("adopt-facts", input=_parquet("hourly facts"))
+@command(
+    "adopt-facts",
+    input=_parquet("hourly facts"),
+    dates_together={"action": "store_true", "help": "each file holds few dates, so no shuffle is needed"},
+)
 def adopt_facts(context: Context) -> Outcome:
     """Start the warehouse from facts that were loaded elsewhere."""
-    return warehouse.adopt_facts(context.lake, context.input("warehouse_activity"), check_grain=True)
+    facts = context.input("warehouse_activity")
+    return warehouse.adopt_facts(context.lake, facts, check_grain=True, dates_together=context.options.dates_together)
 
 
 @command("load-staged", input=_parquet("staged rows"), replace={"action": "store_true", "help": "drop earlier loads"})
@@ -249,11 +259,16 @@ def watch_activity(context: Context) -> Outcome:
     return follow_activity(context.lake, records, DEFAULT_LIMITS, history, context.options.interval)
 
 
-@command("watch-closed-hours", input=_parquet("raw rows"), lateness={"default": "2 hours"}, interval=_INTERVAL)
+@command(
+    "watch-closed-hours",
+    input=_parquet("raw rows"),
+    lateness_hours={"type": int, "default": 2, "help": "how long an hour stays open (default: %(default)s)"},
+    interval=_INTERVAL,
+)
 def watch_closed_hours(context: Context) -> Outcome:
     """Append each cell-hour once the live feed has moved past it."""
     records = stream_table(context.spark, context.options.input, "raw_activity")
-    return follow_closed_hours(context.lake, records, context.options.lateness, context.options.interval)
+    return follow_closed_hours(context.lake, records, context.options.lateness_hours, context.options.interval)
 
 
 @command("watch-risk", input=_parquet("hourly facts"), version=_version(BATCH_MODEL), interval=_INTERVAL)

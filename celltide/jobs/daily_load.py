@@ -1,15 +1,17 @@
 """The daily job, from landed files to the warehouse."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.basics import count_or_zero, named
+from celltide.functions.basics import named
 from celltide.functions.times import moment, utc_now
-from celltide.jobs.gate import gate_landing
-from celltide.jobs.intake import take_in
-from celltide.jobs.reporting import count_unique
+from celltide.jobs.intake import enter, take_in, unloaded
+from celltide.jobs.reporting import Report, count_unique, figures_of
 from celltide.jobs.warehouse import ensure_grid_dimension, upsert_facts
 from celltide.operators.grid import with_geometry
 from celltide.operators.hourly import add_hours, dates_of, with_settled_totals
@@ -18,8 +20,8 @@ from celltide.plans.overlap import run_together
 from celltide.schemas import CELL_HOUR, DELIVERY
 from celltide.sources import tables
 from celltide.sources.inputs import small_frame
-from celltide.sources.lake import Lake, Release
-from celltide.sources.landing import Landing
+from celltide.sources.lake import Lake, Release, Snapshot
+from celltide.sources.landing import Landing, drop_dates_of, dropped_on
 
 RUN_COUNTS = [
     "detected_files",
@@ -33,41 +35,90 @@ RUN_COUNTS = [
 ]
 
 
-def run_daily_load(lake: Lake, landing: Landing, grid_features: DataFrame | None = None) -> DataFrame:
-    """Gate new deliveries and add the accepted ones to the hourly tables and the warehouse.
+def run_daily_load(
+    lake: Lake, landing: Landing, grid_features: DataFrame | None = None, dates_per_run: int = 1
+) -> DataFrame:
+    """Gate new deliveries and add the accepted ones to the hourly tables and the warehouse. Returns the runs' records.
+
+    Each drop date with work left is a run of its own, earliest first. To catch up faster, a run can take
+    `dates_per_run` of them; its one record then stands under the last and lists all in `drop_dates`.
 
-    Returns the run's records, one per drop date. The tables, the list of loaded files and those records are published
-    together. A run that fails leaves only its audit entries and a FAILED record, and the next run loads what it left.
-    `grid_features` is only used while the grid dimension is empty. Without either, no cell is mapped, and the run
-    fills the hourly tables but not the warehouse.
+    A run's tables, its loaded files and its record are published together. One that fails leaves only its audit
+    entries and a FAILED record, and the next loads and counts what it left. `grid_features` is only used while the grid
+    dimension is empty. Without either, no cell is mapped, and a run fills the hourly tables but not the warehouse.
     """
     started_at = utc_now()
-    drop_dates = [started_at.date()]
+    days, records = [started_at.date()], [small_frame(lake.spark, [], tables.RUN_HISTORY.columns)]
     try:
-        drop_dates = landing.drop_dates()
-        verdicts = gate_landing(lake, landing)
-        with lake.release() as release:
-            intake, dimension = run_together(
-                lake.spark,
-                lambda: take_in(release, landing, tables.LOADED_FILES, tables.QUARANTINED_LINES),
-                lambda: ensure_grid_dimension(release, grid_features),
-            )
-            counts = [_gate_counts(verdicts)]
-            if intake:
-                _publish_hours(release, intake.sums(), dimension)
-                counts += _load_counts(intake)
-            return _record_run(release, drop_dates, counts, started_at)
+        state = lake.snapshot()
+        finished = _last_successes(state)
+        due = landing.due_dates(state, finished) | _unfinished_dates(state, landing, finished)
+        for days in batched(sorted(due), dates_per_run):
+            records.append(_run(lake, landing, grid_features, days, finished, started_at))
+            started_at = utc_now()
     except Exception as error:
         with lake.release() as release:
-            _record_run(release, drop_dates, [], started_at, error)
+            _record_run(release, days, {}, started_at, error)
         raise
+    return reduce(DataFrame.unionByName, records)
+
+
+def _run(
+    lake: Lake,
+    landing: Landing,
+    grid_features: DataFrame | None,
+    days: Sequence[date],
+    finished: Mapping[date, datetime],
+    started_at: datetime,
+) -> DataFrame:
+    with lake.release() as release:
+        intake, dimension = run_together(
+            lake.spark,
+            lambda: take_in(lake, landing, tables.LOADED_FILES, days),
+            lambda: ensure_grid_dimension(release, grid_features),
+        )
+        gate_counts, load_counts, *_ = run_together(
+            lake.spark,
+            lambda: _gate_counts(dropped_on(_unrecorded_verdicts(lake.snapshot(), finished), days)),
+            lambda: _load_counts(intake),
+            lambda: enter(release, intake, tables.LOADED_FILES, tables.QUARANTINED_LINES),
+            lambda: _publish_hours(release, intake.sums(), dimension),
+        )
+        return _record_run(release, days, gate_counts | load_counts, started_at)
+
+
+def _last_successes(state: Snapshot) -> dict[date, datetime]:
+    """For each drop date, when its last successful run ended."""
+    if not state.paths(tables.RUN_HISTORY):
+        return {}
+    covered = state.read(tables.RUN_HISTORY).where("status = 'SUCCESS'").withColumn("day", F.explode("drop_dates"))
+    return dict(covered.groupBy("day").agg(F.max("ended_at")).collect())
+
+
+def _unrecorded_verdicts(state: Snapshot, finished: Mapping[date, datetime]) -> DataFrame:
+    """The audit entries that no successful run has counted yet."""
+    ends = [{"drop_date": day, "ended_at": ended_at} for day, ended_at in finished.items()]
+    return (
+        state.read(tables.INGESTION_LOG)
+        .join(small_frame(state.spark, ends, "drop_date date, ended_at timestamp_ntz"), "drop_date", "left")
+        .where(F.isnull("ended_at") | (F.col("processed_at") > F.col("ended_at")))
+    )
+
+
+def _unfinished_dates(state: Snapshot, landing: Landing, finished: Mapping[date, datetime]) -> set[date]:
+    """The drop dates of deliveries that were gated, but not counted or not loaded."""
+    if (waiting := unloaded(state, landing, tables.LOADED_FILES)) is None:
+        return set()
+    unrecorded = _unrecorded_verdicts(state, finished)
+    return set(drop_dates_of(waiting.select("drop_date").unionByName(unrecorded.select("drop_date"))))
 
 
 def _publish_hours(release: Release, increments: DataFrame, dimension: DataFrame) -> None:
     """Add the increments to their dates, which may already hold other files' rows, and pass the new totals on."""
-    stored = release.read(tables.HOURLY, dates_of(increments))
+    is_first_load = not release.paths(tables.HOURLY)
+    stored = release.read(tables.HOURLY, [] if is_first_load else dates_of(increments))
     hourly = release.replace_dates(tables.HOURLY, add_hours(stored, increments))
-    changed = hourly.join(increments.select(CELL_HOUR).distinct(), CELL_HOUR, "left_semi")
+    changed = hourly if is_first_load else hourly.join(increments.select(CELL_HOUR).distinct(), CELL_HOUR, "left_semi")
     run_together(
         release.spark,
         lambda: count_unique(
@@ -77,43 +128,35 @@ def _publish_hours(release: Release, increments: DataFrame, dimension: DataFrame
     )
 
 
-def _gate_counts(verdicts: DataFrame) -> DataFrame:
-    valid = (F.col("status") == "VALID").cast("int")
-    return verdicts.select("drop_date", *named(detected_files=F.lit(1), valid_files=valid, rejected_files=1 - valid))
+def _gate_counts(verdicts: DataFrame) -> Report:
+    valid = F.col("status") == "VALID"
+    counts = named(detected_files=F.count("*"), valid_files=F.count_if(valid), rejected_files=F.count_if(~valid))
+    return figures_of(verdicts.agg(*counts))
 
 
-def _load_counts(intake: Sifted) -> list[DataFrame]:
-    per_file = intake.counts(*DELIVERY).withColumns(
-        {"loaded_files": F.lit(1), "nulls_handled": sum(map(F.col, BLANK_COUNTS))}
+def _load_counts(intake: Sifted) -> Report:
+    counts = named(
+        loaded_files=F.count("*"),
+        raw_rows=F.sum("raw_rows"),
+        nulls_handled=F.sum(sum(map(F.col, BLANK_COUNTS))),
+        quarantined_rows=F.sum("quarantined_rows"),
     )
-    per_hour = intake.sums().select("drop_date", *CELL_HOUR).distinct().withColumn("published_rows", F.lit(1))
-    return [per_file, per_hour]
+    published_rows = intake.sums().select(CELL_HOUR).distinct().count()
+    return {**figures_of(intake.counts(*DELIVERY).agg(*counts)), "published_rows": published_rows}
 
 
 def _record_run(
-    release: Release,
-    drop_dates: list[date],
-    counts: list[DataFrame],
-    started_at: datetime,
-    error: Exception | None = None,
+    release: Release, days: Sequence[date], counts: Report, started_at: datetime, error: Exception | None = None
 ) -> DataFrame:
-    """Append one record per drop date. Each frame in `counts` contributes to some of the `RUN_COUNTS`."""
-    columns = ", ".join(["drop_date date", *[f"{name} bigint" for name in RUN_COUNTS]])
-    rows = small_frame(release.spark, [{"drop_date": day} for day in drop_dates], columns)
-    for part in counts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
     ended_at = utc_now()
-    records = (
-        rows.groupBy("drop_date")
-        .agg(*[count_or_zero(F.sum(name)).alias(name) for name in RUN_COUNTS])
-        .withColumns(
-            {
-                "status": F.lit("SUCCESS" if error is None else "FAILED"),
-                "started_at": moment(started_at),
-                "ended_at": moment(ended_at),
-                "duration_seconds": F.lit((ended_at - started_at).total_seconds()),
-                "error": F.lit(None if error is None else f"{type(error).__name__}: {error}"),
-            }
-        )
-    )
-    return release.append(tables.RUN_HISTORY, records)
+    record = {
+        "drop_date": days[-1],
+        "drop_dates": list(days),
+        **{name: counts.get(name) or 0 for name in RUN_COUNTS},
+        "status": "SUCCESS" if error is None else "FAILED",
+        "started_at": started_at,
+        "ended_at": ended_at,
+        "duration_seconds": (ended_at - started_at).total_seconds(),
+        "error": None if error is None else f"{type(error).__name__}: {error}",
+    }
+    return release.append(tables.RUN_HISTORY, small_frame(release.spark, [record], tables.RUN_HISTORY.columns))

@@ -1,25 +1,48 @@
 """The gate between the landing zone and the raw zone."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltide.errors import DataQualityError
 from celltide.functions.basics import named
 from celltide.functions.text import sentence
 from celltide.functions.times import moment, utc_now
-from celltide.operators.deliveries import gate_verdicts, range_verdicts, with_newly_routed
+from celltide.operators.deliveries import LINE_FAULTS, checked_lines, gate_verdicts, range_verdicts, with_newly_routed
+from celltide.operators.sifting import Sifted, sift
+from celltide.plans.joins import lookup_join
 from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
 from celltide.schemas import DELIVERY
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release
-from celltide.sources.landing import Arrivals, Landing
+from celltide.sources.landing import Arrivals, Days, Landing
+
+ALTERED = "Delivery changed after it was judged"
 
 
 def gate_landing(lake: Lake, landing: Landing) -> DataFrame:
     """Judge every new delivery, route it unchanged to the raw or rejected zone, and log it. Returns the verdicts."""
-    with lake.release() as release:
-        arrivals = landing.arrivals(release)
-        return _route_and_log(release, landing, arrivals, gate_verdicts(arrivals.lines))
+    judged = []
+    for arrivals in _arrivals(lake, landing):
+        checked = checked_lines(arrivals.lines, arrivals.index).withColumn("record_count", F.lit(1))
+        with lake.release() as release:
+            judged.append(_settle(release, landing, gate_verdicts(arrivals.index, checked)))
+    return reduce(DataFrame.unionByName, judged).select(*DELIVERY, "status", "row_count", "reason", "newly_routed")
+
+
+def gate_and_sift(lake: Lake, landing: Landing, days: Days = None) -> Sifted:
+    """Like `gate_landing`, but the parse that judges the lines also sums them. Returns the newly accepted ones."""
+    accepted = []
+    for arrivals in _arrivals(lake, landing, days):
+        groups = sift(checked_lines(arrivals.lines, arrivals.index), DELIVERY, list(LINE_FAULTS)).groups
+        with lake.release() as release:
+            verdicts = _settle(release, landing, gate_verdicts(arrivals.index, groups), days)
+        new = verdicts.where("status = 'VALID' AND newly_routed").select(DELIVERY)
+        accepted.append(lookup_join(groups.drop(*LINE_FAULTS), new, DELIVERY, "grid_id", "left_semi"))
+    return Sifted(reduce(DataFrame.unionByName, accepted))
 
 
 def screen_ranges(lake: Lake, landing: Landing, cells: DataFrame) -> DataFrame:
@@ -28,27 +51,42 @@ def screen_ranges(lake: Lake, landing: Landing, cells: DataFrame) -> DataFrame:
     Failures are logged as INVALID, so `gate_landing` no longer sees them; the others are left for it. Returns the
     counts of all deliveries checked.
     """
-    with lake.release() as release:
-        arrivals = landing.arrivals(release)
-        checks = release.append(tables.RANGE_CHECKS, range_verdicts(arrivals.lines, cells))
-        reason = sentence(
-            "Range check failed: ", F.col("data_lines"), " data line(s), ", F.col("future_lines"), " in the future, ",
-            F.col("bad_cell_lines"), " without a cell, ", F.col("unmapped_lines"), " with an unmapped cell",
-        )
-        failures = checks.where("NOT passed").select(
-            *DELIVERY, *named(status=F.lit("INVALID"), row_count="data_lines", reason=reason)
-        )
-        _route_and_log(release, landing, arrivals, failures)
-    return checks
-
-
-def _route_and_log(release: Release, landing: Landing, arrivals: Arrivals, verdicts: DataFrame) -> DataFrame:
-    verdicts = with_newly_routed(verdicts, release.read(tables.INGESTION_LOG))
-    verdicts = materialize(verdicts.join(arrivals.index, DELIVERY))
+    reason = sentence(
+        "Range check failed: ", F.col("data_lines"), " data line(s), ", F.col("future_lines"), " in the future, ",
+        F.col("bad_cell_lines"), " without a cell, ", F.col("unmapped_lines"), " with an unmapped cell",
+    )
+    failure, checked = named(status=F.lit("INVALID"), row_count="data_lines", reason=reason), []
+    for arrivals in _arrivals(lake, landing):
+        with lake.release() as release:
+            checks = release.append(tables.RANGE_CHECKS, range_verdicts(arrivals.lines, arrivals.index, cells))
+            failures = checks.where("NOT passed").select(*DELIVERY, *failure)
+            _settle(release, landing, failures.join(arrivals.index, DELIVERY))
+        checked.append(checks)
+    return reduce(DataFrame.unionByName, checked)
+
+
+def _arrivals(lake: Lake, landing: Landing, days: Days = None) -> Iterator[Arrivals]:
+    """The new deliveries. One that changed after its verdict is logged, kept in the rejected zone, and fails one run."""
+    if (altered := landing.altered(lake.snapshot(), days)) is not None:
+        verdict = named(status=F.lit("INVALID"), row_count="line_count", reason=F.lit(ALTERED), newly_routed=F.lit(True))
+        verdicts = materialize(altered.select("*", *verdict))
+        with lake.release() as release:
+            _route_and_log(release, landing, verdicts, days)
+        count, example = verdicts.agg(F.count("*"), F.min("file_name")).first()
+        raise DataQualityError(f"{ALTERED}: {count} file(s), such as {example}. Their lines are in the rejected zone")
+    return landing.arrivals(lake.snapshot(), days)
+
+
+def _settle(release: Release, landing: Landing, verdicts: DataFrame, days: Days = None) -> DataFrame:
+    verdicts = materialize(with_newly_routed(verdicts, release.read(tables.INGESTION_LOG)))
+    _route_and_log(release, landing, verdicts, days)
+    return verdicts
+
+
+def _route_and_log(release: Release, landing: Landing, verdicts: DataFrame, days: Days) -> None:
     entries = verdicts.withColumns({"filename": F.col("file_name"), "processed_at": moment(utc_now())})
     run_together(
         release.spark,
-        lambda: landing.route(release, verdicts.where("newly_routed")),
+        lambda: landing.route(release, verdicts.where("newly_routed"), days),
         lambda: release.append(tables.INGESTION_LOG, entries),
     )
-    return verdicts.select(*DELIVERY, "status", "row_count", "reason", "newly_routed")

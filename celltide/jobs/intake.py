@@ -1,25 +1,44 @@
-"""Reading accepted deliveries out of the raw zone, each exactly once."""
+"""Taking in accepted deliveries, each exactly once. A ledger lists those that a job has loaded."""
 
+from pyspark.sql import DataFrame
+
+from celltide.jobs.gate import gate_and_sift
 from celltide.operators.deliveries import typed_lines
 from celltide.operators.sifting import Sifted, sift
 from celltide.plans.overlap import run_together
+from celltide.plans.scratch import materialize
 from celltide.schemas import DELIVERY
-from celltide.sources.lake import Release, Table
-from celltide.sources.landing import Landing
+from celltide.sources.lake import Lake, Release, Snapshot, Table
+from celltide.sources.landing import Days, Landing, dropped_on
+
+
+def unloaded(state: Snapshot, landing: Landing, ledger: Table) -> DataFrame | None:
+    """The index of the raw zone's deliveries that are not in the ledger; None if that zone is known to be empty."""
+    accepted = landing.accepted(state)
+    return None if accepted is None else materialize(accepted.join(state.read(ledger), "file_name", "left_anti"))
 
 
-def take_in(release: Release, landing: Landing, ledger: Table, quarantine: Table) -> Sifted | None:
-    """Sift the raw zone's deliveries that are not in the `ledger`, enter them there and quarantine their bad lines.
+def take_in(lake: Lake, landing: Landing, ledger: Table, days: Days = None) -> Sifted:
+    """Gate new deliveries, and return the sums, per delivery, of all accepted ones that are not in the ledger.
 
-    The sums are kept apart per delivery. Returns None if no delivery is waiting.
+    New deliveries are parsed once. Only those that an earlier gate left behind are read out of the raw zone.
     """
-    lines = landing.accepted_lines(release, release.read(ledger))
-    if lines is None:
-        return None
-    sifted = sift(typed_lines(lines), by=DELIVERY)
+    state = lake.snapshot()
+    waiting = unloaded(state, landing, ledger)
+    groups = gate_and_sift(lake, landing, days).groups
+    if waiting is not None:
+        # A name that is in the raw zone already keeps that copy, even if it got there without the gate.
+        known = waiting.select("file_name").unionByName(state.read(ledger).select("file_name"))
+        groups = groups.join(known, "file_name", "left_anti")
+        for lines in landing.accepted_lines(state, dropped_on(waiting, days)):
+            groups = groups.unionByName(sift(typed_lines(lines), DELIVERY).groups)
+    return Sifted(materialize(groups))
+
+
+def enter(release: Release, intake: Sifted, ledger: Table, quarantine: Table) -> None:
+    """Enter the deliveries in the ledger and quarantine their bad lines."""
     run_together(
         release.spark,
-        lambda: release.append(ledger, sifted.groups.select(DELIVERY).distinct()),
-        lambda: release.append(quarantine, sifted.refused()),
+        lambda: release.append(ledger, intake.groups.select(DELIVERY).distinct()),
+        lambda: release.append(quarantine, intake.refused()),
     )
-    return sifted

@@ -23,12 +23,52 @@ BAD_NUMBERS = "Invalid numeric value(s) in {}: "
 NEGATIVE_NUMBERS = "Negative activity value(s) in {}: "
 PASSED = "All validation checks passed"
 
+# What makes the gate refuse a delivery, in the order of checking: the column that counts it, and its wording.
+LINE_FAULTS = {"bad_datetimes": BAD_DATETIMES} | {
+    f"{kind}_{measure}": wording.format(measure)
+    for measure in RAW_MEASURES
+    for kind, wording in (("bad", BAD_NUMBERS), ("negative", NEGATIVE_NUMBERS))
+}
+
+# A header is nearly always among so many first lines.
+_EARLY_LINES = 8
+
 
 def delivery_headers(lines: DataFrame) -> DataFrame:
-    """One row per delivery: its `header` as an array of names, empty without one, and that line's `header_no`."""
+    """One stored row per delivery: its `header` as an array of names, empty without one, and that line's `header_no`.
+
+    `line_count` and `last_line_no` come with it. A header after many empty lines is fetched by its number.
+    """
+    found = materialize(delivery_outlines(lines))
+    missed = found.where(F.isnotnull("header_no") & F.isnull("header_text"))
+    if not missed.isEmpty():
+        key = [*DELIVERY, "header_no"]
+        texts = lookup_join(lines.withColumnRenamed("line_no", "header_no"), missed.select(key), key, "header_no")
+        completed = found.join(texts, key, "left").withColumn("header_text", F.coalesce("header_text", "line_text"))
+        found = materialize(completed.select(found.columns))
+    return found.withColumn("header", F.coalesce(F.split("header_text", ","), F.array())).drop("header_text")
+
+
+def delivery_outlines(lines: DataFrame) -> DataFrame:
+    """Per delivery: its line counts, its header's number and, if that is among the early lines, the header's text.
+
+    Those few texts ride along as grouping keys, so the lines are counted by hashing and never sorted.
+    """
+    early_text = F.when(F.col("line_no").between(0, _EARLY_LINES), F.col("line_text"))
     filled_no = F.when(F.col("line_text") != "", F.col("line_no"))
-    header = F.coalesce(F.split(F.min_by("line_text", filled_no), ","), F.array())
-    return materialize(lines.groupBy(DELIVERY).agg(*named(header_no=F.min(filled_no), header=header)))
+    return (
+        lines.groupBy(*DELIVERY, early_text.alias("text"))
+        .agg(*named(line_count=F.count("*"), last_line_no=F.max("line_no"), header_no=F.min(filled_no)))
+        .groupBy(DELIVERY)
+        .agg(
+            *named(
+                line_count=F.sum("line_count"),
+                last_line_no=F.max("last_line_no"),
+                header_no=F.min("header_no"),
+                header_text=F.min_by("text", "header_no"),
+            )
+        )
+    )
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -36,33 +76,34 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines, delivery_headers(lines)).select(*DELIVERY, "line_no", *RAW_COLUMNS)
 
 
+def checked_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The typed lines of the deliveries in `headers`, with a 1 or a 0 for each of the `LINE_FAULTS`."""
+    faults = {"bad_datetimes": F.isnull("datetime")}
+    for measure in RAW_MEASURES:
+        faults[f"bad_{measure}"] = F.isnotnull(f"{measure}_text") & F.isnull(measure)
+        faults[f"negative_{measure}"] = holds(F.col(measure) < 0)
+    flags = [is_fault.cast("int").alias(name) for name, is_fault in faults.items()]
+    return _parsed(lines, headers).select(*DELIVERY, "line_no", *RAW_COLUMNS, *flags)
+
+
 def as_raw_activity(lines: DataFrame) -> DataFrame:
     """The data lines in the layout of the `raw_activity` table."""
     return typed_lines(lines).select(*RAW_COLUMNS, F.col("file_name").alias("source_file"))
 
 
-def gate_verdicts(lines: DataFrame) -> DataFrame:
-    """Judge each delivery as a whole: `status`, `row_count` and, as `reason`, the first fault found.
+def gate_verdicts(headers: DataFrame, checked: DataFrame) -> DataFrame:
+    """Add each delivery's verdict to its header: `status`, `row_count` and, as `reason`, the first fault found.
 
-    Empty measures are allowed. Cells and countries are not judged here; cleaning sets such rows aside one by one.
+    A row of `checked` counts the `LINE_FAULTS` of `record_count` lines. Empty measures are allowed. Cells and countries
+    are not judged here; cleaning sets such rows aside one by one.
     """
-    faults = [(BAD_DATETIMES, F.isnull("datetime"))]
-    for measure in RAW_MEASURES:
-        faults.append((BAD_NUMBERS.format(measure), F.isnotnull(f"{measure}_text") & F.isnull(measure)))
-        faults.append((NEGATIVE_NUMBERS.format(measure), F.col(measure) < 0))
-    headers = delivery_headers(lines)
-    counts = (
-        _parsed(lines, headers)
-        .groupBy(DELIVERY)
-        .agg(*named(row_count=F.count("*"), offending=F.array(*[F.count_if(is_fault) for _, is_fault in faults])))
-    )
+    counts = checked.groupBy(DELIVERY).agg(*[F.sum(name).alias(name) for name in ["record_count", *LINE_FAULTS]])
     absent = F.array_except(F.lit(REQUIRED_HEADERS), "header")
-    offending = F.col("offending")
     reason = first_match(
         [
             (F.array_size(absent) > 0, sentence(MISSING_COLUMNS, F.array_join(absent, ", "))),
-            (F.isnull("row_count"), NO_ROWS),
-            *[(offending[place] > 0, sentence(text, offending[place])) for place, (text, _) in enumerate(faults)],
+            (F.isnull("record_count"), NO_ROWS),
+            *[(F.col(name) > 0, sentence(wording, F.col(name))) for name, wording in LINE_FAULTS.items()],
         ],
         PASSED,
     )
@@ -70,9 +111,9 @@ def gate_verdicts(lines: DataFrame) -> DataFrame:
         headers.join(counts, DELIVERY, "left")
         .withColumn("reason", reason)
         .select(
-            *DELIVERY,
+            *headers.columns,
             F.when(F.col("reason") == PASSED, "VALID").otherwise("INVALID").alias("status"),
-            count_or_zero("row_count").alias("row_count"),
+            count_or_zero("record_count").alias("row_count"),
             "reason",
         )
     )
@@ -89,9 +130,8 @@ def with_newly_routed(verdicts: DataFrame, ingestion_log: DataFrame) -> DataFram
     )
 
 
-def range_verdicts(lines: DataFrame, cells: DataFrame) -> DataFrame:
+def range_verdicts(lines: DataFrame, headers: DataFrame, cells: DataFrame) -> DataFrame:
     """Count each delivery's lines that lie in the future, name no cell, or name one that is not among `cells`."""
-    headers = delivery_headers(lines)
     is_future = F.to_date("datetime") > F.col("drop_date")
     per_cell = (
         _parsed(lines, headers)

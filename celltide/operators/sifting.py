@@ -46,18 +46,19 @@ class Sifted:
         )
 
 
-def sift(raw: DataFrame, by: Sequence[str] = ()) -> Sifted:
-    """Scan raw rows once, keeping their sums apart per `by`.
+def sift(raw: DataFrame, by: Sequence[str] = (), counters: Sequence[str] = ()) -> Sifted:
+    """Scan raw rows once, keeping their sums, and those of any `counters`, apart per `by`.
 
     A refused row rides through the aggregation whole, as its own grouping key, without a cell and under a fixed hour.
     """
     refused, no_time = is_refused(), moment(datetime(1970, 1, 1))
     rows = raw.select(
         *by,
-        F.when(refused, F.struct(*raw.columns)).alias("refused"),
+        *counters,
+        F.when(refused, F.struct(*[name for name in raw.columns if name not in counters])).alias("refused"),
         F.when(~refused, F.col("cellid")).alias("grid_id"),
         F.coalesce(F.when(~refused, F.col("datetime")), no_time).alias("ts"),
         *[missing_as_zero(name).alias(measure) for name, measure in zip(RAW_MEASURES, MEASURES, strict=True)],
         *[nan_as_null(name).isNull().cast("int").alias(f"{name}_nulls") for name in RAW_MEASURES],
     )
-    return Sifted(materialize(sum_by_hour(rows, by=[*by, "refused"], counters=BLANK_COUNTS)))
+    return Sifted(materialize(sum_by_hour(rows, by=[*by, "refused"], counters=[*BLANK_COUNTS, *counters])))

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.errors import NoInputError
 from celltide.functions.fields import is_activity_file
 from celltide.jobs.daily_load import RUN_COUNTS, run_daily_load
 from celltide.jobs.gate import gate_landing, screen_ranges
 from celltide.operators.deliveries import pickup_decisions, schema_drift, typed_lines
 from celltide.queries.shared_sql import FIRST_FEATURES, HOURLY_SUMS, each
 from celltide.queries.support import cells_in, empty_lake, grid_in
-from celltide.schemas import CELL_HOUR, FACT_MEASURES, RAW_MEASURES, REQUIRED_HEADERS
+from celltide.schemas import ACTIVITY_FILE_PATTERN, CELL_HOUR, FACT_MEASURES, RAW_MEASURES, REQUIRED_HEADERS
 from celltide.sources import tables
 from celltide.sources.inputs import read_input, stream_input
 from celltide.sources.landing import LandingTable
-from celltide.streaming.landing import follow_landing_table
+from celltide.streaming.landing import catch_up_with_landing_table
 
 _INTEGER = "if(regexp_full_match({0}, '-?[0-9]{{1,18}}'), try_cast({0} AS BIGINT), NULL)"
 _NUMBER = """if(regexp_full_match({0}, '[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?')
@@ -79,7 +80,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over everything that has landed, and return the enriched hourly table that it publishes."""
     lake = empty_lake(spark)
-    run_daily_load(lake, LandingTable(_lines(spark, data_dir)), grid_in(spark, data_dir))
+    run_daily_load(lake, LandingTable(_lines(spark, data_dir)), grid_in(spark, data_dir), dates_per_run=7)
     return lake.read(tables.ENRICHED_HOURLY).drop("hour_of_day")
 
 
@@ -146,7 +147,10 @@ FROM (
 
 def landing_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the landed activity files in the fixed raw schema, with the file and line it came from."""
-    return typed_lines(_lines(spark, data_dir).where(is_activity_file("file_name")))
+    lines = _lines(spark, data_dir).where(is_activity_file("file_name"))
+    if lines.isEmpty():
+        raise NoInputError(f"No file in {data_dir}/landing_lines.parquet matches {ACTIVITY_FILE_PATTERN}")
+    return typed_lines(lines)
 
 
 LANDING_TYPED_SCAN_SQL = f"""
@@ -206,8 +210,7 @@ GROUP BY file_name, drop_date, line_count
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the landing zone until it is caught up, and return the hourly table that the stream keeps."""
     lake = empty_lake(spark)
-    # A delivery may span several of the table's files, so what has landed must not be cut into batches by size.
-    follow_landing_table(lake, stream_input(spark, data_dir, "landing_lines", batch_bytes=None)).awaitTermination()
+    catch_up_with_landing_table(lake, stream_input(spark, data_dir, "landing_lines"))
     return lake.read(tables.LANDED_HOURLY).select(
         *CELL_HOUR, "total_activity", "internet_activity", "line_count", "file_count"
     )

@@ -17,7 +17,8 @@ from celltide.queries.support import batch_model_in, empty_lake, facts_in
 from celltide.schemas import FACT_MEASURES
 from celltide.sources import tables
 from celltide.sources.inputs import stream_input
-from celltide.streaming.activity import follow_activity, follow_closed_hours
+from celltide.streaming.activity import follow_activity
+from celltide.streaming.closing import follow_closed_hours
 from celltide.streaming.risk import follow_risk
 
 _SETTLED_HOURS = f"""{USABLE_ROWS}, {HOURLY_SUMS},
@@ -41,15 +42,19 @@ WITH {USABLE_ROWS}, {HOURLY_SUMS} SELECT grid_id, ts, {each("{0}", FACT_MEASURES
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly totals that the watermark has closed: they ended two hours or more before the newest record."""
+    """The hourly totals that are closed for good, since the feed has moved two hours or more past their end."""
     lake = empty_lake(spark)
-    # In a single batch no stored record is late.
-    follow_closed_hours(lake, stream_input(spark, data_dir, "raw_activity", batch_bytes=None)).awaitTermination()
+    follow_closed_hours(lake, stream_input(spark, data_dir, "raw_activity")).awaitTermination()
     return lake.read(tables.CLOSED_HOURS).drop("activity_date", "hour_of_day")
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
-{STREAM_HOURLY_GRID_ACTIVITY_SQL} WHERE ts + INTERVAL 3 HOUR <= (SELECT max(datetime) FROM usable)
+{STREAM_HOURLY_GRID_ACTIVITY_SQL} WHERE ts + INTERVAL 3 HOUR <= (
+    SELECT ts FROM (SELECT ts, sum(record_count) AS n FROM hourly GROUP BY ts)
+    QUALIFY coalesce(lead(ts) OVER (ORDER BY ts) > ts + INTERVAL 6 HOUR, true)
+        AND sum(n) OVER (ORDER BY ts DESC) - n <= sum(n) OVER (ORDER BY ts RANGE INTERVAL 2 HOUR PRECEDING)
+    ORDER BY ts LIMIT 1
+)
 """
 
 

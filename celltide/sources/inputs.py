@@ -28,15 +28,14 @@ def read_table(spark: SparkSession, path: str, layout: str, check_columns: bool
     return rows
 
 
-def stream_table(spark: SparkSession, path: str, layout: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, layout: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Like `read_table`, but following the table as its files arrive, however old they claim to be.
 
-    A backlog is worked off in micro-batches of about `batch_bytes`, or with None in a single one.
+    A backlog is worked off in micro-batches of about `batch_bytes`.
     """
     _require(spark, path, layout)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[layout]).option("maxFileAge", ANY_FILE_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    options = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(INPUT_SCHEMAS[layout]).options(**options)
     # The file source refuses the path of a single file, but follows a glob that matches a file or a folder.
     folder, name = files.qualified(spark, path).rsplit("/", 1)
     return reader.parquet(f"{folder}/{{{name}}}")
@@ -47,7 +46,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, check_columns: boo
     return read_table(spark, f"{data_dir}/{name}.parquet", name, check_columns)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow one of the input tables of a data folder."""
     return stream_table(spark, f"{data_dir}/{name}.parquet", name, batch_bytes)
 

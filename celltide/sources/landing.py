@@ -4,36 +4,41 @@ Both kinds are read into the same layout (`file_name`, `drop_date`, `line_no`, `
 work on lines and a large file is shared among many tasks.
 """
 
-import re
 import shutil
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import named
 from celltide.functions.fields import is_activity_file
+from celltide.operators.deliveries import delivery_headers
 from celltide.plans.joins import lookup_join
 from celltide.plans.overlap import run_together
 from celltide.plans.scratch import materialize
-from celltide.schemas import ACTIVITY_FILE_PATTERN, DELIVERY
+from celltide.schemas import DELIVERY
 from celltide.sources import files, tables
 from celltide.sources.inputs import small_frame
 from celltide.sources.lake import Release, Snapshot
 from celltide.sources.raw_files import list_activity_files
 
-_LISTING = "file_name string, drop_date date, fingerprint string, path string, size bigint"
-_DATED_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+FILES_PER_GROUP = 10_000
+
+_DATED_FOLDER = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# Some drop dates, or None for all.
+Days = Sequence[date] | None
 
 
 class Arrivals(NamedTuple):
-    """New deliveries: one row for each in `index`, and their `lines`."""
+    """New deliveries: one stored row for each in `index`, with its header, and `lines` that include all of theirs."""
 
     index: DataFrame
     lines: DataFrame
@@ -42,17 +47,26 @@ class Arrivals(NamedTuple):
 class Landing(Protocol):
     """What the jobs need from a landing zone."""
 
-    def drop_dates(self) -> list[date]:
-        """The days that a run over this landing zone accounts for."""
+    def due_dates(self, state: Snapshot, finished: Collection[date]) -> set[date]:
+        """The drop dates that call for a run, given those that have had a successful one."""
+
+    def altered(self, state: Snapshot, days: Days = None) -> DataFrame | None:
+        """The index of logged deliveries that have other lines now; None if there are none."""
 
-    def arrivals(self, state: Snapshot) -> Arrivals:
-        """The activity deliveries that the audit log does not know yet, each with the `fingerprint` to log it by."""
+    def arrivals(self, state: Snapshot, days: Days = None) -> Iterator[Arrivals]:
+        """The activity deliveries that the audit log does not know yet, each with the `fingerprint` to log it by.
 
-    def route(self, release: Release, verdicts: DataFrame) -> None:
+        They come in at least one group, and deliveries of one name in the same.
+        """
+
+    def route(self, release: Release, verdicts: DataFrame, days: Days = None) -> None:
         """Copy arrivals unchanged to the raw zone if their `status` is VALID, else to the rejected zone."""
 
-    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
-        """The lines of the raw zone's deliveries whose names are not among the loaded ones; None if there are none."""
+    def accepted(self, state: Snapshot) -> DataFrame | None:
+        """The index of the raw zone's deliveries; None if it is known to be empty."""
+
+    def accepted_lines(self, state: Snapshot, index: DataFrame) -> Iterator[DataFrame]:
+        """The lines of some of the `accepted` deliveries, in groups of whole deliveries."""
 
 
 class LandingTable:
@@ -63,43 +77,52 @@ class LandingTable:
 
     @cached_property
     def _index(self) -> DataFrame:
-        return materialize(self._lines.select(DELIVERY).distinct())
+        fingerprint = F.concat_ws(":", "drop_date", "line_count", "last_line_no")
+        return delivery_headers(self._lines).withColumn("fingerprint", fingerprint)
 
-    def drop_dates(self) -> list[date]:
-        return _drop_dates(self._index)
+    def due_dates(self, state: Snapshot, finished: Collection[date]) -> set[date]:
+        due = set(drop_dates_of(self._index)).difference(finished)
+        return due.union(drop_dates_of(_unlogged(self._activity(None), state))) if finished else due
 
-    def arrivals(self, state: Snapshot) -> Arrivals:
-        is_activity = is_activity_file("file_name")
-        index = self._index.where(is_activity).withColumn("fingerprint", F.col("drop_date").cast("string"))
+    def altered(self, state: Snapshot, days: Days = None) -> DataFrame | None:
         if not state.paths(tables.INGESTION_LOG):
-            return Arrivals(index, self._lines.where(is_activity))
-        index = materialize(_unlogged(index, state))
-        return Arrivals(index, _lines_of(self._lines, index))
-
-    def route(self, release: Release, verdicts: DataFrame) -> None:
-        valid = F.col("status") == "VALID"
+            return None
+        index = _unlogged(self._activity(days), state).join(_logged(state), DELIVERY, "left_semi")
+        return None if index.isEmpty() else index
+
+    def arrivals(self, state: Snapshot, days: Days = None) -> Iterator[Arrivals]:
+        index = self._activity(days)
+        if state.paths(tables.INGESTION_LOG):
+            index = materialize(index.join(_logged(state), DELIVERY, "left_anti"))
+        yield Arrivals(index, dropped_on(self._lines, days))
+
+    def route(self, release: Release, verdicts: DataFrame, days: Days = None) -> None:
+        valid, lines = F.col("status") == "VALID", dropped_on(self._lines, days)
         run_together(
             release.spark,
-            lambda: release.append(tables.RAW_LINES, _lines_of(self._lines, verdicts.where(valid))),
-            lambda: release.append(tables.REJECTED_LINES, _lines_of(self._lines, verdicts.where(~valid))),
+            lambda: release.append(tables.RAW_LINES, _lines_of(lines, verdicts.where(valid))),
+            lambda: release.append(tables.REJECTED_LINES, _lines_of(lines, verdicts.where(~valid))),
         )
 
-    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
-        index = (
-            state.read(tables.INGESTION_LOG)
-            .where((F.col("status") == "VALID") & F.col("newly_routed"))
-            .select(F.col("filename").alias("file_name"), "drop_date")
-            .join(loaded, "file_name", "left_anti")
-        )
-        drop_dates = _drop_dates(index)
-        return _lines_of(state.read(tables.RAW_LINES, drop_dates), index) if drop_dates else None
+    def accepted(self, state: Snapshot) -> DataFrame | None:
+        if not state.paths(tables.RAW_LINES):
+            return None
+        return _logged(state).where((F.col("status") == "VALID") & F.col("newly_routed")).select(DELIVERY)
+
+    def accepted_lines(self, state: Snapshot, index: DataFrame) -> Iterator[DataFrame]:
+        if days := drop_dates_of(index):
+            yield _lines_of(state.read(tables.RAW_LINES, days), index)
+
+    def _activity(self, days: Days) -> DataFrame:
+        return dropped_on(self._index, days).where(is_activity_file("file_name"))
 
 
 class LandingFolder:
     """A folder that CSV files are dropped into. Landed files are only ever read; whoever delivers them clears them.
 
     A file in a `yyyy-MM-dd` subfolder has that drop date, and any other has `run_date`. A file counts as delivered
-    again when its place, size or modification time changes.
+    again when its place, size or modification time changes. Executors list the folders, and files are read in groups
+    of about `FILES_PER_GROUP`, so the driver never holds more paths than that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date, modified_until_ms: int | None = None):
@@ -108,67 +131,108 @@ class LandingFolder:
         self._run_date = run_date
         self._modified_until_ms = modified_until_ms
 
-    def drop_dates(self) -> list[date]:
-        return [self._run_date]
+    @cached_property
+    def _listing(self) -> DataFrame:
+        home = small_frame(self._spark, [{"path": files.qualified(self._spark, self._folder)}], "path string")
+        top = materialize(_folder_entries(home))
+        subfolders = top.where(~F.col("is_file") & F.col("file_name").rlike(_DATED_FOLDER))
+        entries = top.unionByName(_folder_entries(subfolders.repartition(self._spark.sparkContext.defaultParallelism)))
+        if self._modified_until_ms is not None:
+            entries = entries.where(F.col("modified_ms") <= self._modified_until_ms)
+        parent = F.element_at(F.split("path", "/"), -2)
+        drop_date = F.when(parent.rlike(_DATED_FOLDER), parent.try_cast("date"))
+        return materialize(
+            entries.where(F.col("is_file") & is_activity_file("file_name")).select(
+                "file_name",
+                F.coalesce(drop_date, F.lit(self._run_date)).alias("drop_date"),
+                F.concat_ws(":", parent, "size", "modified_ms").alias("fingerprint"),
+                "path",
+                "size",
+            )
+        )
+
+    def due_dates(self, state: Snapshot, finished: Collection[date]) -> set[date]:
+        return {self._run_date, *drop_dates_of(_unlogged(self._listing, state))}
 
-    def arrivals(self, state: Snapshot) -> Arrivals:
-        listing = [
-            _describe(file, self._run_date)
-            for place in (self._folder, f"{self._folder}/{_DATED_FOLDER}")
-            for file in files.matching(self._spark, f"{place}/{ACTIVITY_FILE_PATTERN}", files_only=True)
-            if self._modified_until_ms is None or file.modified_ms <= self._modified_until_ms
-        ]
+    def altered(self, state: Snapshot, days: Days = None) -> DataFrame | None:
+        return None
+
+    def arrivals(self, state: Snapshot, days: Days = None) -> Iterator[Arrivals]:
         # Should two files claim one name and drop date, the second waits for the next run.
         turn = F.row_number().over(W.partitionBy(DELIVERY).orderBy("path"))
-        unlogged = _unlogged(small_frame(self._spark, listing, _LISTING), state)
+        unlogged = _unlogged(dropped_on(self._listing, days), state)
         index = materialize(unlogged.withColumn("turn", turn).where("turn = 1").drop("turn"))
-        return Arrivals(index, _read_lines(index))
+        for group in _bounded_groups(index) or [index]:
+            lines = _read_lines(group)
+            yield Arrivals(materialize(delivery_headers(lines).join(group, DELIVERY)), lines)
 
-    def route(self, release: Release, verdicts: DataFrame) -> None:
+    def route(self, release: Release, verdicts: DataFrame, days: Days = None) -> None:
         raw, rejected = (files.qualified(self._spark, release.lake.zones[zone]) for zone in ("raw", "rejected"))
         zone = F.when(F.col("status") == "VALID", raw).otherwise(rejected)
         _copy_files(verdicts.select("file_name", *named(source=files.arrow_uri("path"), zone=files.arrow_uri(zone))))
 
-    def accepted_lines(self, state: Snapshot, loaded: DataFrame) -> DataFrame | None:
-        routed_on = (
-            state.read(tables.INGESTION_LOG)
-            .where(F.col("status") == "VALID")
-            .groupBy(F.col("filename").alias("file_name"))
-            .agg(F.min("drop_date").alias("routed_on"))
-        )
-        index = materialize(
+    def accepted(self, state: Snapshot) -> DataFrame | None:
+        routed = _logged(state).where("status = 'VALID'").groupBy("file_name").agg(F.min("drop_date").alias("day"))
+        return (
             list_activity_files(self._spark, state.lake.zones["raw"])
-            .join(loaded, "file_name", "left_anti")
-            .join(routed_on, "file_name", "left")
-            .withColumn("drop_date", F.coalesce("routed_on", F.lit(self._run_date)))
+            .join(routed, "file_name", "left")
+            .withColumn("drop_date", F.coalesce("day", F.lit(self._run_date)))
         )
-        return None if index.isEmpty() else _read_lines(index)
 
+    def accepted_lines(self, state: Snapshot, index: DataFrame) -> Iterator[DataFrame]:
+        return map(_read_lines, _bounded_groups(index))
 
-def _describe(file: files.FileInfo, default_date: date) -> dict:
-    parent = file.path.rsplit("/", 2)[-2]
-    return {
-        "file_name": file.name,
-        "drop_date": date.fromisoformat(parent) if re.fullmatch(_DATED_FOLDER, parent) else default_date,
-        "fingerprint": f"{parent}:{file.size}:{file.modified_ms}",
-        "path": file.path,
-        "size": file.size,
-    }
 
+def dropped_on(rows: DataFrame, days: Days) -> DataFrame:
+    """The rows of some drop dates."""
+    return rows if days is None else rows.where(F.col("drop_date").isin(list(days)))
 
-def _drop_dates(index: DataFrame) -> list[date]:
+
+def drop_dates_of(index: DataFrame) -> list[date]:
+    """The drop dates of some deliveries, in order."""
     return sorted(index.agg(F.collect_set("drop_date")).first()[0])
 
 
+def _logged(state: Snapshot) -> DataFrame:
+    return state.read(tables.INGESTION_LOG).withColumnRenamed("filename", "file_name")
+
+
 def _unlogged(index: DataFrame, state: Snapshot) -> DataFrame:
-    logged = state.read(tables.INGESTION_LOG).select(F.col("filename").alias("file_name"), "fingerprint")
-    return index.join(logged, ["file_name", "fingerprint"], "left_anti")
+    return index.join(_logged(state), ["file_name", "fingerprint"], "left_anti")
 
 
 def _lines_of(lines: DataFrame, index: DataFrame) -> DataFrame:
     return lookup_join(lines, index.select(DELIVERY), DELIVERY, "line_no", "left_semi")
 
 
+def _bounded_groups(index: DataFrame) -> list[DataFrame]:
+    groups = -(-index.count() // FILES_PER_GROUP)
+    return [index.where(F.pmod(F.xxhash64("file_name"), F.lit(groups)) == group) for group in range(groups)]
+
+
+def _folder_entries(folders: DataFrame) -> DataFrame:
+    """What lies directly in each folder. Spark's own file sources would leave out files without bytes."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            storage, place = FileSystem.from_uri(folder["uri"])
+            entries = [
+                {
+                    "file_name": entry.base_name,
+                    "path": f"{folder['path']}/{entry.base_name}",
+                    "is_file": entry.is_file,
+                    "size": entry.size or 0,
+                    "modified_ms": (entry.mtime_ns or 0) // 10**6,
+                }
+                for entry in storage.get_file_info(FileSelector(place, allow_not_found=True))
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    columns = "file_name string, path string, is_file boolean, size bigint, modified_ms bigint"
+    return folders.select("path", files.arrow_uri("path").alias("uri")).mapInArrow(list_folders, columns)
+
+
 def _read_lines(index: DataFrame) -> DataFrame:
     """Read the listed files and number their lines from 1. A file without bytes gives one empty line.
 

@@ -2,7 +2,6 @@
 
 import io
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 from pyarrow.fs import FileSystem
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from celltide.errors import NoInputError
 from celltide.functions.basics import named
 from celltide.functions.fields import EXPECTED_TYPES, PARSERS
+from celltide.plans.joins import lookup_join
+from celltide.plans.scratch import materialize
 from celltide.schemas import ACTIVITY_FILE_PATTERN, REQUIRED_HEADERS, require_columns
 from celltide.sources import files
 from celltide.sources.inputs import small_frame
@@ -28,27 +29,29 @@ def list_activity_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_activity_csv(spark: SparkSession, folder: str, check_columns: bool = False) -> DataFrame:
     """The rows of a folder's activity files in the fixed raw schema, with their `source_file`.
 
-    Spark's CSV reader goes by position, which would silently mix up the columns of a reordered file. So the files are
-    grouped by their header, and each group is read by name. Malformed values become null, and so do absent columns
+    Spark's CSV reader goes by position, which would silently mix up the columns of a reordered file. So fields are read
+    as text, and each row picks them by its own file's header. Malformed values become null, and so do absent columns
     unless `check_columns` makes them an error.
     """
-    groups = _headers(list_activity_files(spark, folder)).groupBy("header").agg(F.collect_list("path")).collect()
-    if not groups:
+    headers = materialize(_headers(list_activity_files(spark, folder)).withColumn("header", F.split("header", ",")))
+    width = headers.agg(F.max(F.size("header"))).first()[0]
+    if width is None:
         raise NoInputError(f"No file in {folder} matches {ACTIVITY_FILE_PATTERN}")
     if check_columns:
-        for header, paths in groups:
-            require_columns(header.split(","), REQUIRED_HEADERS, paths[0])
-    return reduce(DataFrame.unionByName, [_read_group(spark, header.split(","), paths) for header, paths in groups])
+        for lacking in headers.where(F.size(F.array_except(F.lit(REQUIRED_HEADERS), "header")) > 0).take(1):
+            require_columns(lacking.header, REQUIRED_HEADERS, lacking.path)
 
-
-def _read_group(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-    rows = spark.read.csv([files.literal_glob(path) for path in paths], schema, header=True, quote="")
-    columns = {
-        name.lower(): PARSERS[kind](F.col(f"field_{header.index(name)}") if name in header else F.lit(""))
-        for name, kind in EXPECTED_TYPES.items()
-    }
-    return rows.select(*named(**columns, source_file=F.substring_index(files.scanned_path(), "/", -1)))
+    fields = [f"field_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in fields)
+    rows = spark.read.csv(folder, schema, header=True, quote="", pathGlobFilter=ACTIVITY_FILE_PATTERN).select(
+        *named(fields=F.array(fields), source_file=F.substring_index(files.scanned_path(), "/", -1))
+    )
+    layouts = headers.select(
+        F.substring_index("path", "/", -1).alias("source_file"),
+        *[(F.array_position("header", name) - 1).cast("int").alias(f"{name}_index") for name in REQUIRED_HEADERS],
+    )
+    typed = {name.lower(): PARSERS[kind](F.get("fields", f"{name}_index")) for name, kind in EXPECTED_TYPES.items()}
+    return lookup_join(rows, layouts, ["source_file"], "fields").select(*named(**typed), "source_file")
 
 
 def _headers(listing: DataFrame) -> DataFrame:

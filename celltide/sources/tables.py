@@ -29,6 +29,10 @@ def _hourly(name: str, zone: str, columns: str) -> Table:
     return Table(name, zone, columns, key=CELL_HOUR, dated_by="ts")
 
 
+def _live(name: str, zone: str, columns: str) -> Table:
+    return replace(_hourly(name, zone, columns), revisable=True)
+
+
 def _per_feature_time(name: str, columns: str) -> Table:
     columns = f"{_CELL_AND_TIME}, {columns}, activity_date date"
     return Table(name, "warehouse", columns, key=FEATURE_KEY, dated_by="feature_timestamp")
@@ -38,6 +42,7 @@ def _per_feature_time(name: str, columns: str) -> Table:
 RAW_LINES = Table(
     "lines_accepted", "raw", INPUT_SCHEMAS["landing_lines"], dated_by="drop_date", date_column="drop_date"
 )
+WAITING_LINES = replace(RAW_LINES, name="lines_waiting")
 REJECTED_LINES = Table("lines_rejected", "rejected", INPUT_SCHEMAS["landing_lines"])
 QUARANTINED_LINES = Table(
     "quarantined_lines",
@@ -53,6 +58,7 @@ QUARANTINED_RAW = Table(
     f"{doubles(RAW_MEASURES)}, reject_reason string, copies bigint",
 )
 QUARANTINED_LIVE = replace(QUARANTINED_RAW, name="quarantined_live")
+QUARANTINED_CLOSING = replace(QUARANTINED_RAW, name="quarantined_closing")
 QUARANTINED_STAGED = Table("quarantined_staged", "rejected", f"{INPUT_SCHEMAS['staged_hourly']}, reject_reason string")
 
 # Processed and analytics zones.
@@ -119,24 +125,26 @@ BRIEFS = Table(
 
 # Tables that the streams keep current.
 LANDED_HOURLY = _hourly("landed_hourly", "analytics", f"{_HOURLY}, line_count bigint, file_count bigint")
-LIVE_HOURLY = _hourly("live_hourly", "analytics", f"{_HOURLY}, record_count bigint")
+LIVE_HOURLY = _live("live_hourly", "analytics", f"{_HOURLY}, record_count bigint")
 CLOSED_HOURS = _hourly("closed_hours", "analytics", f"{_HOURLY}, record_count bigint")
-LIVE_ALERTS = _hourly(
+OPEN_HOURS = Table("open_hours", "analytics", CLOSED_HOURS.columns, CELL_HOUR)
+LATE_HOURS = replace(CLOSED_HOURS, name="late_hours")
+LIVE_ALERTS = _live(
     "live_alerts",
     "analytics",
     "grid_id bigint, ts timestamp_ntz, total_activity double, internet_activity double, internet_share double, "
     "alert_type string, severity string, activity_date date",
 )
 LIVE_BASELINES = Table("live_baselines", "analytics", "grid_id bigint, hour_of_day int, baseline_value double")
-LIVE_SCORES = _hourly(
+LIVE_SCORES = _live(
     "live_scores", "analytics", f"grid_id bigint, ts timestamp_ntz, current_value double, {_SCORE}, activity_date date"
 )
-LIVE_HISTORY = _hourly(
+LIVE_HISTORY = _live(
     "live_history",
     "warehouse",
     "grid_id bigint, ts timestamp_ntz, total_activity double, internet_share double, activity_date date",
 )
-LIVE_RISK = _per_feature_time("live_risk", _RISK)
+LIVE_RISK = replace(_per_feature_time("live_risk", _RISK), revisable=True)
 
 # The warehouse: a star schema, and what is derived from its facts.
 GRID_DIMENSION = Table(
@@ -198,7 +206,7 @@ RUN_HISTORY = Table(
     "logs",
     "drop_date date, detected_files bigint, valid_files bigint, rejected_files bigint, loaded_files bigint, "
     "raw_rows bigint, nulls_handled bigint, quarantined_rows bigint, published_rows bigint, status string, "
-    "started_at timestamp_ntz, ended_at timestamp_ntz, duration_seconds double, error string",
+    "started_at timestamp_ntz, ended_at timestamp_ntz, duration_seconds double, error string, drop_dates array<date>",
 )
 REFUSED_FILES = Table("refused_files", "logs", "source_file string, fault string, faulty_rows bigint")
 PUBLICATION_CHECKS = Table(

@@ -3,17 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.levels import ActivityLimits
-from celltide.functions.times import seconds_between
 from celltide.operators.anomalies import hour_baselines, with_score_against_baseline
-from celltide.operators.cleaning import usable_rows
 from celltide.operators.hotspots import alerting_rows
-from celltide.operators.hourly import add_hours, dates_of, sum_by_hour, with_settled_totals, with_totals
+from celltide.operators.hourly import add_hours, dates_of, with_settled_totals, with_totals
 from celltide.operators.sifting import sift
 from celltide.plans.overlap import run_together
+from celltide.schemas import CELL_HOUR
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release
 from celltide.streaming.runner import publish_batches
@@ -29,7 +27,7 @@ def follow_activity(
     """Keep one current row per cell and hour from a stream of raw records, however late they come.
 
     The running sums live in the stored table and not in Spark's state, which would have to grow for ever or drop late
-    records. A micro-batch rewrites only the dates that it touches.
+    records. A micro-batch writes only the cell-hours that it changes.
 
     With `alert_limits`, alerts are raised and updated as the sums grow. With `history`, every hour is also scored
     against baselines that are taken from those facts at the first start and then stay fixed.
@@ -44,37 +42,21 @@ def follow_activity(
         sifted = sift(batch)
         hourly, _ = run_together(
             lake.spark,
-            lambda: release.replace_dates(tables.LIVE_HOURLY, _running_sums(release, sifted.sums())),
+            lambda: release.revise(tables.LIVE_HOURLY, _running_sums(release, sifted.sums())),
             lambda: release.append(tables.QUARANTINED_LIVE, sifted.refused()),
         )
         for table, derive in views.items():
-            release.replace_dates(table, derive(with_settled_totals(hourly)))
+            release.revise(table, derive(with_settled_totals(hourly)))
 
     return publish_batches(lake, "live_activity", records, apply, interval)
 
 
-def follow_closed_hours(
-    lake: Lake, records: DataFrame, lateness: str = "2 hours", interval: str | None = None
-) -> StreamingQuery:
-    """Append each cell-hour once, when the feed has moved `lateness` past its end, for consumers that cannot update.
-
-    Records that come later than that no longer count here; `follow_activity` has them.
-    """
-    # A watermark needs a time with a zone. Going through the epoch keeps the session's zone out of it.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instants = usable_rows(records).withColumn("ts", F.timestamp_seconds(seconds_between(epoch, "ts")))
-    sums = sum_by_hour(instants.withWatermark("ts", lateness))
-    closed = with_totals(sums.withColumn("ts", F.timestamp_add("SECOND", F.unix_seconds("ts"), epoch)))
-    return publish_batches(
-        lake, "closed_hours", closed, lambda release, batch: release.append(tables.CLOSED_HOURS, batch), interval
-    )
-
-
 def _running_sums(release: Release, increments: DataFrame) -> DataFrame:
-    """The new sums of all dates that the increments touch."""
+    """The new sums of the cell-hours that the increments touch."""
     if not release.paths(tables.LIVE_HOURLY):
         return with_totals(increments)
-    return add_hours(release.read(tables.LIVE_HOURLY, dates_of(increments)), increments, ["record_count"])
+    stored = release.read(tables.LIVE_HOURLY, dates_of(increments)).join(increments, CELL_HOUR, "left_semi")
+    return add_hours(stored, increments, ["record_count"])
 
 
 def _fixed_baselines(lake: Lake, history: DataFrame) -> DataFrame:

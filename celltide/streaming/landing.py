@@ -4,27 +4,43 @@ The audit log and the list of loaded files already make sure that each delivery
 repeated after a stop simply finds nothing left to do.
 """
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.times import utc_now
-from celltide.jobs.gate import gate_landing
-from celltide.jobs.intake import take_in
+from celltide.jobs.intake import enter, take_in
 from celltide.operators.hourly import add_hours, dates_of
+from celltide.plans.scratch import scratch_scope
 from celltide.schemas import ACTIVITY_FILE_PATTERN
-from celltide.sources import tables
-from celltide.sources.inputs import ANY_FILE_AGE
-from celltide.sources.lake import Lake, Release
+from celltide.sources import files, tables
+from celltide.sources.inputs import ANY_FILE_AGE, BATCH_BYTES
+from celltide.sources.lake import Lake, Release, Snapshot
 from celltide.sources.landing import Landing, LandingFolder, LandingTable
-from celltide.streaming.runner import start_stream
+from celltide.streaming.runner import publish_batches, start_stream
 
 _FILE_ENTRIES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def follow_landing_table(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Follow a stream of landed lines. Its micro-batches must hold whole deliveries, earlier drop dates first."""
-    return start_stream(lake, "landing_table", lines, lambda batch, _: _ingest(lake, LandingTable(batch)), interval)
+def catch_up_with_landing_table(lake: Lake, lines: DataFrame, load_bytes: int = BATCH_BYTES) -> None:
+    """Follow a stream of landed lines until it has caught up, and load them.
+
+    A micro-batch may end in the middle of a delivery, so batches are only collected by drop date. Once all are in,
+    whole drop dates are loaded in order, about `load_bytes` at a time. Every step saves its progress. Lines that come
+    for a delivery that an earlier call has judged go to the rejected zone and fail one call.
+    """
+
+    def collect(release: Release, batch: DataFrame) -> None:
+        release.append(tables.WAITING_LINES, batch)
+
+    publish_batches(lake, "landing_table", lines, collect, None).awaitTermination()
+    for days in _loads(lake.snapshot(), load_bytes):
+        with scratch_scope(lake.spark), lake.release() as release:
+            _ingest(release, LandingTable(release.read(tables.WAITING_LINES, days)))
+            release.drop_dates(tables.WAITING_LINES, days)
 
 
 def follow_landing_folder(
@@ -38,7 +54,8 @@ def follow_landing_folder(
 
     def ingest(announced: DataFrame, _: int) -> None:
         landed_by = announced.agg(F.unix_millis(F.max("modificationTime"))).first()[0]
-        _ingest(lake, LandingFolder(lake.spark, folder, utc_now().date(), landed_by))
+        with lake.release() as release:
+            _ingest(release, LandingFolder(lake.spark, folder, utc_now().date(), landed_by))
 
     announcements = lake.spark.readStream.load(
         folder,
@@ -52,11 +69,22 @@ def follow_landing_folder(
     return start_stream(lake, "landing_folder", announcements.select("modificationTime"), ingest, interval)
 
 
-def _ingest(lake: Lake, landing: Landing) -> None:
-    gate_landing(lake, landing)
-    with lake.release() as release:
-        if intake := take_in(release, landing, tables.STREAMED_FILES, tables.QUARANTINED_STREAMED_LINES):
-            _add_to_hours(release, intake.sums())
+def _loads(state: Snapshot, load_bytes: int) -> Iterator[list[date]]:
+    days, size = [], 0
+    for day in state.dates(tables.WAITING_LINES):
+        days.append(day)
+        size += sum(files.folder_bytes(state.spark, path) for path in state.paths(tables.WAITING_LINES, [day]))
+        if size >= load_bytes:
+            yield days
+            days, size = [], 0
+    if days:
+        yield days
+
+
+def _ingest(release: Release, landing: Landing) -> None:
+    intake = take_in(release.lake, landing, tables.STREAMED_FILES)
+    enter(release, intake, tables.STREAMED_FILES, tables.QUARANTINED_STREAMED_LINES)
+    _add_to_hours(release, intake.sums())
 
 
 def _add_to_hours(release: Release, sums: DataFrame) -> None:

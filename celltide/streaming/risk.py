@@ -11,8 +11,9 @@ from celltide.operators.models import RiskModel
 from celltide.operators.risk import risk_scores
 from celltide.operators.series import recent_rows
 from celltide.plans.scratch import materialize
+from celltide.schemas import FEATURE_KEY
 from celltide.sources import tables
-from celltide.sources.lake import Lake, Release, Snapshot
+from celltide.sources.lake import Lake, Release, Snapshot, clustered_by_date
 from celltide.streaming.runner import publish_batches
 
 # A score looks back over this many earlier rows: the rest of its own span, and the span before.
@@ -22,24 +23,25 @@ LOOK_BACK_ROWS = 2 * SHORT_SPAN - 1
 def follow_risk(lake: Lake, hourly: DataFrame, model: RiskModel, interval: str | None = None) -> StreamingQuery:
     """Score each arriving hourly row, and score the cell's later rows again if it came late.
 
-    A late idle row can push the last active hour out of a later row's span, which leaves that row without a score.
-    So a cell's stored scores from the late row on are replaced as a whole, and not merged by key.
+    Only scores that change are written. A late idle row can push the last active hour out of a later row's span, and
+    that row's score is then withdrawn.
     """
 
     def apply(release: Release, batch: DataFrame) -> None:
-        arrived = release.upsert(tables.LIVE_HISTORY, batch)
-        if not (arrival_dates := release.changed_dates(tables.LIVE_HISTORY)):
-            return
+        arrived = release.revise(tables.LIVE_HISTORY, batch)
         changes = materialize(arrived.groupBy("grid_id").agg(F.min("ts").alias("changed_from")))
-        is_affected = F.col("feature_timestamp") >= F.col("changed_from")
-        scores = risk_scores(six_hour_features(_context(release, changes, arrival_dates[0])), model)
-        fresh = scores.join(changes, "grid_id").where(is_affected)
-
-        dates = [day for day in release.dates(tables.LIVE_RISK) if day >= arrival_dates[0]]
-        stored = release.read(tables.LIVE_RISK, dates).join(changes, "grid_id", "left")
-        unaffected = stored.where(F.isnull("changed_from") | ~is_affected)
-        release.drop_dates(tables.LIVE_RISK, dates)
-        release.replace_dates(tables.LIVE_RISK, fresh.unionByName(unaffected.drop("activity_date")))
+        if (first_date := changes.agg(F.min(F.to_date("changed_from"))).first()[0]) is None:
+            return
+
+        def affected(scores: DataFrame) -> DataFrame:
+            return scores.join(changes, "grid_id").where("feature_timestamp >= changed_from").drop("changed_from")
+
+        fresh = affected(risk_scores(six_hour_features(_context(release, changes, first_date)), model))
+        dates = [day for day in release.dates(tables.LIVE_RISK) if day >= first_date]
+        stored = affected(release.read(tables.LIVE_RISK, dates).select(*FEATURE_KEY, F.col("risk_score").alias("was")))
+        differing = fresh.join(stored, FEATURE_KEY, "full").where(~F.equal_null("risk_score", "was"))
+        revisions = differing.withColumn("withdrawn", F.isnull("risk_score"))
+        release.revise(tables.LIVE_RISK, clustered_by_date(tables.LIVE_RISK, revisions))
 
     return publish_batches(lake, "live_risk", hourly, apply, interval)
 

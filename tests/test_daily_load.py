@@ -1,6 +1,7 @@
 """The daily job across runs, failures and restarts."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,8 +14,8 @@ from celltide.jobs.zones import read_raw_zone, rebuild_zones
 from celltide.queries.landing import DAILY_ACTIVITY_ETL_SQL, ETL_RUN_RECORDS_SQL
 from celltide.sources import tables
 from celltide.sources.inputs import read_input
-from celltide.sources.landing import LandingFolder, LandingTable
-from tests.builders import DROP_DATE, HEADER, file_name, frame, hour, land, line, plain_grid, values
+from celltide.sources.landing import LandingFolder, LandingTable, drop_dates_of
+from tests.builders import DROP_DATE, HEADER, delivery, file_name, frame, hour, land, line, plain_grid, values
 from tests.comparing import assert_matches_sql
 
 PUBLISHED = [tables.ENRICHED_HOURLY, tables.HOURLY, tables.FACTS, tables.TIME_DIMENSION, tables.LOADED_FILES]
@@ -40,7 +41,7 @@ def activity(rows):
 
 def test_one_run_per_day_gives_the_same_as_one_run_for_all(spark, lake, awkward_dir):
     lines, grid = (read_input(spark, awkward_dir, name) for name in ("landing_lines", "grid_reference"))
-    for day in LandingTable(lines).drop_dates():
+    for day in drop_dates_of(lines):
         run_daily_load(lake, LandingTable(lines.where(F.col("drop_date") == day)), grid)
     assert_matches_sql(lake.read(tables.ENRICHED_HOURLY).drop("hour_of_day"), DAILY_ACTIVITY_ETL_SQL, awkward_dir)
     history = lake.read(tables.RUN_HISTORY)
@@ -48,6 +49,34 @@ def test_one_run_per_day_gives_the_same_as_one_run_for_all(spark, lake, awkward_
     assert history.where("started_at >= ended_at OR duration_seconds <= 0 OR error IS NOT NULL").isEmpty()
 
 
+def test_a_failure_and_its_retry_on_a_growing_table_leave_true_records(spark, lake, monkeypatch):
+    def fail(*_):
+        raise OSError("the warehouse's disk is full")
+
+    def load(lines):
+        return run_daily_load(lake, LandingTable(frame(spark, "landing_lines", lines)))
+
+    first, second, third = (DROP_DATE + timedelta(days=day) for day in range(3))
+    lines = delivery(file_name("a"), [HEADER, line(1, 0)], first)
+    load(lines)
+    lines += delivery(file_name("b"), [HEADER, line(1, 1), line(2, 1)], second) + delivery(file_name("c"), ["x"], second)
+    lines += delivery(file_name("a"), [HEADER, line(1, 2)], third)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(daily_load, "upsert_facts", fail)
+        load(lines)
+    load(lines)
+    assert load(lines).isEmpty()
+
+    history = lake.read(tables.RUN_HISTORY).orderBy("started_at").collect()
+    assert [(row.drop_date, row.status, *(row[name] for name in RUN_COUNTS[:5])) for row in history] == [
+        (first, "SUCCESS", 1, 1, 0, 1, 1),
+        (second, "FAILED", 0, 0, 0, 0, 0),
+        (second, "SUCCESS", 2, 1, 1, 1, 2),
+        (third, "SUCCESS", 1, 1, 0, 0, 0),
+    ]
+    assert all(earlier.ended_at < later.started_at for earlier, later in pairwise(history))
+
+
 def test_a_missing_landing_folder_is_a_successful_run_without_work(run):
     assert values(run(0), *RUN_COUNTS, "status") == [(*[0] * len(RUN_COUNTS), "SUCCESS")]
 

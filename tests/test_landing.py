@@ -9,12 +9,27 @@ import pytest
 from celltide.errors import NoInputError
 from celltide.jobs.gate import gate_landing, screen_ranges
 from celltide.operators.deliveries import as_raw_activity
-from celltide.operators.grid import grid_dimension, mapped_cells
-from celltide.sources import tables
+from celltide.operators.grid import geometry_profile, grid_dimension, mapped_cells
+from celltide.queries.landing import landing_typed_scan
+from celltide.sources import landing, tables
 from celltide.sources.geojson import read_geojson
 from celltide.sources.landing import LandingFolder, LandingTable
 from celltide.sources.raw_files import read_activity_csv
-from tests.builders import DROP_DATE, HEADER, delivery, file_name, frame, hour, land, line, plain_grid, square, values
+from tests.builders import (
+    DROP_DATE,
+    HEADER,
+    delivery,
+    file_name,
+    frame,
+    grid_rows,
+    hour,
+    land,
+    line,
+    plain_grid,
+    square,
+    values,
+    write_table,
+)
 
 NEXT_DAY = DROP_DATE + timedelta(days=1)
 
@@ -79,6 +94,19 @@ def test_dated_subfolders_give_the_drop_date(lake, folder):
     assert values(verdicts, "drop_date", "newly_routed") == [(DROP_DATE, True), (NEXT_DAY, False)]
 
 
+def test_many_files_are_gated_in_groups(lake, folder, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_GROUP", 4)
+    for tag in range(7):
+        land(folder, file_name(tag), [HEADER, line(tag, 0)])
+    assert values(gate(lake, folder), "file_name", "newly_routed") == [(file_name(tag), True) for tag in range(7)]
+    assert len(lake.snapshot().paths(tables.INGESTION_LOG)) == 2
+
+
+def test_a_header_after_many_empty_lines_is_found(spark):
+    lines = delivery(file_name("a"), [""] * 20 + [HEADER, line(1, 0)]) + delivery(file_name("b"), [HEADER, line(2, 0)])
+    assert values(as_raw_activity(frame(spark, "landing_lines", lines)), "cellid") == [(1,), (2,)]
+
+
 def test_lines_from_a_table_are_routed_unchanged_and_once(spark, lake):
     good, bad = delivery(file_name("a"), ["", HEADER, line(1, 0)]), delivery(file_name("b"), [HEADER, "x"])
     lines = frame(spark, "landing_lines", good + bad + delivery("notes.txt", ["hello"]))
@@ -102,7 +130,7 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, lake, folder,
     setting("spark.sql.files.maxPartitionBytes", "1500")
     texts = ["", HEADER, *[line(cell, 0) for cell in range(400)]]
     land(folder, file_name("large"), texts)
-    lines = LandingFolder(spark, str(folder), DROP_DATE).arrivals(lake.snapshot()).lines
+    lines = next(LandingFolder(spark, str(folder), DROP_DATE).arrivals(lake.snapshot())).lines
     assert values(lines, "line_no", "line_text") == list(enumerate(texts, 1))
     for raw in (as_raw_activity(lines), read_activity_csv(spark, str(folder))):
         assert values(raw, "cellid", "datetime", "source_file") == [
@@ -133,6 +161,31 @@ def test_no_matching_file_is_an_error_that_names_folder_and_pattern(spark, folde
     assert "sms-call-internet-mi-*.csv" in str(failure.value)
 
 
+def test_the_typed_scan_of_only_foreign_files_names_folder_and_pattern(spark, tmp_path):
+    write_table(tmp_path / "landing_lines.parquet", "landing_lines", delivery("other.csv", [HEADER, line(1, 0)]))
+    with pytest.raises(NoInputError) as failure:
+        landing_typed_scan(spark, str(tmp_path))
+    assert str(failure.value) == f"No file in {tmp_path}/landing_lines.parquet matches sms-call-internet-mi-*.csv"
+
+
+def test_a_polygon_with_anything_after_it_is_unreadable(spark):
+    polygon = square(9, 45)
+    junk = [f"{polygon},{polygon}", f"{polygon}]", f"{polygon},null]", f'{polygon},{{"coordinates":["x"]}}]']
+    features = frame(spark, "grid_reference", grid_rows(enumerate(junk)))
+    assert values(grid_dimension(features), "centroid_lon", "centroid_lat") == [(None, None)] * 4
+    assert values(geometry_profile(features), "geometry_type", "feature_count") == [("UNREADABLE", 4)]
+
+
+def test_line_delimited_geojson_keeps_its_order_across_splits(spark, folder, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1500")
+    cells = [37 * place % 100 for place in range(100)]
+    features = [{"properties": {"cellId": cell}, "geometry": json.loads(square(9, 45))} for cell in cells]
+    land(folder, "grid.geojsonl", map(json.dumps, features))
+    found = values(read_geojson(spark, f"{folder}/grid.geojsonl"), "feature_id", "cell_id", "geometry_json")
+    assert [cell for _, cell, _ in found] == cells
+    assert json.loads(found[-1][2]) == features[-1]["geometry"]
+
+
 def test_geojson_cells_are_named_by_their_property_and_not_by_the_feature_id(spark, folder):
     def collection(*cells):
         features = [

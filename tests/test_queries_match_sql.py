@@ -8,7 +8,7 @@ from celltide.errors import NoInputError
 from celltide.queries.catalogue import QUERIES, defining_sql
 from tests.comparing import assert_matches_sql
 
-NEED_INPUT = ["raw_zone_rebuild", "anomaly_scoring_full"]
+NEED_INPUT = ["raw_zone_rebuild", "anomaly_scoring_full", "landing_typed_scan"]
 CASES = [
     (tables, name)
     for tables in ("awkward", "sample", "empty")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from celltide.errors import ConfigError
+from celltide.errors import ConfigError, DataQualityError
 from celltide.functions.levels import DEFAULT_LIMITS
 from celltide.operators.models import RiskModel
 from celltide.queries import live
@@ -14,11 +14,12 @@ from celltide.queries.landing import STREAM_LANDING_INGEST_SQL
 from celltide.sources import tables
 from celltide.sources.inputs import read_input, stream_table
 from celltide.sources.lake import Lake
-from celltide.streaming.activity import follow_activity, follow_closed_hours
-from celltide.streaming.landing import follow_landing_folder, follow_landing_table
+from celltide.streaming.activity import follow_activity
+from celltide.streaming.closing import feed_position, follow_closed_hours
+from celltide.streaming.landing import catch_up_with_landing_table, follow_landing_folder
 from celltide.streaming.risk import follow_risk
 from tests.awkward import awkward_tables
-from tests.builders import HEADER, MODELS, file_name, hour, land, line, raw_row, series, values, write_table
+from tests.builders import HEADER, MODELS, delivery, file_name, hour, land, line, raw_row, series, values, write_table
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -41,6 +42,15 @@ def assert_holds(lake, table, sql, data_dir):
     assert_same_rows(lake.read(table).select([name for name, _ in columns]).collect(), rows)
 
 
+def rows_written_by(stream, lake, table):
+    """The cells and times in the files that a stream adds to a table."""
+    before = set(lake.snapshot().paths(table))
+    stream().awaitTermination()
+    after = set(lake.snapshot().paths(table))
+    assert before < after
+    return values(lake.spark.read.parquet(*after - before), *table.key)
+
+
 def crash_after_publishing(start, monkeypatch):
     """Stop a stream at the worst moment: its batch is published, but its checkpoint doesn't know."""
     publish = Lake._publish
@@ -93,6 +103,47 @@ def test_closed_hours_are_appended_once(spark, lake, tmp_path, monkeypatch):
     start(50, 56).awaitTermination()
     closed = values(lake.read(tables.CLOSED_HOURS), "ts", "total_activity")
     assert closed == [(hour(50), 3), (hour(52), 1), (hour(53), 2)]
+    assert values(lake.read(tables.LATE_HOURS), "ts", "record_count") == [(hour(50), 1)]
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_closed_open_late_and_refused_records_add_up(spark, lake, tmp_path, pieces):
+    rows, feed = awkward_tables()["raw_activity"], Feed(spark, tmp_path, "raw_activity")
+    follow_closed_hours(lake, [feed.send(rows[piece::pieces]) for piece in range(pieces)][-1]).awaitTermination()
+    counted = [values(lake.read(table), "record_count") for table in (tables.CLOSED_HOURS, tables.OPEN_HOURS)]
+    late, refused = values(lake.read(tables.LATE_HOURS), "record_count"), lake.read(tables.QUARANTINED_CLOSING)
+    assert sum(count for part in (*counted, late, values(refused, "copies")) for (count,) in part) == len(rows)
+    assert bool(late) == (pieces > 1)
+
+
+def test_a_record_from_the_future_closes_nothing(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path, "raw_activity")
+    for offsets in ([0, 1], [9000], [1, 2, 4]):
+        records = feed.send([raw_row(1, offset, smsin=1.0) for offset in offsets])
+        follow_closed_hours(lake, records).awaitTermination()
+    assert values(lake.read(tables.CLOSED_HOURS), "ts", "record_count") == [(hour(0), 1), (hour(1), 2)]
+    assert values(lake.read(tables.OPEN_HOURS), "ts") == [(hour(2),), (hour(4),), (hour(9000),)]
+
+
+def test_a_feed_is_followed_across_an_outage_but_not_to_stray_times():
+    assert feed_position({-9000: 1, 0: 50, 1: 50, 100: 80, 101: 80, 9000: 3}, lateness_hours=2) == 101
+
+
+def test_one_late_record_writes_only_its_own_cell_and_hour(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path, "raw_activity")
+    rows = [raw_row(cell, offset, smsin=1.0) for cell in range(5) for offset in range(30)]
+    follow_activity(lake, feed.send(rows)).awaitTermination()
+    late = feed.send([raw_row(3, 2, smsin=4.0)])
+    assert rows_written_by(lambda: follow_activity(lake, late), lake, tables.LIVE_HOURLY) == [(3, hour(2))]
+    assert values(lake.read(tables.LIVE_HOURLY), "total_activity") == [(1,)] * 149 + [(5,)]
+
+
+def test_one_late_row_writes_only_the_scores_that_it_changes(spark, lake, tmp_path):
+    feed, model = Feed(spark, tmp_path, "warehouse_activity"), RiskModel(**MODELS[1])
+    rows = series(1, range(1, 81)) + series(2, range(1, 81))
+    follow_risk(lake, feed.send(rows[:30] + rows[31:]), model).awaitTermination()
+    written = rows_written_by(lambda: follow_risk(lake, feed.send([rows[30]]), model), lake, tables.LIVE_RISK)
+    assert written == [(1, hour(offset)) for offset in range(30, 42)]
 
 
 def test_risk_scores_are_corrected_by_late_rows(spark, lake, tmp_path, awkward_dir):
@@ -114,15 +165,26 @@ def test_a_late_idle_row_can_withdraw_a_score(spark, lake, tmp_path):
     assert values(lake.read(tables.LIVE_RISK), "feature_timestamp") == [(hour(23),)]
 
 
-def test_deliveries_streamed_day_by_day_count_once(spark, lake, tmp_path, awkward_dir, monkeypatch):
-    lines = awkward_tables()["landing_lines"]
-    first_day = min(row["drop_date"] for row in lines)
-    feed = Feed(spark, tmp_path, "landing_lines")
-    early = feed.send([row for row in lines if row["drop_date"] == first_day])
-    crash_after_publishing(lambda: follow_landing_table(lake, early), monkeypatch)
-    follow_landing_table(lake, feed.send([row for row in lines if row["drop_date"] > first_day])).awaitTermination()
+def test_deliveries_count_once_wherever_batches_cut_them(spark, lake, tmp_path, awkward_dir, monkeypatch):
+    lines, feed = awkward_tables()["landing_lines"], Feed(spark, tmp_path, "landing_lines")
+    random.Random(7).shuffle(lines)
+    crash_after_publishing(lambda: catch_up_with_landing_table(lake, feed.send(lines[0::3])), monkeypatch)
+    feed.send(lines[1::3])
+    catch_up_with_landing_table(lake, feed.send(lines[2::3]), load_bytes=1)
     assert_holds(lake, tables.LANDED_HOURLY, STREAM_LANDING_INGEST_SQL, awkward_dir)
     assert lake.read(tables.INGESTION_LOG).count() == 15
+    assert lake.read(tables.WAITING_LINES).isEmpty()
+
+
+def test_lines_for_a_judged_delivery_are_kept_and_fail_one_call(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path, "landing_lines")
+    lines = delivery(file_name("a"), [HEADER, line(1, 0, "2"), line(1, 0, "3")])
+    catch_up_with_landing_table(lake, feed.send(lines[:2]))
+    with pytest.raises(DataQualityError, match=file_name("a")):
+        catch_up_with_landing_table(lake, feed.send(lines[2:] + delivery(file_name("b"), [HEADER, line(1, 0, "10")])))
+    catch_up_with_landing_table(lake, feed.send([]))
+    assert values(lake.read(tables.REJECTED_LINES), "line_text") == [(line(1, 0, "3"),)]
+    assert values(lake.read(tables.LANDED_HOURLY), "total_activity") == [(12,)]
 
 
 def test_a_watched_folder_adds_later_files_to_stored_hours(lake, tmp_path):
