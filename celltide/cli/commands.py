@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.cli.context import Context
+from celltide.errors import UnknownCellError
 from celltide.functions.levels import ANOMALY_THRESHOLD, DEFAULT_LIMITS, SEVERITIES
-from celltide.functions.times import utc_now
-from celltide.jobs import anomalies, features, gate, reports, risk, upkeep, warehouse, zones
+from celltide.functions.times import moment, utc_now
+from celltide.jobs import anomalies, features, gate, reports, risk, serving, upkeep, warehouse, zones
 from celltide.jobs.daily_load import run_daily_load
 from celltide.jobs.reporting import Report
 from celltide.operators import hotspots
 from celltide.operators.anomalies import sharpest_rises
+from celltide.operators.briefs import brief_cells
+from celltide.operators.evidence import cell_states, explain_cells, review_signals
 from celltide.operators.health import ingestion_health
-from celltide.operators.models import BATCH_MODEL, SERVING_MODEL, RiskModel
+from celltide.operators.hourly import between
+from celltide.operators.models import BATCH_MODEL, SERVING_MODEL
 from celltide.operators.neighbourhood import hotspots_within
 from celltide.operators.series import cell_activity
 from celltide.operators.summaries import network_summary, top_located_cells
+from celltide.plans.scratch import materialize
 from celltide.queries.catalogue import QUERIES
 from celltide.sources import tables
 from celltide.sources.inputs import stream_table
@@ -189,6 +194,12 @@ def train_serving(context: Context) -> Outcome:
     return risk.train_serving_model(context.lake, context.facts, context.options.version)
 
 
+@command("roll-out")
+def roll_out(context: Context) -> Outcome:
+    """Train a new serving version and forecast each cell's coming hour with it."""
+    return risk.roll_out_model(context.lake, context.facts)
+
+
 @command("import-models", input=_parquet("catalogue rows"))
 def import_models(context: Context) -> Outcome:
     """Add models that were trained elsewhere to the catalogue."""
@@ -216,16 +227,24 @@ def publish_reports(context: Context) -> Outcome:
     return reports.publish_dashboard(context.lake, context.facts)
 
 
-@command("publish-evidence")
+@command("publish-evidence", version=_version(SERVING_MODEL))
 def publish_evidence(context: Context) -> Outcome:
     """Refresh every cell's explanation, signal review and brief."""
     lake, facts = context.lake, context.facts
-    reports.publish_explanations(lake, facts, context.catalogue, context.dimension)
-    reports.publish_signal_reviews(lake, facts, context.catalogue)
-    briefs = reports.publish_briefs(lake, facts, context.dimension, lake.read(tables.INGESTION_LOG))
+    states = materialize(cell_states(facts, context.model))
+    reports.publish_explanations(lake, states, context.dimension)
+    reports.publish_signal_reviews(lake, states)
+    briefs = reports.publish_briefs(lake, states, facts, context.dimension, lake.read(tables.INGESTION_LOG))
     return briefs.groupBy("severity").count()
 
 
+@command("publish-incidents")
+def publish_incidents(context: Context) -> Outcome:
+    """Refresh the history of surges, drops and silences."""
+    incidents = anomalies.publish_incidents(context.lake, context.facts)
+    return incidents.groupBy("alert_type", "status").agg(F.count_distinct("alert_id").alias("incidents"))
+
+
 @command("export-alerts")
 def export_alerts(context: Context) -> Outcome:
     """Write the rule alerts as CSV."""
@@ -275,8 +294,7 @@ def watch_closed_hours(context: Context) -> Outcome:
 def watch_risk(context: Context) -> Outcome:
     """Score hourly rows as they arrive."""
     hourly = stream_table(context.spark, context.options.input, "warehouse_activity")
-    model = RiskModel.load(context.catalogue, context.options.version)
-    return follow_risk(context.lake, hourly, model, context.options.interval)
+    return follow_risk(context.lake, hourly, context.model, context.options.interval)
 
 
 @command("status")
@@ -298,6 +316,38 @@ def activity(context: Context) -> Outcome:
     return cell_activity(context.facts, options.cell, options.date, options.hour, options.as_of, options.between)
 
 
+@command("features", cell=_CELL)
+def cell_features(context: Context) -> Outcome:
+    """Show one cell's stored features."""
+    return serving.stored_features(context.lake.snapshot(), context.options.cell)
+
+
+@command("evidence", cell=_CELL, version=_version(SERVING_MODEL))
+def cell_evidence(context: Context) -> Outcome:
+    """Show one cell's features, risk, anomaly score and rule alerts from the stored tables."""
+    return serving.stored_evidence(context.lake.snapshot(), context.model, context.options.cell)
+
+
+@command("explain", cell=_CELL, as_of=_TIME, version=_version(SERVING_MODEL))
+def explain(context: Context) -> Outcome:
+    """Explain one cell's state now or at a past time, and review whether its signals agree."""
+    cell = context.options.cell
+    states = materialize(cell_states(context.facts, context.model, cell, context.options.as_of))
+    if states.isEmpty():
+        raise UnknownCellError(f"Cell {cell} was not found in the facts up to that time")
+    explained = explain_cells(states, context.dimension.where(F.col("grid_id") == cell))
+    return explained.join(review_signals(states).drop("risk_score"), "grid_id")
+
+
+@command("brief", cell=_CELL, as_of=_TIME)
+def brief(context: Context) -> Outcome:
+    """Show one cell's investigation brief, with its evidence, doubts and next checks."""
+    cell, as_of = context.options.cell, context.options.as_of
+    states, place = cell_states(context.facts, None, cell, as_of), context.dimension.where(F.col("grid_id") == cell)
+    facts = between(context.facts, end=moment(as_of)) if as_of else context.facts
+    return brief_cells(states, facts, place, context.lake.read(tables.INGESTION_LOG))
+
+
 @command("hotspots", limit=_limit(10), as_of=_TIME, severity=_SEVERITY)
 def list_hotspots(context: Context) -> Outcome:
     """Show one hour's busiest cells."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltide.errors import ConfigError
 from celltide.jobs.warehouse import load_grid
 from celltide.jobs.zones import read_raw_zone
+from celltide.operators.models import RiskModel
 from celltide.session import build_session
 from celltide.sources import tables
 from celltide.sources.geojson import read_geojson
@@ -103,3 +104,7 @@ class Context:
     @cached_property
     def catalogue(self) -> DataFrame:
         return self.lake.read(tables.MODEL_CATALOGUE)
+
+    @cached_property
+    def model(self) -> RiskModel:
+        return RiskModel.load(self.catalogue, self.options.version)

@@ -21,5 +21,9 @@ class UnknownModelError(CelltideError):
     """The model catalogue has no usable model of the requested version."""
 
 
+class UnknownCellError(CelltideError):
+    """Nothing is stored about the cell that was asked for."""
+
+
 class ConflictError(CelltideError):
     """Another run published one of the same tables first; running again resolves it."""

@@ -16,7 +16,8 @@ def number_text(value: ColumnOrName, places: int = 4) -> Column:
     number, scale = as_column(value), 10**places
     units = (F.abs(number) * scale + 0.501).try_cast("bigint")
     whole, fraction = F.call_function("div", units, F.lit(scale)), F.lpad((units % scale).cast("string"), places, "0")
-    return F.coalesce(sentence(F.when(number < 0, "-").otherwise(""), whole, ".", fraction), number.cast("string"))
+    sign = F.when((number < 0) & (units > 0), "-").otherwise("")
+    return F.coalesce(sentence(sign, whole, ".", fraction), number.cast("string"))
 
 
 def sentence(*parts: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Keeping the warehouse's anomaly scores, and exporting rule alerts."""
+"""Keeping the warehouse's anomaly scores and incidents, and exporting rule alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,15 @@ from celltide.functions.basics import any_of, named
 from celltide.functions.levels import ANOMALY_THRESHOLD
 from celltide.jobs.reporting import Report, figures_of, report, require
 from celltide.jobs.warehouse import load_raw
-from celltide.operators.anomalies import anomaly_scores
+from celltide.operators.anomalies import anomaly_scores, incident_history
 from celltide.operators.health import score_coverage
+from celltide.operators.hourly import date_digests, dates_of, on_dates
 from celltide.operators.rule_alerts import DEFAULT_RULES, AlertRules, activity_floors, alerts_of, judge_hours
+from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize
-from celltide.schemas import FEATURE_KEY
+from celltide.schemas import CELL_HOUR, FEATURE_KEY
 from celltide.sources import tables
-from celltide.sources.lake import Lake, Release
+from celltide.sources.lake import Lake, Release, Snapshot, clustered_by_date
 
 _RUNS = "anomaly_scoring_runs"
 
@@ -24,7 +26,8 @@ def score_all(lake: Lake, facts: DataFrame, threshold: float = ANOMALY_THRESHOLD
     if facts.isEmpty():
         raise NoInputError("The warehouse holds no facts to score; load it first")
     with lake.release() as release:
-        stored = release.replace(tables.ANOMALY_SCORES, _scores_of_next_run(release, facts, threshold))
+        scores = anomaly_scores(facts, threshold).withColumn("run_no", F.lit(_next_run(release)))
+        stored = release.replace(tables.ANOMALY_SCORES, scores)
         coverage = figures_of(score_coverage(facts, stored))
         faulty = coverage.pop("faulty_keys")
         require(not faulty, f"{faulty} cell-hour(s) don't have exactly one fact and one score with a reason")
@@ -34,13 +37,16 @@ def score_all(lake: Lake, facts: DataFrame, threshold: float = ANOMALY_THRESHOLD
 def score_new(lake: Lake, facts: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Report:
     """Score the facts that have no stored score, against all facts. Stored scores never change.
 
-    The new scores share no key with the stored ones, so merging them in rewrites nothing.
+    Only dates whose keys differ from the stored ones are searched, and medians are taken only for the cells and hours
+    of day that have something new. The new scores share no key with the stored ones, so nothing is rewritten.
     """
     with lake.release() as release:
-        scores = _scores_of_next_run(release, facts, threshold)
-        unscored = scores.join(release.read(tables.ANOMALY_SCORES), FEATURE_KEY, "left_anti")
-        added = release.append(tables.ANOMALY_SCORES, unscored)
-    return report("score_new", run_no=release.marks[_RUNS], scored_rows=added.count())
+        run_no, scores = _next_run(release), _missing_scores(release, facts, threshold)
+        scored_rows = 0
+        if scores is not None:
+            scores = clustered_by_date(tables.ANOMALY_SCORES, scores.withColumn("run_no", F.lit(run_no)))
+            scored_rows = release.append(tables.ANOMALY_SCORES, scores).count()
+    return report("score_new", run_no=run_no, scored_rows=scored_rows)
 
 
 def load_and_score(lake: Lake, raw: DataFrame) -> Report:
@@ -61,6 +67,26 @@ def export_rule_alerts(lake: Lake, facts: DataFrame, rules: AlertRules = DEFAULT
     return report("export_rule_alerts", alerts=counts["alerts"], activity_floors=floor_by_date)
 
 
-def _scores_of_next_run(release: Release, facts: DataFrame, threshold: float) -> DataFrame:
+def publish_incidents(lake: Lake, facts: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Replace the table of alerting hours and the incidents that they belong to."""
+    return lake.replace(tables.ALERT_INCIDENTS, incident_history(facts, threshold))
+
+
+def _next_run(release: Release) -> int:
     release.marks[_RUNS] = release.marks.get(_RUNS, 0) + 1
-    return anomaly_scores(facts, threshold).withColumn("run_no", F.lit(release.marks[_RUNS]))
+    return release.marks[_RUNS]
+
+
+def _missing_scores(state: Snapshot, facts: DataFrame, threshold: float) -> DataFrame | None:
+    table = tables.ANOMALY_SCORES
+    if not state.paths(table):
+        return anomaly_scores(facts, threshold)
+    differing = date_digests(facts).subtract(date_digests(state.read(table), "feature_timestamp"))
+    if not (dates := dates_of(differing, "activity_date")):
+        return None
+    keys = on_dates(facts, dates).select("grid_id", F.col("ts").alias("feature_timestamp"))
+    unscored = materialize(keys.join(state.read(table, dates), FEATURE_KEY, "left_anti"))
+    wanted = materialize(unscored.select("grid_id", F.hour("feature_timestamp").alias("hour_of_day")).distinct())
+    history = facts.select(*CELL_HOUR, "total_activity", F.hour("ts").alias("hour_of_day"))
+    needed = lookup_join(history, wanted, wanted.columns, "ts", "left_semi")
+    return on_dates(anomaly_scores(needed, threshold), dates, "feature_timestamp").join(unscored, FEATURE_KEY)

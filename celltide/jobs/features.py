@@ -1,19 +1,18 @@
 """Keeping the warehouse's feature tables."""
 
-from collections.abc import Callable
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from celltide.functions.times import moment
 from celltide.jobs.reporting import Report, report, require
-from celltide.operators.features import (
-    current_profiles,
-    day_features,
-    six_hour_features,
-    training_table,
-    unusable_values,
-)
-from celltide.operators.health import look_ahead_audit
+from celltide.operators.features import DAY_SPAN, current_profiles, day_features, training_table, unusable_values
+from celltide.operators.hourly import between, date_digests
+from celltide.operators.look_ahead import day_features_from_the_past, look_ahead_audit, six_hour_features_from_the_past
+from celltide.operators.series import recent_rows
 from celltide.plans.overlap import run_together
+from celltide.plans.scratch import materialize
 from celltide.schemas import DAY_FEATURES, SIX_HOUR_FEATURES
 from celltide.sources import tables
 from celltide.sources.lake import Lake, clustered_by_date
@@ -29,30 +28,43 @@ def refresh_feature_store(lake: Lake, facts: DataFrame) -> Report:
 
 
 def update_day_features(lake: Lake, facts: DataFrame) -> Report:
-    """Merge the 24-row features of every fact into their table."""
+    """Merge the 24-row features of the facts into their table, from the first date whose facts have changed on.
+
+    Of earlier dates, only the rows that a cell's features look back over are shuffled, and their files are left alone.
+    """
     table = tables.DAY_FEATURE_HISTORY
     with lake.release() as release:
-        stored = release.upsert(table, clustered_by_date(table, day_features(facts)))
-        findings = _audit(stored, facts, day_features, DAY_FEATURES)
-    return report("update_day_features", **findings)
+        known = release.read(tables.DAY_FEATURE_INPUTS)
+        changed = materialize(date_digests(facts, values=["total_activity", "internet_activity"]).subtract(known))
+        if (first_date := changed.agg(F.min("activity_date")).first()[0]) is None:
+            return report("update_day_features", updated_from=None)
+        start = moment(datetime.combine(first_date, time()))
+        context = between(facts, start)
+        if release.paths(table):
+            context = context.unionByName(recent_rows(facts.where(F.col("ts") < start), 2 * DAY_SPAN - 1).drop("age"))
+        fresh = between(day_features(context), start, time="feature_timestamp")
+        stored = release.upsert(table, clustered_by_date(table, fresh))
+        findings = _audit(stored, day_features_from_the_past(context), DAY_FEATURES)
+        release.replace(tables.DAY_FEATURE_INPUTS, known.join(changed, "activity_date", "left_anti").union(changed))
+    return report("update_day_features", updated_from=first_date, **findings)
 
 
 def rebuild_training_features(lake: Lake, facts: DataFrame) -> Report:
     """Replace the risk model's table of six-row features."""
     with lake.release() as release:
         stored = release.replace(tables.TRAINING_FEATURES, training_table(facts))
-        findings = _audit(stored, facts, six_hour_features, SIX_HOUR_FEATURES)
+        findings = _audit(stored, six_hour_features_from_the_past(facts), SIX_HOUR_FEATURES)
     return report("rebuild_training_features", **findings)
 
 
-def _audit(stored: DataFrame, facts: DataFrame, build: Callable[[DataFrame], DataFrame], names: list[str]) -> Report:
+def _audit(stored: DataFrame, from_the_past: DataFrame, names: list[str]) -> Report:
     """Fail if the features look ahead; count their null and infinite values."""
     audit, unusable = run_together(
         stored.sparkSession,
-        lambda: look_ahead_audit(stored, facts, build, names).first(),
+        lambda: look_ahead_audit(stored, from_the_past).first(),
         unusable_values(stored, names).collect,
     )
-    require(not audit.leaking_rows, f"{audit.leaking_rows} feature row(s) at {audit.cutoff} depend on later facts")
+    require(not audit.leaking_rows, f"{audit.leaking_rows} feature row(s) depend on later facts")
     return {
         "rows_checked_for_look_ahead": audit.checked_rows,
         "null_values": {row.feature_name: row.null_count for row in unusable},

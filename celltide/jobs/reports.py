@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from celltide.jobs.reporting import Report, report, require
+from celltide.operators.briefs import brief_cells
 from celltide.operators.cleaning import faulty_files
-from celltide.operators.evidence import brief_cells, explain_cells, review_signals
+from celltide.operators.evidence import explain_cells, review_signals
 from celltide.operators.health import compare_copies
-from celltide.operators.models import SERVING_MODEL, RiskModel
 from celltide.operators.staging import repeated_keys
 from celltide.operators.summaries import (
     daily_hotspots,
@@ -53,19 +53,21 @@ def publish_dashboard(lake: Lake, facts: DataFrame) -> DataFrame:
     return lake.replace(tables.DASHBOARD_CSV, headline_figures(facts))
 
 
-def publish_explanations(lake: Lake, facts: DataFrame, catalogue: DataFrame, dimension: DataFrame) -> DataFrame:
+def publish_explanations(lake: Lake, states: DataFrame, dimension: DataFrame) -> DataFrame:
     """Replace the explanation of every cell, with its features and coordinates."""
-    return lake.replace(tables.EXPLANATIONS, explain_cells(facts, RiskModel.load(catalogue, SERVING_MODEL), dimension))
+    return lake.replace(tables.EXPLANATIONS, explain_cells(states, dimension))
 
 
-def publish_signal_reviews(lake: Lake, facts: DataFrame, catalogue: DataFrame) -> DataFrame:
+def publish_signal_reviews(lake: Lake, states: DataFrame) -> DataFrame:
     """Replace the review of every cell's signals, with their conflicts."""
-    return lake.replace(tables.SIGNAL_REVIEWS, review_signals(facts, RiskModel.load(catalogue, SERVING_MODEL)))
+    return lake.replace(tables.SIGNAL_REVIEWS, review_signals(states))
 
 
-def publish_briefs(lake: Lake, facts: DataFrame, dimension: DataFrame, ingestion_log: DataFrame) -> DataFrame:
-    """Replace the brief on every cell, with its evidence."""
-    return lake.replace(tables.BRIEFS, brief_cells(facts, dimension, ingestion_log))
+def publish_briefs(
+    lake: Lake, states: DataFrame, facts: DataFrame, dimension: DataFrame, ingestion_log: DataFrame
+) -> DataFrame:
+    """Replace the brief on every cell, with its evidence and its next checks."""
+    return lake.replace(tables.BRIEFS, brief_cells(states, facts, dimension, ingestion_log))
 
 
 def audit_staged_keys(lake: Lake, staged: DataFrame) -> Report:

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from celltide.jobs.reporting import Report, count_unique, figures_of, report, require
 from celltide.operators.features import day_features, training_table
-from celltide.operators.models import BATCH_MODEL, SERVING_MODEL, RiskModel
-from celltide.operators.risk import answer_risk_requests, risk_scores
+from celltide.operators.models import BATCH_MODEL, DAY_SET, SERVING_MODEL, SIX_HOUR_SET, RiskModel, next_version
+from celltide.operators.risk import answer_risk_requests, next_hour_forecasts, risk_scores
 from celltide.operators.training import (
     SERVING_THRESHOLD,
-    as_risk_model,
+    TRAINING_DATES,
     classification_metrics,
     complete_examples,
     fit_logistic,
-    largest_disagreement,
     split_and_label,
     split_balance,
 )
@@ -22,12 +21,14 @@ from celltide.schemas import DAY_FEATURES, SIX_HOUR_FEATURES
 from celltide.sources import tables
 from celltide.sources.lake import Lake, Release, Table
 
-_SAME_PROBABILITY = 1e-9
+_FEATURE_SETS = {DAY_SET: (day_features, DAY_FEATURES), SIX_HOUR_SET: (training_table, SIX_HOUR_FEATURES)}
 
 
-def label_examples(examples: DataFrame, threshold: float | None = None) -> tuple[DataFrame, Report]:
+def label_examples(
+    examples: DataFrame, threshold: float | None = None, training_dates: int | None = TRAINING_DATES
+) -> tuple[DataFrame, Report]:
     """Split and label the examples. Returns them with each split's period and class balance."""
-    labelled = split_and_label(examples, threshold)
+    labelled = split_and_label(examples, threshold, training_dates)
     splits = {row.split_name: row.asDict() for row in split_balance(labelled).collect()}
     if "train" in splits:
         require(splits["train"]["last_ts"] < splits["test"]["first_ts"], "Training must end before testing starts")
@@ -36,48 +37,61 @@ def label_examples(examples: DataFrame, threshold: float | None = None) -> tuple
 
 def train_batch_model(lake: Lake, facts: DataFrame, version: str = BATCH_MODEL) -> Report:
     """Train on the six-row features, counting the training period's top 5% of hours as high."""
-    return train_model(lake, training_table(facts), SIX_HOUR_FEATURES, version)
+    with lake.release() as release:
+        return train_model(release, facts, SIX_HOUR_SET, version)
 
 
 def train_serving_model(lake: Lake, facts: DataFrame, version: str = SERVING_MODEL) -> Report:
-    """Train on the 24-row features, with the fixed threshold for high activity.
+    """Train on the 24-row features, with the fixed threshold for high activity. Requests then feed it those too."""
+    with lake.release() as release:
+        return train_model(release, facts, DAY_SET, version, SERVING_THRESHOLD)
+
 
-    Requests feed such a model the cell's profile, whose growth, variability and share are defined differently.
+def roll_out_model(lake: Lake, facts: DataFrame) -> Report:
+    """Train a new serving version on all dates but the last, and forecast each cell's coming hour with it.
+
+    The model and its forecasts are published together, and earlier versions stay as they are.
     """
-    return train_model(lake, day_features(facts), DAY_FEATURES, version, SERVING_THRESHOLD)
+    with lake.release() as release:
+        version = next_version(release.read(tables.MODEL_CATALOGUE))
+        figures = train_model(release, facts, DAY_SET, version, SERVING_THRESHOLD, training_dates=None)
+        if figures["trained"]:
+            model = RiskModel.load(release.read(tables.MODEL_CATALOGUE), version)
+            release.replace(tables.RISK_FORECASTS, next_hour_forecasts(facts, model))
+    return figures
 
 
 def train_model(
-    lake: Lake, features: DataFrame, names: list[str], version: str, threshold: float | None = None
+    release: Release,
+    facts: DataFrame,
+    feature_set: str,
+    version: str,
+    threshold: float | None = None,
+    training_dates: int | None = TRAINING_DATES,
 ) -> Report:
     """Fit a model, save it in the catalogue, and store and evaluate its predictions for the test date.
 
     Nothing is saved unless the training examples have both labels.
     """
-    labelled, splits = label_examples(complete_examples(features, names), threshold)
+    build, names = _FEATURE_SETS[feature_set]
+    labelled, splits = label_examples(complete_examples(build(facts), names), threshold, training_dates)
     training = splits.get("train")
     if training is None or training["positives"] in (0, training["examples"]):
         return report("train_model", model_version=version, trained=False)
 
-    fitted = fit_logistic(labelled.where("split_name = 'train'"), names)
-    test = labelled.where("split_name = 'test'")
-    with lake.release() as release:
-        entry = as_risk_model(fitted, version, training["threshold"]).as_catalogue_row(lake.spark)
-        saved = RiskModel.load(_replace_version(release, tables.MODEL_CATALOGUE, version, entry), version)
-        predictions = test.withColumns(
-            {
-                "model_version": F.lit(version),
-                "probability": saved.probability(),
-                "predicted": saved.fires().cast("int"),
-            }
-        )
-        disagreement, metrics, _ = run_together(
-            lake.spark,
-            lambda: largest_disagreement(fitted, saved, test),
-            lambda: figures_of(classification_metrics(predictions, F.col("predicted") == 1, F.col("label") == 1)),
-            lambda: _replace_version(release, tables.TEST_PREDICTIONS, version, predictions),
-        )
-        require(disagreement < _SAME_PROBABILITY, f"The saved model {version} predicts differently from the fitted one")
+    intercept, *weights = fit_logistic(labelled.where("split_name = 'train'"), names)
+    fitted = RiskModel(version, "LogisticRegression", names, weights, intercept, training["threshold"], feature_set)
+    catalogue = _replace_version(release, tables.MODEL_CATALOGUE, version, fitted.as_catalogue_row(release.spark))
+    saved = RiskModel.load(catalogue, version)
+    require(saved == fitted, f"The saved model {version} would predict differently from the fitted one")
+    predictions = labelled.where("split_name = 'test'").withColumns(
+        {"model_version": F.lit(version), "probability": saved.probability(), "predicted": saved.fires().cast("int")}
+    )
+    metrics, _ = run_together(
+        release.spark,
+        lambda: figures_of(classification_metrics(predictions, F.col("predicted") == 1, F.col("label") == 1)),
+        lambda: _replace_version(release, tables.TEST_PREDICTIONS, version, predictions),
+    )
     return report("train_model", model_version=version, trained=True, threshold=saved.target_threshold, **metrics)
 
 
@@ -85,7 +99,7 @@ def import_models(lake: Lake, models: DataFrame) -> DataFrame:
     """Add models to the catalogue, in place of any with the same version. Returns the catalogue."""
     with lake.release() as release:
         others = release.read(tables.MODEL_CATALOGUE).join(models, "model_version", "left_anti")
-        return release.replace(tables.MODEL_CATALOGUE, others.unionByName(models))
+        return release.replace(tables.MODEL_CATALOGUE, others.unionByName(models, allowMissingColumns=True))
 
 
 def score_risk_history(lake: Lake, facts: DataFrame, catalogue: DataFrame, version: str = BATCH_MODEL) -> Report:

@@ -9,11 +9,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import ColumnOrName, as_column, count_or_zero, first_match, holds, named
-from celltide.functions.levels import ANOMALY_THRESHOLD, DEFAULT_LIMITS, anomaly_direction
+from celltide.functions.levels import ANOMALY_THRESHOLD, DEFAULT_LIMITS, SEVERE_ANOMALY, anomaly_direction
 from celltide.functions.measures import percent, percent_change, settled_score
 from celltide.functions.text import number_text, sentence
-from celltide.functions.times import moment
+from celltide.functions.times import moment, time_key
 from celltide.operators.hourly import between
+from celltide.operators.series import by_cell, cell_timeline
 from celltide.plans.ranking import top_rows, top_rows_per_group, whole_report
 
 BaselineMethod = Literal["median", "mean", "approx_median"]
@@ -118,6 +119,46 @@ def direction_stats(scores: DataFrame) -> DataFrame:
     )
 
 
+def incident_history(facts: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Every flagged hour with its incident: the run of the cell's successive rows that have the same alert type.
+
+    The next row of another kind resolves an incident; missing hours don't. Its id is its cell and first hour, so reruns
+    keep it. An hour is CRITICAL if its score is severe, else INFO if it opens the incident and WARNING if that lasts.
+    """
+    direction, kind, timeline = F.col("direction"), F.col("alert_type"), cell_timeline()
+    kinds = {
+        "Zero Activity": ((direction == "LOW") & (F.col("total_activity") == 0), 0.0),
+        "Sudden Drop": (direction == "LOW", 1 - threshold / 100),
+        "Surge": (direction == "HIGH", 1 + threshold / 100),
+    }
+    # Newest first, so that the frame grows; one that shrinks would be summed anew for every row.
+    later_rows = W.partitionBy("grid_id").orderBy(F.desc("ts")).rowsBetween(W.unboundedPreceding, -1)
+    severities = [(F.abs("anomaly_score") >= SEVERE_ANOMALY, "CRITICAL"), (F.col("ts") > F.col("opened_at"), "WARNING")]
+    factor = first_match((kind == name, factor) for name, (_, factor) in kinds.items())
+    return (
+        with_anomaly_score(by_cell(facts), threshold)
+        .withColumn("alert_type", first_match((applies, name) for name, (applies, _) in kinds.items()))
+        .withColumn("turn", F.when(~F.equal_null(kind, F.lag(kind).over(timeline)), F.col("ts")))
+        .withColumns({"opened_at": F.max("turn").over(timeline), "resolved_at": F.min("turn").over(later_rows)})
+        .where(kind.isNotNull())
+        .select(
+            sentence(F.col("grid_id"), "-", time_key("opened_at")).alias("alert_id"),
+            "grid_id",
+            "ts",
+            "alert_type",
+            *named(
+                severity=first_match(severities, "INFO"),
+                metric_name=F.lit("total_activity"),
+                observed_value="total_activity",
+                threshold_value=F.col("baseline_value") * factor,
+            ),
+            "opened_at",
+            "resolved_at",
+            F.when(F.isnull("resolved_at"), "OPEN").otherwise("RESOLVED").alias("status"),
+        )
+    )
+
+
 def sharpest_rises(
     scores: DataFrame, limit: int = 10, as_of: datetime | None = None, direction: str | None = "HIGH"
 ) -> DataFrame:

@@ -1,43 +1,99 @@
 """What is known about a cell, put together for the people who decide whether to act."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import first_match, holds, named
 from celltide.functions.levels import DEFAULT_LIMITS, ActivityLimits, evidence_severity, request_risk_level
 from celltide.functions.measures import settled_score
 from celltide.functions.text import all_that_apply, number_text, sentence
-from celltide.operators.anomalies import with_anomaly_score
-from celltide.operators.features import latest_rows_with_profile, requested_cells, with_past, with_six_hour_features
-from celltide.operators.health import ingestion_health
-from celltide.operators.hourly import latest_time
-from celltide.operators.models import RiskModel
-from celltide.operators.series import by_cell, cell_timeline
+from celltide.functions.times import hour_start, moment
+from celltide.operators.anomalies import hour_baselines, with_anomaly_score, with_score_against_baseline
+from celltide.operators.features import (
+    latest_day_features,
+    latest_rows_with_profile,
+    requested_cells,
+    with_day_features,
+    with_past,
+    with_six_hour_features,
+)
+from celltide.operators.hourly import between, latest_time, time_span
+from celltide.operators.models import DAY_SET, RiskModel
+from celltide.operators.series import cell_timeline, recent_rows
+from celltide.plans.joins import lookup_join
 from celltide.plans.ranking import top_rows
-from celltide.schemas import DAY_FEATURES
+from celltide.plans.scratch import materialize
+from celltide.schemas import CELL_HOUR, DAY_FEATURES
+
+
+def cell_states(
+    facts: DataFrame, model: RiskModel | None = None, cell: int | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """One row per cell, or for one `cell`: its last row up to `as_of`, that row's anomaly score, and its profile.
+
+    `is_current` tells whether the row is of the hour of `as_of`, or else of the facts' latest. With a `model`, the
+    state has that model's risk. Tasks drop all but a cell's last rows before the shuffle, and the baseline, which later
+    dates count for too, is taken for just the one hour of day.
+    """
+    own = facts if cell is None else facts.where(F.col("grid_id") == cell)
+    known = own if as_of is None else between(own, end=moment(as_of))
+    needed = [*CELL_HOUR, "total_activity", "internet_activity", F.col("internet_share").alias("latest_share")]
+    latest = materialize(latest_rows_with_profile(known.select(needed)))
+    now = hour_start(moment(as_of)) if as_of else time_span(latest if cell is None else facts)[1]
+
+    lagging = latest.select("grid_id", F.hour("ts").alias("last_hour")).where(F.col("last_hour") != F.hour(now))
+    marked = lookup_join(own.select(*CELL_HOUR, "total_activity"), lagging, ["grid_id"], "ts", "left")
+    baselines = hour_baselines(marked.where(F.hour("ts") == F.coalesce("last_hour", F.hour(now))))
+    states = with_score_against_baseline(
+        latest.join(baselines.select("grid_id", F.col("median_baseline").alias("baseline_value")), "grid_id")
+    ).withColumn("is_current", F.col("ts") == now)
+    if model is not None and model.feature_set == DAY_SET:
+        risks = latest_day_features(known).select("grid_id", model.probability().alias("risk_score"))
+        states = states.join(risks, "grid_id")
+    elif model is not None:
+        states = _with_profile_risk(states, model)
+    return states.withColumnsRenamed({"ts": "latest_ts", "total_activity": "latest_activity"})
+
+
+def _with_profile_risk(states: DataFrame, model: RiskModel) -> DataFrame:
+    """An imported model's view of right now: the profile, but with the latest hour's own internet share."""
+    swap = {"internet_share": F.col("latest_share"), "latest_share": F.col("internet_share")}
+    return states.withColumns(swap).withColumn("risk_score", model.probability()).withColumns(swap)
+
+
+def rule_alerts() -> Column:
+    """The alerts of a scored row: none if its `direction` is NORMAL, else one with that direction and a reason."""
+    direction = F.col("direction")
+    relation = F.when(direction == "HIGH", "above").otherwise("below")
+    reason = sentence(
+        "Activity of ", number_text("current_activity"), " is far ", relation,
+        " its baseline of ", number_text("baseline_activity"), ".",
+    )
+    return all_that_apply([(direction != "NORMAL", F.struct(*named(direction=direction, reason=reason)))])
 
-# The claims that a brief can make, by the source that vouches for them: column, and how the claim is worded.
-BRIEF_CLAIMS = {
-    "ingestion health": {"data_status": "State of the data"},
-    "warehouse": {"latest_ts": "Time of the latest row", "latest_activity": "Latest activity"},
-    "anomaly score": {"baseline_value": "Baseline", "anomaly_score": "Percent from usual", "direction": "Direction"},
-    "profile": {name: f"Feature {name}" for name in DAY_FEATURES},
-    "grid map": {"centroid_lon": "Longitude", "centroid_lat": "Latitude"},
-}
 
+def served_evidence(
+    profiles: DataFrame, scores: DataFrame, day_features: DataFrame, cells: DataFrame, model: RiskModel
+) -> DataFrame:
+    """Each cell's stored profile and latest stored score, with its rule alerts and, if it is mapped, its risk.
 
-def cell_states(facts: DataFrame) -> DataFrame:
-    """One row per cell: its last row with that row's anomaly score, and its profile."""
-    scored = with_anomaly_score(by_cell(facts)).withColumn("latest_share", F.col("internet_share"))
-    return latest_rows_with_profile(scored).withColumnsRenamed({"ts": "latest_ts", "total_activity": "latest_activity"})
+    The stored `day_features` are only read for a model that was trained on them.
+    """
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return recent_rows(rows.withColumnRenamed("feature_timestamp", "ts"), 1)
 
-def _with_current_risk(states: DataFrame, model: RiskModel) -> DataFrame:
-    """The model's view of right now: the profile, but with the latest hour's own internet share."""
+    inputs = latest(day_features) if model.feature_set == DAY_SET else profiles
+    risks = inputs.join(cells, "grid_id", "left_semi").select("grid_id", model.probability().alias("risk_score"))
+    activities = named(current_activity="current_value", baseline_activity="baseline_value")
+    scored = latest(scores).select("grid_id", *activities, "anomaly_score", "direction")
     return (
-        states.withColumn("internet_share", F.col("latest_share"))
-        .withColumn("risk_score", model.probability())
-        .withColumn("risk_level", request_risk_level("risk_score"))
+        profiles.select("grid_id", "feature_timestamp", *DAY_FEATURES)
+        .join(risks, "grid_id", "left")
+        .join(scored, "grid_id", "left")
+        .withColumn("rule_alerts", rule_alerts())
     )
 
 
@@ -58,17 +114,15 @@ def evidence_as_of(requests: DataFrame, facts: DataFrame) -> DataFrame:
             "variability",
             "internet_share",
         )
-        .withColumn("has_rule_alert", F.col("direction") != "NORMAL")
+        .withColumns({"rule_alerts": rule_alerts(), "has_rule_alert": F.col("direction") != "NORMAL"})
         .withColumn("severity", evidence_severity("anomaly_score", "direction"))
     )
 
 
-def explain_cells(facts: DataFrame, model: RiskModel, dimension: DataFrame) -> DataFrame:
-    """Each cell's current state in one row: activity, anomaly, risk, an overall severity, features and place."""
-    level = F.col("risk_level")
-    severities = [(level == "CRITICAL", "CRITICAL"), ((level == "HIGH") | (F.col("direction") == "HIGH"), "ELEVATED")]
+def explain_cells(states: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each cell's state with a risk, in one row: activity, anomaly, risk, an overall severity, features and place."""
     return (
-        _with_current_risk(cell_states(facts), model)
+        with_verdicts(states)
         .join(dimension, "grid_id", "left")
         .select(
             "grid_id",
@@ -78,7 +132,7 @@ def explain_cells(facts: DataFrame, model: RiskModel, dimension: DataFrame) -> D
             "direction",
             "risk_score",
             "risk_level",
-            first_match(severities, "NORMAL").alias("severity"),
+            "severity",
             *DAY_FEATURES,
             "centroid_lon",
             "centroid_lat",
@@ -86,12 +140,40 @@ def explain_cells(facts: DataFrame, model: RiskModel, dimension: DataFrame) -> D
     )
 
 
-def review_signals(facts: DataFrame, model: RiskModel, limits: ActivityLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Whether the fixed rule, the model and the anomaly score agree about each cell now, and if not, which conflict."""
+def review_signals(states: DataFrame, limits: ActivityLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Whether the fixed rule, the model and the anomaly score agree about each state, and if not, which conflict."""
+    return with_verdicts(states, limits).select(
+        "grid_id", "risk_score", "model_elevated", "rule_active", "stat_anomaly", "agreement_status", "conflicts"
+    )
+
+
+def review_incidents(
+    requests: DataFrame, facts: DataFrame, model: RiskModel, limits: ActivityLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """For each request with history, its cell's severity at its `as_of`, and whether the signals agreed then."""
+    history = requested_cells(facts, requests).withColumn("latest_share", F.col("internet_share"))
+    if takes_day_features := model.feature_set == DAY_SET:
+        history = with_day_features(history).withColumn("risk_score", model.probability())
+    carried = ["direction", "risk_score" if takes_day_features else "latest_share"]
+    asked_hour = F.coalesce(hour_start("as_of"), latest_time(facts))
+    states = (
+        with_past(requests, with_anomaly_score(history), carried)
+        .select("request_id", "grid_id", "as_of", "past.*")
+        .withColumns({"is_current": F.col("ts") == asked_hour, "latest_activity": F.col("total_activity")})
+    )
+    return with_verdicts(states if takes_day_features else _with_profile_risk(states, model), limits).select(
+        "request_id", "grid_id", "risk_score", "direction", "rule_active", "severity", "agreement_status", "conflicts"
+    )
+
+
+def with_verdicts(states: DataFrame, limits: ActivityLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Add to states with a risk: its level, an overall `severity`, each signal's flag, and how the flags agree."""
+    level, direction = F.col("risk_level"), F.col("direction")
+    severities = [(level == "CRITICAL", "CRITICAL"), ((level == "HIGH") | (direction == "HIGH"), "ELEVATED")]
     flags = {
-        "model_elevated": F.col("risk_level") != "LOW",
-        "rule_active": (F.col("latest_ts") == latest_time(facts)) & (F.col("latest_activity") >= limits.alert_floor),
-        "stat_anomaly": F.col("anomaly_flag"),
+        "model_elevated": holds(level != "LOW"),
+        "rule_active": F.col("is_current") & (F.col("latest_activity") >= limits.alert_floor),
+        "stat_anomaly": direction != "NORMAL",
     }
     elevated, rule, anomaly = map(F.col, flags)
     agreements = [(elevated & anomaly, "AGREEMENT (ELEVATED)"), (~(elevated | rule | anomaly), "AGREEMENT (NORMAL)")]
@@ -101,58 +183,13 @@ def review_signals(facts: DataFrame, model: RiskModel, limits: ActivityLimits =
         (elevated & ~anomaly, "MODEL_WITHOUT_ANOMALY"),
     ]
     return (
-        _with_current_risk(cell_states(facts), model)
-        .select("grid_id", "risk_score", *named(**flags))
+        states.withColumn("risk_level", request_risk_level("risk_score"))
+        .withColumns({"severity": first_match(severities, "NORMAL"), **flags})
         .withColumn("agreement_status", first_match(agreements, "PARTIAL DISAGREEMENT"))
         .withColumn("conflicts", all_that_apply(conflicts))
     )
 
 
-def brief_cells(facts: DataFrame, dimension: DataFrame, ingestion_log: DataFrame) -> DataFrame:
-    """A brief for every active or mapped cell, with its `evidence` and its `doubts`.
-
-    A brief only escalates to HIGH while the data is HEALTHY. Any doubt asks for ATTENTION instead.
-    """
-    healthy, direction = F.col("data_status") == "HEALTHY", F.col("direction")
-    doubts = [
-        (~healthy, sentence("The data is ", F.col("data_status"), "; check ingestion before escalating.")),
-        (~F.col("has_activity"), "The cell has no activity on record; check whether its feed is connected."),
-        (~F.col("is_mapped"), "The cell is not on the map; check the grid's GeoJSON."),
-    ]
-    severities = [(healthy & (direction == "HIGH"), "HIGH"), (F.col("uncertain") | (direction == "LOW"), "ATTENTION")]
-    claims = [
-        (F.isnotnull(name), F.struct(*named(claim=F.lit(claim), value=sentence(F.col(name)), source=F.lit(source))))
-        for source, wordings in BRIEF_CLAIMS.items()
-        for name, claim in wordings.items()
-    ]
-    return (
-        cell_states(facts)
-        .join(dimension.withColumn("is_mapped", F.lit(True)), "grid_id", "full")
-        .withColumns(
-            {
-                "has_activity": F.isnotnull("latest_ts"),
-                "is_mapped": holds(F.col("is_mapped")),
-                "data_status": ingestion_health(ingestion_log, facts).select("status").scalar(),
-            }
-        )
-        .withColumn("doubts", all_that_apply(doubts))
-        .withColumn("uncertain", F.array_size("doubts") > 0)
-        .select(
-            "grid_id",
-            "has_activity",
-            "is_mapped",
-            "data_status",
-            "latest_ts",
-            "latest_activity",
-            "anomaly_score",
-            "direction",
-            "uncertain",
-            *named(severity=first_match(severities, "NORMAL"), evidence=all_that_apply(claims)),
-            "doubts",
-        )
-    )
-
-
 def evidence_package(facts: DataFrame, model: RiskModel, limit: int = 10) -> DataFrame:
     """The latest hour's most anomalous cells, each with its profile's quality and its latest batch risk.
 
@@ -175,7 +212,7 @@ def evidence_package(facts: DataFrame, model: RiskModel, limit: int = 10) -> Dat
     )
 
 
-def narrate_cells(facts: DataFrame) -> DataFrame:
+def narrate_cells(states: DataFrame) -> DataFrame:
     """A narrative per cell in four parts: severity, facts, interpretation and next checks.
 
     The facts quote only measured values, and the interpretation is always worded as a possibility. Activity has no
@@ -183,7 +220,7 @@ def narrate_cells(facts: DataFrame) -> DataFrame:
     """
     direction, severity, growth = F.col("direction"), F.col("severity"), F.col("activity_growth")
     unscored, thin = F.isnull("anomaly_score"), F.col("data_quality_status") != "VALID"
-    stale = F.col("latest_ts") < latest_time(facts)
+    stale = ~F.col("is_current")
     always = F.lit(True)
     sections = {
         "facts": [
@@ -216,8 +253,7 @@ def narrate_cells(facts: DataFrame) -> DataFrame:
         "\nInterpretation: ", F.col("interpretation"), "\nNext checks: ", F.col("next_checks"),
     )
     return (
-        cell_states(facts)
-        .withColumn("severity", evidence_severity("anomaly_score", direction))
+        states.withColumn("severity", evidence_severity("anomaly_score", direction))
         .withColumns({name: F.array_join(all_that_apply(rules), " ") for name, rules in sections.items()})
         .select("grid_id", "latest_ts", "severity", *sections, narrative.alias("narrative"))
     )

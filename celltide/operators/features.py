@@ -84,7 +84,13 @@ def requested_cells(facts: DataFrame, requests: DataFrame) -> DataFrame:
     return facts.join(requests.select("grid_id").distinct(), "grid_id", "left_semi")
 
 
-def with_past(requests: DataFrame, facts: DataFrame, carry: Sequence[str] = (), how: LeftJoin = "inner") -> DataFrame:
+def with_past(
+    requests: DataFrame,
+    facts: DataFrame,
+    carry: Sequence[str] = (),
+    how: LeftJoin = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Add the struct `past`: the profile at the request's `as_of`, and that last row's time, activity and `carry`.
 
     Every row's window is only gathered. Features are worked out just for the times that some request asks about.
@@ -106,7 +112,7 @@ def with_past(requests: DataFrame, facts: DataFrame, carry: Sequence[str] = (),
         )
 
     history = facts.select(*CELL_HOUR, "total_activity", "internet_activity", *carry)
-    return as_of_join(requests, history, "past", how, profiles)
+    return as_of_join(requests, history, "past", how, profiles, counted)
 
 
 def profiles_as_of(requests: DataFrame, facts: DataFrame) -> DataFrame:
@@ -177,6 +183,11 @@ def day_features(facts: DataFrame) -> DataFrame:
     )
 
 
+def latest_day_features(facts: DataFrame) -> DataFrame:
+    """The 24-row features of each cell's last row. Rows that they don't look back over are dropped before the shuffle."""
+    return with_day_features(recent_rows(facts, 2 * DAY_SPAN)).where("age = 1").select(*CELL_HOUR, *DAY_FEATURES)
+
+
 def with_six_hour_features(facts: DataFrame) -> DataFrame:
     """Add the six-row features and the next row's activity. They are only meaningful where `has_history` is true."""
     activity = F.col("total_activity")

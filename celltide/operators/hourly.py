@@ -74,6 +74,17 @@ def dates_of(rows: DataFrame, time: str = "ts") -> list[date]:
     return sorted(row[0] for row in rows.select(F.to_date(time)).distinct().dropna().collect())
 
 
+def date_digests(rows: DataFrame, time: str = "ts", values: Sequence[str] = ()) -> DataFrame:
+    """Per date, a `digest` of its cells, times and `values`, which tells changed dates without shuffling any row."""
+    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("grid_id", time, *values)))
+    return rows.groupBy(F.to_date(time).alias("activity_date")).agg(digest.alias("digest"))
+
+
+def on_dates(rows: DataFrame, dates: Sequence[date], time: str = "ts") -> DataFrame:
+    """The rows of some dates. On a table stored by date, other dates' files are not opened."""
+    return rows.where((F.col("activity_date") if "activity_date" in rows.columns else F.to_date(time)).isin(list(dates)))
+
+
 def time_span(rows: DataFrame) -> tuple[Column, Column]:
     """The rows' earliest and latest time, as literals; null without rows."""
     first, last = rows.agg(F.min("ts"), F.max("ts")).first()

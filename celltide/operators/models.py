@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from celltide.errors import UnknownModelError
 from celltide.functions.basics import named
-from celltide.schemas import INPUT_SCHEMAS
+from celltide.schemas import CATALOGUE_DDL
 from celltide.sources.inputs import small_frame
 
 # The versions used when none is named: one answers requests from profiles, one scores the six-hour features.
 SERVING_MODEL = "risk_v1"
 BATCH_MODEL = "risk_v2"
 
+# The feature sets that models are trained on. An imported model names none, and requests feed it the profile.
+DAY_SET = "day"
+SIX_HOUR_SET = "six_hour"
+
 
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to log-odds."""
@@ -31,6 +35,7 @@ class RiskModel:
     coefficients: list[float]
     intercept: float
     target_threshold: float
+    feature_set: str | None = None
 
     @classmethod
     def load(cls, catalogue: DataFrame, version: str) -> "RiskModel":
@@ -42,7 +47,7 @@ class RiskModel:
 
     def as_catalogue_row(self, spark: SparkSession) -> DataFrame:
         """The model as a one-row catalogue."""
-        return small_frame(spark, [asdict(self)], INPUT_SCHEMAS["risk_models"])
+        return small_frame(spark, [asdict(self)], CATALOGUE_DDL)
 
     def log_odds(self) -> Column:
         """The model's log-odds. Features are picked by the names saved with the model, never by position."""
@@ -58,6 +63,12 @@ class RiskModel:
         return self.probability() > 0.5
 
 
+def next_version(catalogue: DataFrame) -> str:
+    """A name that the catalogue does not have: one past its highest `risk_v` number."""
+    numbers = F.regexp_extract("model_version", r"\Arisk_v([0-9]+)\z", 1).try_cast("bigint")
+    return f"risk_v{(catalogue.agg(F.max(numbers)).first()[0] or 0) + 1}"
+
+
 def ranked_weights(catalogue: DataFrame) -> DataFrame:
     """Every model's features from the heaviest to the lightest, with the way that each pushes the risk."""
     heaviest_first = W.partitionBy("model_version").orderBy(F.abs("coefficient").desc(), "position")

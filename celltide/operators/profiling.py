@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
 from celltide.functions.basics import count_or_zero, named
-from celltide.functions.measures import nan_as_null, percent, settled
+from celltide.functions.measures import missing_as_zero, nan_as_null, percent, settled
 from celltide.functions.times import seconds_between
-from celltide.operators.cleaning import usable_rows, worst_fault
+from celltide.operators.cleaning import is_refused, usable_rows, worst_fault
 from celltide.operators.hourly import sum_by_hour
 from celltide.plans.ranking import leader, whole_report
 from celltide.schemas import RAW_COLUMNS, RAW_MEASURES
@@ -104,6 +104,16 @@ def feed_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def country_codes(raw: DataFrame) -> DataFrame:
+    """Each country code's rows and distinct cells, broken rows included, and the activity of its usable rows."""
+    activity = F.when(~is_refused(), sum(map(missing_as_zero, RAW_MEASURES))).otherwise(0.0)
+    return (
+        raw.where(F.isnotnull("countrycode"))
+        .groupBy("countrycode")
+        .agg(*named(row_count=F.count("*"), cell_count=F.count_distinct("cellid"), total_activity=F.sum(activity)))
+    )
+
+
 def rows_per_key(raw: DataFrame) -> DataFrame:
     """How many pairs of cell and time have one raw row, how many two, and so on."""
     return (

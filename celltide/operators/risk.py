@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import UnknownModelError
-from celltide.functions.basics import any_of, first_match
+from celltide.functions.basics import any_of, first_match, holds, named
 from celltide.functions.levels import batch_risk_level, request_risk_level
 from celltide.functions.measures import nan_as_null, settled_score
 from celltide.functions.text import all_that_apply, number_text, sentence
 from celltide.operators.anomalies import with_anomaly_score
-from celltide.operators.features import requested_cells, with_past
+from celltide.operators.features import latest_day_features, requested_cells, with_day_features, with_past
 from celltide.operators.grid import stray_cells, with_is_mapped
-from celltide.operators.models import SERVING_MODEL, RiskModel, sigmoid
+from celltide.operators.models import DAY_SET, SERVING_MODEL, RiskModel, sigmoid
+from celltide.plans.as_of import counted_questions
 from celltide.plans.joins import lookup_join
 from celltide.plans.ranking import top_rows
+from celltide.plans.scratch import materialize
 from celltide.schemas import DAY_FEATURES, FEATURE_KEY
 
 # The lowest and highest value that a request may give for a feature; activity_growth may be anything.
@@ -57,24 +59,40 @@ def highest_risks(features: DataFrame, model: RiskModel, limit: int = 20) -> Dat
     return ranked.select("rank_no", *FEATURE_KEY, "risk_score", "risk_level", advice.alias("reason"))
 
 
+def next_hour_forecasts(facts: DataFrame, model: RiskModel) -> DataFrame:
+    """A day-feature model's probability for the hour after each cell's last row, if that row has all features."""
+    return (
+        latest_day_features(facts)
+        .dropna(subset=model.features)
+        .select("grid_id", *named(forecast_ts=F.timestamp_add("HOUR", F.lit(1), "ts"), risk_score=model.probability()))
+        .withColumns({"risk_level": request_risk_level("risk_score"), "model_version": F.lit(model.model_version)})
+    )
+
+
 def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One answer per request: a probability with its explanation, or a `status` that says why there is none.
 
-    Features that a request gives override the cell's profile as of the request's time. A faulty request only affects
-    its own answer.
+    A model gets the features that it was trained on, and an imported one the cell's profile, as of the request's time.
+    Features that a request gives override them. A faulty request only affects its own answer.
     """
-    history = with_anomaly_score(requested_cells(facts, requests))
+    questions = materialize(counted_questions(requests))
+    history, carried = requested_cells(facts, questions), ["anomaly_score", "direction"]
+    models, known = _request_models(catalogue), {name: F.col(f"past.{name}") for name in DAY_FEATURES}
+    if "feature_set" in catalogue.columns and not models.where("takes_day_features").isEmpty():
+        history, carried = with_day_features(history).withColumn("day", F.struct(*DAY_FEATURES)), [*carried, "day"]
+        for name, profiled in known.items():
+            known[name] = F.when(F.col("takes_day_features"), F.col(f"past.day.{name}")).otherwise(profiled)
     asked = requests.withColumns(
         {
             "model_version": F.coalesce(F.nullif("model_version", F.lit("")), F.lit(SERVING_MODEL)),
             **{name: nan_as_null(name) for name in DAY_FEATURES},
         }
     )
-    asked = with_past(asked, history, ["anomaly_score", "direction"], "left")
-    asked = with_is_mapped(asked, stray_cells(requests, cells), "request_id")
-    asked = lookup_join(asked, _request_models(catalogue), ["model_version"], "request_id", "left")
+    asked = with_past(asked, with_anomaly_score(history), carried, "left", questions)
+    asked = with_is_mapped(asked, stray_cells(questions, cells), "request_id")
+    asked = lookup_join(asked, models, ["model_version"], "request_id", "left")
 
-    features = {name: F.coalesce(name, f"past.{name}") for name in DAY_FEATURES}
+    features = {name: F.coalesce(name, value) for name, value in known.items()}
     out_of_range = any_of(~F.col(name).between(*bounds) for name, bounds in OVERRIDE_RANGES.items())
     statuses = [
         (F.isnull("grid_id") | out_of_range, "INVALID"),
@@ -85,6 +103,13 @@ def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame
     ]
     log_odds = sum((F.col(f"{name}_weight") * value for name, value in features.items()), F.col("intercept"))
     is_answered = F.col("status") == "OK"
+    grounds = {
+        "top_feature": F.col("heaviest_feature"),
+        "top_weight": F.col("heaviest_weight"),
+        "anomaly_score": F.col("past.anomaly_score"),
+        "direction": F.col("past.direction"),
+        "explanation": _explanation(),
+    }
     return (
         asked.withColumn("missing_features", all_that_apply((value.isNull(), name) for name, value in features.items()))
         .withColumn("status", first_match(statuses, "OK"))
@@ -97,7 +122,7 @@ def answer_risk_requests(requests: DataFrame, facts: DataFrame, cells: DataFrame
             "risk_score",
             request_risk_level("risk_score").alias("risk_level"),
             "missing_features",
-            F.when(is_answered, _explanation()).alias("explanation"),
+            *[F.when(is_answered, value).alias(name) for name, value in grounds.items()],
         )
     )
 
@@ -108,6 +133,7 @@ def _request_models(catalogue: DataFrame) -> DataFrame:
     def weight(name: str) -> Column:
         return F.get("coefficients", (F.array_position("features", name) - 1).cast("int")).alias(f"{name}_weight")
 
+    feature_set = F.col("feature_set") if "feature_set" in catalogue.columns else F.lit(None)
     magnitudes = F.transform("coefficients", F.abs)
     heaviest = (F.array_position(magnitudes, F.array_max(magnitudes)) - 1).cast("int")
     return catalogue.select(
@@ -115,6 +141,7 @@ def _request_models(catalogue: DataFrame) -> DataFrame:
         "intercept",
         *map(weight, DAY_FEATURES),
         (F.sort_array("features") == F.lit(sorted(DAY_FEATURES))).alias("fits_profile"),
+        holds(feature_set == DAY_SET).alias("takes_day_features"),
         F.get("features", heaviest).alias("heaviest_feature"),
         F.get("coefficients", heaviest).alias("heaviest_weight"),
     )

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from celltide.errors import DataQualityError
 from celltide.functions.basics import ColumnOrName, first_match, named
 from celltide.functions.measures import ratio_or_zero
 from celltide.operators.hourly import dates_of
-from celltide.operators.models import RiskModel
+from celltide.operators.models import RiskModel, sigmoid
 from celltide.plans.percentiles import exact_percentiles
 from celltide.plans.scratch import materialize
 
@@ -23,9 +22,11 @@ LABEL_PERCENTILE = 0.95
 # The activity above which the next hour counts as high for the serving model.
 SERVING_THRESHOLD = 1154.5988
 
-# A feature can lower the penalised loss by at most examples * variance / (2 * penalty) of it. This share is negligible.
-_NEGLIGIBLE_GAIN = 0.004
-_MOST_ITERATIONS = 300
+# MLlib's optimiser stalls on features that vary less than this, so their weights start from 0.
+_LEAST_STARTING_VARIANCE = 1e-4
+# A fit is done when a further Newton step would lower the penalised loss by less than this share of it.
+_LEAST_GAIN = 1e-7
+_MOST_ITERATIONS = 100
 
 
 def complete_examples(features: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -37,11 +38,12 @@ def complete_examples(features: DataFrame, names: Sequence[str]) -> DataFrame:
 def split_and_label(
     examples: DataFrame,
     threshold: float | None = None,
-    training_dates: int = TRAINING_DATES,
+    training_dates: int | None = TRAINING_DATES,
     percentile: float = LABEL_PERCENTILE,
 ) -> DataFrame:
     """Add `split_name`, `threshold` and `label`: the last date tests, the first dates train, any between are unused.
 
+    With `training_dates` None, all dates but the last train.
     The label says whether the next activity is strictly above the threshold. Unless one is given, that is a percentile
     of the training examples alone, so the test date has no say in it; without training examples both are null.
     """
@@ -72,42 +74,63 @@ def split_balance(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(training: DataFrame, names: Sequence[str], penalty: float = 1.0) -> PipelineModel:
-    """Minimise the summed log loss plus `penalty` times half the squared weights of the unscaled features.
+def fit_logistic(training: DataFrame, names: Sequence[str], penalty: float = 1.0) -> list[float]:
+    """The intercept and weights that minimise the summed log loss plus `penalty` times half the squared weights.
 
-    MLlib averages the loss instead of summing it, so the penalty is divided by the number of examples. It also divides
-    each feature by its spread, and its optimiser stalls, with only a log line, on one that barely varies. Such a
-    feature could not repay its penalty anyway, so it is made constant and gets weight 0.
+    MLlib gives a starting point. The gradient of the whole objective, with every feature in it, is then checked over
+    all examples, and Newton steps follow until nothing is left to gain. Usually the first check says so.
     """
+    weights, ridge = _starting_weights(training, names, penalty), np.array([0.0] + [penalty] * len(names))
+    lowest, step = np.inf, np.zeros(len(weights))
+    for _ in range(_MOST_ITERATIONS):
+        loss, gradient, curvature = _loss_and_derivatives(training, names, weights)
+        loss, gradient = loss + ridge @ weights**2 / 2, gradient + ridge * weights
+        if loss > lowest:
+            step /= 2
+            weights = weights + step
+            continue
+        lowest, step = loss, np.linalg.solve(curvature + np.diag(ridge), gradient)
+        weights = weights - step
+        if gradient @ step / 2 <= _LEAST_GAIN * loss:
+            return weights.tolist()
+    raise DataQualityError(f"The fit did not converge within {_MOST_ITERATIONS} iterations")
+
+
+def _starting_weights(training: DataFrame, names: Sequence[str], penalty: float) -> np.ndarray:
+    """MLlib averages the loss instead of summing it, so the penalty is divided by the number of examples."""
     example_count, *variances = training.agg(F.count("*"), *map(F.var_pop, names)).first()
-    least_variance = 2 * _NEGLIGIBLE_GAIN * penalty / example_count
-    flat = [name for name, variance in zip(names, variances, strict=True) if variance < least_variance]
-    training = training.withColumns(dict.fromkeys(flat, F.lit(0.0)))
+    flat = [name for name, variance in zip(names, variances, strict=True) if variance < _LEAST_STARTING_VARIANCE]
+    assembler = VectorAssembler(inputCols=list(names), outputCol="_vector")
     classifier = LogisticRegression(
         featuresCol="_vector",
-        probabilityCol="_probabilities",
         family="binomial",
         regParam=penalty / example_count,
         standardization=False,
         maxIter=_MOST_ITERATIONS,
     )
-    fitted = Pipeline(stages=[VectorAssembler(inputCols=list(names), outputCol="_vector"), classifier]).fit(training)
-    if fitted.stages[-1].summary.totalIterations >= _MOST_ITERATIONS:
-        raise DataQualityError(f"The fit did not converge within {_MOST_ITERATIONS} iterations")
-    return fitted
-
-
-def as_risk_model(fitted: PipelineModel, version: str, threshold: float) -> RiskModel:
-    """What the catalogue keeps of a fit."""
-    assembler, classifier = fitted.stages
-    weights = classifier.coefficients.toArray().tolist()
-    return RiskModel(version, "LogisticRegression", assembler.getInputCols(), weights, classifier.intercept, threshold)
-
-
-def largest_disagreement(fitted: PipelineModel, model: RiskModel, examples: DataFrame) -> float:
-    """How far apart a fit and a saved model are at most in their probabilities for the examples."""
-    gap = F.abs(vector_to_array(F.col("_probabilities"))[1] - model.probability())
-    return fitted.transform(examples).agg(F.max(gap)).first()[0] or 0.0
+    fitted = classifier.fit(assembler.transform(training.withColumns(dict.fromkeys(flat, F.lit(0.0)))))
+    return np.array([fitted.intercept, *fitted.coefficients.toArray()])
+
+
+def _loss_and_derivatives(
+    training: DataFrame, names: Sequence[str], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    terms, log_odds, chance = [F.lit(1.0), *map(F.col, names)], F.col("_log_odds"), F.col("_chance")
+    rows, columns = np.triu_indices(len(terms))
+    log_loss = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - F.col("label") * log_odds
+    loss, *sums = (
+        training.withColumn("_log_odds", sum(term * weight for term, weight in zip(terms, weights.tolist())))
+        .withColumn("_chance", sigmoid(log_odds))
+        .agg(
+            F.sum(log_loss),
+            *[F.sum((chance - F.col("label")) * term) for term in terms],
+            *[F.sum(chance * (1 - chance) * terms[row] * terms[column]) for row, column in zip(rows, columns)],
+        )
+        .first()
+    )
+    curvature = np.empty((len(terms), len(terms)))
+    curvature[rows, columns] = curvature[columns, rows] = sums[len(terms) :]
+    return loss, np.array(sums[: len(terms)]), curvature
 
 
 def classification_metrics(

@@ -18,12 +18,18 @@ def last_rows(timeline: DataFrame) -> DataFrame:
     return timeline.where("is_question").select(*QUESTION, "last_row.*")
 
 
+def counted_questions(requests: DataFrame) -> DataFrame:
+    """The requests' distinct questions, a cell and an hour `until`, each with its `count`."""
+    return _with_until(requests).groupBy(QUESTION).count()
+
+
 def as_of_join(
     requests: DataFrame,
     history: DataFrame,
     alias: str,
     how: LeftJoin = "inner",
     answer: Callable[[DataFrame], DataFrame] = last_rows,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Give each request, as a struct named `alias`, an answer from its cell's `history` rows with `ts <= as_of`.
 
@@ -32,10 +38,11 @@ def as_of_join(
     is linear in its hours, however many requests name it.
 
     `answer` turns that timeline into one row per question. Besides the history's columns, the timeline has
-    `is_question`, the number of history rows so far as `row_no`, and the latest of them as `last_row`.
+    `is_question`, the number of history rows so far as `row_no`, and the latest of them as `last_row`. With stored
+    `counted_questions` as `counted`, the requests themselves are read only once.
     """
-    asked = requests.withColumn("until", F.coalesce(hour_start("as_of"), moment(datetime.max)))
-    questions = asked.select(QUESTION).dropna().distinct()
+    counted = counted_questions(requests) if counted is None else counted
+    questions = counted.select(QUESTION).dropna()
     so_far, is_history = W.partitionBy("grid_id").orderBy("until"), F.isnotnull("ts")
     row = F.when(is_history, F.struct(*history.drop("grid_id").columns))
     timeline = (
@@ -52,4 +59,8 @@ def as_of_join(
     )
     answers = answer(timeline)
     packed = answers.select(*QUESTION, F.struct(*answers.drop(*QUESTION).columns).alias(alias))
-    return salted_join(asked, packed, QUESTION, "request_id", how).drop("until")
+    return salted_join(_with_until(requests), packed, QUESTION, "request_id", how, counted=counted).drop("until")
+
+
+def _with_until(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("until", F.coalesce(hour_start("as_of"), moment(datetime.max)))

@@ -23,15 +23,18 @@ def salted_join(
     spread_by: str,
     how: LeftJoin = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that spreads each heavy key of `rows` over many tasks. The result equals the plain join's.
 
     The keys are counted first. A heavy key's rows are then dealt out by a hash of `spread_by`, which repeats when a
     task is retried, and only that key's lookup rows are copied. The broadcast list of heavy keys has at most
     `HOT_KEY_SLOTS` entries; a key that misses the list holds under 1 / `HOT_KEY_SLOTS` of the rows and joins whole.
+    A caller that has each key's `count` already passes that as `counted`.
     """
     keys = list(keys)
-    census = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    counted = rows.groupBy(keys).count() if counted is None else counted
+    census = counted.select(*keys, F.col("count").alias("_rows")).where(F.col("_rows") > rows_per_salt)
     heaviest = census.orderBy(F.desc("_rows")).limit(HOT_KEY_SLOTS).collect()
     if not heaviest:
         return rows.join(lookup, keys, how)

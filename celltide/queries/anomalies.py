@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.functions.basics import named
-from celltide.jobs.anomalies import load_and_score, score_all, score_new
+from celltide.jobs.anomalies import load_and_score, publish_incidents, score_all, score_new
 from celltide.jobs.warehouse import adopt_facts
 from celltide.operators import anomalies
 from celltide.operators.hourly import latest_time
@@ -32,7 +32,7 @@ def anomaly_scoring_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cell-hour against the cell's median for that hour of day, and return the stored score table."""
     lake = empty_lake(spark)
     score_all(lake, facts_in(spark, data_dir))
-    return lake.read(tables.ANOMALY_SCORES).drop("run_no")
+    return lake.read(tables.ANOMALY_SCORES).drop("run_no", "activity_date")
 
 
 ANOMALY_SCORING_FULL_SQL = f"""
@@ -51,7 +51,7 @@ def anomaly_scoring_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     lake, facts = empty_lake(spark), facts_in(spark, data_dir)
     score_new(lake, facts.where(F.col("ts") < F.to_date(latest_time(facts)).cast("timestamp_ntz")))
     score_new(lake, facts)
-    return lake.read(tables.ANOMALY_SCORES).drop("reason")
+    return lake.read(tables.ANOMALY_SCORES).drop("reason", "activity_date")
 
 
 ANOMALY_SCORING_INCREMENTAL_SQL = f"""
@@ -179,3 +179,29 @@ SELECT threshold, count(*) FILTER (flagged) AS flagged_rows,
         AS retained_in_top
 FROM trials t GROUP BY threshold
 """
+
+
+def alert_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return every hour of a surge, drop or silence, with when its incident opened and was resolved."""
+    return publish_incidents(empty_lake(spark), facts_in(spark, data_dir))
+
+
+ALERT_INCIDENT_HISTORY_SQL = f"""
+WITH {SCORED_FACTS},
+typed AS (
+    SELECT *, CASE WHEN direction = 'HIGH' THEN 'Surge' WHEN direction = 'NORMAL' THEN NULL
+        WHEN total_activity = 0 THEN 'Zero Activity' ELSE 'Sudden Drop' END AS alert_type
+    FROM scored
+),
+ended AS (
+    SELECT *, (SELECT min(o.ts) FROM typed o
+        WHERE o.grid_id = t.grid_id AND o.ts > t.ts AND o.alert_type IS DISTINCT FROM t.alert_type) AS resolved_at
+    FROM typed t WHERE alert_type IS NOT NULL
+)
+SELECT grid_id || '-' || strftime(opened_at, '%Y%m%d%H') AS alert_id, grid_id, ts, alert_type,
+    if(abs(anomaly_score) >= 100, 'CRITICAL', if(ts > opened_at, 'WARNING', 'INFO')) AS severity,
+    'total_activity' AS metric_name, total_activity AS observed_value,
+    baseline_value * CASE alert_type WHEN 'Surge' THEN 1.5 WHEN 'Sudden Drop' THEN 0.5 ELSE 0 END AS threshold_value,
+    opened_at, resolved_at, if(resolved_at IS NULL, 'OPEN', 'RESOLVED') AS status
+FROM (SELECT *, min(ts) OVER (PARTITION BY grid_id, resolved_at) AS opened_at FROM ended)
+"""

@@ -1,21 +1,31 @@
 """Queries that assemble the evidence about cells."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from celltide.jobs.anomalies import score_new
+from celltide.jobs.features import refresh_feature_store
 from celltide.jobs.reports import publish_briefs, publish_explanations, publish_signal_reviews
+from celltide.jobs.serving import stored_evidence
+from celltide.jobs.warehouse import load_grid
 from celltide.operators import evidence
+from celltide.operators.models import SERVING_MODEL, RiskModel
 from celltide.queries.shared_sql import (
     BATCH_RISKS,
     CELL_PROFILES,
+    CENTROIDS,
     DATA_STATUS,
     FIRST_FEATURES,
     LATEST_TS,
     REQUEST_PROFILES,
     REQUEST_RISK_LEVEL,
     SCORED_FACTS,
+    each,
     log_odds,
+    number_as_text,
 )
-from celltide.queries.support import batch_model_in, dimension_in, empty_lake, facts_in
+from celltide.queries.support import batch_model_in, dimension_in, empty_lake, facts_in, grid_in
+from celltide.schemas import SHAPE_FEATURES
 from celltide.sources.inputs import read_input
 
 _CURRENT_STATES = f"""{SCORED_FACTS}, {CELL_PROFILES},
@@ -26,10 +36,23 @@ states AS (
 )"""
 
 
+def _serving_model(spark: SparkSession, data_dir: str) -> RiskModel:
+    return RiskModel.load(read_input(spark, data_dir, "risk_models"), SERVING_MODEL)
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.cell_states(facts_in(spark, data_dir), _serving_model(spark, data_dir))
+
+
+def _briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, log = facts_in(spark, data_dir), read_input(spark, data_dir, "ingestion_log")
+    return publish_briefs(empty_lake(spark), evidence.cell_states(facts), facts, dimension_in(spark, data_dir), log)
+
+
 def grid_evidence_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each queued request, the cell's features and latest anomaly score at that time, and the severity."""
-    requests = read_input(spark, data_dir, "risk_requests")
-    return evidence.evidence_as_of(requests, facts_in(spark, data_dir)).drop("activity_growth", "internet_share")
+    found = evidence.evidence_as_of(read_input(spark, data_dir, "risk_requests"), facts_in(spark, data_dir))
+    return found.drop("activity_growth", "internet_share", "rule_alerts")
 
 
 GRID_EVIDENCE_ASOF_SQL = f"""
@@ -44,10 +67,9 @@ FROM profiles p JOIN scored s ON s.grid_id = p.grid_id AND ts = last_ts
 
 def grid_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an explanation of every cell's current state, and return its activity, anomaly, risk and severity."""
-    catalogue = read_input(spark, data_dir, "risk_models")
-    return publish_explanations(
-        empty_lake(spark), facts_in(spark, data_dir), catalogue, dimension_in(spark, data_dir)
-    ).select("grid_id", "latest_activity", "anomaly_score", "direction", "risk_score", "risk_level", "severity")
+    return publish_explanations(empty_lake(spark), _states(spark, data_dir), dimension_in(spark, data_dir)).select(
+        "grid_id", "latest_activity", "anomaly_score", "direction", "risk_score", "risk_level", "severity"
+    )
 
 
 GRID_EXPLANATIONS_SQL = f"""
@@ -62,8 +84,7 @@ FROM states
 
 def anomaly_signal_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return whether the fixed rule, the risk model and the anomaly score agree about each cell now."""
-    catalogue = read_input(spark, data_dir, "risk_models")
-    return publish_signal_reviews(empty_lake(spark), facts_in(spark, data_dir), catalogue).drop("conflicts")
+    return publish_signal_reviews(empty_lake(spark), _states(spark, data_dir)).drop("conflicts")
 
 
 ANOMALY_SIGNAL_REVIEW_SQL = f"""
@@ -81,9 +102,7 @@ FROM (
 
 def investigation_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a brief on every cell, and return each one's state and severity."""
-    log = read_input(spark, data_dir, "ingestion_log")
-    briefs = publish_briefs(empty_lake(spark), facts_in(spark, data_dir), dimension_in(spark, data_dir), log)
-    return briefs.drop("evidence", "doubts")
+    return _briefs(spark, data_dir).drop("evidence", "doubts", "recommended_checks")
 
 
 INVESTIGATION_BRIEFS_SQL = f"""
@@ -100,6 +119,108 @@ FROM known
 """
 
 
+def investigation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the briefs, and return the checks that each one recommends, in order."""
+    checks = _briefs(spark, data_dir).select("grid_id", "data_status", F.posexplode("recommended_checks"))
+    return checks.select("grid_id", (F.col("pos") + 1).alias("check_no"), "col.check_code", "data_status", "col.advice")
+
+
+INVESTIGATION_CHECKS_SQL = f"""
+SELECT grid_id, (row_number() OVER (PARTITION BY grid_id ORDER BY place))::INT AS check_no, check_code, data_status, advice
+FROM ({INVESTIGATION_BRIEFS_SQL}), LATERAL (VALUES
+    (1, uncertain, 'VERIFY_DATA', 'Check the ingestion log and the cell''s data before escalating.'),
+    (2, NOT has_activity, 'INSPECT_ANOMALY_EVIDENCE', 'Check why the cell has no scored hour, starting with its feed.'),
+    (3, NOT is_mapped, 'VERIFY_LOCATION', 'Check the cell''s id against the grid''s GeoJSON.'),
+    (4, NOT uncertain, 'REVIEW_TREND', 'Review the cell''s last hours beside those of its neighbours.')
+) checks(place, applies, check_code, advice)
+WHERE applies
+"""
+
+
+def investigation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the briefs, and return each one's claims with their values and sources, network context included."""
+    return _briefs(spark, data_dir).select("grid_id", F.inline("evidence"))
+
+
+INVESTIGATION_EVIDENCE_SQL = f"""
+WITH {SCORED_FACTS}, {CELL_PROFILES}, {CENTROIDS},
+network AS (
+    SELECT {DATA_STATUS} AS status, max(ts) AS newest, count(*) AS fact_rows, sum(total_activity) AS total,
+        nullif(count(DISTINCT grid_id), 0) AS active_grids,
+        (SELECT hour(ts) FROM history GROUP BY 1 ORDER BY round(sum(total_activity), 4) DESC, 1 LIMIT 1) AS peak_hour,
+        (SELECT grid_id FROM history GROUP BY 1 ORDER BY round(sum(total_activity), 4) DESC, 1 LIMIT 1) AS top_grid
+    FROM warehouse_activity
+),
+known AS (
+    SELECT *, 'Grid ' || grid_id AS cell
+    FROM (FROM profiles JOIN scored USING (grid_id) WHERE ts = last_ts) FULL JOIN centroids USING (grid_id), network
+)
+SELECT grid_id, claim, value_number, value_text, source
+FROM known, LATERAL (VALUES
+    ('pipeline_status', 'Pipeline status', NULL::DOUBLE, status),
+    ('pipeline_status', 'Latest warehouse timestamp', NULL, newest::VARCHAR),
+    ('pipeline_status', 'Warehouse fact row count', fact_rows, NULL),
+    ('network_summary', 'Network total_activity', total, NULL),
+    {each("('network_summary', 'Network {0}', {0}, NULL)", ["active_grids", "peak_hour", "top_grid"])},
+    ('grid_activity', cell || ' latest timestamp', NULL, ts::VARCHAR),
+    ('grid_activity', cell || ' latest proportional activity', total_activity, NULL),
+    {each("('grid_features', cell || ' feature {0}', {0}, NULL)", SHAPE_FEATURES)},
+    ('grid_features', cell || ' feature internet_share', profile_share, NULL),
+    ('grid_location', cell || ' location longitude', centroid_lon, NULL),
+    ('grid_location', cell || ' location latitude', centroid_lat, NULL),
+    ('grid_location', cell || ' location geometry', NULL, geometry_json),
+    ('anomaly_score', cell || ' anomaly current_activity', total_activity, NULL),
+    ('anomaly_score', cell || ' anomaly baseline_activity', baseline_value, NULL),
+    ('anomaly_score', cell || ' anomaly anomaly_score', anomaly_score, NULL),
+    ('anomaly_score', cell || ' anomaly direction', NULL, direction)
+) claims(source, claim, value_number, value_text)
+WHERE value_number IS NOT NULL OR value_text IS NOT NULL
+"""
+
+
+def incident_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested cell's severity at the requested time, and whether rule, model and anomaly score agreed then."""
+    requests, model = read_input(spark, data_dir, "risk_requests"), _serving_model(spark, data_dir)
+    return evidence.review_incidents(requests, facts_in(spark, data_dir), model).drop("conflicts")
+
+
+INCIDENT_REVIEWS_SQL = f"""
+WITH {SCORED_FACTS}, {REQUEST_PROFILES},
+asked AS (SELECT request_id, coalesce(date_trunc('hour', as_of), {LATEST_TS}) AS asked_hour FROM risk_requests)
+SELECT request_id, p.grid_id, 1 / (1 + exp(-({log_odds("internet_share")}))) AS risk_score, direction,
+    ts = asked_hour AND total_activity >= 300 AS rule_active,
+    CASE WHEN risk_score >= 0.75 THEN 'CRITICAL' WHEN risk_score >= 0.5 OR direction = 'HIGH' THEN 'ELEVATED'
+        ELSE 'NORMAL' END AS severity,
+    CASE WHEN risk_score >= 0.25 AND direction <> 'NORMAL' THEN 'AGREEMENT (ELEVATED)'
+        WHEN risk_score >= 0.25 OR direction <> 'NORMAL' OR rule_active THEN 'PARTIAL DISAGREEMENT'
+        ELSE 'AGREEMENT (NORMAL)' END AS agreement_status
+FROM profiles p JOIN asked USING (request_id)
+JOIN scored s ON s.grid_id = p.grid_id AND ts = last_ts JOIN risk_models ON model_version = 'risk_v1'
+"""
+
+
+def cell_evidence_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feature and score tables, and serve each cell's features, risk, score and rule alerts from them."""
+    lake, facts = empty_lake(spark), facts_in(spark, data_dir)
+    load_grid(lake, grid_in(spark, data_dir))
+    refresh_feature_store(lake, facts)
+    score_new(lake, facts)
+    served = stored_evidence(lake.snapshot(), _serving_model(spark, data_dir))
+    return served.withColumn("rule_alerts", F.to_json("rule_alerts"))
+
+
+CELL_EVIDENCE_SERVING_SQL = f"""
+WITH {SCORED_FACTS}, {CELL_PROFILES}
+SELECT grid_id, {LATEST_TS} AS feature_timestamp, {each("{0}", SHAPE_FEATURES)}, profile_share AS internet_share,
+    if(grid_id IN (SELECT cell_id FROM grid_reference), 1 / (1 + exp(-({log_odds("profile_share")}))), NULL) AS risk_score,
+    total_activity AS current_activity, baseline_value AS baseline_activity, anomaly_score, direction,
+    if(direction = 'NORMAL', '[]', json_array(json_object('direction', direction, 'reason',
+        'Activity of ' || {number_as_text("total_activity")} || ' is far ' || if(direction = 'HIGH', 'above', 'below')
+        || ' its baseline of ' || {number_as_text("baseline_value")} || '.'))::VARCHAR) AS rule_alerts
+FROM profiles JOIN scored USING (grid_id) JOIN risk_models ON model_version = 'risk_v1' WHERE ts = last_ts
+"""
+
+
 def attention_evidence_package(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hour's ten most anomalous cells with their activity, feature quality and latest batch risk."""
     return evidence.evidence_package(facts_in(spark, data_dir), batch_model_in(spark, data_dir))
@@ -119,4 +240,4 @@ QUALIFY rank_no <= 10
 
 def grid_insight_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """An operator's narrative per cell: severity, facts, interpretation and next checks."""
-    return evidence.narrate_cells(facts_in(spark, data_dir))
+    return evidence.narrate_cells(evidence.cell_states(facts_in(spark, data_dir)))

@@ -233,3 +233,16 @@ FROM (
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the feed's distinct cells, countries and cell-hours, per date and overall."""
     return distinct_counts(raw_in(spark, data_dir))
+
+
+def feed_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's country codes, each with its rows, cells and activity."""
+    return profiling.country_codes(raw_in(spark, data_dir))
+
+
+FEED_COUNTRY_CODES_SQL = f"""
+WITH {USABLE_ROWS}
+SELECT countrycode, count(*) AS row_count, count(DISTINCT cellid) AS cell_count,
+    (SELECT coalesce(sum({" + ".join(MEASURES)}), 0) FROM usable u WHERE u.countrycode = r.countrycode) AS total_activity
+FROM raw_activity r WHERE countrycode IS NOT NULL GROUP BY countrycode
+"""

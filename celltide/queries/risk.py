@@ -1,10 +1,13 @@
 """Queries that train risk models, score with them and compare them with the other signals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celltide.jobs.risk import (
     answer_requests,
+    import_models,
     label_examples,
+    roll_out_model,
     score_risk_history,
     train_batch_model,
     train_serving_model,
@@ -22,6 +25,7 @@ from celltide.queries.shared_sql import (
     SIX_HOUR_ROWS,
     each,
     log_odds,
+    number_as_text,
 )
 from celltide.queries.support import batch_model_in, cells_in, empty_lake, facts_in
 from celltide.schemas import DAY_FEATURES, SHAPE_FEATURES, SIX_HOUR_FEATURES
@@ -50,6 +54,11 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_rows(facts_in(spark, data_dir), batch_model_in(spark, data_dir))
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, facts = read_input(spark, data_dir, "risk_requests"), facts_in(spark, data_dir)
+    return answer_requests(empty_lake(spark), requests, facts, cells_in(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def _example_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_examples(training_table(facts_in(spark, data_dir)), SIX_HOUR_FEATURES).drop(*SIX_HOUR_FEATURES)
 
@@ -159,14 +168,7 @@ FROM examples QUALIFY rank_no <= 20
 
 def risk_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every queued risk request with a score, or with the reason why it cannot have one."""
-    answers = answer_requests(
-        empty_lake(spark),
-        read_input(spark, data_dir, "risk_requests"),
-        facts_in(spark, data_dir),
-        cells_in(spark, data_dir),
-        _catalogue(spark, data_dir),
-    )
-    return answers.select("request_id", "status", "risk_score", "risk_level")
+    return _answers(spark, data_dir).select("request_id", "status", "risk_score", "risk_level")
 
 
 RISK_REQUEST_SCORING_SQL = f"""
@@ -190,6 +192,48 @@ FROM resolved
 """
 
 
+def risk_request_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each risk request got its answer: the features it lacks, or the heaviest feature and the latest anomaly."""
+    status = F.col("status")
+    return _answers(spark, data_dir).select(
+        "request_id",
+        "status",
+        F.when(status == "MISSING_FEATURES", F.array_join("missing_features", ", ")).alias("missing_features"),
+        F.when(status == "OK", F.col("model_version")).alias("model_version"),
+        "top_feature",
+        "top_weight",
+        "anomaly_score",
+        "direction",
+        F.col("explanation").alias("explanation_note"),
+    )
+
+
+RISK_REQUEST_EXPLANATIONS_SQL = f"""
+WITH {SCORED_FACTS}, answers AS ({RISK_REQUEST_SCORING_SQL}), weights AS ({MODEL_CATALOGUE_WEIGHTS_SQL})
+SELECT request_id, status,
+    if(status = 'MISSING_FEATURES',
+        concat_ws(', ', {each("if(coalesce(isnan(r.{0}), true), '{0}', NULL)", DAY_FEATURES)}), NULL) AS missing_features,
+    w.model_version, feature_name AS top_feature, coefficient AS top_weight, anomaly_score, s.direction,
+    'Model ' || w.model_version || ' gives ' || feature_name || ' the most weight ('
+    || {number_as_text("coefficient", 3)} || ').' || coalesce(' The cell''s activity at ' || ts || ' was ' || s.direction
+        || ' (' || coalesce({number_as_text("anomaly_score", 1)} || '% from its baseline', 'no score') || ').', '')
+    AS explanation_note
+FROM risk_requests r JOIN answers USING (request_id)
+LEFT JOIN weights w
+    ON rank_no = 1 AND w.model_version = if(status = 'OK', coalesce(nullif(r.model_version, ''), 'risk_v1'), NULL)
+LEFT JOIN scored s ON s.grid_id = if(status = 'OK', r.grid_id, NULL) AND ts <= coalesce(as_of, 'infinity')
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts DESC) = 1
+"""
+
+
+def risk_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register a new serving model, and return its forecast of each cell's coming hour."""
+    lake = empty_lake(spark)
+    import_models(lake, _catalogue(spark, data_dir))
+    roll_out_model(lake, facts_in(spark, data_dir))
+    return lake.read(tables.RISK_FORECASTS)
+
+
 def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved six-hour model's confusion matrix and rates, date by date."""
     return daily_backtest(training_table(facts_in(spark, data_dir)), batch_model_in(spark, data_dir))

@@ -59,6 +59,9 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# The stored catalogue also says which features a model was trained on. That is null for imported models.
+CATALOGUE_DDL = f"{INPUT_SCHEMAS['risk_models']}, feature_set string"
+
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Fail, naming them, if any of the required columns are not present."""

@@ -12,7 +12,7 @@ from celltide.sources.inputs import small_frame
 LINE_DELIMITED = (".geojsonl", ".jsonl", ".ndjson")
 
 # A geometry read as a string keeps its JSON text, whatever its type and depth.
-_FEATURE = "struct<properties: struct<cellId: string>, geometry: string>"
+_FEATURE = "properties struct<cellId: string>, geometry string"
 _POSITIONS_PER_FILE = 2**40
 
 
@@ -42,7 +42,7 @@ def read_geojson(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def _collections(spark: SparkSession, pattern: str) -> DataFrame:
-    collections = spark.read.json(pattern, f"features array<{_FEATURE}>", multiLine=True, mode="FAILFAST")
+    collections = spark.read.json(pattern, f"features array<struct<{_FEATURE}>>", multiLine=True, mode="FAILFAST")
     return collections.select(files.scanned_path().alias("path"), F.posexplode("features").alias("position", "feature"))
 
 

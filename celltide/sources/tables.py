@@ -7,6 +7,7 @@ not, which spares their jobs a shuffle.
 from dataclasses import replace
 
 from celltide.schemas import (
+    CATALOGUE_DDL,
     CELL_HOUR,
     DELIVERY,
     FACT_MEASURES,
@@ -100,7 +101,8 @@ RISK_ANSWERS = Table(
     "risk_answers",
     "analytics",
     "request_id bigint, grid_id bigint, model_version string, status string, risk_score double, risk_level string, "
-    "missing_features array<string>, explanation string",
+    "missing_features array<string>, top_feature string, top_weight double, anomaly_score double, direction string, "
+    "explanation string",
 )
 EXPLANATIONS = Table(
     "explanations",
@@ -120,7 +122,15 @@ BRIEFS = Table(
     "analytics",
     "grid_id bigint, has_activity boolean, is_mapped boolean, data_status string, latest_ts timestamp_ntz, "
     "latest_activity double, anomaly_score double, direction string, uncertain boolean, severity string, "
-    "evidence array<struct<claim: string, value: string, source: string>>, doubts array<string>",
+    "evidence array<struct<claim: string, value_number: double, value_text: string, source: string>>, "
+    "doubts array<string>, recommended_checks array<struct<check_code: string, advice: string>>",
+)
+ALERT_INCIDENTS = Table(
+    "alert_incidents",
+    "analytics",
+    "alert_id string, grid_id bigint, ts timestamp_ntz, alert_type string, severity string, metric_name string, "
+    "observed_value double, threshold_value double, opened_at timestamp_ntz, resolved_at timestamp_ntz, status string",
+    CELL_HOUR,
 )
 
 # Tables that the streams keep current.
@@ -161,18 +171,14 @@ FACTS = _hourly(
     "warehouse",
     f"grid_id bigint, time_key string, ts timestamp_ntz, {doubles(FACT_MEASURES)}, activity_date date",
 )
-ANOMALY_SCORES = Table(
-    "anomaly_scores",
-    "warehouse",
-    f"{_CELL_AND_TIME}, run_no int, current_value double, {_SCORE}, reason string",
-    FEATURE_KEY,
-)
+ANOMALY_SCORES = _per_feature_time("anomaly_scores", f"run_no int, current_value double, {_SCORE}, reason string")
 FEATURE_STORE = Table(
     "feature_store",
     "warehouse",
     f"{_CELL_AND_TIME}, {SHAPE_FEATURES_DDL}, internet_share double, data_quality_status string",
 )
 DAY_FEATURE_HISTORY = _per_feature_time("day_features", f"{SHAPE_FEATURES_DDL}, internet_share double")
+DAY_FEATURE_INPUTS = Table("day_feature_inputs", "warehouse", "activity_date date, digest bigint")
 TRAINING_FEATURES = Table(
     "training_features",
     "warehouse",
@@ -180,7 +186,8 @@ TRAINING_FEATURES = Table(
     FEATURE_KEY,
 )
 RISK_SCORES = Table("risk_scores", "warehouse", f"{_CELL_AND_TIME}, {_RISK}", FEATURE_KEY)
-MODEL_CATALOGUE = Table("model_catalogue", "warehouse", INPUT_SCHEMAS["risk_models"])
+RISK_FORECASTS = Table("risk_forecasts", "warehouse", f"grid_id bigint, forecast_ts timestamp_ntz, {_RISK}")
+MODEL_CATALOGUE = Table("model_catalogue", "warehouse", CATALOGUE_DDL)
 TEST_PREDICTIONS = Table(
     "test_predictions",
     "warehouse",

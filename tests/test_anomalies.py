@@ -62,6 +62,32 @@ def test_incremental_scoring_never_changes_a_stored_score(spark, lake):
     assert values(lake.read(tables.ANOMALY_SCORES), "run_no", "baseline_value") == [(4, 200)] * 3
 
 
+def test_incremental_scoring_takes_only_the_medians_that_it_needs(spark, lake, monkeypatch):
+    def counting(facts, threshold):
+        scored.append(facts.count())
+        return anomaly_scores(facts, threshold)
+
+    scored, history = [], series(1, range(48)) + series(2, range(48))
+    monkeypatch.setattr(jobs, "anomaly_scores", counting)
+    jobs.score_new(lake, facts_of(spark, history))
+    before = lake.snapshot().paths(tables.ANOMALY_SCORES)
+    for _ in range(2):
+        jobs.score_new(lake, facts_of(spark, history, series(1, [7], first=53)))
+    assert scored == [96, 3]
+    assert lake.snapshot().paths(tables.ANOMALY_SCORES)[:-1] == before
+
+
+def test_an_incident_lasts_until_a_row_of_another_kind_and_keeps_its_id(spark, lake):
+    for _ in range(2):
+        jobs.publish_incidents(lake, daily(spark, [100, 150, 160, 40, 100, 100, 0]))
+    assert values(lake.read(tables.ALERT_INCIDENTS), "ts", "alert_id", "alert_type", "severity", "resolved_at") == [
+        (hour(24), "1-2025030800", "Surge", "INFO", hour(72)),
+        (hour(48), "1-2025030800", "Surge", "WARNING", hour(72)),
+        (hour(72), "1-2025031000", "Sudden Drop", "INFO", hour(96)),
+        (hour(144), "1-2025031300", "Zero Activity", "CRITICAL", None),
+    ]
+
+
 def test_missing_repeated_and_unexplained_scores_are_noticed(spark):
     facts = daily(spark, [1], [2], [3], [4])
     scores = anomaly_scores(facts).withColumn("reason", F.when(F.col("grid_id") != 3, F.col("reason")))

@@ -30,6 +30,12 @@ SESSION = [
     ("answer-requests --input {data}/risk_requests.parquet --show 999", "UNKNOWN_GRID"),
     ("publish-reports", "|200 "),
     ("publish-evidence", "severity"),
+    ("publish-incidents", "Surge"),
+    ("roll-out", '"model_version": "risk_v3"'),
+    ("features --cell 1", "VALID"),
+    ("evidence --cell 2 --version risk_v3", "rule_alerts"),
+    ("explain --cell 1 --as-of 2025-03-10T05:30", "2025-03-10 05:00:00"),
+    ("brief --cell 1", "REVIEW_TREND"),
     ("export-alerts", '"2025-03-07"'),
     ("export-usage --input {data}/raw_activity.parquet", "MISSING_CELL"),
     ("export-facts", "parquet"),
@@ -50,7 +56,7 @@ SESSION = [
     ("publish-staged --input {data}/staged_hourly.parquet", "unknown"),
     ("adopt-facts --input {data}/warehouse_activity.parquet", ""),
     ("load-staged --input {data}/staged_hourly.parquet", "INSERTED"),
-    ("compact --table anomaly_scores", '"folders_after": 1'),
+    ("compact --table anomaly_scores", '"folders_after": 5'),
     ("superseded --days 0", "warehouse/anomaly_scores/"),
     ("query --name hourly_trend --data {data}", "is_peak"),
 ]

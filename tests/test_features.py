@@ -1,6 +1,7 @@
 """Feature values, and that none of them looks ahead."""
 
 import pytest
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from celltide.errors import DataQualityError
@@ -49,9 +50,38 @@ def test_a_window_that_peeks_one_row_ahead_stops_the_job(spark, lake, monkeypatc
     assert lake.read(tables.TRAINING_FEATURES).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "build"), [(jobs.update_day_features, "day_features"), (jobs.rebuild_training_features, "training_table")]
+)
+def test_a_feature_filled_in_from_later_rows_stops_the_job(spark, lake, monkeypatch, job, build):
+    def back_filled(facts):
+        later = W.partitionBy("grid_id").orderBy(F.desc("feature_timestamp"))
+        return getattr(features, build)(facts).withColumn("peak_ratio", F.last("peak_ratio", True).over(later))
+
+    monkeypatch.setattr(jobs, build, back_filled)
+    with pytest.raises(DataQualityError, match="depend on later facts"):
+        job(lake, facts_of(spark, series(1, [0] * 12, first=-12), UNEVEN))
+    assert lake.snapshot().folders == {}
+
+
+def test_day_features_are_only_rewritten_from_the_first_changed_date_on(spark, lake):
+    table, totals = tables.DAY_FEATURE_HISTORY, [(7 * step) % 23 for step in range(120)]
+    jobs.update_day_features(lake, facts_of(spark, series(1, totals[:96])))
+    before = lake.snapshot().paths(table)
+    assert jobs.update_day_features(lake, facts_of(spark, series(1, totals)))["rows_checked_for_look_ahead"] == 24
+    assert set(before) < set(lake.snapshot().paths(table))
+
+    totals[80] = 500
+    corrected = facts_of(spark, series(1, totals))
+    assert jobs.update_day_features(lake, corrected)["updated_from"] == hour(80).date()
+    assert jobs.update_day_features(lake, corrected) == {"updated_from": None}
+    columns = ["feature_timestamp", *DAY_FEATURES]
+    assert values(lake.read(table), *columns) == values(features.day_features(corrected), *columns)
+
+
 def test_day_features_are_merged_by_cell_and_time(spark, lake):
     report = jobs.update_day_features(lake, facts_of(spark, RAMP, series(2, [0] * 24)))
-    assert report["rows_checked_for_look_ahead"] == 2
+    assert report["rows_checked_for_look_ahead"] == 48
     assert report["null_values"] == dict(zip(DAY_FEATURES, [46, 48, 46, 47, 46, 24], strict=True))
     assert set(report["infinite_values"].values()) == {0}
 

@@ -6,10 +6,13 @@ import pytest
 
 from celltide.jobs.warehouse import adopt_facts
 from celltide.operators import anomalies, evidence, features, grid, hotspots, hourly, neighbourhood, series, signals
+from celltide.operators.deliveries import delivery_outlines
 from celltide.operators.models import RiskModel
+from celltide.operators.summaries import daily_summary
 from celltide.queries.catalogue import QUERIES
 from celltide.queries.support import facts_in, grid_in, raw_in
 from celltide.sources import tables
+from celltide.sources.inputs import read_input
 from tests.builders import MODELS, hour
 from tests.comparing import assert_same_rows, plan_of
 
@@ -47,7 +50,7 @@ def test_no_join_pairs_every_row_with_every_other(spark, sample_dir, name):
         anomalies.hour_baselines,
         features.day_features,
         features.training_table,
-        evidence.cell_states,
+        anomalies.incident_history,
         series.recent_trend,
         neighbourhood.compare_with_neighbours,
         lambda facts: anomalies.top_surges(anomalies.anomaly_scores(series.by_cell(facts))),
@@ -73,6 +76,19 @@ def test_top_lists_are_trimmed_before_the_shuffle(facts):
         assert found[found.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_daily_figures_and_landed_lines_are_aggregated_without_sorting(spark, sample_dir, facts):
+    assert not {"Sort", "SortAggregate"} & set(operators_of(daily_summary(facts)))
+    over_lines = operators_of(delivery_outlines(read_input(spark, sample_dir, "landing_lines")))
+    assert over_lines[:5] == ["Scan", "Project", "HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_one_cells_state_reads_only_that_cell_and_one_hour_of_day(facts):
+    plan = plan_of(evidence.cell_states(facts, cell=102, as_of=hour(-50)))
+    assert re.search(r"warehouse_activity.*\nPushedFilters: .*EqualTo\(grid_id,102\)", plan)
+    assert re.search(r"Condition : .*hour\(ts", plan)
+    assert "Window" not in plan
+
+
 def test_scoring_reads_three_columns(facts):
     assert "struct<grid_id:bigint,ts:timestamp_ntz,total_activity:double>" in plan_of(anomalies.anomaly_scores(facts))
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from celltide.operators.evidence import brief_cells, explain_cells, narrate_cells, review_signals
+from celltide.operators.briefs import brief_cells
+from celltide.operators.evidence import cell_states, explain_cells, narrate_cells, review_signals
 from celltide.operators.grid import grid_dimension
 from celltide.operators.hotspots import hour_alerts, hour_hotspots
 from celltide.operators.models import RiskModel
@@ -58,7 +59,7 @@ def test_one_cells_activity(spark, filters, expected):
 
 
 def test_explanations_carry_features_and_coordinates(facts, dimension):
-    explained = explain_cells(facts, RiskModel(**MODELS[0]), dimension).where("grid_id IN (1, 5)")
+    explained = explain_cells(cell_states(facts, RiskModel(**MODELS[0])), dimension).where("grid_id IN (1, 5)")
     assert values(explained, "avg_activity", "active_hours", "centroid_lon", "severity") == [
         (200, 3, pytest.approx(9.0108), "ELEVATED"),
         (1800, 2, None, "CRITICAL"),
@@ -66,7 +67,7 @@ def test_explanations_carry_features_and_coordinates(facts, dimension):
 
 
 def test_reviews_list_the_signals_that_conflict(facts):
-    assert dict(values(review_signals(facts, RiskModel(**MODELS[0])), "grid_id", "conflicts")) == {
+    assert dict(values(review_signals(cell_states(facts, RiskModel(**MODELS[0]))), "grid_id", "conflicts")) == {
         1: ["ANOMALY_WITHOUT_MODEL", "RULE_WITHOUT_MODEL"],
         2: ["ANOMALY_WITHOUT_MODEL"],
         3: ["MODEL_WITHOUT_ANOMALY"],
@@ -78,19 +79,19 @@ def test_reviews_list_the_signals_that_conflict(facts):
 def test_briefs_escalate_only_on_healthy_data_and_leave_out_what_is_missing(spark, facts, dimension):
     def briefs(status):
         log = frame(spark, "ingestion_log", [{"filename": "a", "status": status}])
-        return {row.grid_id: row for row in brief_cells(facts, dimension, log).collect()}
+        return {row.grid_id: row for row in brief_cells(cell_states(facts), facts, dimension, log).collect()}
 
     healthy = briefs("VALID")
     severities = ["HIGH", "ATTENTION", "NORMAL", "NORMAL", "HIGH", "ATTENTION"]
     assert {cell: brief.severity for cell, brief in healthy.items()} == dict(enumerate(severities, 1))
     assert {brief.severity for brief in briefs("INVALID").values()} == {"ATTENTION"}
-    assert ("Percent from usual", "300.0", "anomaly score") in healthy[1].evidence
-    assert "Percent from usual" not in {entry.claim for entry in healthy[4].evidence}
-    assert {entry.source for entry in healthy[6].evidence} == {"ingestion health", "grid map"}
+    assert ("Grid 1 anomaly anomaly_score", 300, None, "anomaly_score") in healthy[1].evidence
+    assert "Grid 4 anomaly anomaly_score" not in {entry.claim for entry in healthy[4].evidence}
+    assert {entry.source for entry in healthy[6].evidence} == {"pipeline_status", "network_summary", "grid_location"}
 
 
 def test_narratives_keep_facts_apart_from_guesses(facts):
-    told = {row.grid_id: row for row in narrate_cells(facts).collect()}
+    told = {row.grid_id: row for row in narrate_cells(cell_states(facts)).collect()}
     severities = ["HIGH", "ATTENTION", "NORMAL", "UNDETERMINED", "ATTENTION"]
     assert {cell: row.severity for cell, row in told.items()} == dict(enumerate(severities, 1))
     assert all(figure in told[1].facts for figure in ("400.0000", "100.0000", "300.0%"))

@@ -2,14 +2,16 @@
 
 import math
 import random
+from datetime import timedelta
 from itertools import groupby
 
 import numpy as np
 import pytest
 
 from celltide.errors import DataQualityError, UnknownModelError
-from celltide.jobs.risk import answer_requests, import_models, score_risk_history, train_batch_model
+from celltide.jobs.risk import answer_requests, import_models, roll_out_model, score_risk_history, train_batch_model
 from celltide.operators import training
+from celltide.operators.evidence import cell_states, review_incidents
 from celltide.operators.grid import mapped_cells
 from celltide.operators.models import RiskModel
 from celltide.queries import risk
@@ -129,6 +131,55 @@ def test_coefficients_reach_the_minimum(spark, data_dir):
     assert problem.objective(np.array([term[1] for term in terms])) <= 1.001 * problem.objective(problem.best)
 
 
+def test_nearly_constant_features_get_their_optimal_weights(spark):
+    random_numbers = np.random.default_rng(2)
+    vectors = 1 + random_numbers.normal(size=(400, 5)) * [3, 0.004, 0.004, 0.004, 1e-12]
+    labels = vectors[:, 0] + 300 * (vectors[:, 1:4].sum(axis=1) - 3) > 1
+    rows = [(*vector, int(label)) for vector, label in zip(vectors.tolist(), labels, strict=True)]
+    weights = np.array(training.fit_logistic(spark.createDataFrame(rows, [*"abcde", "label"]), "abcde"))
+    design = np.column_stack([np.ones(400), vectors])
+    gradient = design.T @ (1 / (1 + np.exp(-design @ weights)) - labels) + np.append(0, weights[1:])
+    assert np.abs(gradient).max() < 1e-4
+    assert weights[2:5].min() > 0.05
+
+
+def test_a_rolled_out_model_gets_the_features_it_was_trained_on_everywhere(spark, lake, sample_dir):
+    facts, problem = read_input(spark, sample_dir, "warehouse_activity"), Problem(sample_dir, day_vector, 1154.5988)
+    import_models(lake, frame(spark, "risk_models", MODELS))
+    assert roll_out_model(lake, facts)["model_version"] == "risk_v3"
+    catalogue = lake.read(tables.MODEL_CATALOGUE)
+    assert RiskModel.load(catalogue, "risk_v1") == RiskModel(**MODELS[0])
+
+    expected = {}
+    history = values(facts, "grid_id", "ts", "total_activity", "internet_share", "internet_activity")
+    for cell, rows in groupby(history, key=lambda row: row[0]):
+        rows = list(rows)
+        if vector := day_vector(*np.array([row[2:] for row in rows]).T):
+            expected[cell, rows[-1][1] + timedelta(hours=1)] = 1 / (1 + np.exp(-problem.best @ [1, *vector]))
+    forecasts = {row[:2]: row.risk_score for row in lake.read(tables.RISK_FORECASTS).collect()}
+    assert forecasts == pytest.approx(expected, abs=1e-4)
+
+    model = RiskModel.load(catalogue, "risk_v3")
+    explained = values(cell_states(facts, model).dropna(subset="risk_score"), "grid_id", "risk_score")
+    assert dict(explained) == pytest.approx({cell: score for (cell, _), score in forecasts.items()})
+    tested = lake.read(tables.TEST_PREDICTIONS).collect()
+    asked = [
+        {"request_id": number, "grid_id": row.grid_id, "as_of": row.ts, "model_version": "risk_v3"}
+        for number, row in enumerate(tested)
+    ]
+    requests, cells = frame(spark, "risk_requests", asked), facts.select("grid_id").distinct()
+    for answers in (answer_requests(lake, requests, facts, cells, catalogue), review_incidents(requests, facts, model)):
+        scores = [score for _, score in values(answers, "request_id", "risk_score")]
+        assert scores == pytest.approx([row.probability for row in tested])
+
+
+def test_a_failed_rollout_publishes_neither_model_nor_forecasts(spark, lake, awkward_dir, monkeypatch):
+    monkeypatch.setattr("celltide.jobs.risk.next_hour_forecasts", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        roll_out_model(lake, read_input(spark, awkward_dir, "warehouse_activity"))
+    assert lake.snapshot().folders == {}
+
+
 def test_a_trained_model_is_saved_beside_the_others_and_can_score(spark, lake, sample_dir):
     facts = read_input(spark, sample_dir, "warehouse_activity")
     import_models(lake, frame(spark, "risk_models", MODELS))
