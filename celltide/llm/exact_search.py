@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltide.llm.arrays import from_blob, to_blob
 from celltide.llm.frames import quotient, require_positive, with_offsets, write_large_rows
 from celltide.llm.tasks import ship_library
 from celltide.llm.vectors import (
@@ -30,6 +31,7 @@ from celltide.llm.vectors import (
 )
 from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize, scratch_folder
+from celltide.sources.inputs import small_frame
 
 MAX_PIVOTS = 1024
 ROWS_PER_STEP = 1024
@@ -57,9 +59,14 @@ class PivotIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, rows_per_pivot: int = 2048, shard_rows: int = 4096, sample_rows: int = 16_384
+        cls,
+        embeddings: DataFrame,
+        path: str | None = None,
+        rows_per_pivot: int = 2048,
+        shard_rows: int = 4096,
+        sample_rows: int = 16_384,
     ) -> "PivotIndex":
-        """Index every usable row of integer vectors.
+        """Index every usable row of integer vectors, into a new folder at `path` or else a scratch folder.
 
         At most `MAX_PIVOTS` pivots are fitted by k-means on at most `sample_rows` rows, chosen by a hash of their ids.
         A pivot that draws many rows, even equal ones, just gets more shards of `shard_rows`.
@@ -81,7 +88,15 @@ class PivotIndex:
         columns = f"shard long, pivot long, inner double, outer double, longest double, {POINT_COLUMNS}"
         shard = quotient("offset", shard_rows) * len(pivots) + F.col("pivot")
         built = in_order.withColumn("shard", shard).groupBy("shard").applyInArrow(build_shard, columns)
-        return cls(pivots, write_large_rows(built, scratch_folder(spark, "annuli").path))
+        path = path or scratch_folder(spark, "annuli").path
+        shards = write_large_rows(built, f"{path}/shards")
+        small_frame(spark, [{"pivots": to_blob(pivots)}], "pivots binary").write.parquet(f"{path}/pivots")
+        return cls(pivots, shards)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PivotIndex":
+        """An index that was built earlier."""
+        return cls(from_blob(spark.read.parquet(f"{path}/pivots").first().pivots), spark.read.parquet(f"{path}/shards"))
 
     def top(self, queries: DataFrame, limit: int, annulus_rows: int = 256) -> DataFrame:
         """Each usable query's `limit` highest inner products with other rows: `query_id`, `rank`, `vec_id`, `score`.

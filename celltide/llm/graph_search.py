@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.errors import ConfigError
@@ -35,10 +35,7 @@ FindPoints = Callable[[np.ndarray, list[np.ndarray], np.ndarray], Hits]
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A table with one row per shard: its points and a flat neighbour array per layer.
-
-    `GraphIndex(spark.read.parquet(path))` opens one that was built earlier.
-    """
+    """A table with one row per shard: its points and a flat neighbour array per layer."""
 
     shards: DataFrame
 
@@ -78,6 +75,11 @@ class GraphIndex:
         )
         return cls(write_large_rows(built, path or scratch_folder(spark, "graphs").path))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "GraphIndex":
+        """An index that was built earlier."""
+        return cls(spark.read.parquet(path))
+
     def nearest(self, queries: DataFrame, limit: int, breadth: int = 192) -> DataFrame:
         """Each usable query's `limit` nearest rows found, other than its own: `query_id`, `rank`, `vec_id`, `score`.
 

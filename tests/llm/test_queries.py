@@ -3,7 +3,6 @@
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +11,7 @@ import corpus_pipeline
 from celltide.llm import queries
 from celltide.plans.scratch import materialize
 from tests.builders import values
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import document, documents_of, library_ids, odd_documents, prose, words_of
 
 
@@ -24,18 +24,12 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [(queries.near_duplicates, queries.NEAR_DUPLICATES_SQL), (queries.top_inner_products, queries.TOP_INNER_PRODUCTS_SQL)],
-    ids=["near_duplicates", "top_inner_products"],
-)
-def test_query_matches_its_sql(spark, sample_dir, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
-        stated, result = connection.sql(sql), query(spark, sample_dir)
-        assert result.columns == stated.columns
-        assert values(result, "*") == sorted(stated.fetchall())
+def test_near_duplicates_match_their_sql(spark, sample_dir):
+    assert_matches_sql(queries.near_duplicates(spark, sample_dir), queries.NEAR_DUPLICATES_SQL, sample_dir)
+
+
+def test_top_inner_products_match_their_sql(spark, sample_dir):
+    assert_matches_sql(queries.top_inner_products(spark, sample_dir), queries.TOP_INNER_PRODUCTS_SQL, sample_dir)
 
 
 def test_shards_hold_the_whole_texts(spark, sample_dir, texts):

@@ -56,7 +56,7 @@ def test_stored_shards_are_searched_in_blocks_and_merged(spark, tmp_path, monkey
     points[::3] = [points[0]] * 1000
     embeddings = embeddings_of(spark, enumerate(points))
     GraphIndex.build(embeddings, str(tmp_path / "index"), shard_rows=1000)
-    index, queries = GraphIndex(spark.read.parquet(str(tmp_path / "index"))), embeddings.where("vec_id % 50 = 0")
+    index, queries = GraphIndex.open(spark, str(tmp_path / "index")), embeddings.where("vec_id % 50 = 0")
     nearest = index.nearest(queries, 5, breadth=24)
     assert not any(join in plan_of(nearest) for join in ("Cartesian", "NestedLoop"))
     found, truth = values(nearest, "*"), by_brute_force(dict(enumerate(points)), range(0, 3000, 50), 5, cosine)
@@ -76,12 +76,13 @@ def test_odd_vectors_in_the_graph(spark):
 
 
 @pytest.mark.parametrize("clusters", [0, 11])
-def test_top_products_are_exact_with_ties_copies_and_uneven_lengths(spark, monkeypatch, clusters):
+def test_top_products_are_exact_with_ties_copies_and_uneven_lengths(spark, tmp_path, monkeypatch, clusters):
     monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 25)
     points = scattered(1200, 6, clusters) * np.linspace(0.2, 2, 1200, dtype=np.float32)[:, None]
     points[::3] = points[600]
     whole = quantized(embeddings_of(spark, enumerate(points.tolist())), 2)
-    index = PivotIndex.build(whole, rows_per_pivot=200, shard_rows=150, sample_rows=300)
+    PivotIndex.build(whole, str(tmp_path / "index"), rows_per_pivot=200, shard_rows=150, sample_rows=300)
+    index = PivotIndex.open(spark, str(tmp_path / "index"))
     expected = by_brute_force(dict(enumerate(np.floor(2 * points).astype(int).tolist())), range(0, 1200, 20), 20, product)
     assert values(index.top(whole.where("vec_id % 20 = 0"), 20, annulus_rows=16), "*") == expected
 
