@@ -66,10 +66,10 @@ def screen_ranges(lake: Lake, landing: Landing, cells: DataFrame) -> DataFrame:
 
 
 def _arrivals(lake: Lake, landing: Landing, days: Days = None) -> Iterator[Arrivals]:
-    """The new deliveries. One that changed after its verdict is logged, kept in the rejected zone, and fails one run."""
+    """The new deliveries. One that changed after its verdict is logged as rejected, and fails one run."""
     if (altered := landing.altered(lake.snapshot(), days)) is not None:
-        verdict = named(status=F.lit("INVALID"), row_count="line_count", reason=F.lit(ALTERED), newly_routed=F.lit(True))
-        verdicts = materialize(altered.select("*", *verdict))
+        verdict = named(status=F.lit("INVALID"), row_count="line_count", reason=F.lit(ALTERED))
+        verdicts = materialize(altered.select("*", *verdict, F.lit(True).alias("newly_routed")))
         with lake.release() as release:
             _route_and_log(release, landing, verdicts, days)
         count, example = verdicts.agg(F.count("*"), F.min("file_name")).first()

@@ -104,5 +104,5 @@ def _check(code: str, advice: str) -> Column:
 def _claim(source: str, claim: Column, column: str) -> tuple[Column, Column]:
     value, nothing = F.col(column), F.lit(None)
     number, text = (nothing, value) if column in _GIVEN_AS_TEXT else (value, nothing)
-    fields = named(claim=claim, value_number=number.cast("double"), value_text=text.cast("string"), source=F.lit(source))
-    return value.isNotNull(), F.struct(*fields)
+    values = {"value_number": number.cast("double"), "value_text": text.cast("string")}
+    return value.isNotNull(), F.struct(*named(claim=claim, **values, source=F.lit(source)))

@@ -184,7 +184,7 @@ def day_features(facts: DataFrame) -> DataFrame:
 
 
 def latest_day_features(facts: DataFrame) -> DataFrame:
-    """The 24-row features of each cell's last row. Rows that they don't look back over are dropped before the shuffle."""
+    """The 24-row features of each cell's last row. Tasks drop the rows before its two spans ahead of the shuffle."""
     return with_day_features(recent_rows(facts, 2 * DAY_SPAN)).where("age = 1").select(*CELL_HOUR, *DAY_FEATURES)
 
 

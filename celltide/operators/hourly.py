@@ -82,7 +82,8 @@ def date_digests(rows: DataFrame, time: str = "ts", values: Sequence[str] = ())
 
 def on_dates(rows: DataFrame, dates: Sequence[date], time: str = "ts") -> DataFrame:
     """The rows of some dates. On a table stored by date, other dates' files are not opened."""
-    return rows.where((F.col("activity_date") if "activity_date" in rows.columns else F.to_date(time)).isin(list(dates)))
+    day = F.col("activity_date") if "activity_date" in rows.columns else F.to_date(time)
+    return rows.where(day.isin(list(dates)))
 
 
 def time_span(rows: DataFrame) -> tuple[Column, Column]:

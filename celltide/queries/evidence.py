@@ -126,7 +126,8 @@ def investigation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INVESTIGATION_CHECKS_SQL = f"""
-SELECT grid_id, (row_number() OVER (PARTITION BY grid_id ORDER BY place))::INT AS check_no, check_code, data_status, advice
+SELECT grid_id, (row_number() OVER (PARTITION BY grid_id ORDER BY place))::INT AS check_no,
+    check_code, data_status, advice
 FROM ({INVESTIGATION_BRIEFS_SQL}), LATERAL (VALUES
     (1, uncertain, 'VERIFY_DATA', 'Check the ingestion log and the cell''s data before escalating.'),
     (2, NOT has_activity, 'INSPECT_ANOMALY_EVIDENCE', 'Check why the cell has no scored hour, starting with its feed.'),
@@ -212,7 +213,8 @@ def cell_evidence_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 CELL_EVIDENCE_SERVING_SQL = f"""
 WITH {SCORED_FACTS}, {CELL_PROFILES}
 SELECT grid_id, {LATEST_TS} AS feature_timestamp, {each("{0}", SHAPE_FEATURES)}, profile_share AS internet_share,
-    if(grid_id IN (SELECT cell_id FROM grid_reference), 1 / (1 + exp(-({log_odds("profile_share")}))), NULL) AS risk_score,
+    if(grid_id IN (SELECT cell_id FROM grid_reference),
+        1 / (1 + exp(-({log_odds("profile_share")}))), NULL) AS risk_score,
     total_activity AS current_activity, baseline_value AS baseline_activity, anomaly_score, direction,
     if(direction = 'NORMAL', '[]', json_array(json_object('direction', direction, 'reason',
         'Activity of ' || {number_as_text("total_activity")} || ' is far ' || if(direction = 'HIGH', 'above', 'below')

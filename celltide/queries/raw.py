@@ -243,6 +243,7 @@ def feed_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_COUNTRY_CODES_SQL = f"""
 WITH {USABLE_ROWS}
 SELECT countrycode, count(*) AS row_count, count(DISTINCT cellid) AS cell_count,
-    (SELECT coalesce(sum({" + ".join(MEASURES)}), 0) FROM usable u WHERE u.countrycode = r.countrycode) AS total_activity
+    (SELECT coalesce(sum({" + ".join(MEASURES)}), 0) FROM usable u WHERE u.countrycode = r.countrycode)
+    AS total_activity
 FROM raw_activity r WHERE countrycode IS NOT NULL GROUP BY countrycode
 """

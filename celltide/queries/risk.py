@@ -211,11 +211,12 @@ def risk_request_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 RISK_REQUEST_EXPLANATIONS_SQL = f"""
 WITH {SCORED_FACTS}, answers AS ({RISK_REQUEST_SCORING_SQL}), weights AS ({MODEL_CATALOGUE_WEIGHTS_SQL})
 SELECT request_id, status,
-    if(status = 'MISSING_FEATURES',
-        concat_ws(', ', {each("if(coalesce(isnan(r.{0}), true), '{0}', NULL)", DAY_FEATURES)}), NULL) AS missing_features,
+    if(status = 'MISSING_FEATURES', concat_ws(', ',
+        {each("if(coalesce(isnan(r.{0}), true), '{0}', NULL)", DAY_FEATURES)}), NULL) AS missing_features,
     w.model_version, feature_name AS top_feature, coefficient AS top_weight, anomaly_score, s.direction,
     'Model ' || w.model_version || ' gives ' || feature_name || ' the most weight ('
-    || {number_as_text("coefficient", 3)} || ').' || coalesce(' The cell''s activity at ' || ts || ' was ' || s.direction
+    || {number_as_text("coefficient", 3)} || ').'
+    || coalesce(' The cell''s activity at ' || ts || ' was ' || s.direction
         || ' (' || coalesce({number_as_text("anomaly_score", 1)} || '% from its baseline', 'no score') || ').', '')
     AS explanation_note
 FROM risk_requests r JOIN answers USING (request_id)

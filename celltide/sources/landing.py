@@ -122,7 +122,7 @@ class LandingFolder:
 
     A file in a `yyyy-MM-dd` subfolder has that drop date, and any other has `run_date`. A file counts as delivered
     again when its place, size or modification time changes. Executors list the folders, and files are read in groups
-    of about `FILES_PER_GROUP`, so the driver never holds more paths than that.
+    of about `FILES_PER_GROUP`, so no more paths than that are ever collected.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date, modified_until_ms: int | None = None):

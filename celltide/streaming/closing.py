@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.times import hours_between, moment
@@ -35,8 +34,8 @@ def follow_closed_hours(
 
     def apply(release: Release, batch: DataFrame) -> None:
         sifted, first_open = sift(batch), release.marks.get(_FIRST_OPEN, _BEFORE_ALL_HOURS)
-        is_late = _hour_no() < first_open
-        timely = materialize(add_hours(release.read(tables.OPEN_HOURS), sifted.sums().where(~is_late), ["record_count"]))
+        sums, is_late = sifted.sums(), _hour_no() < first_open
+        timely = materialize(add_hours(release.read(tables.OPEN_HOURS), sums.where(~is_late), ["record_count"]))
         if counts := dict(timely.groupBy(_hour_no()).sum("record_count").collect()):
             first_open = max(first_open, feed_position(counts, lateness_hours) - lateness_hours)
         is_closed, release.marks[_FIRST_OPEN] = _hour_no() < first_open, first_open
@@ -44,7 +43,7 @@ def follow_closed_hours(
             lake.spark,
             lambda: release.append(tables.CLOSED_HOURS, timely.where(is_closed)),
             lambda: release.replace(tables.OPEN_HOURS, timely.where(~is_closed)),
-            lambda: release.append(tables.LATE_HOURS, with_totals(sifted.sums().where(is_late))),
+            lambda: release.append(tables.LATE_HOURS, with_totals(sums.where(is_late))),
             lambda: release.append(tables.QUARANTINED_CLOSING, sifted.refused()),
         )
 

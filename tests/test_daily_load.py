@@ -59,8 +59,8 @@ def test_a_failure_and_its_retry_on_a_growing_table_leave_true_records(spark, la
     first, second, third = (DROP_DATE + timedelta(days=day) for day in range(3))
     lines = delivery(file_name("a"), [HEADER, line(1, 0)], first)
     load(lines)
-    lines += delivery(file_name("b"), [HEADER, line(1, 1), line(2, 1)], second) + delivery(file_name("c"), ["x"], second)
-    lines += delivery(file_name("a"), [HEADER, line(1, 2)], third)
+    lines += delivery(file_name("b"), [HEADER, line(1, 1), line(2, 1)], second)
+    lines += delivery(file_name("c"), ["x"], second) + delivery(file_name("a"), [HEADER, line(1, 2)], third)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(daily_load, "upsert_facts", fail)
         load(lines)
