@@ -89,7 +89,7 @@ class LicenseScanner:
         self._vocabulary = {word for wording in self._wordings for word in wording.words}
 
     def matches(self, text: str) -> list[Match]:
-        """The matches in text order. Of overlapping ones, that with more aligned words stays, then the more complete."""
+        """The matches in text order. Where they overlap, more aligned words win, then the higher coverage."""
         words = _words(text)
         present = self._vocabulary.intersection(words)
         found = [

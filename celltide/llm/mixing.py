@@ -22,7 +22,7 @@ from celltide.sources.inputs import small_frame
 
 MAX_SOURCES = 100_000
 SLOTS_PER_CHUNK = 4096
-SWAP_ROUNDS = 48
+SWAP_STEPS = 48
 
 Source = str | None
 
@@ -47,7 +47,7 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """One row per slot: `shard`, `slot`, `source`, `n_words`, and the `passages` (`doc_id`, `text`) of its block."""
+        """One row per slot: `shard`, `slot`, `source`, `n_words`, and its block's `passages` (`doc_id`, `text`)."""
         span = F.struct("shard", "slot", "place", "start", "length")
         wanted = self.rows.join(self.spans.groupBy("key").agg(F.collect_list(span).alias("spans")), "key")
         passages = wanted.select("row.doc_id", "row.source", F.inline(_with_texts(F.col("row.text"), F.col("spans"))))
@@ -89,8 +89,8 @@ def mix_sources(
     before all others of its source were taken, so no word is taken more than `max_epochs` times, rounded up.
 
     The null source is weighed under None, and a source without a weight gives nothing. Null and empty texts have no
-    words and are never taken. Rows with the same or no id are separate documents, laid down in input order. The driver
-    holds one count per source and shard, and more than `MAX_SOURCES` sources are refused.
+    words and are never taken. Rows with the same or no id are separate documents, laid down in input order. The plan
+    has one count per source and shard and is made in memory, so more than `MAX_SOURCES` sources are refused.
     """
     require_positive(share=share, max_epochs=max_epochs, block_words=block_words, shards=shards)
     spark, rows = documents.sparkSession, keyed(documents)
@@ -158,7 +158,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
         return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_STEPS)), index.cast("long"), swap_or_not)
 
 
 def _listed(per_source: DataFrame) -> list[tuple]:

@@ -40,7 +40,7 @@ def near_duplicate_groups(documents: DataFrame, method: TensoredMinHash = Tensor
 
 
 def drop_near_duplicates(documents: DataFrame, method: TensoredMinHash = TensoredMinHash()) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the smallest id, and of repeated rows the first."""
+    """Exactly one row of each group, with all its columns: the first of those with the smallest id."""
     rows = keyed(documents)
     grouped = _grouped(rows, method)
     staying = grouped.where("kept").groupBy("component").agg(F.min("key").alias("key"))

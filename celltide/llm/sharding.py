@@ -13,7 +13,7 @@ from celltide.plans.scratch import materialize
 def interleave_into_shards(
     documents: DataFrame, shards: int, strata: Sequence[str] = ("source",), seed: int = 0
 ) -> DataFrame:
-    """The documents with their `shard` and their `slot` in it, both gapless from 0. Columns of those names are replaced.
+    """The documents with their `shard` and their `slot` in it, both from 0, in place of any such columns.
 
     Each stratum is shuffled by a seeded hash of `doc_id`, and its r-th row of n gets the fractional rank
     (r + phase) / n. The phase is the stratum's own, so that small strata don't all meet in the middle. Sorting by that

@@ -83,7 +83,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in (Counter(good) - Counter(distinct)).elements()) == {27: 2, 70: 1}
     n_words = [sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], abs=1)
-    assert sum(row.length for row in packed) == sum(len(library_ids("byte_bpe_50k.json", row.text)) + 1 for row in mixed)
+    n_ids = sum(len(library_ids("byte_bpe_50k.json", row.text)) + 1 for row in mixed)
+    assert sum(row.length for row in packed) == n_ids
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):

@@ -26,7 +26,8 @@ def several_slices(setting):
 
 def test_offsets_run_on_from_slice_to_slice(spark):
     rows = [{"group": source, "place": place, "weight": place % 5} for place, source in enumerate(SOURCES)]
-    found = with_offsets(small_frame(spark, rows, "group string, place int, weight int"), ["group"], ["place"], "weight")
+    weighed = small_frame(spark, rows, "group string, place int, weight int")
+    found = with_offsets(weighed, ["group"], ["place"], "weight")
     expected = []
     for source in set(SOURCES):
         own = [row for row in rows if row["group"] == source]

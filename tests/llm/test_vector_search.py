@@ -83,7 +83,8 @@ def test_top_products_are_exact_with_ties_copies_and_uneven_lengths(spark, tmp_p
     whole = quantized(embeddings_of(spark, enumerate(points.tolist())), 2)
     PivotIndex.build(whole, str(tmp_path / "index"), rows_per_pivot=200, shard_rows=150, sample_rows=300)
     index = PivotIndex.open(spark, str(tmp_path / "index"))
-    expected = by_brute_force(dict(enumerate(np.floor(2 * points).astype(int).tolist())), range(0, 1200, 20), 20, product)
+    floored = np.floor(2 * points).astype(int).tolist()
+    expected = by_brute_force(dict(enumerate(floored)), range(0, 1200, 20), 20, product)
     assert values(index.top(whole.where("vec_id % 20 = 0"), 20, annulus_rows=16), "*") == expected
 
 
