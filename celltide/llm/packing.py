@@ -40,16 +40,15 @@ def pack_by_powers_of_two(
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder, made = worker_instance(TextEncoder, vocabulary.value), Counter()
-        for doc_id, text in rows:
-            ids, start = encoder.encode(text, end_id), 0
-            doc_tokens = len(ids) // ID_TYPE.itemsize
+        for doc_id, ids in encoder.encode(rows, end_id):
+            start, doc_tokens = 0, len(ids) // ID_TYPE.itemsize
             for length in binary_lengths(doc_tokens, max_length):
                 piece = ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
                 yield doc_id, start, length, doc_tokens, piece, made[length]
                 made[length] += 1
                 start += length
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary, place long"
     pieces = materialize(map_partitions(texts, cut, columns).withColumn("task", F.spark_partition_id()))
 

@@ -44,7 +44,7 @@ def map_partitions(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[t
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in _bounded_lists(work(chain.from_iterable(map(_tuples, batches)))):
+        for made in bounded_lists(work(chain.from_iterable(map(_tuples, batches)))):
             yield pa.record_batch(list(map(list, zip(*made))), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -56,7 +56,8 @@ def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.slice(first, step).columns))
 
 
-def _bounded_lists(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+def bounded_lists(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather rows into lists, each ended by `BATCH_ROWS` rows or `BATCH_BYTES` of binary values and arrays."""
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)

@@ -46,7 +46,7 @@ def write_token_files(
 
     def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = worker_instance(TextEncoder, vocabulary.value)
-        for shard in _filled_shards(((doc_id, encoder.encode(text, end_id)) for doc_id, text in rows), shard_tokens):
+        for shard in _filled_shards(encoder.encode(rows, end_id), shard_tokens):
             doc_ids, encoded = zip(*shard)
             ids = np.frombuffer(b"".join(encoded), ID_TYPE)
             lengths = [len(document) // ID_TYPE.itemsize for document in encoded]
@@ -54,7 +54,7 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.asc("key")]
     texts = keyed(documents).select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", F.col("text").cast("binary"))
     shards = map_partitions(ordered, compress, _CONTENT_COLUMNS).withColumn("shard", F.monotonically_increasing_id())
     sizes = write_large_rows(shards, f"{folder}/shards").select("shard", "n_tokens")
     with_offsets(sizes, [], ["shard"], "n_tokens").withColumnRenamed("offset", "start").write.parquet(f"{folder}/index")

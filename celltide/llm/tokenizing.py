@@ -2,26 +2,28 @@
 
 import json
 import os
-import re
 import struct
-from collections.abc import Callable, Hashable
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from celltide.errors import ConfigError
+from celltide.llm.tasks import bounded_lists
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_SPACE_AFTER_WHITE_SPACE = re.compile(r" (?<=\s )")
-_PROBE = " It's  a test,\n\n of 1234 words \t(and, in the end, of İ, Σ and 字).  "
+# Latin, Greek and Cyrillic letters. No two of them combine into one character.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = " It's  a test,\n\n of 1234 words \t(and, in the end, of İ, Σ and 字). So.be,it.  "
 
 
 def vocabulary_path(file_name: str) -> str:
@@ -54,8 +56,8 @@ class WordMemo(dict):
 class TextEncoder:
     """Gives the ids that the library gives for a whole text, but asks it only about words that it has not seen.
 
-    That holds if no token reaches from a word over the next space, as in byte-level tokenizers that split by a pattern.
-    Any other tokenizer gets whole texts. No special token is added, and their strings in a text are ordinary text.
+    That holds if every token ends where its word does, as in byte-level tokenizers that split by a pattern. Any other
+    tokenizer gets whole texts. No special token is added, and their strings in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -63,27 +65,88 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._after_space = WordMemo(lambda word: self._whole(" " + word))
-        byte_level = "ByteLevel" in json.dumps(json.loads(definition)["pre_tokenizer"])
-        self._word_by_word = byte_level and self._ends_tokens_with_words()
-
-    def encode(self, text: str | None, end_id: int) -> bytes:
-        """The ids of a text and then `end_id`, as little-endian unsigned 32-bit integers. Null is the empty text."""
-        encode = self._by_words if self._word_by_word else self._whole
-        return encode(text or "") + struct.pack("<I", end_id)
+        self._tokens_of, self._known = self._tokenizer.model.tokenize, WordMemo(self._word)
+        parts = json.loads(definition)
+        self._word_by_word = (
+            "ByteLevel" in json.dumps(parts["pre_tokenizer"])
+            and all(token["special"] for token in parts["added_tokens"])
+            and self._ends_tokens_with_words()
+        )
+        self._spelling = self._plain_spelling() if self._word_by_word else {}
+        self._plain = frozenset(map(chr, self._spelling)) - {" "}
+
+    def encode(self, rows: Iterable[tuple], end_id: int) -> Iterator[tuple]:
+        """Replace the UTF-8 text of each (key, text) by its ids and `end_id`, as `ID_TYPE` bytes. Null is empty."""
+        end = struct.pack("<I", end_id)
+        for batch in bounded_lists(rows):
+            texts = [text or b"" for _, text in batch]
+            encoded = self._by_words(texts) if self._word_by_word else map(self._whole, texts)
+            yield from ((key, ids + end) for (key, _), ids in zip(batch, encoded))
+
+    def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        words, first_words = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        known = list(map(self._known.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        _, offsets, ids = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()
+        return [ids[start:stop].to_pybytes() for start, stop in pairwise(np.frombuffer(offsets, np.int64)[first_words])]
+
+    def _word(self, word: bytes) -> bytes:
+        """A run of plain letters goes straight to the library's model, which spares two thirds of the time."""
+        text = word.decode(errors="replace")
+        if not self._plain.issuperset(text.removeprefix(" ") or " "):
+            return self._whole(word)
+        return _as_bytes([token.id for token in self._tokens_of(text.translate(self._spelling))])
+
+    def _whole(self, text: bytes) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalized = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
     def _ends_tokens_with_words(self) -> bool:
-        ends = {end for _, (_, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(_PROBE)}
-        cuts = {space.start() for space in _SPACE_AFTER_WORD.finditer(_PROBE)}
-        return cuts <= ends and self._by_words(_PROBE) == self._whole(_PROBE)
+        words = _cut_into_words([_PROBE.encode()])[0].to_pylist()
+        return [piece for word in words for piece in self._pre_tokens(word.decode())] == self._pre_tokens(_PROBE)
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """How the tokenizer spells each plain letter for its model, if it keeps any run of them in one piece."""
+        spelling = {ord(letter): spelled[0] for letter in _PLAIN_LETTERS if len(spelled := self._pre_tokens(letter)) == 1}
+        run = "".join(map(chr, spelling))
+        spelling[ord(" ")] = "".join(self._pre_tokens(" "))
+        agrees = all(self._pre_tokens(text) == [text.translate(spelling)] for text in (run, f" {run[::-1]}"))
+        return spelling if agrees else {}
 
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _by_words(self, text: str) -> bytes:
-        words = iter(_SPACE_AFTER_WORD.split(text) if _SPACE_AFTER_WHITE_SPACE.search(text) else text.split(" "))
-        return self._whole(next(words)) + b"".join(map(self._after_space.__getitem__, words))
+def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut UTF-8 texts before a space that follows anything but white space, and between a letter and a stop or comma.
+
+    Returns the pieces, and the number of each text's first piece and of the end.
+    """
+    content = b"".join([b"  ", *texts])
+    values, text_starts = np.frombuffer(content, np.uint8), np.cumsum([2, *map(len, texts)])
+    places = np.flatnonzero((values == ord(" ")) | (values == ord(".")) | (values == ord(",")))[2:]
+    before = values[places - 1]
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    after_white_space = _white_space_endings()[values[places - 2], before]
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[places] = after_letter | (values[places] == ord(" ")) & ~after_white_space
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+    return words, np.searchsorted(cuts, text_starts)
+
+
+@cache
+def _white_space_endings() -> np.ndarray:
+    """Whether a white space character can end with these two bytes."""
+    endings = np.zeros((256, 256), bool)
+    for *leading, last in (space.encode() for space in map(chr, range(0x3001)) if space.isspace()):
+        endings[leading[-1] if leading else slice(None), last] = True
+    return endings
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

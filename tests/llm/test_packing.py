@@ -14,7 +14,8 @@ from celltide.llm.tokenizing import TextEncoder, WordMemo, worker_instance
 from tests.llm.corpus import documents_of, ids_in, library_ids, odd_documents, vocabulary
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85  ́'.Σİ字7", "'s", "the", "ing", "A", "<|endoftext|>"]
+TRICKY = [*" " * 6, *"\n\t\x1c\x85  ́'.,Σéİ字7", "'s", "the", "ing", "A", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.characters(max_codepoint=0x530) | st.text(max_size=2)
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
@@ -22,9 +23,10 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name):
     encoder = worker_instance(TextEncoder, Path(vocabulary(name)).read_text(encoding="utf-8"))
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join))
-    def agrees(text):
-        assert ids_in(encoder.encode(text, 1)) == [*library_ids(name, text), 1]
+    @given(st.lists(st.lists(FRAGMENTS, max_size=25).map("".join), max_size=4))
+    def agrees(texts):
+        encoded = encoder.encode(((text, text.encode()) for text in texts), end_id=1)
+        assert [(text, ids_in(ids)) for text, ids in encoded] == [(text, [*library_ids(name, text), 1]) for text in texts]
 
     agrees()
 
@@ -32,7 +34,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name):
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     spanning = Tokenizer(models.BPE({"q": 0, "Ġ": 1, "qĠ": 2}, [("q", "Ġ")]))
     spanning.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    assert ids_in(TextEncoder(spanning.to_str()).encode("q q", 9)) == [2, 0, 9]
+    assert [ids_in(ids) for _, ids in TextEncoder(spanning.to_str()).encode([(1, b"q q")], 9)] == [[2, 0, 9]]
 
 
 def test_remembered_words_stay_within_their_bound():
