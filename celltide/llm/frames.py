@@ -47,6 +47,12 @@ def keyed(documents: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("key", F.monotonically_increasing_id()))
 
 
+def keyed_texts(rows: DataFrame, *others: Column) -> DataFrame:
+    """Of `keyed` rows, what tasks work on: `key`, `doc_id`, any other columns, and `text` as UTF-8 bytes."""
+    doc_id, text = F.col("row.doc_id").cast("long"), F.col("row.text").cast("binary")
+    return rows.select("key", doc_id.alias("doc_id"), *others, text.alias("text"))
+
+
 def with_offsets(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], weight: ColumnOrName | None = None
 ) -> DataFrame:

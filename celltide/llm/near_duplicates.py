@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from celltide.llm.arrays import flat_lists, ranges
 from celltide.llm.components import component_roots, followed_by, with_roots
-from celltide.llm.frames import keyed, quotient, stored_result, with_offsets
+from celltide.llm.frames import keyed, keyed_texts, quotient, stored_result, with_offsets
 from celltide.llm.minhash import TensoredMinHash
 from celltide.llm.tasks import map_partitions
 from celltide.plans.joins import lookup_join
@@ -49,9 +49,7 @@ def drop_near_duplicates(documents: DataFrame, method: TensoredMinHash = Tensore
 
 
 def _grouped(rows: DataFrame, method: TensoredMinHash) -> DataFrame:
-    texts = rows.select(
-        "key", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").cast("binary").alias("text")
-    )
+    texts = keyed_texts(rows)
 
     def compute() -> DataFrame:
         signed = materialize(_signatures(texts, method))

@@ -16,13 +16,13 @@ from celltide.plans.scratch import materialize
 
 
 def binary_lengths(n_tokens: int, max_length: int) -> list[int]:
-    """Lengths that add up to `n_tokens`: as many of `max_length` as fit, then the rest's binary digits, longest first."""
+    """Lengths that add up to `n_tokens`: as many of `max_length` as fit, then the rest's binary digits."""
     full, rest = divmod(n_tokens, max_length)
     return [max_length] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
 def pack_by_powers_of_two(
-    documents: DataFrame, tokenizer_path: str, max_length: int = 1024, end_id: int = 0
+    documents: DataFrame, tokenizer_path: str, max_length: int = 1024, end_id: int = 0, special_as_text: bool = False
 ) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into sequences whose lengths are powers of two.
 
@@ -32,14 +32,14 @@ def pack_by_powers_of_two(
     the longest to the shortest.
 
     A null or empty text is one sequence of the end id. Rows with the same or no id are packed separately. Only counts
-    per task and length are shuffled to number the sequences.
+    per task and length are shuffled to number the sequences. `TextEncoder` explains `special_as_text`.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ConfigError(f"max_length must be a power of two, not {max_length}")
     vocabulary = broadcast_vocabulary(documents.sparkSession, tokenizer_path)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, made = worker_instance(TextEncoder, vocabulary.value), Counter()
+        encoder, made = worker_instance(TextEncoder, vocabulary.value, special_as_text), Counter()
         for doc_id, ids in encoder.encode(rows, end_id):
             start, doc_tokens = 0, len(ids) // ID_TYPE.itemsize
             for length in binary_lengths(doc_tokens, max_length):

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.llm.frames import keyed, require_positive
+from celltide.llm.frames import keyed, keyed_texts, require_positive
 from celltide.llm.tasks import map_partitions
 from celltide.llm.text_classifier import TextClassifier, text_features
 from celltide.plans.joins import lookup_join
@@ -123,12 +123,7 @@ def _text_evidence(rows: DataFrame, classifier: TextClassifier, levels: Sequence
     for level in levels:
         site = F.when(F.isnotnull(site) & F.isnotnull(F.col("row")[level]), F.xxhash64(site, F.col("row")[level]))
         sites.append(site)
-    texts = rows.select(
-        "key",
-        F.col("row.doc_id").cast("long").alias("doc_id"),
-        F.array(*sites).cast("array<long>").alias("sites"),
-        F.col("row.text").cast("binary").alias("text"),
-    )
+    texts = keyed_texts(rows, F.array(*sites).cast("array<long>").alias("sites"))
     return map_partitions(texts, judge, "key long, doc_id long, sites array<long>, log_odds double")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.errors import ConfigError
-from celltide.llm.frames import keyed, require_positive, with_offsets, write_large_rows
+from celltide.llm.frames import keyed, keyed_texts, require_positive, with_offsets, write_large_rows
 from celltide.llm.grammar import GRAMMAR_COLUMNS, Grammar
 from celltide.llm.tasks import map_partitions
 from celltide.llm.tokenizing import ID_TYPE, TextEncoder, broadcast_vocabulary, worker_instance
@@ -30,6 +30,7 @@ def write_token_files(
     end_id: int,
     shard_tokens: int = 1 << 18,
     min_count: int = 6,
+    special_as_text: bool = False,
 ) -> None:
     """Tokenize the documents, end each with `end_id`, and write them into a new folder in ascending `doc_id` order.
 
@@ -37,7 +38,7 @@ def write_token_files(
     if it can be replaced `min_count` times; a rule takes the room of four symbols.
 
     A null or empty text is the end id alone. Rows with the same id follow each other in input order, and rows without
-    one come last.
+    one come last. `TextEncoder` explains `special_as_text`.
     """
     require_positive(shard_tokens=shard_tokens)
     if min_count < 2:
@@ -45,7 +46,7 @@ def write_token_files(
     vocabulary = broadcast_vocabulary(documents.sparkSession, tokenizer_path)
 
     def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = worker_instance(TextEncoder, vocabulary.value)
+        encoder = worker_instance(TextEncoder, vocabulary.value, special_as_text)
         for shard in _filled_shards(encoder.encode(rows, end_id), shard_tokens):
             doc_ids, encoded = zip(*shard)
             ids = np.frombuffer(b"".join(encoded), ID_TYPE)
@@ -53,8 +54,8 @@ def write_token_files(
             yield len(ids), list(doc_ids), lengths, *Grammar.of(ids, min_count).stored()
 
     order = [F.asc_nulls_last("doc_id"), F.asc("key")]
-    texts = keyed(documents).select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", F.col("text").cast("binary"))
+    texts = keyed_texts(keyed(documents))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
     shards = map_partitions(ordered, compress, _CONTENT_COLUMNS).withColumn("shard", F.monotonically_increasing_id())
     sizes = write_large_rows(shards, f"{folder}/shards").select("shard", "n_tokens")
     with_offsets(sizes, [], ["shard"], "n_tokens").withColumnRenamed("offset", "start").write.parquet(f"{folder}/index")

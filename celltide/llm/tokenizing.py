@@ -57,19 +57,20 @@ class TextEncoder:
     """Gives the ids that the library gives for a whole text, but asks it only about words that it has not seen.
 
     That holds if every token ends where its word does, as in byte-level tokenizers that split by a pattern. Any other
-    tokenizer gets whole texts. No special token is added, and their strings in a text are ordinary text.
+    tokenizer gets whole texts. No special token is added. One that a text spells out gets its special id, as the
+    library has it, unless `special_as_text` makes it ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens_of, self._known = self._tokenizer.model.tokenize, WordMemo(self._word)
         parts = json.loads(definition)
         self._word_by_word = (
             "ByteLevel" in json.dumps(parts["pre_tokenizer"])
-            and all(token["special"] for token in parts["added_tokens"])
+            and all(map(_lies_within_a_word, parts["added_tokens"]))
             and self._ends_tokens_with_words()
         )
         self._spelling = self._plain_spelling() if self._word_by_word else {}
@@ -110,7 +111,8 @@ class TextEncoder:
 
     def _plain_spelling(self) -> dict[int, str]:
         """How the tokenizer spells each plain letter for its model, if it keeps any run of them in one piece."""
-        spelling = {ord(letter): spelled[0] for letter in _PLAIN_LETTERS if len(spelled := self._pre_tokens(letter)) == 1}
+        pieces = {letter: self._pre_tokens(letter) for letter in _PLAIN_LETTERS}
+        spelling = {ord(letter): found[0] for letter, found in pieces.items() if len(found) == 1}
         run = "".join(map(chr, spelling))
         spelling[ord(" ")] = "".join(self._pre_tokens(" "))
         agrees = all(self._pre_tokens(text) == [text.translate(spelling)] for text in (run, f" {run[::-1]}"))
@@ -136,6 +138,11 @@ def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, text_starts)
 
 
+def _lies_within_a_word(added_token: dict) -> bool:
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return not looks_around and set(" .,").isdisjoint(added_token["content"])
+
+
 @cache
 def _white_space_endings() -> np.ndarray:
     """Whether a white space character can end with these two bytes."""
@@ -150,6 +157,6 @@ def _as_bytes(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def worker_instance[T](build: Callable[[str], T], definition: str) -> T:
+def worker_instance[T](build: Callable[..., T], definition: str, *options: Hashable) -> T:
     """The encoder or counter of a vocabulary. A worker keeps one at a time, with its words, from task to task."""
-    return build(definition)
+    return build(definition, *options)

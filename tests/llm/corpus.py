@@ -69,15 +69,15 @@ def vocabulary(name):
 
 
 @cache
-def _tokenizer(name):
+def _tokenizer(name, special_as_text):
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer
 
 
-def library_ids(name, text):
+def library_ids(name, text, special_as_text=False):
     """What the tokenizer library makes of the whole text."""
-    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
+    return _tokenizer(name, special_as_text).encode(text or "", add_special_tokens=False).ids
 
 
 def ids_in(content):

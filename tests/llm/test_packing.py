@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from celltide.errors import ConfigError
 from celltide.llm.packing import binary_lengths, pack_by_powers_of_two
-from celltide.llm.tokenizing import TextEncoder, WordMemo, worker_instance
+from celltide.llm.tokenizing import TextEncoder, WordMemo
 from tests.llm.corpus import documents_of, ids_in, library_ids, odd_documents, vocabulary
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -19,14 +19,15 @@ FRAGMENTS = st.sampled_from(TRICKY) | st.characters(max_codepoint=0x530) | st.te
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
-def test_word_by_word_gives_the_ids_of_the_whole_text(name):
-    encoder = worker_instance(TextEncoder, Path(vocabulary(name)).read_text(encoding="utf-8"))
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_word_by_word_gives_the_ids_of_the_whole_text(name, special_as_text):
+    encoder = TextEncoder(Path(vocabulary(name)).read_text(encoding="utf-8"), special_as_text)
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(FRAGMENTS, max_size=25).map("".join), max_size=4))
     def agrees(texts):
         encoded = encoder.encode(((text, text.encode()) for text in texts), end_id=1)
-        assert [(text, ids_in(ids)) for text, ids in encoded] == [(text, [*library_ids(name, text), 1]) for text in texts]
+        assert [ids_in(ids) for _, ids in encoded] == [[*library_ids(name, text, special_as_text), 1] for text in texts]
 
     agrees()
 
