@@ -15,7 +15,7 @@ from celltide.plans.scratch import shared_folder
 from celltide.sources import files
 
 BATCH_ROWS = 2048
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 _supplied_applications: set[str] = set()
 

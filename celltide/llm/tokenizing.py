@@ -5,7 +5,7 @@ import os
 import struct
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -19,7 +19,7 @@ from celltide.errors import ConfigError
 from celltide.llm.tasks import bounded_lists
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 680_000
 
 # Latin, Greek and Cyrillic letters. No two of them combine into one character.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -47,8 +47,9 @@ class WordMemo(dict):
 
     def __missing__(self, word: Hashable) -> Any:
         if len(self) >= self._capacity:
-            while len(self) > self._capacity // 2:
-                self.popitem()
+            earlier = dict(islice(self.items(), self._capacity // 2))
+            self.clear()
+            self.update(earlier)
         result = self[word] = self._compute(word)
         return result
 
