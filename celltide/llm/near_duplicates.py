@@ -86,22 +86,29 @@ def _signatures(texts: DataFrame, method: TensoredMinHash) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """Who meets whom: each `node` under the `leader`, the smallest node, of its buckets, and in how many `tables`.
+    """Who meets whom: each `node` under the `leader` of its buckets, and in how many `tables`.
 
-    Buckets of different tables with the same leader are treated as one from here on. Lookups are stored before they
-    are joined, so that adaptive execution can split the join on a very common key.
+    A bucket's leader is the member whose half keys are most common. Among edited copies of a text that is the one
+    nearest to the original, and so the one that most others link with. Buckets of different tables with the same leader
+    are treated as one from here on. Lookups are stored before they are joined, so that adaptive execution can split
+    the join on a very common key.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    repeated = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
-    shared = halves.join(repeated, "half").groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
+    repeated = materialize(halves.groupBy("half").count().where("count > 1"))
+    tie_break = F.shiftrightunsigned(F.xxhash64("node"), 32) / 2.0**32
+    shared = (
+        halves.join(repeated, "half")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"), (F.sum("count") + tie_break).alias("commonness"))
+    )
     entries = (
         materialize(shared.where(F.size("halves") > 1))
-        .select("node", "halves", F.posexplode("halves").alias("position", "first"))
-        .select("node", "first", F.explode(F.slice("halves", F.col("position") + 2, F.size("halves"))).alias("second"))
-        .select("node", F.xxhash64("first", "second").alias("table_key"))
+        .select("*", F.posexplode("halves").alias("position", "first"))
+        .withColumn("second", F.explode(F.slice("halves", F.col("position") + 2, F.size("halves"))))
+        .select("node", "commonness", F.xxhash64("first", "second").alias("table_key"))
     )
-    extremes = entries.groupBy("table_key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = materialize(extremes.where(F.col("leader") != F.col("last")).drop("last"))
+    tables = entries.groupBy("table_key").agg(F.max_by("node", "commonness").alias("leader"), F.count("*").alias("n"))
+    leaders = materialize(tables.where(F.col("n") > 1).drop("n"))
     return materialize(entries.join(leaders, "table_key").groupBy("leader", "node").agg(F.count("*").alias("tables")))
 
 

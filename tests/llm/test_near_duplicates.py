@@ -70,6 +70,13 @@ def test_families_chains_boilerplate_and_borderline_pairs_match_brute_force(spar
     assert Counter(map(tuple, near_duplicate_groups(documents_of(spark, rows)).collect())) == by_brute_force(rows)
 
 
+def test_edited_copies_are_settled_by_their_leader_even_if_the_first_is_far_off(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *_: pytest.fail("The copies were compared in pairs"))
+    chance, original = random.Random(5), numbered("word", 0, 300)
+    rows = [document(number, edited(original, 6 - number % 6, chance)) for number in range(900)]
+    assert values(near_duplicate_groups(documents_of(spark, rows)), "component_id") == [(0,)] * 900
+
+
 def test_odd_rows_match_brute_force_and_one_row_of_each_group_stays(spark):
     rows = [*odd_documents(), document(90, prose("nameless", 15)), document(91, prose("long", 30_000)[900:])]
     documents = documents_of(spark, rows)
