@@ -77,14 +77,15 @@ def _run(
             lambda: take_in(lake, landing, tables.LOADED_FILES, days),
             lambda: ensure_grid_dimension(release, grid_features),
         )
-        gate_counts, load_counts, *_ = run_together(
+        gate_counts, load_counts, published_rows, *_ = run_together(
             lake.spark,
             lambda: _gate_counts(dropped_on(_unrecorded_verdicts(lake.snapshot(), finished), days)),
             lambda: _load_counts(intake),
+            lambda: intake.sums().select(CELL_HOUR).distinct().count(),
             lambda: enter(release, intake, tables.LOADED_FILES, tables.QUARANTINED_LINES),
             lambda: _publish_hours(release, intake.sums(), dimension),
         )
-        return _record_run(release, days, gate_counts | load_counts, started_at)
+        return _record_run(release, days, gate_counts | load_counts | {"published_rows": published_rows}, started_at)
 
 
 def _last_successes(state: Snapshot) -> dict[date, datetime]:
@@ -141,8 +142,7 @@ def _load_counts(intake: Sifted) -> Report:
         nulls_handled=F.sum(sum(map(F.col, BLANK_COUNTS))),
         quarantined_rows=F.sum("quarantined_rows"),
     )
-    published_rows = intake.sums().select(CELL_HOUR).distinct().count()
-    return {**figures_of(intake.counts(*DELIVERY).agg(*counts)), "published_rows": published_rows}
+    return figures_of(intake.counts(*DELIVERY).agg(*counts))
 
 
 def _record_run(

@@ -121,7 +121,7 @@ class Release(Snapshot):
         """Add the rows to the table."""
         written = self._write(table, rows)
         new_rows = written.read(table)
-        if not new_rows.isEmpty():
+        if written.paths(table) and (table.dated_by or not new_rows.isEmpty()):
             self._swap(table, written, keep=self.folders.get(table.name, []))
         return new_rows
 
