@@ -20,6 +20,7 @@ from celltide.llm.tasks import bounded_lists
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 680_000
+LONGEST_REMEMBERED_BYTES = 48
 
 # Latin, Greek and Cyrillic letters. No two of them combine into one character.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -39,13 +40,15 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordMemo(dict):
-    """Remembers a function's result per word. When full it forgets the later half, since common words come early."""
+    """Remembers a function's result for short words. When full it forgets the later half; common words come early."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = REMEMBERED_WORDS):
+    def __init__(self, compute: Callable[[bytes], Any], capacity: int = REMEMBERED_WORDS):
         super().__init__()
         self._compute, self._capacity = compute, capacity
 
-    def __missing__(self, word: Hashable) -> Any:
+    def __missing__(self, word: bytes) -> Any:
+        if len(word) > LONGEST_REMEMBERED_BYTES:
+            return self._compute(word)
         if len(self) >= self._capacity:
             earlier = dict(islice(self.items(), self._capacity // 2))
             self.clear()

@@ -39,10 +39,11 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
 
 
 def test_remembered_words_stay_within_their_bound():
-    memo = WordMemo(str, capacity=10)
-    assert [memo[number] for number in range(100)] == list(map(str, range(100)))
+    memo = WordMemo(len, capacity=10)
+    assert [memo[b"x" * length] for length in range(100)] == list(range(100))
     assert len(memo) <= 10
-    assert 0 in memo
+    assert b"x" in memo
+    assert b"x" * 99 not in memo
 
 
 def test_lengths_are_the_binary_digits():
