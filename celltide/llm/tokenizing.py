@@ -5,7 +5,7 @@ import os
 import struct
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cache, lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -40,20 +40,22 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordMemo(dict):
-    """Remembers a function's result for short words. When full it forgets the later half; common words come early."""
+    """Remembers a function's result for the first `capacity` short words, since common words come early.
+
+    After turning many times as many away it starts afresh, and so follows a corpus whose words change.
+    """
 
     def __init__(self, compute: Callable[[bytes], Any], capacity: int = REMEMBERED_WORDS):
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._misses = compute, capacity, 0
 
     def __missing__(self, word: bytes) -> Any:
-        if len(word) > LONGEST_REMEMBERED_BYTES:
-            return self._compute(word)
-        if len(self) >= self._capacity:
-            earlier = dict(islice(self.items(), self._capacity // 2))
+        self._misses += 1
+        if self._misses % (8 * self._capacity) == 0:
             self.clear()
-            self.update(earlier)
-        result = self[word] = self._compute(word)
+        result = self._compute(word)
+        if len(self) < self._capacity and len(word) <= LONGEST_REMEMBERED_BYTES:
+            self[word] = result
         return result
 
 

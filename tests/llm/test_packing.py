@@ -39,11 +39,11 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
 
 
 def test_remembered_words_stay_within_their_bound():
-    memo = WordMemo(len, capacity=10)
-    assert [memo[b"x" * length] for length in range(100)] == list(range(100))
-    assert len(memo) <= 10
-    assert b"x" in memo
-    assert b"x" * 99 not in memo
+    memo = WordMemo(int, capacity=10)
+    assert [memo[b"%d" % number] for number in (10**60, *range(50))] == [10**60, *range(50)]
+    assert list(memo.values()) == list(range(10))
+    assert [memo[b"%d" % number] for number in range(50, 100)] == list(range(50, 100))
+    assert list(memo.values()) == list(range(78, 88))
 
 
 def test_lengths_are_the_binary_digits():
