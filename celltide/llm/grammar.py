@@ -24,15 +24,16 @@ class Grammar(NamedTuple):
         """Replace frequent pairs by new symbols until no pair is left that could be replaced `min_count` times.
 
         One pass makes many rules: a pair is replaced wherever it is more frequent than both pairs that overlap it. A
-        pair found rare stays rare, so later passes count only the others and the neighbours of new symbols.
+        rare pair stays rare whatever its two symbols become part of, so a symbol between two rare pairs is settled and
+        leaves the passes.
         """
         symbols, first_rule = ids.astype(np.int32), int(ids.max(initial=0)) + 1
         rules, lengths = [np.empty((0, 2), np.int32)], np.ones(first_rule, np.int64)
-        watched = np.ones(len(symbols), bool)
+        result, origins, watched = symbols.copy(), np.arange(len(ids)), np.arange(len(ids) - 1)
         while True:
-            places, counts = _frequent_pairs(symbols, np.flatnonzero(watched[:-1]), len(lengths), min_count)
+            places, counts, overlapping = _frequent_pairs(symbols, watched, len(lengths), min_count)
             if not len(counts):
-                return cls(first_rule, symbols, np.concatenate(rules), lengths[first_rule:])
+                return cls(first_rule, np.compress(result >= 0, result), np.concatenate(rules), lengths[first_rule:])
             rank = np.empty(len(counts), np.int32)
             rank[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
             padded = np.zeros(len(symbols) + 2, np.int32)
@@ -45,12 +46,16 @@ class Grammar(NamedTuple):
 
             examples = replaced[uses.cumsum() - uses]
             rules.append(np.column_stack([symbols[examples], symbols[examples + 1]]))
-            symbols[replaced] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
+            new_symbols = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
+            symbols[replaced], result[origins[replaced]], result[origins[replaced + 1]] = new_symbols, new_symbols, -1
             lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
-            stays = np.ones(len(symbols) + 2, bool)
-            stays[replaced + 1] = False
-            survivors = np.flatnonzero(stays[:-2])
-            symbols, watched = symbols[survivors], ((strength > 0) | ~stays[2:])[survivors]
+
+            starts_pair = strength > 0
+            starts_pair[overlapping] = True
+            in_play = starts_pair | np.roll(starts_pair, 1)
+            starts_pair[replaced], in_play[replaced + 1] = starts_pair[replaced + 1], False
+            staying = np.flatnonzero(in_play)
+            symbols, origins, watched = symbols[staying], origins[staying], np.flatnonzero(starts_pair[staying])
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from `start` up to `stop`. The expansion lengths tell which symbols hold them; no other is opened."""
@@ -85,16 +90,18 @@ class Grammar(NamedTuple):
 
 def _frequent_pairs(
     symbols: np.ndarray, places: np.ndarray, alphabet: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Among the pairs that start at `places`, the frequent ones: their places, pair after pair, and their counts."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Among the pairs that start at `places`, the frequent ones: their places, pair after pair, and their counts.
+
+    In a run of one symbol only every other pair can be replaced. The places of those between come third.
+    """
     left, right = symbols[places], symbols[1:][places]
     pairs = left.astype(np.int64) * alphabet + right
     twins = np.flatnonzero(left == right)
-    # In a run of one symbol, only every other pair can be replaced.
     at = places[twins]
     run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-    overlapping = twins[(at - run_starts) % 2 == 1]
-    pairs[overlapping] = -1
+    is_between = (at - run_starts) % 2 == 1
+    overlapping, pairs[twins[is_between]] = at[is_between], -1
 
     place_bits = len(symbols).bit_length()
     if alphabet**2 << place_bits < 2**63:
@@ -108,7 +115,7 @@ def _frequent_pairs(
     pairs, places = pairs[len(overlapping) :], places[len(overlapping) :]
     counts = np.diff(np.flatnonzero(pairs[1:] != pairs[:-1]), prepend=-1, append=len(pairs) - 1)
     frequent = counts >= min_count
-    return np.compress(np.repeat(frequent, counts), places), counts[frequent]
+    return np.compress(np.repeat(frequent, counts), places), counts[frequent], overlapping
 
 
 def _packed(values: np.ndarray, width: int) -> bytes:
