@@ -17,6 +17,7 @@ from celltide.sources import files
 BATCH_ROWS = 2048
 BATCH_BYTES = 4 * 1024 * 1024
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
@@ -38,8 +39,13 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_partitions(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
-    """Stream each partition's rows through `work`, as tuples. Rows travel in Arrow batches of bounded size."""
+    """Stream each partition's rows through `work`, as tuples. Rows travel in Arrow batches of about `BATCH_BYTES`.
+
+    Spark's default allows batches many times as large, so the session gets that limit unless it has set its own.
+    """
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
