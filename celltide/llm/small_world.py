@@ -6,6 +6,7 @@ one flat array, with a fixed number of neighbour slots per node and `NO_NODE` in
 
 import numpy as np
 
+from celltide.llm.arrays import ranges
 from celltide.llm.vectors import Hits
 
 NO_NODE = -1
@@ -13,11 +14,19 @@ NODES_PER_STEP = 256
 
 
 def build_layers(unit: np.ndarray, degree: int, breadth: int) -> list[np.ndarray]:
-    """The layers from the bottom up. Each has a `degree`-th of the nodes below it; the lowest has twice the slots."""
-    layers, size = [_build_layer(unit, degree, 2 * degree, breadth)], len(unit) // degree
-    while size > 1:
-        layers.append(_build_layer(unit[:size], degree, degree, breadth))
-        size //= degree
+    """The layers from the bottom up. Each has a `degree`-th of the nodes below it; the lowest has twice the slots.
+
+    A new node finds its neighbours by searching the graph built so far. Nodes are inserted in steps that at most double
+    the graph, so that their searches can run side by side.
+    """
+    layers = [np.full((len(unit), 2 * degree), NO_NODE, np.int32)]
+    while (size := len(layers[-1]) // degree) > 1:
+        layers.append(np.full((size, degree), NO_NODE, np.int32))
+    unit, first = unit.astype(np.float32), 1
+    while first < len(unit):
+        stop = min(2 * first, first + NODES_PER_STEP, *(len(layer) for layer in layers if len(layer) > first))
+        _insert(unit, layers, np.arange(first, stop), degree, max(breadth, degree))
+        first = stop
     return layers
 
 
@@ -31,34 +40,46 @@ def search_layers(unit: np.ndarray, layers: list[np.ndarray], queries: np.ndarra
     return Hits(query, nodes[query, slot], scores[query, slot])
 
 
-def _build_layer(unit: np.ndarray, degree: int, slots: int, breadth: int) -> np.ndarray:
-    """Link each node both ways with `degree` earlier ones, then thin out the lists that overflow.
+def _insert(unit: np.ndarray, layers: list[np.ndarray], new: np.ndarray, degree: int, breadth: int) -> None:
+    """Descend greedily to the new nodes' highest layer. From there down, link each with `degree` that its beam finds.
 
-    A shard is small enough to find a new node's `breadth` candidates exactly, by one matrix product per step.
+    Nodes of one step cannot find each other in the graph yet, so the earlier ones are added to the candidates.
     """
-    size, breadth = len(unit), max(breadth, slots)
-    chosen = np.full((size, degree), NO_NODE)
-    for first in range(0, size, NODES_PER_STEP):
-        new = np.arange(first, min(first + NODES_PER_STEP, size))
-        distances = -unit[new] @ unit[: new[-1] + 1].T
-        distances[:, first:][new >= new[:, None]] = np.inf
-        nearest = np.argpartition(distances, min(breadth, new[-1]), axis=1)[:, :breadth]
-        nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-        chosen[new] = _diverse(unit, new, np.where(nearest < new[:, None], nearest, NO_NODE), degree)
-
-    later, slot = np.nonzero(chosen != NO_NODE)
-    earlier = chosen[later, slot]
-    closeness = np.column_stack([np.einsum("nd,nd->n", unit, unit[column]) for column in chosen.T])[later, slot]
-    links = Hits(np.append(later, earlier), np.append(earlier, later), np.tile(closeness, 2)).best(4 * breadth)
-    place = np.arange(len(links.query)) - np.searchsorted(links.query, links.query)
-    lists = np.full((size, max(slots + 1, place.max(initial=0) + 1)), NO_NODE, np.int32)
-    lists[links.query, place] = links.found
-    lengths = (lists != NO_NODE).sum(axis=1)
-    crowded = np.argsort(lengths)[np.count_nonzero(lengths <= slots) :]
-    for first in range(0, len(crowded), NODES_PER_STEP // 4):
-        nodes = crowded[first : first + NODES_PER_STEP // 4]
-        lists[nodes, :slots] = _diverse(unit, nodes, lists[nodes, : lengths[nodes].max()], slots)
-    return lists[:, :slots]
+    vectors, entries = unit[new], np.zeros(len(new), np.int64)
+    mates = np.where(new < new[:, None], new, NO_NODE)
+    mate_scores = np.where(mates == NO_NODE, -np.inf, vectors @ vectors.T)
+    for layer in reversed(layers):
+        joins = new[0] < len(layer)
+        found, scores = _beam_search(unit, layer[: new[0]], vectors, entries, breadth if joins else 1)
+        entries = _nearest_first(found, scores)[:, 0]
+        if joins:
+            candidates = _nearest_first(np.hstack([found, mates]), np.hstack([scores, mate_scores]))
+            layer[new, :degree] = _diverse(unit, new, candidates[:, :breadth], degree)
+            _link_back(unit, layer, new)
+
+
+def _link_back(unit: np.ndarray, layer: np.ndarray, new: np.ndarray) -> None:
+    """Enter the new nodes in their neighbours' lists, and thin out the lists that overflow."""
+    slots = layer.shape[1]
+    row, slot = np.nonzero(layer[new] != NO_NODE)
+    targets = layer[new[row], slot]
+    nodes, gained = np.unique(targets, return_counts=True)
+    held = (layer[nodes] != NO_NODE).sum(axis=1)
+    lists = np.pad(layer[nodes], ((0, 0), (0, gained.max())), constant_values=NO_NODE)
+    lists[np.repeat(np.arange(len(nodes)), gained), ranges(held, gained)] = new[row[targets.argsort(kind="stable")]]
+    layer[nodes] = lists[:, :slots]
+
+    lengths = held + gained
+    crowded = lengths.argsort(kind="stable")[np.count_nonzero(lengths <= slots) :]
+    for first in range(0, len(crowded), NODES_PER_STEP // 2):
+        step = crowded[first : first + NODES_PER_STEP // 2]
+        owners, listed = nodes[step], lists[step, : lengths[step].max()]
+        scores = np.where(listed == NO_NODE, -np.inf, np.einsum("ncd,nd->nc", unit[listed], unit[owners]))
+        layer[owners] = _diverse(unit, owners, _nearest_first(listed, scores), slots)
+
+
+def _nearest_first(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return np.take_along_axis(nodes, np.argsort(-scores, axis=1, kind="stable"), 1)
 
 
 def _diverse(unit: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:

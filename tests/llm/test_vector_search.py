@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from celltide.llm import exact_search, vectors
 from celltide.llm.exact_search import PivotIndex, quantized
 from celltide.llm.graph_search import GraphIndex
-from celltide.llm.small_world import build_layers, search_layers
+from celltide.llm.small_world import NO_NODE, build_layers, search_layers
 from tests.builders import values
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import embeddings_of
@@ -50,6 +50,26 @@ def test_a_full_shard_of_hard_vectors_has_high_recall(clusters):
     assert np.mean([len(set(one) & set(other)) for one, other in zip(found, truth, strict=True)]) / 5 > 0.97
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 9, 700])
+def test_insertion_leaves_neighbour_lists_without_gaps_loops_or_repeats(count):
+    points = scattered(count, 8, clusters=3)
+    for layer in build_layers(points / np.linalg.norm(points, axis=1, keepdims=True), 4, 12):
+        for node, slots in enumerate(layer.tolist()):
+            neighbours = [other for other in slots if other != NO_NODE]
+            assert slots[: len(neighbours)] == neighbours
+            assert len(set(neighbours) - {node}) == len(neighbours) >= min(1, len(layer) - 1)
+            assert all(other < len(layer) for other in neighbours)
+
+
+def test_a_crowd_of_near_copies_does_not_trap_insertions():
+    points = scattered(3000 + 200, 64)
+    points[::3] = points[0] + 0.01 * points[::3]
+    unit, queries = np.split(points.astype(float) / np.linalg.norm(points, axis=1, keepdims=True), [3000])
+    found = search_layers(unit, build_layers(unit, 16, 64), queries, 192).best(5).found.reshape(-1, 5)
+    truth = np.argsort(-queries @ unit.T, axis=1)[:, :5]
+    assert np.mean([len(set(one) & set(other)) for one, other in zip(found, truth, strict=True)]) / 5 > 0.97
+
+
 def test_stored_shards_are_searched_in_blocks_and_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 25)
     points = scattered(3000, 24).tolist()
