@@ -5,27 +5,25 @@ source from a multinomial, and a source's n-th draw takes the block that a pseud
 permutation is ever stored, and texts are only touched to count their words and to hand out the result.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.errors import ConfigError
 from celltide.llm.frames import WHITE_SPACE, WORD, keyed, quotient, require_positive, with_offsets
+from celltide.llm.tasks import ship_library
+from celltide.plans.joins import lookup_join
 from celltide.plans.scratch import materialize
 from celltide.sources.inputs import small_frame
 
-MAX_SOURCES = 100_000
+SOURCES_PER_BAND = 8192
 SLOTS_PER_CHUNK = 4096
 SWAP_STEPS = 48
 
-Source = str | None
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -76,7 +74,7 @@ class Mix:
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[Source, float],
+    weights: DataFrame | Mapping[str | None, float],
     share: float = 1.0,
     max_epochs: float = 2,
     block_words: int = 1024,
@@ -88,63 +86,69 @@ def mix_sources(
     Each source gives exactly its target, rounded to a word: the last block drawn from it is trimmed. No block returns
     before all others of its source were taken, so no word is taken more than `max_epochs` times, rounded up.
 
-    The null source is weighed under None, and a source without a weight gives nothing. Null and empty texts have no
-    words and are never taken. Rows with the same or no id are separate documents, laid down in input order. The plan
-    has one count per source and shard and is made in memory, so more than `MAX_SOURCES` sources are refused.
+    `weights` is a mapping, or for any number of sources a table of `source` and `weight`, in which repeats add up. The
+    null source is weighed like any other, and a source without a weight gives nothing. Null and empty texts have no
+    words and are never taken. Rows with the same or no id are separate documents, laid down in input order.
     """
     require_positive(share=share, max_epochs=max_epochs, block_words=block_words, shards=shards)
-    spark, rows = documents.sparkSession, keyed(documents)
+    if isinstance(weights, Mapping):
+        listed = [{"source": source, "weight": float(weight)} for source, weight in weights.items()]
+        weights = small_frame(documents.sparkSession, listed, "source string, weight double")
+    rows = keyed(documents)
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
+    # A source's `name` is never null, so that it can be a join key.
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sized = materialize(
         rows.select("key", "row.doc_id", F.col("row.source").cast("string").alias("source"), size.alias("size"))
+    ).withColumn("name", name)
+    weighed = materialize(
+        sized.select("name", "size", F.lit(0.0).alias("weight"))
+        .union(weights.select(name, F.lit(0), F.col("weight").cast("double")).dropna())
+        .groupBy("name")
+        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
     )
-    source_sizes = dict(_listed(sized.groupBy("source").agg(F.sum("size"))))
-    targets = capped_targets(source_sizes, weights, share, max_epochs)
-    plan = [
-        {
-            "source_no": number,
-            "name": source,
-            "source_size": words,
-            "target": float(targets[source]),
-            "quota": min(round(targets[source]), math.floor(max_epochs * words)),
-        }
-        for number, (source, words) in enumerate(source_sizes.items())
-    ]
-    columns = "source_no int, name string, source_size long, target double, quota long"
-    sources = F.broadcast(small_frame(spark, plan, columns))
-    sizes = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-
-    draws = [_draws_needed(source["quota"], source["source_size"], block_words) for source in plan]
-    slots = _drawn_blocks(_slots(spark, draws, shards, seed).join(sources, "source_no"), block_words, seed)
-    return Mix(rows, sizes, _spans(sizes, slots, block_words))
-
-
-def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
-    """Deal a repeating pattern of weights to the documents' sources, in code point order with null last."""
-    sources = _listed(documents.select(F.col("source").cast("string")).distinct())
-    return {source: weight for (source,), weight in zip(sources, cycle(pattern))}
-
-
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Divide `share` of all sizes by weight. A target stops at `max_epochs` times its size; the rest is shared anew."""
-    if any(weight < 0 for weight in weights.values()):
+    sources = with_targets(weighed, share, max_epochs).drop("weight")
+    sizes = lookup_join(sized, sources, ["name"], "key")
+
+    quota = F.least(F.bround("target").cast("long"), F.floor(max_epochs * F.col("source_size")))
+    giving = sources.select("name", "source_size", quota.alias("quota")).where(F.col("quota") > 0)
+    runs = _runs(giving.withColumn("draws", _draws_needed(block_words)), shards, seed)
+    return Mix(rows, sizes, _spans(sized, _drawn_blocks(_slots(runs, seed), block_words, seed), block_words))
+
+
+def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Each `source` of the documents with a `weight` from a repeating pattern, in code point order with null last."""
+    sources = documents.select(F.col("source").cast("string")).distinct()
+    turn = (F.col("offset") % len(pattern)).cast("int")
+    weight = F.lit([float(weight) for weight in pattern])[turn]
+    return with_offsets(sources, [], [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
+
+
+def with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Add `target` to stored rows of `source_size` and `weight`: their part, by weight, of `share` times all sizes.
+
+    A target stops at `max_epochs` times its size. The excess is shared anew, one aggregation a time, until no more
+    sources are full. Weights are summed as decimals, so the order of the rows cannot change a digit.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    total, lowest = sources.agg(F.sum(size), F.min(weight)).first()
+    if lowest is not None and lowest < 0:
         raise ConfigError("Weights must not be negative")
-    active = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    budget, open_weight = Fraction(share) * sum(sizes.values()), sum(active.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(active, key=lambda source: sizes[source] / active[source]):
-        targets[source] = min(budget * active[source] / open_weight, Fraction(max_epochs) * sizes[source])
-        budget, open_weight = budget - targets[source], open_weight - active[source]
-    return targets
+    most, offered, full_size = max_epochs * size.cast("double"), F.lit(0.0), -1
+    while True:
+        full = offered >= most
+        sums = F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(~full, weight.cast("decimal(38,18)")))
+        now_full, open_weight = sources.where(weight > 0).agg(*sums).first()
+        if not open_weight or now_full <= full_size:
+            return sources.withColumn("target", F.least(offered, most))
+        offered, full_size = (share * total - max_epochs * now_full) * weight / float(open_weight), now_full
 
 
-def shard_counts(draws: Sequence[int], shards: int, seed: int) -> Iterator[np.ndarray]:
+def shard_counts(draws: Sequence[int], shard_slots: Sequence[int], seed: int | Sequence[int]) -> Iterator[np.ndarray]:
     """Each shard's blocks per source: a multinomial over what the sources still owe, drawn again where it overdraws."""
     random, owed = np.random.default_rng(seed), np.array(draws, dtype=np.int64)
-    for shards_left in range(shards, 0, -1):
-        wanted, counts = -(-owed.sum() // shards_left), np.zeros_like(owed)
+    for wanted in shard_slots:
+        counts = np.zeros_like(owed)
         while missing := wanted - counts.sum():
             drawn = np.minimum(random.multinomial(missing, owed / owed.sum()), owed)
             counts, owed = counts + drawn, owed - drawn
@@ -161,45 +165,59 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_STEPS)), index.cast("long"), swap_or_not)
 
 
-def _listed(per_source: DataFrame) -> list[tuple]:
-    rows = per_source.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ConfigError(f"A mix can weigh at most {MAX_SOURCES} sources; group them first")
-    return rows
+def _draws_needed(block_words: int) -> Column:
+    def blocks(words: Column) -> Column:
+        return quotient(words + block_words - 1, block_words)
 
+    size, quota = F.col("source_size"), F.col("quota")
+    return quotient(quota, size) * blocks(size) + blocks(quota % size)
 
-def _draws_needed(quota: int, source_size: int, block_words: int) -> int:
-    epochs, rest = divmod(quota, max(source_size, 1))
-    return epochs * -(-source_size // block_words) + -(-rest // block_words)
 
+def _runs(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """A row for each shard and source in it, with the run of slots and the run of draws that belong together.
 
-def _slots(spark: SparkSession, draws: Sequence[int], shards: int, seed: int) -> DataFrame:
-    """One row per output slot, with its source and the number of that source's `draw`."""
-    runs, drawn = [], np.zeros(len(draws), dtype=np.int64)
-    for shard, counts in enumerate(shard_counts(draws, shards, seed)):
-        ends = counts.cumsum()
-        runs += [
-            {
-                "shard": shard,
-                "shard_slots": ends[-1],
-                "source_no": source_no,
-                "first_slot": ends[source_no] - counts[source_no],
-                "first_draw": drawn[source_no],
-                "last": counts[source_no] - 1,
+    The multinomial is drawn in two levels, so that nothing holds all sources: first over bands of about
+    `SOURCES_PER_BAND` sources, and then within each band by a task of its own.
+    """
+    bands = sources.count() // SOURCES_PER_BAND + 1
+    banded = sources.withColumn("band", F.pmod(F.xxhash64("name"), F.lit(bands)))
+    band_draws = np.zeros(bands, np.int64)
+    for band, draws in banded.groupBy("band").sum("draws").collect():
+        band_draws[band] = draws
+    shard_slots = (band_draws.sum() + np.arange(shards)[::-1]) // shards
+    band_slots = np.array(list(shard_counts(band_draws, shard_slots, seed)))
+
+    def split(members: pa.Table) -> pa.Table:
+        members, band = members.sort_by("name"), members["band"][0].as_py()
+        counts = np.array(list(shard_counts(members["draws"].to_numpy(), band_slots[:, band], (seed, band + 1))))
+        shard, source = np.nonzero(counts)
+        return pa.table(
+            {name: members[name].take(source) for name in ("name", "source_size", "quota")}
+            | {
+                "shard": shard.astype(np.int32),
+                "shard_slots": shard_slots[shard],
+                "first_slot": band_slots[:, :band].sum(axis=1)[shard] + (counts.cumsum(axis=1) - counts)[shard, source],
+                "first_draw": (counts.cumsum(axis=0) - counts)[shard, source],
+                "last": counts[shard, source] - 1,
             }
-            for source_no in np.flatnonzero(counts)
-        ]
-        drawn += counts
-    columns = "shard int, shard_slots long, source_no int, first_slot long, first_draw long, last long"
+        )
+
+    ship_library(sources.sparkSession)
+    runs = "shard int, shard_slots long, first_slot long, first_draw long, last long"
+    return banded.groupBy("band").applyInArrow(split, f"name string, source_size long, quota long, {runs}")
+
+
+def _slots(runs: DataFrame, seed: int) -> DataFrame:
+    """One row per output slot, with its source and the number of that source's `draw`."""
     chunks = F.sequence(F.lit(0), F.col("last"), F.lit(SLOTS_PER_CHUNK))
     steps = F.sequence("chunk", F.least(F.col("chunk") + SLOTS_PER_CHUNK - 1, "last"))
     slot = permuted(F.col("first_slot") + F.col("step"), F.col("shard_slots"), F.xxhash64(F.lit(seed), "shard"))
+    draw = F.col("first_draw") + F.col("step")
     return (
-        small_frame(spark, runs, columns)
-        .withColumn("chunk", F.explode(chunks))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no", "chunk")
+        runs.withColumn("chunk", F.explode(chunks))
+        .repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "name", "chunk")
         .withColumn("step", F.explode(steps))
-        .select("shard", slot.alias("slot"), "source_no", (F.col("first_draw") + F.col("step")).alias("draw"))
+        .select("shard", slot.alias("slot"), "name", "source_size", "quota", draw.alias("draw"))
     )
 
 
@@ -213,7 +231,7 @@ def _drawn_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     return slots.select(
         "shard",
         "slot",
-        "source_no",
+        "name",
         epoch.alias("epoch"),
         F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
         F.least(F.lit(block_words), left_in_epoch).alias("n_words"),
@@ -221,15 +239,15 @@ def _drawn_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 
 def _spans(sizes: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
-    with_words = sizes.where(F.col("size") > 0).select("key", "doc_id", "source_no", "size")
+    with_words = sizes.where(F.col("size") > 0).select("key", "doc_id", "name", "size")
     begin, end = F.col("offset"), F.col("offset") + F.col("size")
-    pieces = with_offsets(with_words, ["source_no"], ["doc_id", "key"], "size").withColumn(
+    pieces = with_offsets(with_words, ["name"], ["doc_id", "key"], "size").withColumn(
         "block", F.explode(F.sequence(quotient(begin, block_words), quotient(end - 1, block_words)))
     )
     block_begin = F.col("block") * block_words
     first, stop = F.greatest(begin, block_begin), F.least(end, block_begin + F.col("n_words"))
     return (
-        pieces.join(slots, ["source_no", "block"])
+        pieces.join(slots, ["name", "block"])
         .withColumns({"place": first - block_begin, "start": first - begin, "length": stop - first})
         .where(F.col("length") > 0)
         .select("shard", "slot", "place", "key", "doc_id", "size", "epoch", "start", "length")

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from celltide.llm.mixing import capped_targets, mix_sources, permuted, repeating_weights, shard_counts
+from celltide.errors import ConfigError
+from celltide.llm.mixing import mix_sources, permuted, repeating_weights, shard_counts, with_targets
 from tests.builders import values
 from tests.llm.corpus import document, documents_of, odd_documents, words_of
 
@@ -17,14 +18,18 @@ TRACEABLE = [
 ]
 
 
-def test_the_excess_of_capped_sources_is_shared_until_none_is_above():
-    sizes = {"a": 1000, "b": 10, "c": 280, None: 0, "unweighed": 10}
-    targets = capped_targets(sizes, {"a": 3, "b": 3, "c": 2, None: 1}, share=1.5, max_epochs=2)
+def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
+    rows = [("a", 1000, 3.0), ("b", 10, 3.0), ("c", 280, 2.0), (None, 0, 1.0), ("unweighed", 10, 0.0)]
+    sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
+    targets = dict(with_targets(sources, share=1.5, max_epochs=2).select("source", "target").collect())
     assert targets == {"a": 1370, "b": 20, "c": 560, None: 0, "unweighed": 0}
+    assert values(with_targets(sources, share=9, max_epochs=2), "target") == [(0,), (0,), (20,), (560,), (2000,)]
+    with pytest.raises(ConfigError, match="negative"):
+        with_targets(sources.withColumn("weight", -F.col("weight")), share=1, max_epochs=2)
 
 
 def test_shard_counts_vary_like_draws_but_add_up_exactly():
-    counts = np.array(list(shard_counts([60_000, 0, 39_997, 3], 100, seed=1)))
+    counts = np.array(list(shard_counts([60_000, 0, 39_997, 3], [1000] * 100, seed=1)))
     assert counts.sum(axis=0).tolist() == [60_000, 0, 39_997, 3]
     assert set(counts.sum(axis=1)) == {1000}
     assert counts[:, 0].std() == pytest.approx((1000 * 0.6 * 0.4) ** 0.5, rel=0.3)
@@ -59,17 +64,34 @@ def test_blocks_usage_and_documents_tell_of_the_same_words(spark):
     assert sorted(mixed(TRACEABLE[::-1]).usage().collect()) == sorted(usage)
 
 
+def test_very_many_sources_beside_a_hot_one_meet_their_targets_and_fill_every_slot_once(spark):
+    documents = spark.range(160_000).selectExpr(
+        "id AS doc_id", "repeat('word ', int(1 + id % 7)) AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
+    )
+    mix = mix_sources(documents, repeating_weights(documents, (3, 1, 2)), share=1.5, block_words=4, shards=5)
+    sources = mix.usage().groupBy("source", "target").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    sources = sources.toPandas()
+    assert len(sources) == 106_667
+    assert (sources["taken"] == sources["target"].round()).all()
+    assert sources["target"].sum() == pytest.approx(1.5 * sources["size"].sum())
+    shards = mix.spans.where("place = 0").groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot"))
+    _, filled, distinct, highest = np.array(shards.collect()).T
+    assert filled.tolist() == distinct.tolist() == (highest + 1).tolist()
+    assert len(filled) == 5 and np.ptp(filled) <= 1
+
+
 def test_odd_rows_are_counted_and_mixed_like_any_other(spark):
     rows = odd_documents()
     documents = documents_of(spark, rows)
     weights = repeating_weights(documents, (3, 1, 2))
-    assert list(weights.items()) == [("Z", 3), ("a", 1), ("b", 2), ("c", 3), (None, 1)]
+    expected = {"Z": 3, "a": 1, "b": 2, "c": 3, None: 1}
+    assert dict(weights.collect()) == expected
     mix = mix_sources(documents, weights, share=1.5)
     usage = mix.usage().collect()
     assert Counter((row.doc_id, row.size) for row in usage) == Counter(
         (row["doc_id"], len(words_of(row["text"]))) for row in rows
     )
-    for source in weights:
+    for source in expected:
         own = [row for row in usage if row.source == source]
         assert sum(row.taken for row in own) == round(own[0].target)
     assert all(row.taken <= 2 * row.size for row in usage)
