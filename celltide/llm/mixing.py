@@ -246,8 +246,9 @@ def _spans(sizes: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     )
     block_begin = F.col("block") * block_words
     first, stop = F.greatest(begin, block_begin), F.least(end, block_begin + F.col("n_words"))
+    # The slots grow with the corpus. Spark sizes them by the few runs they come from, and would broadcast them.
     return (
-        pieces.join(slots, ["name", "block"])
+        pieces.join(slots.hint("merge"), ["name", "block"])
         .withColumns({"place": first - block_begin, "start": first - begin, "length": stop - first})
         .where(F.col("length") > 0)
         .select("shard", "slot", "place", "key", "doc_id", "size", "epoch", "start", "length")

@@ -1,5 +1,6 @@
 """Mixing: targets are met to the word, within the cap on repeats, by blocks that really hold those words."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from celltide.errors import ConfigError
 from celltide.llm.mixing import mix_sources, permuted, repeating_weights, shard_counts, with_targets
 from tests.builders import values
+from tests.comparing import plan_of
 from tests.llm.corpus import document, documents_of, odd_documents, words_of
 
 # Every word names its document and its place, so that it can be traced through the mix.
@@ -80,6 +82,11 @@ def test_very_many_sources_beside_a_hot_one_meet_their_targets_and_fill_every_sl
     assert len(filled) == 5 and np.ptp(filled) <= 1
 
 
+def test_blocks_meet_their_slots_without_a_broadcast(spark):
+    plan = plan_of(mix_sources(documents_of(spark, TRACEABLE), {"a": 1}).spans)
+    assert set(re.findall(r"(\w+Join)\nLeft keys \[2\]: \[name#\d+, block#", plan)) == {"SortMergeJoin"}
+
+
 def test_odd_rows_are_counted_and_mixed_like_any_other(spark):
     rows = odd_documents()
     documents = documents_of(spark, rows)
