near_duplicates: stop reshuffling the shingle sets

Symptom: The shuffle of near_duplicates grew faster than the corpus: 183 MB on 0.10 GB and 1203 MB on 0.51 GB, a power of 1.17.
Evidence: All shingle sets were shuffled anew for each of three lookups (about 129 MB each), pairs that their leader had already refused went on through the shingle filter (290 MB) and the tiles, and related documents lay scattered over tasks and tiles.
Fix: Partition the sets by node once and keep them on disk for all lookups, let settled pairs leave after the leader comparison, keep related documents side by side, and join the exploded shingles on two columns without sorting them.
Effect: at 0.6 GB of input CPU 681 -> 646 s, shuffle 1.42 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.39 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 218 -> 184 MB; at 6 GB of input CPU 3268 -> 2244 s, shuffle 19.57 -> 9.85 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 23.75 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 0.6 GB of input CPU 572 -> 730 s, shuffle 0.95 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,7 +4,8 @@ The result is that of checking every pair that meets in a table, but a bucket's
 
 1. Documents with equal sets become one node.
 2. Table keys are formed only from half keys that another node has too, so most nodes enter no table.
-3. Each node is checked against one bucket leader. That settles groups of true copies, however large, in linear work.
+3. Each node is checked against one bucket leader. That settles lone pairs, linked or not, and groups of true copies,
+   however large, in linear work.
 4. Where a bucket still holds several components, nodes are set aside that share too few shingles with all other
    components together, such as those that only have boilerplate in common.
 5. The rest are checked in tiles of bounded size: the nodes outside a bucket's largest component against the bucket.
@@ -24,10 +25,11 @@ from celltide.llm.frames import keyed, keyed_texts, quotient, stored_result, wit
 from celltide.llm.minhash import TensoredMinHash
 from celltide.llm.tasks import map_partitions
 from celltide.plans.joins import lookup_join
-from celltide.plans.scratch import materialize
+from celltide.plans.scratch import kept_on_disk, materialize
 
 BLOCK_SHINGLES = 1 << 17
 NODE_OVERHEAD = 64
+FOLLOWERS_PER_SALT = 100
 
 
 def near_duplicate_groups(documents: DataFrame, method: TensoredMinHash = TensoredMinHash()) -> DataFrame:
@@ -58,7 +60,10 @@ def _grouped(rows: DataFrame, method: TensoredMinHash) -> DataFrame:
             .groupBy("fingerprint", "halves")
             .agg(F.min("key").alias("node"), F.min("doc_id").alias("doc_id"))
         )
-        roots = _linked_nodes(_buckets(nodes), texts, method)
+        buckets = _buckets(nodes)
+        wanted = materialize(buckets.select(F.col("node").alias("key")).distinct())
+        with kept_on_disk(_by_node(_shingle_sets(texts, wanted, method))) as sets:
+            roots = _linked_nodes(buckets, sets, method)
         labelled = materialize(
             with_roots(nodes.select("fingerprint", "doc_id", F.col("node").alias("component")), "component", roots)
         )
@@ -101,8 +106,9 @@ def _buckets(nodes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), (F.sum("count") + tie_break).alias("commonness"))
     )
+    # Similar nodes are stored side by side, so that their table entries are combined before the shuffle.
     entries = (
-        materialize(shared.where(F.size("halves") > 1))
+        materialize(shared.where(F.size("halves") > 1).orderBy(F.array_min("halves"), "node"))
         .select("*", F.posexplode("halves").alias("position", "first"))
         .withColumn("second", F.explode(F.slice("halves", F.col("position") + 2, F.size("halves"))))
         .select("node", "commonness", F.xxhash64("first", "second").alias("table_key"))
@@ -112,12 +118,14 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return materialize(entries.join(leaders, "table_key").groupBy("leader", "node").agg(F.count("*").alias("tables")))
 
 
-def _linked_nodes(buckets: DataFrame, texts: DataFrame, method: TensoredMinHash) -> DataFrame:
+def _linked_nodes(buckets: DataFrame, sets: DataFrame, method: TensoredMinHash) -> DataFrame:
     """The root of every node that has a confirmed link."""
-    sets = materialize(_shingle_sets(texts, materialize(buckets.select(F.col("node").alias("key")).distinct()), method))
-    roots = component_roots(_links_to_leaders(buckets, sets, method))
-    members = materialize(with_roots(buckets.withColumn("component", F.col("node")), "component", roots))
-    undecided = _in_divided_buckets(members)
+    followers = buckets.where(F.col("leader") != F.col("node"))
+    most_met = F.min_by("leader", F.struct(-F.col("tables"), "leader"))
+    checked = materialize(followers.groupBy("node").agg(most_met.alias("leader")))
+    roots = component_roots(_links_to_leaders(checked, sets, method))
+    members = _open_members(followers, checked).withColumn("component", F.col("node"))
+    undecided = _in_divided_buckets(materialize(with_roots(members, "component", roots)))
     if undecided.isEmpty():
         return roots
     hopeful = _hopeful_nodes(undecided.select("node", "component").distinct().join(sets, "node"), method)
@@ -141,19 +149,35 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, method: TensoredMinHash)
     return map_partitions(chosen, shingle, "node long, shingles array<long>, halves array<long>")
 
 
-def _links_to_leaders(buckets: DataFrame, sets: DataFrame, method: TensoredMinHash) -> DataFrame:
-    """Check each node against the leader that it meets most often."""
+def _by_node(sets: DataFrame) -> DataFrame:
+    """Laid out so that joins by `node` need neither shuffle nor sort the sets. Merged partitions would undo that."""
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.repartition(partitions, "node").sortWithinPartitions("node")
+
+
+def _links_to_leaders(checked: DataFrame, sets: DataFrame, method: TensoredMinHash) -> DataFrame:
+    """Check each `node` against the `leader` beside it. Many followers of one leader are spread over several tasks."""
+    ends = checked.select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    salts = materialize(ends.groupBy("a").agg(F.ceil(F.count("*") / FOLLOWERS_PER_SALT).alias("salts")))
+    own_salt, every_salt = F.pmod(F.xxhash64("b"), "salts"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    leaders = salts.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
     pairs = (
-        buckets.where(F.col("leader") != F.col("node"))
-        .groupBy(F.col("node").alias("b"))
-        .agg(F.min_by("leader", F.struct(-F.col("tables"), "leader")).alias("a"))
+        ends.join(salts, "a")
+        .select("a", "b", own_salt.alias("salt"))
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(leaders.select("a", "of_a", every_salt.alias("salt")), ["a", "salt"])
     )
     sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
     return pairs.where(method.similar(*sizes)).select("a", "b")
 
 
+def _open_members(followers: DataFrame, checked: DataFrame) -> DataFrame:
+    """The buckets without the leaders that were checked against all their followers, and so have no link to gain."""
+    members = followers.select("leader", "node")
+    open_leaders = members.join(checked, ["leader", "node"], "left_anti").select("leader").distinct()
+    return members.unionByName(open_leaders.withColumn("node", F.col("leader")))
+
+
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components. An `outsider` is not in its bucket's largest."""
     divided = (
@@ -169,22 +193,29 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
 
 def _hopeful_nodes(nodes: DataFrame, method: TensoredMinHash) -> DataFrame:
     """The nodes that could still gain a link: enough of their shingles, `n_shared`, occur in another component."""
-    shingles = materialize(nodes.select("node", "component", "shingles")).select(
-        "node", "component", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    stored = materialize(nodes.select("node", "component", F.size("shingles").cast("long").alias("size"), "shingles"))
+    shingles = stored.select("node", "component", F.explode("shingles").alias("shingle"))
     crossing = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
+    # These are distinct, and each occurs at least twice among the nodes: hashing them takes less than sorting all.
+    shared = materialize(crossing.where("crosses").select("shingle")).hint("shuffle_hash")
     return materialize(
-        shingles.join(materialize(crossing.where("crosses").select("shingle")), "shingle")
-        .groupBy("node", "component", "size")
+        shingles.join(shared, "shingle")
+        .groupBy("node")
         .agg(F.count("*").alias("n_shared"))
+        .join(stored.drop("shingles"), "node")
         .where(method.similar(F.col("n_shared"), F.col("size"), F.col("n_shared")))
     )
 
 
 def _tiles(contested: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Cut the nodes into blocks, and send each to the pairs of blocks in which it has a bucket mate to meet."""
+    """Cut the nodes into blocks, and send each to the pairs of blocks in which it has a bucket mate to meet.
+
+    Overlapping buckets form a `family`, which stays together. So a node's tiles don't multiply as the corpus grows.
+    """
+    families = component_roots(contested.select(F.col("leader").alias("a"), F.col("node").alias("b")))
     homes = contested.groupBy("node").agg(F.min("leader").alias("home")).join(nodes, "node")
-    blocks = with_offsets(homes, [], ["home", "component", "node"], F.col("size") + NODE_OVERHEAD)
+    homes = with_roots(homes.withColumn("family", F.col("node")), "family", families)
+    blocks = with_offsets(homes, [], ["family", "home", "component", "node"], F.col("size") + NODE_OVERHEAD)
     members = materialize(
         contested.join(blocks.select("node", quotient("offset", BLOCK_SHINGLES).alias("member_block")), "node")
     )

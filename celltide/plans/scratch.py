@@ -1,15 +1,17 @@
-"""Intermediate tables on shared storage. They cut lineage and outlive the executors that wrote them."""
+"""Intermediate tables. Those on shared storage cut lineage and outlive the executors that wrote them."""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.errors import ConfigError
 from celltide.sources.files import OwnFolder
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _application_folders: dict[str, OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,6 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once and keep them on the executors' disks, partitioned and ordered, until the block ends.
+
+    If an executor is lost, its share is computed again. Adaptive execution splits and merges the partitions as it would
+    for a write, which Spark by default forbids for rows that it keeps.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_ADAPTIVE_CACHE_SETTING)
+    conf.set(_ADAPTIVE_CACHE_SETTING, True)
+    try:
+        rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        conf.set(_ADAPTIVE_CACHE_SETTING, before)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     shared = shared_folder(spark)
     if shared not in _application_folders:

@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,8 +12,10 @@ from celltide.llm import near_duplicates
 from celltide.llm.components import component_roots
 from celltide.llm.minhash import TensoredMinHash
 from celltide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from celltide.plans.scratch import kept_on_disk
 from celltide.sources.inputs import small_frame
 from tests.builders import values
+from tests.comparing import plan_of
 from tests.llm.corpus import document, documents_of, odd_documents, prose, words_of
 
 
@@ -77,6 +80,45 @@ def test_edited_copies_are_settled_by_their_leader_even_if_the_first_is_far_off(
     assert values(near_duplicate_groups(documents_of(spark, rows)), "component_id") == [(0,)] * 900
 
 
+def test_lone_pairs_among_odd_rows_are_settled_by_their_leader_even_if_they_miss(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_hopeful_nodes", lambda *_: pytest.fail("A pair was looked at twice"))
+    texts = [numbered(f"pair{tag}-", 0, stop) for tag in range(20) for stop in (70 + tag, 104)]
+    rows = [document(number, text) for number, text in enumerate([*texts, None, ""])]
+    rows += [rows[0], document(None, texts[3]), document(5, texts[-1]), document(None, None)]
+    assert Counter(map(tuple, near_duplicate_groups(documents_of(spark, rows)).collect())) == by_brute_force(rows)
+
+
+def test_a_leader_stays_in_its_bucket_while_a_follower_was_checked_against_another(spark):
+    def led(*pairs):
+        return small_frame(spark, [{"leader": one, "node": other} for one, other in pairs], "leader long, node long")
+
+    members = near_duplicates._open_members(led((1, 2), (1, 3), (4, 3), (4, 5)), led((1, 2), (1, 3), (4, 5)))
+    assert values(members, "leader", "node") == [(1, 2), (1, 3), (4, 3), (4, 4), (4, 5)]
+
+
+def test_shingle_sets_are_looked_up_without_a_shuffle_and_released_afterwards(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    made = spark.range(50).selectExpr("id AS node", "array(id) AS shingles")
+    with kept_on_disk(near_duplicates._by_node(made)) as sets:
+        plan = plan_of(spark.range(9).selectExpr("id * 2 AS node").join(sets, "node"))
+    shuffled_for_join = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plan)
+    assert ["shingles" in columns for columns in shuffled_for_join] == [False]
+    assert not sets.storageLevel.useDisk
+
+
+@pytest.mark.parametrize("families", [50, 400])
+def test_a_nodes_tiles_do_not_multiply_with_the_number_of_families(spark, monkeypatch, families):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 6000)
+    chains = [
+        {"leader": leader, "node": node, "component": node, "outsider": node != leader}
+        for leader in range(4 * families)
+        for node in (leader, leader + families)
+    ]
+    contested = small_frame(spark, chains, "leader long, node long, component long, outsider boolean")
+    nodes = spark.range(5 * families).selectExpr("id AS node", "id AS component", "50L AS size")
+    assert near_duplicates._tiles(contested, nodes).count() < 1.2 * nodes.count()
+
+
 def test_odd_rows_match_brute_force_and_one_row_of_each_group_stays(spark):
     rows = [*odd_documents(), document(90, prose("nameless", 15)), document(91, prose("long", 30_000)[900:])]
     documents = documents_of(spark, rows)
