@@ -1,6 +1,7 @@
 """Reports, exports and audits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltide.jobs.reporting import Report, report, require
 from celltide.operators.briefs import brief_cells
@@ -16,12 +17,12 @@ from celltide.operators.summaries import (
     sum_totals,
 )
 from celltide.plans.overlap import run_together
-from celltide.plans.scratch import materialize
+from celltide.plans.scratch import kept_on_disk, materialize
 from celltide.schemas import CELL_HOUR, FACT_MEASURES, RAW_COLUMNS, require_columns
 from celltide.sources import tables
 from celltide.sources.files import folder_bytes
 from celltide.sources.inputs import small_frame
-from celltide.sources.lake import Lake, Release, Table
+from celltide.sources.lake import Lake, Release, Table, clustered_by_date
 
 
 def export_usage(lake: Lake, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,10 +83,12 @@ def audit_staged_keys(lake: Lake, staged: DataFrame) -> Report:
 def export_and_verify(lake: Lake, facts: DataFrame) -> DataFrame:
     """Export the facts as Parquet and as CSV, read both back, and publish them only if they equal the source.
 
-    Returns the comparison per format and date, with the size of the stored files.
+    Returns the comparison per format and date, with the size of the stored files. The facts are read, clustered and
+    sorted once, for both copies and the comparison.
     """
     facts = facts.select(*CELL_HOUR, *FACT_MEASURES)
-    with lake.release() as release:
+    by_date = clustered_by_date(tables.FACTS_PARQUET, facts).select(facts.columns)
+    with kept_on_disk(by_date.sortWithinPartitions(F.to_date("ts"), *CELL_HOUR)) as facts, lake.release() as release:
         parquet, csv = run_together(
             lake.spark,
             lambda: _export(release, tables.FACTS_PARQUET, facts),
@@ -108,8 +111,8 @@ def export_and_verify(lake: Lake, facts: DataFrame) -> DataFrame:
 
 
 def _export(release: Release, table: Table, facts: DataFrame) -> DataFrame:
-    """Write one copy and check the columns that its files declare: names and types, or for CSV the names."""
-    copy = release.replace(table, facts)
+    """Write facts clustered by date and check the columns that the files declare: names, and for Parquet types."""
+    copy = release.replace(table, facts, dates_together=True)
     if paths := release.paths(table):
         found = release.spark.read.load(paths, table.file_format, header=True)
         same = found.dtypes == facts.dtypes if table.file_format == "parquet" else found.columns == facts.columns

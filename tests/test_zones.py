@@ -124,6 +124,34 @@ def test_exporting_no_facts_gives_an_empty_audit(spark, lake):
     assert export_and_verify(lake, facts_of(spark)).isEmpty()
 
 
+def test_both_exports_and_their_comparison_read_the_facts_once(spark, lake):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    facts = facts_of(spark, series(1, range(30)))
+    export_and_verify(lake, facts.mapInArrow(counted, facts.schema))
+    assert rows_read.value == 30
+
+
+def test_a_large_date_is_exported_by_several_tasks(spark, lake, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    export_and_verify(lake, facts_of(spark, *[series(cell, range(24)) for cell in range(20)]).repartition(4))
+    assert all(len(lake.read(table).inputFiles()) > 1 for table in (tables.FACTS_PARQUET, tables.FACTS_CSV))
+
+
+def test_exports_keep_missing_values_and_refuse_repeated_rows(spark, lake):
+    odd = [fact(None, 0, 2), fact(1, 0, 3) | {"sms_in": None, "sms_out": math.nan, "call_in": -0.0}]
+    audit = export_and_verify(lake, facts_of(spark, odd))
+    assert values(audit, "rows_read", "cell_count", "total_activity", "changed_rows") == [(2, 1, 5.0, 0)] * 2
+    with pytest.raises(DataQualityError, match="differs"):
+        export_and_verify(lake, facts_of(spark, odd, odd))
+    assert lake.read(tables.FACTS_CSV).count() == 2
+
+
 def test_a_damaged_copy_is_noticed(spark):
     facts = facts_of(spark, series(1, [1, 2, 3]), series(2, [4]))
     damaged = facts_of(spark, series(1, [1, 2.5, 3]), series(1, [1]))
