@@ -11,6 +11,7 @@ from celltide.functions.times import seconds_between
 from celltide.operators.cleaning import is_refused, usable_rows, worst_fault
 from celltide.operators.hourly import sum_by_hour
 from celltide.plans.ranking import leader, whole_report
+from celltide.plans.scratch import materialize
 from celltide.schemas import RAW_COLUMNS, RAW_MEASURES
 
 HOURS_PER_DAY = 24
@@ -53,9 +54,16 @@ def column_quality(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Records that were delivered more than once, in whichever files. NaN equals null here, and 0.0 equals -0.0."""
+    """Records that were delivered more than once, in whichever files. NaN equals null here, and 0.0 equals -0.0.
+
+    Counting a record's files takes two shuffles, so only the records whose hash repeats are grouped by their values.
+    Those hashes are stored and looked up without a sort, so that a flood of one record is streamed and can be split.
+    """
+    records = raw.withColumns({name: nan_as_null(name) for name in RAW_MEASURES})
+    digest = F.xxhash64(*RAW_COLUMNS)
+    repeated = materialize(records.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"))
     return (
-        raw.withColumns({name: nan_as_null(name) for name in RAW_MEASURES})
+        records.join(repeated.hint("shuffle_hash"), digest == repeated["digest"], "left_semi")
         .groupBy(RAW_COLUMNS)
         .agg(*named(extra_copies=F.count("*") - 1, file_count=F.count_distinct("source_file")))
         .where("extra_copies > 0")

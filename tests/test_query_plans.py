@@ -8,6 +8,7 @@ from celltide.jobs.warehouse import adopt_facts
 from celltide.operators import anomalies, evidence, features, grid, hotspots, hourly, neighbourhood, series, signals
 from celltide.operators.deliveries import delivery_outlines
 from celltide.operators.models import RiskModel
+from celltide.operators.profiling import duplicate_rows
 from celltide.operators.summaries import daily_summary
 from celltide.queries.catalogue import QUERIES
 from celltide.queries.support import facts_in, grid_in, raw_in
@@ -70,6 +71,12 @@ def test_raw_rows_are_summed_before_their_only_shuffle(spark, sample_dir):
     assert "source_file" not in plan_of(summed)
 
 
+def test_raw_records_without_a_copy_are_dropped_before_files_are_counted(spark, sample_dir):
+    found = operators_of(duplicate_rows(raw_in(spark, sample_dir)))
+    assert "ShuffledHashJoin" in found[: found.index("HashAggregate")]
+    assert not {"BroadcastExchange", "Sort", "ObjectHashAggregate"} & set(found)
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(facts):
     for frame in (hotspots.hotspots_per_band(facts), features.current_profiles(facts)):
         found = operators_of(frame)

@@ -12,7 +12,7 @@ from celltide.jobs.reports import audit_staged_keys, export_and_verify, export_u
 from celltide.jobs.zones import adopt_hourly, publish_staged, rebuild_zones, reprocess_dates
 from celltide.operators.grid import mapped_cells
 from celltide.operators.health import compare_copies
-from celltide.operators.profiling import feed_profile, partition_sizes
+from celltide.operators.profiling import duplicate_rows, feed_profile, partition_sizes
 from celltide.queries.warehouse import storage_round_trip_audit
 from celltide.sources import tables
 from tests.builders import fact, facts_of, frame, hour, plain_grid, raw_row, series, staged, values
@@ -160,5 +160,20 @@ def test_a_damaged_copy_is_noticed(spark):
     assert figures == [(4, 1, 7.5, 1, 2)]
 
 
+def test_duplicate_records_with_missing_values_and_signed_zeros(spark):
+    rows = [
+        raw_row(1, 0, smsin=0.0),
+        raw_row(1, 0, smsin=-0.0, smsout=math.nan),
+        raw_row(1, 0, source_file="b.csv", smsin=0.0),
+        raw_row(1, 0, smsout=0.0),
+        *[raw_row(None, None, None)] * 2,
+        *[raw_row(2, 0, source_file=None)] * 2,
+    ]
+    found = duplicate_rows(frame(spark, "raw_activity", rows))
+    expected = [(None, None, 1, 1), (1, 0.0, 2, 2), (2, None, 1, 0)]
+    assert values(found, "cellid", "smsin", "extra_copies", "file_count") == expected
+    assert duplicate_rows(frame(spark, "raw_activity", [])).isEmpty()
+
+
 def test_partition_sizes(spark):
     assert values(partition_sizes(spark.range(0, 9, 1, 3).where(F.col("id") > 0)), "*") == [(0, 2), (1, 3), (2, 3)]
